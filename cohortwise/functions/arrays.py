@@ -5,17 +5,10 @@ from pyspark.sql import functions as F
 
 
 def densify(entries: Column, length: Column) -> Column:
-    """Spread sorted struct(column_no, value) entries over `length` zeros, in linear time."""
-
-    def column_no(index: Column) -> Column:
-        return F.coalesce(F.get(entries, index)["column_no"], F.lit(0))
-
-    def with_gap(entry: Column, index: Column) -> Column:
-        gap = entry["column_no"] - column_no(index - 1) - 1
-        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(entry["value"]))
-
-    tail = F.array_repeat(F.lit(0.0), length - column_no(F.size(entries) - 1))
-    return F.concat(F.flatten(F.transform(entries, with_gap)), tail)
+    """Lay struct(column_no, value) entries out by their distinct columns, with 0 in all others."""
+    absent = F.array_except(F.sequence(F.lit(1), length), entries["column_no"])
+    zeros = F.transform(absent, lambda no: F.struct(no.alias("column_no"), F.lit(0.0).alias("value")))
+    return F.sort_array(F.concat(entries, zeros))["value"]
 
 
 def dot(left: Column, right: Column) -> Column:

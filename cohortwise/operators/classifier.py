@@ -26,7 +26,7 @@ def split_by_load_time(logs: DataFrame, hold_out_from: datetime = HOLD_OUT_FROM)
     A study is held out if its first row was loaded at or after the given instant. Samples with both
     labels are dropped, and so is a training sample whose id also occurs in a held-out study.
     """
-    seen = logs.groupBy(STUDY, SAMPLE, LABEL).agg(F.min("loaded_at").alias("first_load"))
+    seen = materialize(logs.groupBy(STUDY, SAMPLE, LABEL).agg(F.min("loaded_at").alias("first_load")))
     clear = seen.groupBy(SAMPLE).agg((F.min(LABEL) == F.max(LABEL)).alias("clear")).where("clear")
     samples = materialize(attach(seen, clear, [SAMPLE], "left_semi"))
     late = samples.groupBy(STUDY).agg((F.min("first_load") >= hold_out_from).alias("held_out"))
@@ -55,7 +55,7 @@ def with_features(samples: DataFrame, logs: DataFrame, markers: DataFrame, k: in
         .groupBy(STUDY, SAMPLE, F.col("gene_rank").alias("column_no"))
         .agg(F.avg(z_score).alias("value"))
         .groupBy(STUDY, SAMPLE)
-        .agg(F.sort_array(F.collect_list(F.struct("column_no", "value"))).alias("entries"))
+        .agg(F.collect_list(F.struct("column_no", "value")).alias("entries"))
     )
     features = densify(F.coalesce("entries", F.array()), F.lit(k)).alias("features")
     return samples.join(measured, [STUDY, SAMPLE], "left").select(*samples.columns, features)

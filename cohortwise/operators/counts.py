@@ -1,5 +1,8 @@
 """How many rows, samples and genes a cohort has, and under which labels."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,48 +13,41 @@ from cohortwise.vocabulary import GENE, LABEL, SAMPLE, STUDY
 SIZE_COLUMNS = ("baseline_rows", "baseline_samples", "baseline_genes")
 
 
-def margins(cohort: DataFrame) -> DataFrame:
-    """One pass that shrinks a cohort to a row per study and gene and a row per labeled sample.
+def margins(cells: DataFrame, *also: Column) -> DataFrame:
+    """One pass that shrinks long rows to a row per study and gene and a row per labeled sample.
 
-    Only the sample rows have `row_count` and `null_count`. Distinct counts are taken from these
-    margins, so no study's ids ever have to meet in one task.
+    `is_sample` tells the two kinds apart; both have `row_count` and the aggregates in `also`.
     """
     by_sample, by_gene = [STUDY, SAMPLE, LABEL], [STUDY, GENE]
-    is_sample = F.grouping(GENE) == 1
-    return cohort.groupingSets([by_sample, by_gene], *by_sample, GENE).agg(
-        F.when(is_sample, F.count("*")).alias("row_count"),
-        F.when(is_sample, F.count_if(F.col("expression").isNull())).alias("null_count"),
+    return cells.groupingSets([by_sample, by_gene], *by_sample, GENE).agg(
+        (F.grouping(GENE) == 1).alias("is_sample"), F.count("*").alias("row_count"), *also
     )
 
 
-def sizes_from_margins() -> list[Column]:
-    """Aggregates over `margins` that give the SIZE_COLUMNS."""
-    return [
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("baseline_rows"),
-        F.count_distinct(SAMPLE).alias("baseline_samples"),
-        F.count_distinct(GENE).alias("baseline_genes"),
-    ]
+def size_terms(cohort: DataFrame) -> DataFrame:
+    """The terms from which `tally` makes a cohort's SIZE_COLUMNS."""
+    rows = F.when(F.col("is_sample"), F.col("row_count"))
+    return margins(cohort).select(STUDY, rows, SAMPLE, GENE).toDF(STUDY, *SIZE_COLUMNS)
+
 
+def tally(*terms: DataFrame, by: Sequence[str] = (STUDY,)) -> DataFrame:
+    """Count several tables side by side: numbers are summed, and texts are counted distinct.
 
-def study_sizes(cohort: DataFrame) -> DataFrame:
-    """Each study's rows, distinct samples and distinct genes."""
-    return margins(cohort).groupBy(STUDY).agg(*sizes_from_margins())
+    It takes one aggregation and no join. A study missing from one of the tables counts 0 there.
+    Distinct ids are found by a shuffle on the id itself, so a large study is no bottleneck.
+    """
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), terms)
+    totals = (
+        (F.count_distinct(name) if kind == "string" else F.zeroifnull(F.sum(name))).alias(name)
+        for name, kind in stacked.drop(STUDY).dtypes
+    )
+    return stacked.groupBy(*by).agg(*totals)
 
 
 def overview(cohort: DataFrame) -> DataFrame:
-    """`study_sizes`, plus a row with a null study for the whole cohort."""
-    seen = margins(cohort)
-    per_study = seen.groupBy(STUDY).agg(*sizes_from_margins())
-    return per_study.unionByName(seen.agg(*sizes_from_margins()), allowMissingColumns=True)
-
-
-def merge_counts(*tables: DataFrame) -> DataFrame:
-    """Put tables of per-study counts side by side; a study missing from one counts 0 there."""
-    stacked = tables[0]
-    for table in tables[1:]:
-        stacked = stacked.unionByName(table, allowMissingColumns=True)
-    names = [name for name in stacked.columns if name != STUDY]
-    return stacked.groupBy(STUDY).agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names))
+    """Rows, distinct samples and distinct genes of each study, and with a null study overall."""
+    terms = size_terms(cohort)
+    return tally(terms).unionByName(tally(terms, by=()), allowMissingColumns=True)
 
 
 def sample_labels(cohort: DataFrame) -> DataFrame:

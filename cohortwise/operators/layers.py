@@ -11,15 +11,21 @@ from cohortwise.vocabulary import GENE, LABEL, LABELS, LOG, NON_RESPONDER, RESPO
 
 MART_COLUMNS = (STUDY, GENE, "responder_mean", "non_responder_mean", "abs_mean_diff")
 CURATED_COLUMNS = (GENE, SAMPLE, LOG, LABEL, STUDY)
+_STAGED = {
+    GENE: "string",
+    SAMPLE: "string",
+    "expression": "double",
+    LABEL: "string",
+    "timepoint": "string",
+    STUDY: "string",
+}
 
 
 def stage(cohort: DataFrame) -> DataFrame:
     """Six typed columns, without the rows that lack a gene, a sample or a value."""
+    found = dict(cohort.dtypes)
     typed = cohort.select(
-        F.col(GENE).cast("string"),
-        F.col(SAMPLE).cast("string"),
-        F.col("expression").cast("double"),
-        *(F.col(name).cast("string") for name in (LABEL, "timepoint", STUDY)),
+        *(name if found[name] == kind else F.col(name).cast(kind) for name, kind in _STAGED.items())
     )
     return typed.where(_has_ids() & is_present(F.col("expression")))
 

@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 from cohortwise.functions.numeric import is_number
 from cohortwise.functions.samples import is_labeled
 from cohortwise.operators.admission import is_accepted
-from cohortwise.operators.sheets import melt, melt_numbers
+from cohortwise.operators.sheets import melt, numbers_only
 from cohortwise.operators.skew import attach
 from cohortwise.vocabulary import BASELINE, LABEL, SAMPLE, SAMPLE_KEY, STUDY
 
 _KEY = [STUDY, SAMPLE_KEY]
 
 
-def orphan_columns(columns: DataFrame, rows: DataFrame, metadata: DataFrame) -> DataFrame:
+def orphan_columns(segments: DataFrame, rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """The matrix columns that no record claims, with the cells and numbers they hold."""
-    orphans = attach(columns, metadata.select(*_KEY).distinct(), _KEY, "left_anti")
+    orphans = attach(segments, metadata.select(*_KEY).distinct(), _KEY, "left_anti")
     return melt(orphans, rows).groupBy(STUDY, "sheet_id", "column_no", SAMPLE_KEY).agg(
         F.count("*").alias("cell_count"),
         F.count_if(is_number(F.col("cell_text"))).alias("value_count"),
     )
 
 
-def fanout(counted_columns: DataFrame, metadata: DataFrame) -> DataFrame:
+def fanout(segments: DataFrame, metadata: DataFrame) -> DataFrame:
     """The keys held by several records, and the rows the join would add. It is not carried out."""
-    cells = counted_columns.groupBy(*_KEY).agg(F.sum("cell_count").alias("cell_count"))
+    cells = segments.groupBy(*_KEY).agg(F.sum("cell_count").alias("cell_count"))
     return (
         metadata.where(F.col(SAMPLE_KEY).isNotNull())
         .groupBy(*_KEY)
@@ -57,10 +57,10 @@ def unparseable_cells(cells: DataFrame) -> DataFrame:
 
 
 def exclusion_reasons(
-    parsed: DataFrame, outcomes: DataFrame, columns: DataFrame, rows: DataFrame
+    parsed: DataFrame, outcomes: DataFrame, segments: DataFrame, rows: DataFrame
 ) -> DataFrame:
     """Why each record is not in the cohort, or how many rows it contributes."""
-    values = melt_numbers(columns, rows).groupBy(*_KEY).agg(F.count("*").alias("n_values"))
+    values = numbers_only(melt(segments, rows)).groupBy(*_KEY).agg(F.count("*").alias("n_values"))
     reason = (
         F.when(~is_accepted(), "study_rejected")
         .when(F.col("timepoint").isNull(), "no_timepoint")

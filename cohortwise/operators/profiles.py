@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.arrays import sorted_quantile
 from cohortwise.functions.numeric import is_finite, is_outlier
-from cohortwise.operators.quantiles import exact_quantiles
-from cohortwise.operators.skew import MAX_GATHERED, attach
+from cohortwise.operators.quantiles import exact_quantiles, ranked_quantiles
+from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import GENE, LABEL, SAMPLE, STUDY
 
@@ -25,17 +26,26 @@ def labeled_sample_rows(cohort: DataFrame) -> DataFrame:
 
 def summarize_samples(cohort: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
     """Each sample's distinct genes, mean, exact median and share of zeros."""
-    rows = labeled_sample_rows(cohort)
-    totals = rows.groupBy(*SAMPLE_GROUP).agg(
-        F.count_distinct(GENE).alias("n_genes"),
-        F.avg(finite_expression()).alias("mean_expression"),
-        (F.count_if(F.col("expression") == 0) / F.count("*")).alias("zero_fraction"),
-    )
-    points = {"median_expression": 0.5}
-    medians = exact_quantiles(rows, SAMPLE_GROUP, finite_expression(), points, max_gathered)
-    return totals.join(medians, list(SAMPLE_GROUP), "left").select(
-        *SAMPLE_GROUP, "n_genes", "mean_expression", *points, "zero_fraction"
-    )
+    mean = F.avg("value").alias("mean_expression")
+    zeros = (F.count_if(F.col("value") == 0) / F.count("*")).alias("zero_fraction")
+
+    def in_one_pass(rows: DataFrame) -> DataFrame:
+        samples = rows.groupBy(*SAMPLE_GROUP).agg(
+            F.size(F.collect_set(GENE)).cast("bigint").alias("n_genes"),
+            mean,
+            F.sort_array(F.collect_list("value")).alias("median_expression"),
+            zeros,
+        )
+        return samples.withColumn("median_expression", sorted_quantile(F.col("median_expression"), 0.5))
+
+    def spread_out(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*SAMPLE_GROUP).agg(F.count_distinct(GENE).alias("n_genes"), mean, zeros)
+        values = rows.where(F.col("value").isNotNull())
+        medians = ranked_quantiles(values, SAMPLE_GROUP, {"median_expression": 0.5})
+        return totals.join(medians, list(SAMPLE_GROUP), "left")
+
+    rows = labeled_sample_rows(cohort).select(*SAMPLE_GROUP, GENE, finite_expression().alias("value"))
+    return by_group_size(rows, SAMPLE_GROUP, in_one_pass, spread_out, max_gathered)
 
 
 def unusual_samples(summary: DataFrame) -> DataFrame:

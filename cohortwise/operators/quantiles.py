@@ -29,7 +29,7 @@ def exact_quantiles(
         _values(rows, keys, value),
         keys,
         small=lambda group: _gathered(group, keys, points).drop("values"),
-        large=lambda group: _ranked(group, keys, points),
+        large=lambda group: ranked_quantiles(group, keys, points),
         max_rows=max_gathered,
     )
 
@@ -61,7 +61,7 @@ def box_stats(
     def from_second_pass(values: DataFrame) -> DataFrame:
         inside = F.when(~is_outlier(F.col("value"), q1, q3), F.col("value"))
         return (
-            attach(values, _ranked(values, keys, QUARTILES), keys)
+            attach(values, ranked_quantiles(values, keys, QUARTILES), keys)
             .groupBy(*keys, *QUARTILES)
             .agg(
                 F.count("*").alias("n"),
@@ -92,18 +92,8 @@ def flag_outliers(
     return attach(rows, boxes, keys, "left").select(*rows.columns, beyond.alias(flag))
 
 
-def _values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    return rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
-
-
-def _gathered(values: DataFrame, keys: Sequence[str], points: Mapping[str, float]) -> DataFrame:
-    groups = values.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("values"))
-    return groups.withColumns(
-        {name: sorted_quantile(F.col("values"), point) for name, point in points.items()}
-    )
-
-
-def _ranked(values: DataFrame, keys: Sequence[str], points: Mapping[str, float]) -> DataFrame:
+def ranked_quantiles(values: DataFrame, keys: Sequence[str], points: Mapping[str, float]) -> DataFrame:
+    """The way for large groups: quantiles of a non-null column `value`, holding no group whole."""
     distinct = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
     ranked = running_total(distinct, keys, ["value"], F.col("copies"), "n_up_to")
     sizes = values.groupBy(*keys).agg(F.count("*").alias("n"))
@@ -116,3 +106,14 @@ def _ranked(values: DataFrame, keys: Sequence[str], points: Mapping[str, float])
 
     quantiles = (quantile(point).alias(name) for name, point in points.items())
     return attach(ranked, sizes, keys).groupBy(*keys).agg(*quantiles)
+
+
+def _values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    return rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
+
+
+def _gathered(values: DataFrame, keys: Sequence[str], points: Mapping[str, float]) -> DataFrame:
+    groups = values.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("values"))
+    return groups.withColumns(
+        {name: sorted_quantile(F.col("values"), point) for name, point in points.items()}
+    )

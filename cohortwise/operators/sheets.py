@@ -46,33 +46,37 @@ def sample_columns(
     )
 
 
-def with_cell_counts(columns: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add each column's `cell_count` without reading a cell. Columns of empty sheets drop out."""
-    return columns.join(rows.groupBy("sheet_id").agg(F.count("*").alias("cell_count")), "sheet_id")
+def column_segments(columns: DataFrame, rows: DataFrame) -> DataFrame:
+    """Cut every column into its bands of rows, each with its `cell_count`, without reading a cell.
 
+    The columns of a sheet without rows have no segments.
+    """
+    bands = _with_band(rows).groupBy("sheet_id", "band").agg(F.count("*").alias("cell_count"))
+    return columns.join(bands, "sheet_id")
 
-def melt(columns: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per column and sheet row, adding row_no, gene_id, cell_text and expression."""
-    return _cells(columns, rows).withColumn("expression", parse_number(F.col("cell_text")))
 
+def melt(segments: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per cell of the segments, adding row_no, gene_id, cell_text and expression.
 
-def melt_numbers(columns: DataFrame, rows: DataFrame) -> DataFrame:
-    """Like `melt`, but only the cells that hold a number, each tested just once."""
+    Both sides grow with the data, so they are always merged rather than broadcast. That also leaves
+    the cells gathered by sheet, ready to be written by study.
+    """
+    return pick_cells(_with_band(rows).join(segments.hint("merge"), ["sheet_id", "band"]))
+
+
+def pick_cells(paired: DataFrame) -> DataFrame:
+    """From each sheet row joined to a column, take the gene and that column's cell."""
+    text = F.get("cells", F.col("column_no") - 1)
+    gene = strip(F.get("cells", F.col("gene_column_no") - 1))
+    picked = paired.withColumns({GENE: gene, "cell_text": text, "expression": parse_number(text)})
+    return picked.drop("cells", "gene_column_no", "band", "cell_count")
+
+
+def numbers_only(cells: DataFrame) -> DataFrame:
+    """The cells that hold a number. Unlike a filter on `expression`, it tests each text once."""
     text = F.col("cell_text")
-    numbers = _cells(columns, rows).where(is_number(text))
-    return numbers.withColumn("expression", text.try_cast("double"))
-
-
-def _cells(columns: DataFrame, rows: DataFrame) -> DataFrame:
-    if rows.isStreaming:
-        paired = rows.join(columns, "sheet_id")
-    else:
-        banded = rows.withColumn("band", F.floor(F.col("row_no") / BAND_ROWS))
-        per_band = columns.join(banded.select("sheet_id", "band").distinct(), "sheet_id")
-        paired = banded.join(per_band.hint("merge"), ["sheet_id", "band"])
-    return paired.withColumns(
-        {
-            GENE: strip(F.get("cells", F.col("gene_column_no") - 1)),
-            "cell_text": F.get("cells", F.col("column_no") - 1),
-        }
-    ).drop("cells", "gene_column_no", "band")
+    return cells.where(is_number(text)).withColumn("expression", text.try_cast("double"))
+
+
+def _with_band(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("band", F.floor(F.col("row_no") / BAND_ROWS))

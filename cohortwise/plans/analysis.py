@@ -52,14 +52,15 @@ def export_heatmaps(warehouse: Warehouse, output_dir: str, n_genes: int = HEATMA
 def export_candidates(
     warehouse: Warehouse, output_dir: str, n_genes: int = CANDIDATE_GENES
 ) -> DataFrame:
-    """Write each study's best mart rows, and return the points of those genes' box plots."""
+    """Write each study's best mart rows and the points of those genes' box plots."""
     logs = warehouse.curated()
     genes = materialize(top_differential(warehouse.mart(), n_genes))
     points, _ = run_together(
         logs.sparkSession,
-        partial(distributions, logs, genes),
+        lambda: materialize(distributions(logs, genes)),
         partial(write_study_report, genes, f"{output_dir}/candidate_genes", "gene_rank"),
     )
+    write_report(points, f"{output_dir}/candidate_points")
     return points
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.operators.counts import merge_counts, study_sizes
+from cohortwise.operators.counts import size_terms, tally
 from cohortwise.plans.ingestion import Ingestion
 from cohortwise.runtime.scratch import materialize
 from cohortwise.sinks.cohort_store import CohortStore
@@ -27,7 +27,7 @@ def replace_studies(store: CohortStore, ingestion: Ingestion) -> DataFrame:
         .when(F.col("rows_before") == 0, "added")
         .otherwise("replaced")
     )
-    return merge_counts(before, accepted, study_sizes(store.read())).select(
+    return tally(before, accepted, size_terms(store.read())).select(
         STUDY,
         action.alias("action"),
         "rows_before",

@@ -1,6 +1,7 @@
 """An ingestion of many studies that can stop at any point and carry on later."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators.admission import is_accepted
 from cohortwise.plans.ingestion import COHORT, LONG, METADATA, QC, Ingestion
+from cohortwise.plans.submissions import Submissions
+from cohortwise.runtime.actions import run_together
 from cohortwise.runtime.paths import SharedPath
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import STUDY
@@ -15,14 +18,19 @@ from cohortwise.vocabulary import STUDY
 N_WAVES = 8
 
 
-def resume(ingestion: Ingestion, output_dir: str, n_waves: int = N_WAVES) -> None:
-    """Write every accepted study that is not yet complete in `output_dir`, then the reports.
+def resume(submissions: Submissions, output_dir: str, n_waves: int = N_WAVES) -> None:
+    """Write every accepted study that is not yet complete in `output_dir`, and the reports.
 
-    Complete studies are not touched. Whatever an interrupted run left of the others is replaced.
+    Complete studies are not touched. Whatever an interrupted run on the same submissions left of
+    the others is replaced.
     """
-    for step in remaining_steps(ingestion, output_dir, n_waves):
-        step()
-    ingestion.report(output_dir)
+    ingestion = Ingestion.validate(submissions)
+
+    def write_waves() -> None:
+        for step in remaining_steps(ingestion, output_dir, n_waves):
+            step()
+
+    run_together(ingestion.spark, write_waves, partial(ingestion.report, output_dir))
 
 
 def remaining_steps(
@@ -31,14 +39,19 @@ def remaining_steps(
     """The writes still to be done, in order.
 
     Studies go in waves, so a stop costs at most one wave's work. A wave enters the ledger only
-    after all four of its outputs are committed.
+    after all four of its outputs are committed. The sheet rows are sorted into waves up front, so
+    that a wave reads only its own.
     """
+    submissions = ingestion.submissions
     done = completed_studies(ingestion.spark, output_dir)
     pending = ingestion.outcomes.where(is_accepted()).join(done, STUDY, "left_anti")
     pending = materialize(pending.withColumn("wave", F.pmod(F.xxhash64(STUDY), F.lit(n_waves))))
+    sheets = submissions.sheets.join(pending, STUDY).select("sheet_id", "wave")
+    rows = materialize(submissions.rows.join(sheets, "sheet_id"), "wave")
     steps = []
     for wave_no in sorted(pending.agg(F.collect_set("wave")).first()[0]):
-        wave = Ingestion(ingestion.submissions, pending.where(F.col("wave") == wave_no))
+        in_wave = F.col("wave") == wave_no
+        wave = Ingestion(replace(submissions, rows=rows.where(in_wave)), pending.where(in_wave))
         steps.append(partial(wave.write, output_dir, (METADATA, LONG), keep_other_studies=True))
         steps.append(partial(_complete, wave, output_dir))
     return steps

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators.admission import admit, check_keys
 from cohortwise.operators.metadata import apply_rules
-from cohortwise.operators.sheets import sample_columns, with_cell_counts
+from cohortwise.operators.sheets import column_segments, sample_columns
 from cohortwise.runtime.scratch import materialize
 from cohortwise.sinks.reports import report_findings
 from cohortwise.sources.series import SeriesScan, decode_series
@@ -19,14 +19,17 @@ from cohortwise.vocabulary import SAMPLE_KEY, STUDY
 
 @dataclass(frozen=True)
 class Submissions:
-    """The inputs of an ingestion. `studies` is as `admit` takes it, `parsed` as `apply_rules` gives
-    it, and `columns` has the sample columns of sheets with rows, with their cell counts."""
+    """The inputs of an ingestion, all of them lazy.
+
+    `studies` is what `admit` takes, `parsed` what `apply_rules` gives, and `segments` holds the
+    sample columns of `sheets`, cut into bands of `rows`.
+    """
 
     registry: DataFrame
     studies: DataFrame
     parsed: DataFrame
     sheets: DataFrame
-    columns: DataFrame
+    segments: DataFrame
     rows: DataFrame
 
     @classmethod
@@ -39,7 +42,7 @@ class Submissions:
             studies=studies.withColumn("has_series", F.lit(True)),
             parsed=apply_rules(records, registry),
             sheets=sheets,
-            columns=with_cell_counts(sample_columns(sheets), rows),
+            segments=column_segments(sample_columns(sheets), rows),
             rows=rows,
         )
 
@@ -57,7 +60,7 @@ class Submissions:
             studies=studies.union(workbooks.files.select(STUDY, F.lit(False))),
             parsed=apply_rules(series.records, registry),
             sheets=workbooks.sheets,
-            columns=with_cell_counts(workbook_columns(workbooks), workbooks.rows),
+            segments=workbook_segments(workbooks),
             rows=workbooks.rows,
         )
 
@@ -69,7 +72,7 @@ class Submissions:
     @property
     def checked(self) -> DataFrame:
         """`metadata`, each record marked `unmatched` or not."""
-        return check_keys(self.metadata, self.columns)
+        return check_keys(self.metadata, self.segments)
 
     @property
     def outcomes(self) -> DataFrame:
@@ -77,9 +80,15 @@ class Submissions:
         return admit(self.studies, self.registry, self.checked, self.sheets)
 
 
-def workbook_columns(workbooks: WorkbookScan) -> DataFrame:
-    """A workbook's sample columns. Unlike an extracted sheet, it has none without a header."""
-    return sample_columns(workbooks.sheets).where(F.col(SAMPLE_KEY).isNotNull())
+def sheet_segments(tables: Tables) -> DataFrame:
+    """The sample columns of the extracted sheets."""
+    return column_segments(sample_columns(tables.sheets), tables.matrix_rows)
+
+
+def workbook_segments(workbooks: WorkbookScan) -> DataFrame:
+    """The sample columns of workbooks. Unlike an extracted sheet, they have none without a header."""
+    named = sample_columns(workbooks.sheets).where(F.col(SAMPLE_KEY).isNotNull())
+    return column_segments(named, workbooks.rows)
 
 
 def scan_series(spark: SparkSession, folder: str) -> SeriesScan:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.operators import matrix_audits, metadata_audits
 from cohortwise.operators.metadata import apply_rules, parse_metadata
 from cohortwise.operators.registry_drafts import draft_entries
-from cohortwise.operators.sheets import melt, sample_columns
+from cohortwise.operators.sheets import melt
 from cohortwise.plans.ingestion import Ingestion
-from cohortwise.plans.submissions import Submissions
+from cohortwise.plans.submissions import Submissions, sheet_segments
 from cohortwise.sources.tables import Tables
 
 
@@ -49,19 +49,19 @@ def orphan_matrix_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matrix columns that no record claims, whose values never reach a cohort."""
     tables = Tables(spark, tables_dir)
     metadata = parse_metadata(tables.phenotypes, tables.registry)
-    return matrix_audits.orphan_columns(sample_columns(tables.sheets), tables.matrix_rows, metadata)
+    return matrix_audits.orphan_columns(sheet_segments(tables), tables.matrix_rows, metadata)
 
 
 def join_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys held by several records, and the expression rows they would multiply."""
     submissions = Submissions.from_tables(Tables(spark, tables_dir))
-    return matrix_audits.fanout(submissions.columns, submissions.metadata)
+    return matrix_audits.fanout(submissions.segments, submissions.metadata)
 
 
 def unparseable_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell texts each study loses when values become numbers, and where they first occur."""
     tables = Tables(spark, tables_dir)
-    return matrix_audits.unparseable_cells(melt(sample_columns(tables.sheets), tables.matrix_rows))
+    return matrix_audits.unparseable_cells(melt(sheet_segments(tables), tables.matrix_rows))
 
 
 def sample_exclusion_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,5 +69,5 @@ def sample_exclusion_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingestion = Ingestion.validate(Submissions.from_tables(Tables(spark, tables_dir)))
     submissions = ingestion.submissions
     return matrix_audits.exclusion_reasons(
-        submissions.parsed, ingestion.outcomes, ingestion.columns, submissions.rows
+        submissions.parsed, ingestion.outcomes, ingestion.segments, submissions.rows
     )

@@ -6,7 +6,7 @@ from cohortwise.operators import cross_study, differential, layers
 from cohortwise.operators.coexpression import gene_correlations
 from cohortwise.operators.cohort import annotate
 from cohortwise.operators.matrices import mean_log_cells
-from cohortwise.operators.sheets import melt_numbers
+from cohortwise.operators.sheets import melt, numbers_only
 from cohortwise.plans.analysis import export_candidates, export_heatmaps
 from cohortwise.plans.ingestion import Ingestion
 from cohortwise.plans.submissions import Submissions
@@ -46,8 +46,8 @@ def leave_one_out_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paired_timepoint_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each gene's mean change under treatment within the same patients, in accepted studies."""
     ingestion = Ingestion.validate(Submissions.from_tables(Tables(spark, tables_dir)))
-    columns = differential.paired_patients(annotate(ingestion.columns, ingestion.metadata))
-    return differential.paired_change(melt_numbers(columns, ingestion.submissions.rows))
+    segments = differential.paired_patients(annotate(ingestion.segments, ingestion.metadata))
+    return differential.paired_change(numbers_only(melt(segments, ingestion.submissions.rows)))
 
 
 def reingestion_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.operators import admission, qc
 from cohortwise.operators.cohort import ANNOTATIONS, annotate
 from cohortwise.operators.metadata import parse_metadata
-from cohortwise.operators.sheets import melt, sample_columns
+from cohortwise.operators.sheets import melt
 from cohortwise.plans import resumable
 from cohortwise.plans.end_to_end import run_all
 from cohortwise.plans.ingestion import (
@@ -15,7 +15,8 @@ from cohortwise.plans.ingestion import (
 )
 from cohortwise.plans.reingestion import replace_studies
 from cohortwise.plans.submissions import (
-    Submissions, report_file_problems, scan_series, scan_workbooks, workbook_columns,
+    Submissions, report_file_problems, scan_series, scan_workbooks,
+    sheet_segments, workbook_segments,
 )
 from cohortwise.runtime.actions import run_together
 from cohortwise.runtime.scratch import scratch_dir
@@ -44,7 +45,7 @@ def workbook_matrix_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     unpack_archive(Tables(spark, tables_dir).workbook_archive, folder, WORKBOOK)
     workbooks = scan_workbooks(spark, folder)
     report_file_problems(workbooks.files, scratch_dir(spark, "scan"))
-    cells = melt(workbook_columns(workbooks), workbooks.rows)
+    cells = melt(workbook_segments(workbooks), workbooks.rows)
     return cells.select(STUDY, "row_no", "column_no", *_VALUE)
 
 
@@ -57,14 +58,14 @@ def parse_sample_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpivot_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide sheets as one row per cell, with clean ids and a number or null."""
     tables = Tables(spark, tables_dir)
-    return melt(sample_columns(tables.sheets), tables.matrix_rows).select(*_POSITION, *_VALUE)
+    return melt(sheet_segments(tables), tables.matrix_rows).select(*_POSITION, *_VALUE)
 
 
 def annotate_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cell with the sample, patient, response and timepoint of its column, if any."""
     tables = Tables(spark, tables_dir)
-    columns = annotate(sample_columns(tables.sheets), parse_sample_metadata(spark, tables_dir))
-    return melt(columns, tables.matrix_rows).select(*_POSITION, "record_id", *_VALUE, *ANNOTATIONS)
+    segments = annotate(sheet_segments(tables), parse_sample_metadata(spark, tables_dir))
+    return melt(segments, tables.matrix_rows).select(*_POSITION, "record_id", *_VALUE, *ANNOTATIONS)
 
 
 def unmatched_join_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,10 +133,11 @@ def resume_stopped_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns each study's sizes as counted from the stored outputs afterwards.
     """
     output_dir = scratch_dir(spark, "ingested")
-    ingestion = Ingestion.validate(_submissions(spark, tables_dir))
-    for step in resumable.remaining_steps(ingestion, output_dir, n_waves=2)[:-1]:
+    submissions = _submissions(spark, tables_dir)
+    steps = resumable.remaining_steps(Ingestion.validate(submissions), output_dir, n_waves=2)
+    for step in steps[:-1]:
         step()
-    resumable.resume(ingestion, output_dir, n_waves=2)
+    resumable.resume(submissions, output_dir, n_waves=2)
     return stored_sizes(spark, output_dir)
 
 

@@ -21,11 +21,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark, _shared_root(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and continue from the stored copy."""
+def materialize(frame: DataFrame, *folder_columns: str) -> DataFrame:
+    """Compute a frame once and continue from the stored copy.
+
+    A later filter on `folder_columns` reads only the files it needs.
+    """
     spark = frame.sparkSession
     path = scratch_dir(spark, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(folder_columns) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -53,9 +56,8 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    root = tempfile.mkdtemp(prefix="cohortwise-")
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortwise-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 @cache

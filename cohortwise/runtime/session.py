@@ -13,6 +13,15 @@ SQL_DEFAULTS = {
     # Long expression tables compress to a few bytes per row, so even small files are real work.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # Outputs have a folder per study; a task for each would take longer to start than to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs, waves and micro-batches repeat the same stages; a class kept is a class already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -20,7 +29,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("cohortwise").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("cohortwise").config(map=_AT_START)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

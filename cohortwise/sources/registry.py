@@ -18,7 +18,9 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """Registry entries from Parquet, or from the `datasets` list of a .yml, .yaml or .json file."""
     if not path.endswith((".yml", ".yaml", ".json")):
         return spark.read.schema(schemas.STUDY_REGISTRY).parquet(path)
-    text = F.col("value") if path.endswith(".json") else F.udf(_yaml_to_json)("value")
+    text = F.col("value")
+    if not path.endswith(".json"):
+        text = F.udf(_yaml_to_json, useArrow=True)(text)
     document = F.from_json(text, _DOCUMENT, {"mode": "FAILFAST"})
     entries = spark.read.text(path, wholetext=True).select(F.posexplode(document["datasets"]))
     mapping = F.map_entries("response_mapping").cast("array<struct<name: string, value: string>>")

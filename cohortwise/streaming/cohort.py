@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cohortwise.operators.cohort import baseline_columns
-from cohortwise.operators.sheets import melt_numbers, sample_columns
+from cohortwise.operators.sheets import numbers_only, pick_cells, sample_columns
 from cohortwise.runtime.scratch import materialize
 from cohortwise.streaming.base import start_stream
 
@@ -28,7 +28,8 @@ class LiveCohort:
         self._columns = materialize(baseline_columns(sample_columns(sheets), metadata))
 
     def start(self, matrix_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        cohort = melt_numbers(self._columns, matrix_rows).select(*StructType.fromDDL(_SCHEMA).names)
+        cells = pick_cells(matrix_rows.join(self._columns, "sheet_id"))
+        cohort = numbers_only(cells).select(*StructType.fromDDL(_SCHEMA).names)
         writer = cohort.writeStream.format("parquet").option("path", self._path)
         return start_stream(writer, self._output_dir, interval)
 

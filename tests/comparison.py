@@ -43,8 +43,13 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = repr([0 if isinstance(value, float) else _plain(value) for value in row])
-    return exact, [value for value in row if isinstance(value, float)]
+    """Sort by what must match exactly first, so that tiny float differences cannot reorder rows."""
+    exact = repr([0 if _is_inexact(value) else _plain(value) for value in row])
+    return exact, [value for value in row if _is_inexact(value)]
+
+
+def _is_inexact(value: object) -> bool:
+    return isinstance(value, float) and not math.isnan(value)
 
 
 def _plain(value: object) -> object:
@@ -55,7 +60,8 @@ def _close(got: object, wanted: object, tolerance: float) -> bool:
     if got == wanted:
         return True
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=tolerance)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-12, abs_tol=tolerance)
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
     return False
