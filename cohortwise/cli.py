@@ -25,7 +25,7 @@ from cohortwise.streaming.cohort import LiveCohort
 from cohortwise.streaming.key_matching import KeyMatches
 from cohortwise.streaming.samples import LatestSamples
 from cohortwise.streaming.workbooks import WorkbookIntake
-from cohortwise.vocabulary import CANDIDATE_GENES, HEATMAP_GENES, PCA_GENES
+from cohortwise.vocabulary import CANDIDATE_GENES, HEATMAP_GENES, PCA_GENES, USUAL_LAYOUT, Layout
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,9 @@ _HELP = {
     "load_id": "name of this load; a name is merged only once",
     "name": "one of: " + ", ".join(named_queries()),
     "genes": "number of genes per study (default: %(default)s)",
+    "sheet": "name of the expression sheet (default: %(default)s)",
+    "gene_header": "header of the gene id column (default: %(default)s)",
+    "patient_field": "sample attribute that starts its column's name (default: %(default)s)",
     "waves": "number of separately committed waves (default: %(default)s)",
     "every": "keep running at this interval, such as '5 minutes' (default: catch up and stop)",
     "save_to": "write all rows there as Parquet instead of showing the first few",
@@ -62,9 +65,18 @@ def run(spark, registry, input_dir, output_dir):
 
 
 @command
-def ingest_files(spark, registry, input_dir, output_dir):
+def ingest_files(
+    spark,
+    registry,
+    input_dir,
+    output_dir,
+    sheet=USUAL_LAYOUT.sheet_name,
+    gene_header=USUAL_LAYOUT.gene_header,
+    patient_field=USUAL_LAYOUT.patient_field,
+):
     """Ingest series files and workbooks."""
-    _show(ingestion.ingest_folder(read_registry(spark, registry), input_dir, output_dir).summary())
+    rules, layout = read_registry(spark, registry), Layout(sheet, gene_header, patient_field)
+    _show(ingestion.ingest_folder(rules, input_dir, output_dir, layout).summary())
 
 
 @command

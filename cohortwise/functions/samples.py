@@ -5,17 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortwise.vocabulary import BASELINE, KEY_SUFFIXES, LABEL, LABELS
+from cohortwise.vocabulary import BASELINE, LABEL, LABELS
 
 
 def normalize_timepoint(raw: Column, baseline_values: Column) -> Column:
-    """"baseline" for a study's own wordings of it; every other wording passes through."""
+    """Turn a study's own wordings of the baseline into "baseline"; all others pass through."""
     return F.when(F.array_contains(baseline_values, raw), BASELINE).otherwise(raw)
 
 
-def sample_key(
-    patient: Column, timepoint: Column, suffixes: Mapping[str, str] = KEY_SUFFIXES
-) -> Column:
+def sample_key(patient: Column, timepoint: Column, suffixes: Mapping[str, str]) -> Column:
     """The header of a sample's matrix column; null without a patient or a known timepoint."""
     suffix = F.coalesce(*(F.when(timepoint == name, text) for name, text in suffixes.items()))
     return F.concat(patient, F.lit("."), suffix)

@@ -1,27 +1,23 @@
 """The checks a study has to pass before any of its data is written."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.operators.sheets import gene_column_no
 from cohortwise.operators.skew import attach
-from cohortwise.vocabulary import EXPRESSION_SHEET, KEY_SUFFIXES, SAMPLE, SAMPLE_KEY, STUDY
+from cohortwise.vocabulary import SAMPLE, SAMPLE_KEY, STUDY, USUAL_LAYOUT, Layout
 
 ACCEPTED = "accepted"
 
 
-def check_keys(
-    metadata: DataFrame, keyed: DataFrame, keyed_timepoints: Collection[str] = tuple(KEY_SUFFIXES)
-) -> DataFrame:
+def check_keys(metadata: DataFrame, keyed: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
     """Add `unmatched`: the record's timepoint calls for a matrix column, but `keyed` has none.
 
     `keyed` holds matrix columns or long rows. A record that lacks its patient label is unmatched
     too, while one with an unknown timepoint is merely left without a key.
     """
     offered = keyed.select(STUDY, SAMPLE_KEY).distinct().withColumn("offered", F.lit(True))
-    expected = F.col("timepoint").isNotNull() & F.col("timepoint").isin(*keyed_timepoints)
+    expected = F.col("timepoint").isNotNull() & F.col("timepoint").isin(*layout.key_suffixes)
     return attach(metadata, offered, [STUDY, SAMPLE_KEY], "left").select(
         *metadata.columns, (expected & F.col("offered").isNull()).alias("unmatched")
     )
@@ -48,15 +44,15 @@ def key_report(checked: DataFrame) -> DataFrame:
 
 
 def admit(
-    studies: DataFrame, registry: DataFrame, checked: DataFrame, sheets: DataFrame
+    studies: DataFrame, registry: DataFrame, checked: DataFrame, sheets: DataFrame, layout: Layout
 ) -> DataFrame:
     """One row per study with its `outcome`: "accepted", or the first check it fails.
 
     `studies` names every study at least once, with `has_series` true where its metadata could be
     read. A fault is a value here, not an exception, so that it cannot stop the other studies.
     """
-    matrices = sheets.where(F.col("sheet_name") == EXPRESSION_SHEET).select(
-        STUDY, F.lit(True).alias("has_matrix"), (gene_column_no() == 0).alias("lacks_genes")
+    matrices = sheets.where(F.col("sheet_name") == layout.sheet_name).select(
+        STUDY, F.lit(True).alias("has_matrix"), (gene_column_no(layout) == 0).alias("lacks_genes")
     )
     registered = registry.select(F.col("accession").alias(STUDY), F.lit(True).alias("registered"))
     facts = studies.select(STUDY, "has_series", F.lit(True).alias("submitted"))

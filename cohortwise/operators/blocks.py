@@ -10,13 +10,13 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortwise.operators.matrices import Standardized
-from cohortwise.vocabulary import SAMPLE, STUDY
+from cohortwise.operators.matrices import Standardized, every_block, own_block
+from cohortwise.vocabulary import STUDY
 
 # 4,096 vectors of 500 genes take 16 MB.
 BLOCK_ROWS = 4096
@@ -59,8 +59,7 @@ def map_blocks(
     vectors: DataFrame, shared: DataFrame, kernel: Kernel, schema: str, block_rows: int
 ) -> DataFrame:
     """Call `kernel(block, shared)` for each block of vectors, with its study's few shared rows."""
-    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), _n_blocks(block_rows) - 1))
-    sides = [_with_block(vectors, block_rows), shared.withColumn("block", every_block)]
+    sides = [_with_block(vectors, block_rows), shared.withColumn("block", every_block(block_rows))]
     return map_groups(sides, [STUDY, "block"], kernel, schema)
 
 
@@ -111,12 +110,8 @@ def solve_per_study(
     return solved.join(standardized.panels, STUDY)
 
 
-def _n_blocks(block_rows: int) -> Column:
-    return F.ceil(F.col("n_samples") / block_rows)
-
-
 def _with_block(vectors: DataFrame, block_rows: int) -> DataFrame:
-    return vectors.withColumn("block", F.pmod(F.xxhash64(SAMPLE), _n_blocks(block_rows)))
+    return vectors.withColumn("block", own_block(block_rows))
 
 
 def _as_column(values: object) -> object:

@@ -51,7 +51,7 @@ def with_features(samples: DataFrame, logs: DataFrame, markers: DataFrame, k: in
     """Add `features`, the z-scores of `k` markers. An unmeasured one stands at the training mean."""
     z_score = (F.col(LOG) - F.col("gene_mean")) / F.col("gene_std")
     measured = (
-        logs.join(markers, GENE)
+        logs.join(F.broadcast(markers.where(F.col("gene_rank") <= k)), GENE)
         .groupBy(STUDY, SAMPLE, F.col("gene_rank").alias("column_no"))
         .agg(F.avg(z_score).alias("value"))
         .groupBy(STUDY, SAMPLE)

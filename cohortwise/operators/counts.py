@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators.ordering import number_rows
 from cohortwise.operators.skew import attach
+from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import GENE, LABEL, SAMPLE, STUDY
 
 SIZE_COLUMNS = ("baseline_rows", "baseline_samples", "baseline_genes")
@@ -67,7 +68,7 @@ def report_order() -> list[Column]:
 
 def manifest(cohort: DataFrame) -> DataFrame:
     """Each study's samples in report order, marking ids with more than one label anywhere."""
-    samples = sample_labels(cohort.where(F.col(SAMPLE).isNotNull()))
+    samples = materialize(sample_labels(cohort.where(F.col(SAMPLE).isNotNull())))
     label = F.struct(LABEL)
     conflicts = samples.groupBy(SAMPLE).agg((F.min(label) != F.max(label)).alias("has_conflict"))
     marked = attach(samples, conflicts, [SAMPLE])

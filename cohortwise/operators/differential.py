@@ -10,7 +10,7 @@ from cohortwise.functions.samples import is_labeled
 from cohortwise.operators.layers import MART_COLUMNS, under
 from cohortwise.operators.ordering import top_genes
 from cohortwise.operators.quantiles import flag_outliers
-from cohortwise.operators.skew import attach
+from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import (
     BASELINE, GENE, HEATMAP_GENES, LABEL, LABELS, LOG,
@@ -35,36 +35,46 @@ def distributions(logs: DataFrame, ranked: DataFrame) -> DataFrame:
     return flag_outliers(points, [STUDY, GENE, LABEL], LOG, "is_outlier")
 
 
-def leave_one_out(logs: DataFrame) -> DataFrame:
+def leave_one_out(logs: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
     """The range of each gene's gap when any one sample is left out, and whether its sign holds.
 
     A variant is the gene's sums minus the sample's own, so the work stays linear in the samples.
+    Ordinary genes take a single shuffle; the rows of a very large one stay spread out.
     """
-    per_sample = logs.groupBy(STUDY, GENE, SAMPLE).agg(
-        *(F.count(under(label, LOG)).alias(f"{label}_n") for label in LABELS),
-        *(F.sum(F.coalesce(under(label, LOG), F.lit(0.0))).alias(f"{label}_sum") for label in LABELS),
-    )
-    parts = [f"{label}_{part}" for label in LABELS for part in ("n", "sum")]
-    totals = per_sample.groupBy(STUDY, GENE).agg(*(F.sum(p).alias(f"all_{p}") for p in parts))
+    gene = [STUDY, GENE]
+    parts = {f"{label}_n": F.count(under(label, LOG)) for label in LABELS}
+    parts |= {f"{label}_sum": F.sum(F.zeroifnull(under(label, LOG))) for label in LABELS}
+
+    def per_sample(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*gene, SAMPLE).agg(*(part.alias(name) for name, part in parts.items()))
 
     def gap(of: Callable[[str], Column]) -> Column:
         mean = {label: F.try_divide(of(f"{label}_sum"), of(f"{label}_n")) for label in LABELS}
         return mean[RESPONDER] - mean[NON_RESPONDER]
 
-    compared = totals.withColumn("gap", gap(lambda part: F.col(f"all_{part}")))
-    ranges = (
-        attach(per_sample, compared.where(F.col("gap").isNotNull()), [STUDY, GENE])
-        .withColumn("variant", gap(lambda part: F.col(f"all_{part}") - F.col(part)))
-        .groupBy(STUDY, GENE)
-        .agg(
-            F.max("gap").alias("gap"),
-            F.count("variant").alias("n_variants"),
-            F.min("variant").alias("min_gap"),
-            F.max("variant").alias("max_gap"),
+    def ranges(with_totals: DataFrame) -> DataFrame:
+        variant = gap(lambda part: F.col(f"all_{part}") - F.col(part))
+        return with_totals.groupBy(*gene).agg(
+            F.max(gap(lambda part: F.col(f"all_{part}"))).alias("gap"),
+            F.count(variant).alias("n_variants"),
+            F.min(variant).alias("min_gap"),
+            F.max(variant).alias("max_gap"),
         )
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        totals = {f"all_{name}": F.sum(name).over(Window.partitionBy(*gene)) for name in parts}
+        return ranges(per_sample(rows.repartition(*gene)).withColumns(totals))
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*gene).agg(*(part.alias(f"all_{n}") for n, part in parts.items()))
+        return ranges(attach(per_sample(rows), totals, gene))
+
+    higher, lower = F.least("gap", "min_gap") > TOLERANCE, F.greatest("gap", "max_gap") < -TOLERANCE
+    return (
+        by_group_size(logs, gene, by_window, by_join, max_gathered)
+        .where(F.col("gap").isNotNull())
+        .withColumn("sign_stable", (F.col("n_variants") > 0) & (higher | lower))
     )
-    one_sign = (F.least("gap", "min_gap") > TOLERANCE) | (F.greatest("gap", "max_gap") < -TOLERANCE)
-    return ranges.withColumn("sign_stable", (F.col("n_variants") > 0) & one_sign)
 
 
 def paired_change(annotated: DataFrame) -> DataFrame:

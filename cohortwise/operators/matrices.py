@@ -21,6 +21,7 @@ from cohortwise.vocabulary import GENE, LABEL, LOG, PCA_GENES, SAMPLE, STUDY, VA
 # Averaging equal numbers can change their last bit. A deviation this small, relative to the mean,
 # is such an artifact; dividing by it would blow a constant gene up to unit variance.
 _CONSTANT_GENE = 1e-13
+_SAMPLES_PER_JOIN_KEY = 256
 
 
 def mean_log_cells(logs: DataFrame) -> DataFrame:
@@ -78,9 +79,9 @@ def gene_columns(genes: DataFrame) -> DataFrame:
 
 
 def dense_matrix(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """One row per sample with its `values` under `columns` and the number `n_filled` of zeros."""
-    widths = columns.groupBy(STUDY).agg(F.max("column_no").alias("width"))
-    return attach(_sparse_vectors(cells, columns), widths, [STUDY]).select(
+    """One row per sample with its `values` and `n_filled` gaps; `columns` has all cells' genes."""
+    columns = columns.withColumn("width", F.count("*").over(Window.partitionBy(STUDY)).cast("int"))
+    return _sparse_vectors(cells, columns, F.max("width").alias("width")).select(
         STUDY,
         SAMPLE,
         densify(F.col("entries"), F.col("width")).alias("values"),
@@ -137,9 +138,9 @@ class Standardized:
 
     def as_rows(self) -> DataFrame:
         """One row per study, sample and chosen gene, with its `z`."""
-        genes = self.panels.select(STUDY, F.col("genes.gene_id").alias(GENE))
+        genes = self.panels.select(STUDY, "n_samples", F.col("genes.gene_id").alias(GENE))
         cells = F.inline(F.arrays_zip(GENE, "z"))
-        return attach(self.vectors, genes, [STUDY]).select(STUDY, SAMPLE, cells)
+        return join_study(self.vectors, genes).select(STUDY, SAMPLE, cells)
 
 
 def standardize(cells: DataFrame, n_genes: int = PCA_GENES) -> Standardized:
@@ -162,11 +163,11 @@ def z_vectors(cells: DataFrame, panels: DataFrame) -> DataFrame:
         deviation = gene["gene_std"]
         return F.when(deviation > 0, (value - gene["gene_mean"]) / deviation).otherwise(0.0)
 
-    columns = panels.select(STUDY, F.posexplode("genes.gene_id")).select(
-        STUDY, (F.col("pos") + 1).alias("column_no"), F.col("col").alias(GENE)
+    columns = panels.select(STUDY, "n_samples", F.posexplode("genes.gene_id")).select(
+        STUDY, "n_samples", (F.col("pos") + 1).alias("column_no"), F.col("col").alias(GENE)
     )
-    scales = panels.select(STUDY, "n_samples", "genes")
-    return attach(_sparse_vectors(cells, columns), scales, [STUDY]).select(
+    sparse = _sparse_vectors(cells, columns, F.max("n_samples").alias("n_samples"))
+    return join_study(sparse, panels.select(STUDY, "n_samples", "genes")).select(
         STUDY,
         SAMPLE,
         "n_samples",
@@ -175,16 +176,43 @@ def z_vectors(cells: DataFrame, panels: DataFrame) -> DataFrame:
     )
 
 
-def _sparse_vectors(cells: DataFrame, columns: DataFrame) -> DataFrame:
+def own_block(block_rows: int) -> Column:
+    """The block of a sample, when its study's `n_samples` are dealt into blocks of that size."""
+    return F.pmod(F.xxhash64(SAMPLE), _n_blocks(block_rows))
+
+
+def every_block(block_rows: int) -> Column:
+    """Repeats a row about a study once for each of the study's blocks."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), _n_blocks(block_rows) - 1))
+
+
+def join_study(samples: DataFrame, studies: DataFrame) -> DataFrame:
+    """Join each sample's vector to the row of its study; both have `n_samples`.
+
+    Vectors cost far more to work on than to move, so a large study is salted outright instead of
+    waiting until its bytes count as skew.
+    """
+    salted = samples.withColumn("block", own_block(_SAMPLES_PER_JOIN_KEY)).drop("n_samples")
+    copies = studies.withColumn("block", every_block(_SAMPLES_PER_JOIN_KEY))
+    return salted.join(copies, [STUDY, "block"]).drop("block")
+
+
+def _n_blocks(block_rows: int) -> Column:
+    return F.ceil(F.coalesce("n_samples", F.lit(1)) / block_rows)
+
+
+def _sparse_vectors(cells: DataFrame, columns: DataFrame, *also: Column) -> DataFrame:
     """Each sample's `entries`, at most one per column. A sample with none keeps its row.
 
     The two lists are filled from the same rows by one aggregation, so they stay in step, and they
     cost a third of what one list of structs does.
     """
     value = F.when(F.col("column_no").isNotNull(), F.col("value"))
+    lists = F.collect_list("column_no").alias("column_no"), F.collect_list(value).alias("value")
     return (
         attach(cells, columns, [STUDY, GENE], "left")
         .groupBy(STUDY, SAMPLE)
-        .agg(F.collect_list("column_no").alias("column_no"), F.collect_list(value).alias("value"))
-        .select(STUDY, SAMPLE, F.arrays_zip("column_no", "value").alias("entries"))
+        .agg(*lists, *also)
+        .withColumn("entries", F.arrays_zip("column_no", "value"))
+        .drop("column_no", "value")
     )

@@ -4,8 +4,6 @@ Studies name their fields and word their values differently. The registry says,
 look and what the wordings mean, so that a new study needs an entry rather than new code.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from cohortwise.functions.attributes import first_filled, has_name, value_of
 from cohortwise.functions.samples import normalize_timepoint, sample_key
 from cohortwise.functions.text import strip
 from cohortwise.operators.skew import attach
-from cohortwise.vocabulary import KEY_SUFFIXES, LABEL, PATIENT_FIELD, SAMPLE, SAMPLE_KEY, STUDY
+from cohortwise.vocabulary import LABEL, SAMPLE, SAMPLE_KEY, STUDY, USUAL_LAYOUT, Layout
 
 METADATA_COLUMNS = (
     "record_id", SAMPLE, "response_raw", LABEL, "timepoint_raw", "timepoint",
@@ -34,10 +32,7 @@ def rules_in_force(registry: DataFrame) -> DataFrame:
 
 
 def apply_rules(
-    records: DataFrame,
-    registry: DataFrame,
-    patient_field: str = PATIENT_FIELD,
-    key_suffixes: Mapping[str, str] = KEY_SUFFIXES,
+    records: DataFrame, registry: DataFrame, layout: Layout = USUAL_LAYOUT
 ) -> DataFrame:
     """Parse every record, and note how: the columns of `parse_metadata` and four more.
 
@@ -50,7 +45,7 @@ def apply_rules(
         {
             "response_raw": first_filled(attributes, F.col("response_label_fields"))["value"],
             "time": first_filled(attributes, F.col("timepoint_fields")),
-            "patient_label": strip(value_of(attributes, F.lit(patient_field))),
+            "patient_label": strip(value_of(attributes, F.lit(layout.patient_field))),
         }
     )
     timepoint = normalize_timepoint(F.col("time.value"), F.col("baseline_values"))
@@ -62,7 +57,7 @@ def apply_rules(
         F.col("time.value").alias("timepoint_raw"),
         timepoint.alias("timepoint"),
         "patient_label",
-        sample_key(F.col("patient_label"), timepoint, key_suffixes).alias(SAMPLE_KEY),
+        sample_key(F.col("patient_label"), timepoint, layout.key_suffixes).alias(SAMPLE_KEY),
         F.col("entry_count").isNotNull().alias("registered"),
         has_name(attributes, F.col("sample_id_column")).alias("has_id_field"),
         F.col("time.name").alias("timepoint_field"),
@@ -70,6 +65,8 @@ def apply_rules(
     )
 
 
-def parse_metadata(records: DataFrame, registry: DataFrame) -> DataFrame:
+def parse_metadata(
+    records: DataFrame, registry: DataFrame, layout: Layout = USUAL_LAYOUT
+) -> DataFrame:
     """Sample id, response, timepoint and matrix key of every record of a registered study."""
-    return apply_rules(records, registry).where("registered").select(*METADATA_COLUMNS)
+    return apply_rules(records, registry, layout).where("registered").select(*METADATA_COLUMNS)

@@ -113,7 +113,8 @@ def _search_regions(queries: DataFrame, routed: DataFrame, k: int, block_rows: i
 def _first_by_hash(vectors: DataFrame, n: int) -> DataFrame:
     """A repeatable draw of `n` samples per study, numbered by `draw_no`."""
     order = Window.partitionBy(STUDY).orderBy(F.xxhash64(STUDY, SAMPLE), SAMPLE)
-    return vectors.withColumn("draw_no", F.row_number().over(order)).where(F.col("draw_no") <= n)
+    drawn = vectors.select(STUDY, SAMPLE, F.row_number().over(order).alias("draw_no"))
+    return vectors.join(materialize(drawn.where(F.col("draw_no") <= n)), [STUDY, SAMPLE])
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

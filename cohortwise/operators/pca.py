@@ -14,8 +14,7 @@ from cohortwise.functions.arrays import dot
 from cohortwise.functions.numeric import DECIMALS, TOLERANCE
 from cohortwise.operators.blocks import BLOCK_ROWS, solve_per_study
 from cohortwise.operators.layers import under
-from cohortwise.operators.matrices import Standardized
-from cohortwise.operators.skew import attach
+from cohortwise.operators.matrices import Standardized, join_study
 from cohortwise.vocabulary import GENE, LABEL, NON_RESPONDER, RESPONDER, SAMPLE, STUDY
 
 N_COMPONENTS = 2
@@ -53,7 +52,8 @@ def fit(standardized: Standardized, k: int = N_COMPONENTS, block_rows: int = BLO
 def project(vectors: DataFrame, models: DataFrame, k: int = N_COMPONENTS) -> DataFrame:
     """Add each sample's scores pc1 to pc`k` on the axes of its study's model."""
     scores = {f"pc{index + 1}": dot(F.col("z"), F.col("axes")[index]) for index in range(k)}
-    return attach(vectors, models.select(STUDY, "axes"), [STUDY]).withColumns(scores).drop("axes")
+    axes = models.select(STUDY, "n_samples", "axes")
+    return join_study(vectors, axes).withColumns(scores).drop("axes")
 
 
 def coordinates(

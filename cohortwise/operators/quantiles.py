@@ -1,7 +1,8 @@
 """Exact quantiles and box-plot statistics for groups of any size.
 
-Ordinary groups are sorted in memory. A group too large for that is reduced to its distinct values,
-which are ranked across the cluster. Both ways interpolate linearly and give the same numbers.
+Ordinary groups are sorted in memory. For a group too large for that, a sketch brackets each quantile
+and only the values within the brackets are ranked, across the cluster. Both ways interpolate
+linearly and give the same numbers.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,9 +14,15 @@ from cohortwise.functions.arrays import sorted_quantile
 from cohortwise.functions.numeric import is_outlier
 from cohortwise.operators.ordering import running_total
 from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size
+from cohortwise.runtime.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# The sketch guarantees ranks to within n / _ACCURACY. A bracket reaches ten times as far, so in a
+# group of at least _ACCURACY values it is certain to hold both values next to its quantile.
+_ACCURACY = 10_000
+_BRACKET = 10 / _ACCURACY
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -92,11 +99,12 @@ def flag_outliers(
     return attach(rows, boxes, keys, "left").select(*rows.columns, beyond.alias(flag))
 
 
-def ranked_quantiles(values: DataFrame, keys: Sequence[str], points: Mapping[str, float]) -> DataFrame:
+def ranked_quantiles(
+    values: DataFrame, keys: Sequence[str], points: Mapping[str, float]
+) -> DataFrame:
     """The way for large groups: quantiles of a non-null column `value`, holding no group whole."""
-    distinct = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
-    ranked = running_total(distinct, keys, ["value"], F.col("copies"), "n_up_to")
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("n"))
+    distinct = _coarsened(values, keys, points).groupBy(*keys, "n", "value").count()
+    ranked = running_total(distinct, keys, ["value"], F.col("count"), "n_up_to")
 
     def quantile(point: float) -> Column:
         position = (F.col("n") - 1) * point
@@ -105,7 +113,25 @@ def ranked_quantiles(values: DataFrame, keys: Sequence[str], points: Mapping[str
         return low + (high - low) * F.max(position - F.floor(position))
 
     quantiles = (quantile(point).alias(name) for name, point in points.items())
-    return attach(ranked, sizes, keys).groupBy(*keys).agg(*quantiles)
+    return materialize(ranked.groupBy(*keys).agg(*quantiles))
+
+
+def _coarsened(values: DataFrame, keys: Sequence[str], points: Mapping[str, float]) -> DataFrame:
+    """Add the group's size `n`, and move every value outside the brackets onto a bracket's edge.
+
+    The order is kept and the values around each quantile stay as they are, so the quantiles do not
+    change, while all but a few thousandths of the values collapse before they are shuffled.
+    """
+    reaches = (point + side * _BRACKET for point in points.values() for side in (-1, 1))
+    edges = F.percentile_approx("value", [min(max(at, 0.0), 1.0) for at in reaches], _ACCURACY)
+    groups = materialize(values.groupBy(*keys).agg(F.count("*").alias("n"), edges.alias("edges")))
+    value, edge = F.col("value"), F.col("edges")
+    capped = (
+        F.when(value >= edge[low], F.least(value, edge[low + 1]))
+        for low in range(0, 2 * len(points), 2)
+    )
+    coarse = F.when(F.col("n") >= _ACCURACY, F.greatest(F.array_min(edge), *capped))
+    return attach(values, groups, keys).withColumn("value", coarse.otherwise(value))
 
 
 def _values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:

@@ -10,23 +10,21 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.numeric import is_number, parse_number
 from cohortwise.functions.text import strip
-from cohortwise.vocabulary import EXPRESSION_SHEET, GENE, GENE_HEADER, SAMPLE_KEY, STUDY
+from cohortwise.vocabulary import GENE, SAMPLE_KEY, STUDY, USUAL_LAYOUT, Layout
 
 # Rows meet their columns in bands of this many rows, so a very long sheet is shared by many tasks.
 BAND_ROWS = 2048
 
 
-def gene_column_no(gene_header: str = GENE_HEADER) -> Column:
+def gene_column_no(layout: Layout) -> Column:
     """The position, from 1, of a sheet's id column; 0 if it has none."""
-    return F.array_position("header_cells", gene_header).cast("int")
+    return F.array_position("header_cells", layout.gene_header).cast("int")
 
 
-def header_keys(
-    sheets: DataFrame, sheet_name: str = EXPRESSION_SHEET, gene_header: str = GENE_HEADER
-) -> DataFrame:
+def header_keys(sheets: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
     """One row per header cell of every usable sheet, with `column_no` and the cleaned key."""
-    usable = sheets.withColumn("gene_column_no", gene_column_no(gene_header)).where(
-        (F.col("sheet_name") == sheet_name) & (F.col("gene_column_no") > 0)
+    usable = sheets.withColumn("gene_column_no", gene_column_no(layout)).where(
+        (F.col("sheet_name") == layout.sheet_name) & (F.col("gene_column_no") > 0)
     )
     return (
         usable.select("*", F.posexplode("header_cells"))
@@ -35,12 +33,10 @@ def header_keys(
     )
 
 
-def sample_columns(
-    sheets: DataFrame, sheet_name: str = EXPRESSION_SHEET, gene_header: str = GENE_HEADER
-) -> DataFrame:
+def sample_columns(sheets: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
     """One row per column of every usable sheet, apart from its id column."""
     return (
-        header_keys(sheets, sheet_name, gene_header)
+        header_keys(sheets, layout)
         .where(F.col("column_no") != F.col("gene_column_no"))
         .select(STUDY, "sheet_id", "gene_column_no", "column_no", SAMPLE_KEY)
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.runtime.actions import persisted
 from cohortwise.runtime.scratch import materialize
 
 # The most values of one group that a single task may gather in memory.
@@ -39,9 +40,9 @@ def by_group_size(
     The sizes are counted first, so `small` may gather a group in memory. Keys must not be null.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    oversized = sizes.where(F.col("group_rows") > max_rows).select(*keys)
-    if oversized.isEmpty():
-        return small(rows)
-    oversized = materialize(oversized)
+    with persisted(sizes.where(F.col("group_rows") > max_rows).select(*keys)) as found:
+        if found.isEmpty():
+            return small(rows)
+        oversized = materialize(found)
     gathered = small(attach(rows, oversized, keys, "left_anti"))
     return gathered.unionByName(large(attach(rows, oversized, keys, "left_semi")))

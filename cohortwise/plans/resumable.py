@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.admission import is_accepted
-from cohortwise.plans.ingestion import COHORT, LONG, METADATA, QC, Ingestion
+from cohortwise.plans.ingestion import COHORT, LONG, METADATA, OUTPUTS, QC, Ingestion
 from cohortwise.plans.submissions import Submissions
 from cohortwise.runtime.actions import run_together
 from cohortwise.runtime.paths import SharedPath
@@ -25,6 +25,8 @@ def resume(submissions: Submissions, output_dir: str, n_waves: int = N_WAVES) ->
     the others is replaced.
     """
     ingestion = Ingestion.validate(submissions)
+    for name in OUTPUTS:
+        SharedPath(ingestion.spark, f"{output_dir}/{name}").make_folder()
 
     def write_waves() -> None:
         for step in remaining_steps(ingestion, output_dir, n_waves):

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from cohortwise.operators.admission import admit, check_keys
 from cohortwise.operators.metadata import apply_rules
 from cohortwise.operators.sheets import column_segments, sample_columns
-from cohortwise.runtime.scratch import materialize
 from cohortwise.sinks.reports import report_findings
-from cohortwise.sources.series import SeriesScan, decode_series
+from cohortwise.sources.series import SeriesScan
 from cohortwise.sources.study_files import SERIES, WORKBOOK, read_files
 from cohortwise.sources.tables import Tables
-from cohortwise.sources.workbooks import WorkbookScan, decode_workbooks
-from cohortwise.vocabulary import SAMPLE_KEY, STUDY
+from cohortwise.sources.workbooks import WorkbookScan
+from cohortwise.vocabulary import SAMPLE_KEY, STUDY, USUAL_LAYOUT, Layout
 
 
 @dataclass(frozen=True)
@@ -31,25 +30,22 @@ class Submissions:
     sheets: DataFrame
     segments: DataFrame
     rows: DataFrame
+    layout: Layout
 
     @classmethod
-    def from_rows(
-        cls, registry: DataFrame, records: DataFrame, sheets: DataFrame, rows: DataFrame
-    ) -> "Submissions":
+    def from_tables(cls, tables: Tables, layout: Layout = USUAL_LAYOUT) -> "Submissions":
+        registry, records, sheets = tables.registry, tables.phenotypes, tables.sheets
         studies = records.select(STUDY).union(sheets.select(STUDY))
         return cls(
             registry=registry,
             studies=studies.withColumn("has_series", F.lit(True)),
-            parsed=apply_rules(records, registry),
+            parsed=apply_rules(records, registry, layout),
             sheets=sheets,
-            segments=column_segments(sample_columns(sheets), rows),
-            rows=rows,
+            segments=sheet_segments(tables, layout),
+            rows=tables.matrix_rows,
+            layout=layout,
         )
 
-    @classmethod
-    def from_tables(cls, tables: Tables) -> "Submissions":
-        return cls.from_rows(tables.registry, tables.phenotypes, tables.sheets, tables.matrix_rows)
-
     @classmethod
     def from_files(
         cls, registry: DataFrame, series: SeriesScan, workbooks: WorkbookScan
@@ -58,10 +54,11 @@ class Submissions:
         return cls(
             registry=registry,
             studies=studies.union(workbooks.files.select(STUDY, F.lit(False))),
-            parsed=apply_rules(series.records, registry),
+            parsed=apply_rules(series.records, registry, workbooks.layout),
             sheets=workbooks.sheets,
             segments=workbook_segments(workbooks),
             rows=workbooks.rows,
+            layout=workbooks.layout,
         )
 
     @property
@@ -72,33 +69,33 @@ class Submissions:
     @property
     def checked(self) -> DataFrame:
         """`metadata`, each record marked `unmatched` or not."""
-        return check_keys(self.metadata, self.segments)
+        return check_keys(self.metadata, self.segments, self.layout)
 
     @property
     def outcomes(self) -> DataFrame:
         """Every study with "accepted" or its first fault."""
-        return admit(self.studies, self.registry, self.checked, self.sheets)
+        return admit(self.studies, self.registry, self.checked, self.sheets, self.layout)
 
 
-def sheet_segments(tables: Tables) -> DataFrame:
+def sheet_segments(tables: Tables, layout: Layout = USUAL_LAYOUT) -> DataFrame:
     """The sample columns of the extracted sheets."""
-    return column_segments(sample_columns(tables.sheets), tables.matrix_rows)
+    return column_segments(sample_columns(tables.sheets, layout), tables.matrix_rows)
 
 
 def workbook_segments(workbooks: WorkbookScan) -> DataFrame:
-    """The sample columns of workbooks. Unlike an extracted sheet, they have none without a header."""
-    named = sample_columns(workbooks.sheets).where(F.col(SAMPLE_KEY).isNotNull())
-    return column_segments(named, workbooks.rows)
+    """The sample columns of workbooks. In a file, a column without a header is no column."""
+    columns = sample_columns(workbooks.sheets, workbooks.layout)
+    return column_segments(columns.where(F.col(SAMPLE_KEY).isNotNull()), workbooks.rows)
 
 
 def scan_series(spark: SparkSession, folder: str) -> SeriesScan:
     """Decode all series files in a folder, once."""
-    return SeriesScan(materialize(decode_series(read_files(spark, folder, SERIES))))
+    return SeriesScan.decode(read_files(spark, folder, SERIES))
 
 
-def scan_workbooks(spark: SparkSession, folder: str) -> WorkbookScan:
+def scan_workbooks(spark: SparkSession, folder: str, layout: Layout = USUAL_LAYOUT) -> WorkbookScan:
     """Decode all workbooks in a folder, once."""
-    return WorkbookScan(materialize(decode_workbooks(read_files(spark, folder, WORKBOOK))))
+    return WorkbookScan(read_files(spark, folder, WORKBOOK), layout)
 
 
 def report_file_problems(files: DataFrame, output_dir: str) -> None:

@@ -1,11 +1,13 @@
-"""Submission of independent Spark actions side by side."""
+"""Running several Spark actions: side by side, or on one cached input."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -15,5 +17,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     caller's job group and tags carry over, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]
+
+
+@contextmanager
+def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+    """Let the actions of a block share one computation of a frame, and release it afterwards."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

@@ -1,6 +1,7 @@
 """Paths on whichever file system the cluster is configured for."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,13 +35,20 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that is removed when the application ends. It must be new."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self.make_folder()
+    def make_folder_until_exit(self) -> None:
+        """Create a new folder that is removed when the application ends."""
+        self._make_new_folder()
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[None]:
+        """Create a new folder that is removed when the block ends."""
+        self._make_new_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
     def make_marker(self) -> None:
         """Create an empty file; fails if another writer was first."""
         self._files.create(self._path, False).close()
@@ -56,3 +64,9 @@ class SharedPath:
     def move_to(self, target: "SharedPath") -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri} to {target.uri}")
+
+    def _make_new_folder(self) -> None:
+        """Refusing an existing folder ensures that only what was created here is ever removed."""
+        if self.exists():
+            raise FileExistsError(self.absolute)
+        self.make_folder()

@@ -6,6 +6,9 @@ that a broadcast is chosen only for a side that is known to be small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +18,25 @@ from cohortwise.runtime.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new location that all executors can reach and that lasts until the application ends."""
-    return f"{_run_folder(spark, _shared_root(spark))}/{purpose}-{uuid.uuid4().hex}"
+    parent = _short_lived_folder.get() or _run_folder(spark, _shared_root(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes at its end, so a stream cannot fill the disk."""
+    folder = scratch_dir(spark, "batch")
+    with SharedPath(spark, folder).temporary_folder():
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(frame: DataFrame, *folder_columns: str) -> DataFrame:
@@ -63,5 +81,5 @@ def _shared_root(spark: SparkSession) -> str:
 @cache
 def _run_folder(spark: SparkSession, root: str) -> str:
     folder = f"{root}/cohortwise-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).make_temporary_folder()
+    SharedPath(spark, folder).make_folder_until_exit()
     return folder

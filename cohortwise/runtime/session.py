@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,11 +11,11 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One study can hold a large share of all rows: splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Summaries joined back to rows are small per partition; hashing them spares sorting the rows.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Long expression tables compress to a few bytes per row, so even small files are real work.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.files.maxPartitionBytes": "32m",
-    # Outputs have a folder per study; a task for each would take longer to start than to list it.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -42,3 +43,17 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps that cost far more than their input bytes suggest."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """While opening a table, list many study folders per task instead of starting a task for each."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    is_unset = spark.conf.get(setting, None) is None
+    if is_unset:
+        spark.conf.set(setting, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(setting)

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortwise.functions.attributes import pair
 from cohortwise.functions.text import after_first, before_first
+from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import STUDY
 
 CHARACTERISTICS = "characteristics_ch1"
@@ -41,11 +42,16 @@ _RECORD = pa.schema(
 
 
 class SeriesScan:
-    """The contents of many series files, as decoded by `decode_series`."""
+    """The sample records of many series files."""
 
     def __init__(self, decoded: DataFrame):
         self._decoded = decoded
 
+    @classmethod
+    def decode(cls, files: DataFrame) -> "SeriesScan":
+        """Cut each file into its sample records, once. A damaged file gives none."""
+        return cls(materialize(files.mapInArrow(_decode_files, from_arrow_schema(_RECORD))))
+
     def of_studies(self, studies: DataFrame) -> "SeriesScan":
         """The part of this scan that belongs to the given accessions."""
         return SeriesScan(self._decoded.join(studies, STUDY, "left_semi"))
@@ -73,13 +79,9 @@ class SeriesScan:
     @property
     def fields(self) -> DataFrame:
         """One row per sample record and attribute."""
-        attribute = F.inline("attributes").alias("field_name", "field_value")
-        return self.records.select(STUDY, "sample_name", attribute)
-
-
-def decode_series(files: DataFrame) -> DataFrame:
-    """Cut files into sample records, plus one status row each. A damaged file gives no records."""
-    return files.mapInArrow(_decode_files, from_arrow_schema(_RECORD))
+        # A plain inline would have Spark parse each record again, just to skip the empty ones.
+        attribute = F.inline_outer("attributes").alias("field_name", "field_value")
+        return self.records.select(STUDY, "sample_name", attribute).dropna(subset="field_name")
 
 
 def _split_line(line: Column) -> Column:
@@ -116,7 +118,7 @@ def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _decode_file(file: dict) -> Iterator[dict]:
-    """Read the file twice, first only to prove it whole, so it is never held inflated."""
+    """A status row, then the records. A first reading proves the file whole without keeping it."""
     status = {STUDY: file[STUDY], "path": file["path"]}
     try:
         text = _open_text(file)

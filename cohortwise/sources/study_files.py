@@ -4,6 +4,7 @@ A study sends `<accession>_family.soft` (or `.soft.gz`) and `<accession>_matrix.
 that cannot stand in a file name are percent-encoded. Subfolders are searched too.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,7 +43,7 @@ def watch_files(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
 def unpack_archive(archive: DataFrame, folder: str, kind: FileKind) -> None:
     """Write the files of an archive table into a shared folder, from the executors.
 
-    A retried task writes the same bytes to the same names, so losing an executor is harmless.
+    A file gets its name only once it is whole, so lost and repeated tasks are harmless.
     """
     target = SharedPath(archive.sparkSession, folder)
     target.make_folder()
@@ -51,9 +52,11 @@ def unpack_archive(archive: DataFrame, folder: str, kind: FileKind) -> None:
     def write(files: Iterator[Row]) -> None:
         file_system, root = FileSystem.from_uri(uri)
         for name, content in files:
-            with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+            unfinished = f"{root}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(unfinished) as stream:
                 # Spark overlooks files of length 0. A lone line end is just as empty, but is seen.
                 stream.write(content or b"\n")
+            file_system.move(unfinished, f"{root}/{name}")
 
     # Spark also overlooks names that start with "." or "_".
     stem = F.url_encode(F.col(STUDY))

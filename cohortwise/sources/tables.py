@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise import schemas
+from cohortwise.runtime.session import listing_in_bulk
 
 
 def read_cohort(spark: SparkSession, path: str) -> DataFrame:
@@ -12,7 +13,8 @@ def read_cohort(spark: SparkSession, path: str) -> DataFrame:
 
     `loaded_at` is null for cohorts that come straight from ingestion.
     """
-    return spark.read.schema(schemas.STORED_COHORT).parquet(path)
+    with listing_in_bulk(spark):
+        return spark.read.schema(schemas.STORED_COHORT).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.attributes import pair
 from cohortwise.functions.numeric import parse_number
 from cohortwise.functions.text import strip
-from cohortwise.vocabulary import GENE, GENE_HEADER, SAMPLE_KEY, STUDY
+from cohortwise.vocabulary import GENE, SAMPLE_KEY, STUDY, USUAL_LAYOUT
 
 
 def records_from_wide(table: DataFrame, accession: str) -> DataFrame:
@@ -20,7 +20,7 @@ def records_from_wide(table: DataFrame, accession: str) -> DataFrame:
 
 
 def expression_from_wide(
-    matrix: DataFrame, accession: str, gene_header: str = GENE_HEADER
+    matrix: DataFrame, accession: str, gene_header: str = USUAL_LAYOUT.gene_header
 ) -> DataFrame:
     """One study's gene-by-sample table as long rows. Cells that hold no number stay, as null."""
     if gene_header not in matrix.columns:

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortwise.runtime.scratch import materialize
+from cohortwise.runtime.session import shuffle_partitions
 from cohortwise.sources.xlsx import READ_ERRORS, sheet_rows
-from cohortwise.vocabulary import EXPRESSION_SHEET, GENE_HEADER, STUDY
+from cohortwise.vocabulary import STUDY, USUAL_LAYOUT, Layout
 
 _ROWS_PER_BATCH = 1024
 _ROW = pa.schema(
@@ -32,18 +34,18 @@ _ROW = pa.schema(
 
 
 class WorkbookScan:
-    """The contents of many workbooks, as decoded by `decode_workbooks`."""
+    """The expression sheets of many workbooks. Each file is decoded once, when this is created."""
 
-    def __init__(self, decoded: DataFrame):
-        self._decoded = decoded
-        self._statuses = decoded.where(F.col("row_no").isNull())
+    def __init__(self, files: DataFrame, layout: Layout = USUAL_LAYOUT):
+        self.layout = layout
+        self._decoded = materialize(_decode(files, layout.sheet_name))
+        self._statuses = self._decoded.where(F.col("row_no").isNull())
 
     @property
     def files(self) -> DataFrame:
         """One row per workbook; `problem` says why it gives no values, or is null."""
-        no_ids = F.when(
-            F.array_position("header_cells", GENE_HEADER) == 0, f"no column named {GENE_HEADER}"
-        )
+        header = self.layout.gene_header
+        no_ids = F.when(F.array_position("header_cells", header) == 0, f"no column named {header}")
         return self._statuses.select(STUDY, "path", F.coalesce("problem", no_ids).alias("problem"))
 
     @property
@@ -59,10 +61,12 @@ class WorkbookScan:
         return rows.select("sheet_id", "row_no", "cells")
 
 
-def decode_workbooks(files: DataFrame, sheet_name: str = EXPRESSION_SHEET) -> DataFrame:
+def _decode(files: DataFrame, sheet_name: str) -> DataFrame:
     """The rows of each workbook's sheet of that name, followed by one status row per workbook."""
     numbered = files.withColumn("sheet_id", F.monotonically_increasing_id())
-    return numbered.mapInArrow(partial(_decode_files, sheet_name), from_arrow_schema(_ROW))
+    # The scan packs the largest files into one task, and parsing costs far more than moving them.
+    spread = numbered.repartition(shuffle_partitions(files.sparkSession), "path")
+    return spread.mapInArrow(partial(_decode_files, sheet_name), from_arrow_schema(_ROW))
 
 
 def _decode_files(sheet_name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

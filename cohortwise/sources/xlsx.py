@@ -43,10 +43,10 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _rows(
     package: zipfile.ZipFile, sheet: str, strings: str | None
 ) -> Iterator[tuple[int, list[str | None]]]:
-    shared = [_joined(item) for item in _children(package, strings, "sst")] if strings else []
+    shared = [_joined(item) for item in _elements(package, strings, "si")] if strings else []
     column_of: dict[str, int] = {}
     row_no = 0
-    for row in _children(package, sheet, "sheetData"):
+    for row in _elements(package, sheet, "row"):
         row_no = int(row.get("r", row_no + 1))
         namespace = row.tag.removesuffix("row")
         texts: dict[int, str] = {}
@@ -62,19 +62,13 @@ def _rows(
             yield row_no, [texts.get(column) for column in range(max(texts) + 1)]
 
 
-def _children(package: zipfile.ZipFile, part: str, container: str) -> Iterator[Element]:
-    """The complete children of one element, each dropped after use so that memory stays flat."""
-    parent = child = None
-    for event, element in iterparse(package.open(part), events=("start", "end")):
-        if child is not None:
-            if element is child:
-                yield child
-                parent.remove(child)
-                child = None
-        elif parent is not None and event == "start":
-            child = element
-        else:
-            parent = element if event == "start" and _local(element.tag) == container else None
+def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
+    """The complete elements of that name, each emptied after use to free its memory."""
+    ending = "}" + name
+    for _, element in iterparse(package.open(part)):
+        if element.tag.endswith(ending):
+            yield element
+            element.clear()
 
 
 def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortwise.operators.metadata import apply_rules
 from cohortwise.operators.sheets import header_keys
 from cohortwise.operators.skew import attach
+from cohortwise.runtime.actions import persisted
 from cohortwise.sinks.upsert import UpsertTable
 from cohortwise.streaming.base import start_stream
 from cohortwise.vocabulary import SAMPLE_KEY, STUDY
@@ -33,7 +34,7 @@ class KeyMatches:
         self._output_dir = output_dir
         self._registry = registry
         self._offers = UpsertTable(spark, f"{output_dir}/offers", _OFFERS, _KEY)
-        self._matches = UpsertTable(spark, f"{output_dir}/matches", _MATCHES, ["record_id"])
+        self._matches = UpsertTable(spark, f"{output_dir}/matches", _MATCHES, [*_KEY, "record_id"])
 
     def start(
         self, records: DataFrame, sheets: DataFrame, interval: str | None = None
@@ -48,24 +49,22 @@ class KeyMatches:
         return self._matches.read().drop("updated_at")
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        events.persist()
-        try:
+        with persisted(events):
             keyed = events.where(F.col(SAMPLE_KEY).isNotNull())
             offers = keyed.where(F.col("sheet_id").isNotNull()).drop("record_id", "updated_at")
             offered_keys = offers.select(*_KEY).distinct()
             self._offers.upsert(self._best_offers(offers, offered_keys), f"batch-{batch_id}")
             records = keyed.where(F.col("record_id").isNotNull())
             self._matches.upsert(self._rematch(records, offered_keys), f"batch-{batch_id}")
-        finally:
-            events.unpersist()
 
     def _best_offers(self, offers: DataFrame, offered_keys: DataFrame) -> DataFrame:
-        rivals = self._offers.read().join(offered_keys, _KEY, "left_semi")
+        rivals = self._offers.read(matching=offered_keys)
         earliest = F.min(F.struct("received_at", "sheet_id")).alias("earliest")
         return offers.unionByName(rivals).groupBy(*_KEY).agg(earliest).select(*_KEY, "earliest.*")
 
     def _rematch(self, records: DataFrame, offered_keys: DataFrame) -> DataFrame:
-        affected = attach(self._matches.read(), offered_keys, _KEY, "left_semi")
+        affected = self._matches.read(matching=offered_keys)
         candidates = records.select(*_RECORD).unionByName(affected.select(*_RECORD))
         ready_at = F.when(F.col("sheet_id").isNotNull(), F.greatest("received_at", "updated_at"))
-        return attach(candidates, self._offers.read(), _KEY, "left").withColumn("ready_at", ready_at)
+        matched = attach(candidates, self._offers.read(), _KEY, "left")
+        return matched.withColumn("ready_at", ready_at)

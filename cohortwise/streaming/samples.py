@@ -1,14 +1,12 @@
 """The current metadata of every sample, while records are sent, repeated and revised."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortwise import schemas
 from cohortwise.operators.metadata import apply_rules
-from cohortwise.runtime.actions import run_together
+from cohortwise.runtime.actions import persisted
 from cohortwise.sinks.upsert import UpsertTable
 from cohortwise.streaming.base import start_stream
 from cohortwise.vocabulary import LABEL, SAMPLE, SAMPLE_KEY, STUDY
@@ -38,7 +36,11 @@ class LatestSamples:
             F.coalesce(SAMPLE, F.lit("")) == "", "no_sample_id"
         )
         parsed = apply_rules(records.withColumn("submitted", F.col("attributes")), self._registry)
-        writer = parsed.withColumn("reason", reason).writeStream.foreachBatch(self._apply)
+        screened = parsed.withColumn("reason", reason)
+        set_aside = screened.where(F.col("reason").isNotNull())
+        changes = _latest(screened.where(F.col("reason").isNull()))
+        both = changes.unionByName(set_aside, allowMissingColumns=True)
+        writer = both.writeStream.outputMode("update").foreachBatch(self._apply)
         return start_stream(writer, self._output_dir, interval)
 
     def read(self) -> DataFrame:
@@ -49,33 +51,20 @@ class LatestSamples:
         schema = f"{schemas.PHENOTYPES}, reason string, batch bigint"
         return self._spark.read.schema(schema).parquet(self._quarantine)
 
-    def _apply(self, parsed: DataFrame, batch_id: int) -> None:
-        is_usable = F.col("reason").isNull()
-        parsed.persist()
-        try:
-            run_together(
-                self._spark,
-                partial(self._upsert, parsed.where(is_usable), batch_id),
-                partial(self._set_aside, parsed.where(~is_usable), batch_id),
-            )
-        finally:
-            parsed.unpersist()
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        submitted = F.col("submitted").alias("attributes")
+        with persisted(rows):
+            set_aside = rows.where(F.col("reason").isNotNull())
+            set_aside = set_aside.select("record_id", STUDY, submitted, "updated_at", "reason")
+            set_aside.write.mode("overwrite").parquet(f"{self._quarantine}/batch={batch_id}")
+            self._table.upsert(rows.where(F.col("reason").isNull()), f"batch-{batch_id}")
 
-    def _upsert(self, records: DataFrame, batch_id: int) -> None:
-        """A stored row competes with the new records like one more version, weighing its count."""
-        stored = self._table.read().join(records.select(*_KEYS).distinct(), _KEYS, "left_semi")
-        arrived = records.withColumn("version_count", F.lit(1)).select(*stored.columns)
-        version = F.struct("updated_at", "record_id", LABEL, "timepoint", SAMPLE_KEY)
-        current = (
-            arrived.unionByName(stored)
-            .groupBy(*_KEYS)
-            .agg(F.max(version).alias("latest"), F.sum("version_count").alias("version_count"))
-            .select(*_KEYS, "latest.*", "version_count")
-        )
-        self._table.upsert(current, f"batch-{batch_id}")
 
-    def _set_aside(self, records: DataFrame, batch_id: int) -> None:
-        submitted = records.select(
-            "record_id", STUDY, F.col("submitted").alias("attributes"), "updated_at", "reason"
-        )
-        submitted.write.mode("overwrite").parquet(f"{self._quarantine}/batch={batch_id}")
+def _latest(records: DataFrame) -> DataFrame:
+    """The state is one version and a count per sample, however many records it gets."""
+    version = F.struct("updated_at", "record_id", LABEL, "timepoint", SAMPLE_KEY)
+    return (
+        records.groupBy(*_KEYS)
+        .agg(F.max(version).alias("latest"), F.count("*").alias("version_count"))
+        .select(*_KEYS, "latest.*", "version_count")
+    )

@@ -1,5 +1,8 @@
 """Column names and fixed wordings that all jobs share."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 STUDY = "dataset_accession"
 SAMPLE = "sample_id"
 GENE = "gene_id"
@@ -12,18 +15,27 @@ RESPONDER = "responder"
 NON_RESPONDER = "non_responder"
 LABELS = (RESPONDER, NON_RESPONDER)
 
-# Normalized timepoints, and the suffix each gives a matrix column, as in "Pt7.OnTx".
+# The normalized timepoints.
 BASELINE = "baseline"
 ON_TREATMENT = "on-treatment"
-KEY_SUFFIXES = {BASELINE: "baseline", ON_TREATMENT: "OnTx"}
-
-# Where submitters put the patient label, the expression values and the gene ids.
-PATIENT_FIELD = "title"
-EXPRESSION_SHEET = "FPKM"
-GENE_HEADER = "Gene"
 
 # How many genes each analysis shows.
 PCA_GENES = 500
 HEATMAP_GENES = 30
 VARIABLE_GENES = 20
 CANDIDATE_GENES = 5
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where submitters put things. The defaults describe a sheet with columns like "Pt7.OnTx"."""
+
+    sheet_name: str = "FPKM"
+    gene_header: str = "Gene"
+    patient_field: str = "title"
+    key_suffixes: Mapping[str, str] = field(
+        default_factory=lambda: {BASELINE: "baseline", ON_TREATMENT: "OnTx"}
+    )
+
+
+USUAL_LAYOUT = Layout()

@@ -9,6 +9,9 @@ from tests import awkward
 from tests.builders import write_tables
 from tests.comparison import sql_engine
 
+# Tiny inputs never repay the optimizing compiler or a concurrent garbage collector.
+QUICK_START = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="subfolder of TEST_DATA_DIR to test on")
@@ -25,8 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(QUICK_START),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -10,6 +10,7 @@ from cohortwise.operators import pca
 from cohortwise.operators.clustering import split_in_two
 from cohortwise.operators.coexpression import gene_modules
 from cohortwise.operators.components import connected_components
+from cohortwise.operators.differential import leave_one_out
 from cohortwise.operators.layers import curated_logs
 from cohortwise.operators.neighbors import nearest_samples
 from cohortwise.operators.ordering import number_rows
@@ -86,9 +87,14 @@ def test_sample_summaries_by_distributed_ranking(spark, tables_dir, sql):
     assert_same_rows(actual, sql.sql(statement("sample_summary")).fetchall())
 
 
+def test_leaving_out_samples_without_gathering_a_gene(spark, tables_dir, sql):
+    actual = leave_one_out(curated_logs(Tables(spark, tables_dir).cohort), max_gathered=5)
+    assert_same_rows(actual, sql.sql(statement("leave_one_out_gaps")).fetchall())
+
+
 def test_quantiles_of_one_group_spread_over_many_tasks(spark, uncoalesced):
     random = np.random.default_rng(3)
-    values = np.concatenate([np.zeros(4000), random.lognormal(size=6001)])
+    values = np.concatenate([np.zeros(40_000), random.lognormal(size=60_002)])
     rows = spark.createDataFrame(pa.table({"key": ["hot"] * len(values), "x": values}))
     points = {"low": 0.0, "zero": 0.25, "between": 0.61803, "high": 1.0}
     actual = exact_quantiles(rows, ["key"], F.col("x"), points, max_gathered=100)
