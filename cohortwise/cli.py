@@ -249,9 +249,9 @@ def _parser() -> argparse.ArgumentParser:
                 choices = named_queries() if name == "name" else None
                 subcommand.add_argument(name, metavar=name, choices=choices, help=_HELP[name])
             else:
-                kind = int if isinstance(parameter.default, int) else str
-                flag = "--" + name.replace("_", "-")
-                subcommand.add_argument(flag, type=kind, default=parameter.default, help=_HELP[name])
+                flag, default = "--" + name.replace("_", "-"), parameter.default
+                kind = int if isinstance(default, int) else str
+                subcommand.add_argument(flag, type=kind, default=default, help=_HELP[name])
     return parser
 
 

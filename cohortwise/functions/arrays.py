@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 def densify(entries: Column, length: Column) -> Column:
     """Lay struct(column_no, value) entries out by their distinct columns, with 0 in all others."""
+
+    def zero(column_no: Column) -> Column:
+        return F.struct(column_no.alias("column_no"), F.lit(0.0).alias("value"))
+
     absent = F.array_except(F.sequence(F.lit(1), length), entries["column_no"])
-    zeros = F.transform(absent, lambda no: F.struct(no.alias("column_no"), F.lit(0.0).alias("value")))
-    return F.sort_array(F.concat(entries, zeros))["value"]
+    return F.sort_array(F.concat(entries, F.transform(absent, zero)))["value"]
 
 
 def dot(left: Column, right: Column) -> Column:

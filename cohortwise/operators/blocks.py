@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortwise.operators.matrices import Standardized, every_block, own_block
+from cohortwise.operators.scaling import Standardized, every_block, own_block
 from cohortwise.vocabulary import STUDY
 
 # 4,096 vectors of 500 genes take 16 MB.
@@ -31,7 +31,9 @@ def as_matrix(table: pa.Table) -> np.ndarray:
     return pc.list_flatten(table["z"]).to_numpy().reshape(table.num_rows, -1)
 
 
-def map_groups(frames: Sequence[DataFrame], keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
+def map_groups(
+    frames: Sequence[DataFrame], keys: Sequence[str], kernel: Kernel, schema: str
+) -> DataFrame:
     """Call `kernel` with each group's rows of one frame, or of two, as Arrow tables.
 
     The caller bounds the groups. The kernel returns its columns by name, a matrix standing for a
@@ -64,7 +66,7 @@ def map_blocks(
 
 
 def mean_vectors(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's total `weight` and weighted mean `z`, summed by coordinate before the shuffle."""
+    """Each group's total `weight` and weighted mean `z`, summed before the shuffle."""
     coordinates = (
         points.select(*keys, "weight", F.posexplode("z"))
         .groupBy(*keys, "pos")

@@ -26,7 +26,8 @@ def split_by_load_time(logs: DataFrame, hold_out_from: datetime = HOLD_OUT_FROM)
     A study is held out if its first row was loaded at or after the given instant. Samples with both
     labels are dropped, and so is a training sample whose id also occurs in a held-out study.
     """
-    seen = materialize(logs.groupBy(STUDY, SAMPLE, LABEL).agg(F.min("loaded_at").alias("first_load")))
+    first_load = F.min("loaded_at").alias("first_load")
+    seen = materialize(logs.groupBy(STUDY, SAMPLE, LABEL).agg(first_load))
     clear = seen.groupBy(SAMPLE).agg((F.min(LABEL) == F.max(LABEL)).alias("clear")).where("clear")
     samples = materialize(attach(seen, clear, [SAMPLE], "left_semi"))
     late = samples.groupBy(STUDY).agg((F.min("first_load") >= hold_out_from).alias("held_out"))
@@ -47,8 +48,10 @@ def choose_markers(training_logs: DataFrame, k: int = N_MARKERS) -> DataFrame:
     return ranked.select("gene_rank", GENE, "gap", "gene_mean", "gene_std")
 
 
-def with_features(samples: DataFrame, logs: DataFrame, markers: DataFrame, k: int = N_MARKERS) -> DataFrame:
-    """Add `features`, the z-scores of `k` markers. An unmeasured one stands at the training mean."""
+def with_features(
+    samples: DataFrame, logs: DataFrame, markers: DataFrame, k: int = N_MARKERS
+) -> DataFrame:
+    """Add `features`, the z-scores of `k` markers. An unmeasured one takes the training mean."""
     z_score = (F.col(LOG) - F.col("gene_mean")) / F.col("gene_std")
     measured = (
         logs.join(F.broadcast(markers.where(F.col("gene_rank") <= k)), GENE)

@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.numeric import TOLERANCE
 from cohortwise.operators.blocks import (
-    BLOCK_ROWS, Columns, as_matrix, map_blocks, map_groups, mean_vectors,
+    BLOCK_ROWS,
+    Columns,
+    as_matrix,
+    map_blocks,
+    map_groups,
+    mean_vectors,
 )
-from cohortwise.operators.matrices import Standardized
 from cohortwise.operators.pca import fit, principal_axes, project
+from cohortwise.operators.scaling import Standardized
 from cohortwise.operators.skew import attach
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import SAMPLE, STUDY

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.numeric import DECIMALS, TOLERANCE
 from cohortwise.operators.blocks import BLOCK_ROWS, solve_per_study
-from cohortwise.operators.matrices import Standardized, gene_moments, gene_panels, z_vectors
+from cohortwise.operators.matrices import gene_moments
+from cohortwise.operators.scaling import Standardized, gene_panels, z_vectors
 from cohortwise.vocabulary import GENE, STUDY
 
 MIN_CORRELATION = 0.8

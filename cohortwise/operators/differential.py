@@ -13,8 +13,17 @@ from cohortwise.operators.quantiles import flag_outliers
 from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import (
-    BASELINE, GENE, HEATMAP_GENES, LABEL, LABELS, LOG,
-    NON_RESPONDER, ON_TREATMENT, RESPONDER, SAMPLE, STUDY,
+    BASELINE,
+    GENE,
+    HEATMAP_GENES,
+    LABEL,
+    LABELS,
+    LOG,
+    NON_RESPONDER,
+    ON_TREATMENT,
+    RESPONDER,
+    SAMPLE,
+    STUDY,
 )
 
 
@@ -104,7 +113,10 @@ def paired_patients(annotated: DataFrame) -> DataFrame:
 
 
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Which genes enter, leave or stay between two top lists, for the studies that have both."""
+    """Which genes enter, leave or stay between two top lists, for the studies that have both.
+
+    Both lists are short, so a window over a study holds only a few dozen rows.
+    """
 
     def side(ranked: DataFrame, name: str) -> DataFrame:
         renamed = {"gene_rank": f"{name}_rank", "abs_mean_diff": f"{name}_diff"}

@@ -5,23 +5,19 @@ statistics account for the zeros by formula, and only chosen genes are laid out
 per sample.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import densify
-from cohortwise.operators.counts import report_order, sample_labels
-from cohortwise.operators.differential import restrict_to_genes
-from cohortwise.operators.ordering import number_rows, top_genes
+from cohortwise.operators.ordering import top_genes
 from cohortwise.operators.skew import attach
-from cohortwise.runtime.scratch import materialize, materialize_together
-from cohortwise.vocabulary import GENE, LABEL, LOG, PCA_GENES, SAMPLE, STUDY, VARIABLE_GENES
+from cohortwise.vocabulary import GENE, LOG, SAMPLE, STUDY, VARIABLE_GENES
+
+VARIABLE_GENE_COLUMNS = (STUDY, "gene_rank", GENE, "variance")
 
 # Averaging equal numbers can change their last bit. A deviation this small, relative to the mean,
 # is such an artifact; dividing by it would blow a constant gene up to unit variance.
 _CONSTANT_GENE = 1e-13
-_SAMPLES_PER_JOIN_KEY = 256
 
 
 def mean_log_cells(logs: DataFrame) -> DataFrame:
@@ -64,9 +60,9 @@ def gene_moments(cells: DataFrame) -> DataFrame:
     )
 
 
-def most_variable(moments: DataFrame, k: int = VARIABLE_GENES) -> DataFrame:
-    """Each study's `k` genes of largest variance, ranked."""
-    return top_genes(moments, "variance", k).select(STUDY, "gene_rank", GENE, "variance")
+def most_variable(cells: DataFrame, k: int = VARIABLE_GENES) -> DataFrame:
+    """The `gene_moments` and `gene_rank` of each study's `k` genes of largest variance."""
+    return top_genes(gene_moments(cells), "variance", k)
 
 
 def gene_columns(genes: DataFrame) -> DataFrame:
@@ -81,7 +77,7 @@ def gene_columns(genes: DataFrame) -> DataFrame:
 def dense_matrix(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """One row per sample with its `values` and `n_filled` gaps; `columns` has all cells' genes."""
     columns = columns.withColumn("width", F.count("*").over(Window.partitionBy(STUDY)).cast("int"))
-    return _sparse_vectors(cells, columns, F.max("width").alias("width")).select(
+    return sparse_vectors(cells, columns, F.max("width").alias("width")).select(
         STUDY,
         SAMPLE,
         densify(F.col("entries"), F.col("width")).alias("values"),
@@ -89,119 +85,7 @@ def dense_matrix(cells: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def heatmap_lines(logs: DataFrame, genes: DataFrame) -> DataFrame:
-    """One line per sample and label with `row_no` in report order, `gene_ids` and `values`."""
-    columns = materialize(gene_columns(genes))
-    rows = materialize(restrict_to_genes(logs, columns))
-    lines = dense_matrix(mean_log_cells(rows), columns).join(sample_labels(rows), [STUDY, SAMPLE])
-    numbered = number_rows(lines.drop("n_filled"), [STUDY], report_order(), "row_no")
-    headers = columns.groupBy(STUDY).agg(F.sort_array(F.collect_list(GENE)).alias("gene_ids"))
-    return attach(numbered, headers, [STUDY])
-
-
-def heatmap_cells(lines: DataFrame) -> DataFrame:
-    """`heatmap_lines` as one row per line and gene."""
-    cells = lines.select("*", F.posexplode(F.arrays_zip("gene_ids", "values")))
-    return cells.select(
-        STUDY,
-        "row_no",
-        (F.col("pos") + 1).alias("column_no"),
-        SAMPLE,
-        LABEL,
-        F.col("col.gene_ids").alias(GENE),
-        F.col("col.values").alias(LOG),
-    )
-
-
-@dataclass(frozen=True)
-class Standardized:
-    """The z-scores of each study's chosen genes.
-
-    `panels` has a row per study: n_samples, and `genes`, a list of struct(gene_id, gene_mean,
-    gene_std, span) in id order. `vectors` has a row per sample: n_samples, and `z` in that order.
-    """
-
-    panels: DataFrame
-    vectors: DataFrame
-
-    def stored(self) -> "Standardized":
-        """The same, computed once; for steps that read it several times."""
-        return Standardized(*materialize_together(self.panels, self.vectors))
-
-    def where(self, condition: Column) -> "Standardized":
-        """The studies that meet a condition on dataset_accession and n_samples."""
-        return Standardized(self.panels.where(condition), self.vectors.where(condition))
-
-    def largest_study(self) -> int:
-        """The number of samples in the largest study."""
-        return self.panels.agg(F.max("n_samples")).first()[0] or 0
-
-    def as_rows(self) -> DataFrame:
-        """One row per study, sample and chosen gene, with its `z`."""
-        genes = self.panels.select(STUDY, "n_samples", F.col("genes.gene_id").alias(GENE))
-        cells = F.inline(F.arrays_zip(GENE, "z"))
-        return join_study(self.vectors, genes).select(STUDY, SAMPLE, cells)
-
-
-def standardize(cells: DataFrame, n_genes: int = PCA_GENES) -> Standardized:
-    """Standardize each study's most variable genes. It takes two samples and two genes."""
-    chosen = top_genes(gene_moments(cells), "variance", n_genes)
-    panels = gene_panels(chosen).where(F.size("genes") > 1)
-    return Standardized(panels, z_vectors(cells, panels))
-
-
-def gene_panels(moments: DataFrame) -> DataFrame:
-    """Gather a bounded choice of genes into one row per study; see `Standardized`."""
-    gene = F.struct(GENE, "gene_mean", "gene_std", "span")
-    return moments.groupBy(STUDY, "n_samples").agg(F.sort_array(F.collect_list(gene)).alias("genes"))
-
-
-def z_vectors(cells: DataFrame, panels: DataFrame) -> DataFrame:
-    """Scale any samples by their study's panel. Constant genes give 0; others are ignored."""
-
-    def z_score(value: Column, gene: Column) -> Column:
-        deviation = gene["gene_std"]
-        return F.when(deviation > 0, (value - gene["gene_mean"]) / deviation).otherwise(0.0)
-
-    columns = panels.select(STUDY, "n_samples", F.posexplode("genes.gene_id")).select(
-        STUDY, "n_samples", (F.col("pos") + 1).alias("column_no"), F.col("col").alias(GENE)
-    )
-    sparse = _sparse_vectors(cells, columns, F.max("n_samples").alias("n_samples"))
-    return join_study(sparse, panels.select(STUDY, "n_samples", "genes")).select(
-        STUDY,
-        SAMPLE,
-        "n_samples",
-        F.size("entries").cast("bigint").alias("n_measured"),
-        F.zip_with(densify(F.col("entries"), F.size("genes")), "genes", z_score).alias("z"),
-    )
-
-
-def own_block(block_rows: int) -> Column:
-    """The block of a sample, when its study's `n_samples` are dealt into blocks of that size."""
-    return F.pmod(F.xxhash64(SAMPLE), _n_blocks(block_rows))
-
-
-def every_block(block_rows: int) -> Column:
-    """Repeats a row about a study once for each of the study's blocks."""
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), _n_blocks(block_rows) - 1))
-
-
-def join_study(samples: DataFrame, studies: DataFrame) -> DataFrame:
-    """Join each sample's vector to the row of its study; both have `n_samples`.
-
-    Vectors cost far more to work on than to move, so a large study is salted outright instead of
-    waiting until its bytes count as skew.
-    """
-    salted = samples.withColumn("block", own_block(_SAMPLES_PER_JOIN_KEY)).drop("n_samples")
-    copies = studies.withColumn("block", every_block(_SAMPLES_PER_JOIN_KEY))
-    return salted.join(copies, [STUDY, "block"]).drop("block")
-
-
-def _n_blocks(block_rows: int) -> Column:
-    return F.ceil(F.coalesce("n_samples", F.lit(1)) / block_rows)
-
-
-def _sparse_vectors(cells: DataFrame, columns: DataFrame, *also: Column) -> DataFrame:
+def sparse_vectors(cells: DataFrame, columns: DataFrame, *also: Column) -> DataFrame:
     """Each sample's `entries`, at most one per column. A sample with none keeps its row.
 
     The two lists are filled from the same rows by one aggregation, so they stay in step, and they

@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.numeric import denoised
 from cohortwise.operators.blocks import (
-    BLOCK_ROWS, Columns, as_matrix, map_blocks, map_groups, mean_vectors,
+    BLOCK_ROWS,
+    Columns,
+    as_matrix,
+    map_blocks,
+    map_groups,
+    mean_vectors,
 )
-from cohortwise.operators.matrices import Standardized
+from cohortwise.operators.scaling import Standardized
 from cohortwise.operators.skew import attach
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import SAMPLE, STUDY
@@ -44,7 +49,8 @@ def nearest_samples(
     small = standardized.vectors.where(~is_large)
     found = map_groups([small], [STUDY], lambda study: _search_tile(study, study, k), _FOUND)
     if standardized.largest_study() > block_rows:
-        found = found.unionByName(_search_large(standardized.vectors.where(is_large), k, block_rows))
+        large = standardized.vectors.where(is_large)
+        found = found.unionByName(_search_large(large, k, block_rows))
     return _best(found, k).select(STUDY, SAMPLE, "neighbor_rank", "neighbor_id", "distance")
 
 
@@ -58,7 +64,8 @@ def _search_large(vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
     # k + 1 occupied regions always hold k other samples.
     depth = F.greatest(F.ceil(F.percentile("needed", TARGET_RECALL)), F.lit(k + 1)).cast("int")
     depths = materialize(needed.groupBy(STUDY).agg(depth.alias("depth")))
-    queries = attach(routed, depths, [STUDY]).withColumn("route", F.slice("route", 1, F.col("depth")))
+    nearest_regions = F.slice("route", 1, F.col("depth"))
+    queries = attach(routed, depths, [STUDY]).withColumn("route", nearest_regions)
     return _search_regions(queries, routed, k, block_rows).drop("region")
 
 

@@ -14,7 +14,7 @@ from cohortwise.functions.arrays import dot
 from cohortwise.functions.numeric import DECIMALS, TOLERANCE
 from cohortwise.operators.blocks import BLOCK_ROWS, solve_per_study
 from cohortwise.operators.layers import under
-from cohortwise.operators.matrices import Standardized, join_study
+from cohortwise.operators.scaling import Standardized, join_study
 from cohortwise.vocabulary import GENE, LABEL, NON_RESPONDER, RESPONDER, SAMPLE, STUDY
 
 N_COMPONENTS = 2
@@ -44,7 +44,9 @@ def principal_axes(centered: np.ndarray, k: int) -> dict[str, np.ndarray]:
     return {"ratios": ratios, "axes": axes}
 
 
-def fit(standardized: Standardized, k: int = N_COMPONENTS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def fit(
+    standardized: Standardized, k: int = N_COMPONENTS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """One model per study, with the columns of MODEL_SCHEMA."""
     return solve_per_study(standardized, partial(principal_axes, k=k), _FIT, block_rows)
 

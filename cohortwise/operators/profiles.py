@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import sorted_quantile
 from cohortwise.functions.numeric import is_finite, is_outlier
-from cohortwise.operators.quantiles import exact_quantiles, ranked_quantiles
+from cohortwise.operators.quantiles import BOX_EDGES, exact_quantiles, ranked_quantiles
 from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import GENE, LABEL, SAMPLE, STUDY
 
 SAMPLE_GROUP = (STUDY, SAMPLE, LABEL)
-_OUTLIER_FLAGS = {"zero_fraction": "zero_outlier", "median_expression": "median_outlier"}
+_MEDIAN = "median_expression"
+_OUTLIER_FLAGS = {"zero_fraction": "zero_outlier", _MEDIAN: "median_outlier"}
 
 
 def finite_expression() -> Column:
@@ -32,27 +33,29 @@ def summarize_samples(cohort: DataFrame, max_gathered: int = MAX_GATHERED) -> Da
     def in_one_pass(rows: DataFrame) -> DataFrame:
         samples = rows.groupBy(*SAMPLE_GROUP).agg(
             F.size(F.collect_set(GENE)).cast("bigint").alias("n_genes"),
+            F.sort_array(F.collect_list("value")).alias("values"),
             mean,
-            F.sort_array(F.collect_list("value")).alias("median_expression"),
             zeros,
         )
-        return samples.withColumn("median_expression", sorted_quantile(F.col("median_expression"), 0.5))
+        return samples.withColumn(_MEDIAN, sorted_quantile(F.col("values"), 0.5)).drop("values")
 
     def spread_out(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*SAMPLE_GROUP).agg(F.count_distinct(GENE).alias("n_genes"), mean, zeros)
-        values = rows.where(F.col("value").isNotNull())
-        medians = ranked_quantiles(values, SAMPLE_GROUP, {"median_expression": 0.5})
+        genes = F.count_distinct(GENE).alias("n_genes")
+        totals = rows.groupBy(*SAMPLE_GROUP).agg(genes, mean, zeros)
+        medians = ranked_quantiles(rows.dropna(subset="value"), SAMPLE_GROUP, {_MEDIAN: 0.5})
         return totals.join(medians, list(SAMPLE_GROUP), "left")
 
-    rows = labeled_sample_rows(cohort).select(*SAMPLE_GROUP, GENE, finite_expression().alias("value"))
-    return by_group_size(rows, SAMPLE_GROUP, in_one_pass, spread_out, max_gathered)
+    value = finite_expression().alias("value")
+    rows = labeled_sample_rows(cohort).select(*SAMPLE_GROUP, GENE, value)
+    summary = by_group_size(rows, SAMPLE_GROUP, in_one_pass, spread_out, max_gathered)
+    return summary.select(*SAMPLE_GROUP, "n_genes", "mean_expression", _MEDIAN, "zero_fraction")
 
 
 def unusual_samples(summary: DataFrame) -> DataFrame:
     """Flag the samples whose share of zeros or median lies beyond their study's fences."""
     samples = materialize(summary.select(*SAMPLE_GROUP, *_OUTLIER_FLAGS))
     measures = samples.unpivot(STUDY, list(_OUTLIER_FLAGS), "measure", "value")
-    quartiles = exact_quantiles(measures, [STUDY, "measure"], F.col("value"), {"q1": 0.25, "q3": 0.75})
+    quartiles = exact_quantiles(measures, [STUDY, "measure"], F.col("value"), BOX_EDGES)
     boxes = quartiles.groupBy(STUDY).agg(
         *(
             F.max(F.when(F.col("measure") == name, F.struct("q1", "q3"))).alias(f"{name}_box")

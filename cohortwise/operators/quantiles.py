@@ -1,8 +1,8 @@
 """Exact quantiles and box-plot statistics for groups of any size.
 
-Ordinary groups are sorted in memory. For a group too large for that, a sketch brackets each quantile
-and only the values within the brackets are ranked, across the cluster. Both ways interpolate
-linearly and give the same numbers.
+Ordinary groups are sorted in memory. For a group too large for that, a sketch brackets each
+quantile and only the values within the brackets are ranked, across the cluster. Both ways
+interpolate linearly and give the same numbers.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +17,7 @@ from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size
 from cohortwise.runtime.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+BOX_EDGES = {"q1": 0.25, "q3": 0.75}
 
 # The sketch guarantees ranks to within n / _ACCURACY. A bracket reaches ten times as far, so in a
 # group of at least _ACCURACY values it is certain to hold both values next to its quantile.
@@ -94,7 +95,7 @@ def flag_outliers(
     rows: DataFrame, keys: Sequence[str], value: str, flag: str, max_gathered: int = MAX_GATHERED
 ) -> DataFrame:
     """Add `flag`: whether the row's value lies beyond its group's fences. Null is no outlier."""
-    boxes = exact_quantiles(rows, keys, F.col(value), {"q1": 0.25, "q3": 0.75}, max_gathered)
+    boxes = exact_quantiles(rows, keys, F.col(value), BOX_EDGES, max_gathered)
     beyond = F.coalesce(is_outlier(F.col(value), F.col("q1"), F.col("q3")), F.lit(False))
     return attach(rows, boxes, keys, "left").select(*rows.columns, beyond.alias(flag))
 

@@ -124,7 +124,7 @@ def _meanings(rules: DataFrame) -> DataFrame:
 
 
 def _entries(studies: DataFrame, chosen_values: DataFrame, meanings: DataFrame) -> DataFrame:
-    """Assemble the drafts. Their lists hold one field's positions and wordings the registry knows."""
+    """Assemble the drafts. Lists hold only one field's positions, or wordings already known."""
     by_use = F.sort_array(F.collect_list(F.struct(-F.col("n"), "field_name")))["field_name"]
     positions = (
         chosen_values.groupBy(STUDY, "role", "confidence", "field_name")

@@ -1,38 +1,58 @@
 """The analyses, each writing the tables behind its figure as CSV and returning the main one."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.operators import classifier, counts, layers, matrices, pca
 from cohortwise.operators.differential import distributions, top_differential
-from cohortwise.operators.matrices import Standardized
+from cohortwise.operators.heatmaps import heatmap_cells, heatmap_lines
 from cohortwise.operators.profiles import summarize_samples
+from cohortwise.operators.scaling import Standardized, standardize, z_vectors
 from cohortwise.operators.skew import attach
 from cohortwise.plans.warehouse import Warehouse
 from cohortwise.runtime.actions import run_together
 from cohortwise.runtime.scratch import materialize, materialize_together
 from cohortwise.sinks.reports import write_matrices, write_report, write_study_report
 from cohortwise.vocabulary import (
-    CANDIDATE_GENES, HEATMAP_GENES, LABEL, ON_TREATMENT, PCA_GENES, SAMPLE, STUDY,
+    CANDIDATE_GENES,
+    HEATMAP_GENES,
+    LABEL,
+    ON_TREATMENT,
+    PCA_GENES,
+    SAMPLE,
+    STUDY,
 )
 
 log = logging.getLogger(__name__)
 
+_PCA_MODELS = "pca_models"
+
+
+def baseline_pca(logs: DataFrame, n_genes: int = PCA_GENES) -> tuple[DataFrame, DataFrame]:
+    """Fit each study on its most variable genes; gives the points and the explained variance."""
+    standardized, labels = run_together(
+        logs.sparkSession,
+        lambda: standardize(matrices.mean_log_cells(logs), n_genes).stored(),
+        partial(materialize, counts.sample_labels(logs)),
+    )
+    return _fit(standardized, labels)
+
 
 def export_pca(warehouse: Warehouse, output_dir: str, n_genes: int = PCA_GENES) -> DataFrame:
     """Place each study's baseline samples on the first two components of its variable genes."""
-    points, variance = _fit_logs(warehouse.curated(), n_genes)
+    points, variance = baseline_pca(warehouse.curated(), n_genes)
     _write_pca(points, variance, output_dir)
     return points
 
 
 def export_pooled_pca(warehouse: Warehouse, output_dir: str, n_genes: int = PCA_GENES) -> DataFrame:
     """One PCA over the baseline samples of all studies. A sample reused by studies enters once."""
-    points, variance = _fit_logs(layers.pool(warehouse.curated()), n_genes)
+    points, variance = baseline_pca(layers.pool(warehouse.curated()), n_genes)
     run_together(
         points.sparkSession,
         partial(write_report, points.drop(STUDY), f"{output_dir}/pooled_pca_coordinates"),
@@ -41,12 +61,14 @@ def export_pooled_pca(warehouse: Warehouse, output_dir: str, n_genes: int = PCA_
     return points.drop(STUDY)
 
 
-def export_heatmaps(warehouse: Warehouse, output_dir: str, n_genes: int = HEATMAP_GENES) -> DataFrame:
+def export_heatmaps(
+    warehouse: Warehouse, output_dir: str, n_genes: int = HEATMAP_GENES
+) -> DataFrame:
     """Write each study's matrix of its most differential genes, and return its cells."""
     genes = top_differential(warehouse.mart(), n_genes)
-    lines = materialize(matrices.heatmap_lines(warehouse.curated(), genes))
+    lines = materialize(heatmap_lines(warehouse.curated(), genes))
     write_matrices(lines, f"{output_dir}/heatmaps")
-    return matrices.heatmap_cells(lines)
+    return heatmap_cells(lines)
 
 
 def export_candidates(
@@ -65,7 +87,7 @@ def export_candidates(
 
 
 def export_dense_matrices(warehouse: Warehouse, output_dir: str) -> DataFrame:
-    """Store every study's full matrix as `matrix`, and the order of its columns as `matrix_genes`."""
+    """Store every study's full matrix as `matrix`, and its column order as `matrix_genes`."""
     logs = warehouse.curated()
     columns = _store(matrices.gene_columns(logs), f"{output_dir}/matrix_genes")
     dense = matrices.dense_matrix(matrices.mean_log_cells(logs), columns)
@@ -77,35 +99,16 @@ def explore(cohort: DataFrame, output_dir: str, n_genes: int = PCA_GENES) -> Dat
 
     Unlike the model layers, it keeps every label and timepoint and uses the natural logarithm.
     """
-    spark = cohort.sparkSession
-    rows = layers.loggable(layers.stage(cohort))
 
-    def variable_genes_and_pca() -> DataFrame:
-        cells = matrices.log_mean_cells(rows)
-        chosen = matrices.standardize(cells, n_genes)
-        panels, vectors, variable = materialize_together(
-            chosen.panels, chosen.vectors, matrices.most_variable(matrices.gene_moments(cells))
-        )
-        (points, variance), _ = run_together(
-            spark,
-            partial(_fit, Standardized(panels, vectors), counts.sample_labels(rows)),
-            partial(write_study_report, variable, f"{output_dir}/variable_genes", "gene_rank"),
-        )
-        _write_pca(points, variance, output_dir)
-        return points
-
-    def sample_summaries() -> None:
-        order = [STUDY, *counts.report_order()]
-        write_report(summarize_samples(cohort), f"{output_dir}/sample_summary", *order)
+    def report(name: str, compute: Callable[[DataFrame], DataFrame], *order: str | Column) -> None:
+        write_report(compute(cohort), f"{output_dir}/{name}", STUDY, *order)
 
     points, *_ = run_together(
-        spark,
-        variable_genes_and_pca,
-        sample_summaries,
-        partial(write_report, counts.overview(cohort), f"{output_dir}/cohort_overview", STUDY),
-        partial(
-            write_report, counts.samples_per_label(cohort), f"{output_dir}/class_balance", STUDY, LABEL
-        ),
+        cohort.sparkSession,
+        partial(_explore_genes, cohort, output_dir, n_genes),
+        partial(report, "cohort_overview", counts.overview),
+        partial(report, "class_balance", counts.samples_per_label, LABEL),
+        partial(report, "sample_summary", summarize_samples, *counts.report_order()),
     )
     return points
 
@@ -113,14 +116,15 @@ def explore(cohort: DataFrame, output_dir: str, n_genes: int = PCA_GENES) -> Dat
 def store_pca_models(warehouse: Warehouse, models_dir: str, n_genes: int = PCA_GENES) -> None:
     """Fit every study's baseline PCA and keep the models as Parquet, one row each."""
     cells = matrices.mean_log_cells(warehouse.curated())
-    _store(pca.fit(matrices.standardize(cells, n_genes).stored()), models_dir)
+    _store(pca.fit(standardize(cells, n_genes).stored()), f"{models_dir}/{_PCA_MODELS}")
 
 
 def score_timepoint(cohort: DataFrame, models_dir: str, timepoint: str = ON_TREATMENT) -> DataFrame:
     """Place the samples of another timepoint in their study's stored PCA space."""
-    models = cohort.sparkSession.read.schema(pca.MODEL_SCHEMA).parquet(models_dir)
+    reader = cohort.sparkSession.read.schema(pca.MODEL_SCHEMA)
+    models = reader.parquet(f"{models_dir}/{_PCA_MODELS}")
     rows = layers.loggable(layers.stage(cohort)).where(F.col("timepoint") == timepoint)
-    vectors = matrices.z_vectors(matrices.mean_log_cells(layers.with_log(rows)), models)
+    vectors = z_vectors(matrices.mean_log_cells(layers.with_log(rows)), models)
     return pca.project(vectors, models).select(STUDY, SAMPLE, "n_measured", "pc1", "pc2")
 
 
@@ -148,13 +152,18 @@ def evaluate_classifier(
     return predictions
 
 
-def _fit_logs(logs: DataFrame, n_genes: int) -> tuple[DataFrame, DataFrame]:
-    standardized, labels = run_together(
-        logs.sparkSession,
-        lambda: matrices.standardize(matrices.mean_log_cells(logs), n_genes).stored(),
-        partial(materialize, counts.sample_labels(logs)),
+def _explore_genes(cohort: DataFrame, output_dir: str, n_genes: int) -> DataFrame:
+    rows = layers.loggable(layers.stage(cohort))
+    cells = matrices.log_mean_cells(rows)
+    scaled = standardize(cells, n_genes)
+    panels, vectors, variable, labels = materialize_together(
+        scaled.panels, scaled.vectors, matrices.most_variable(cells), counts.sample_labels(rows)
     )
-    return _fit(standardized, labels)
+    points, variance = _fit(Standardized(panels, vectors), labels)
+    _write_pca(points, variance, output_dir)
+    ranking = variable.select(*matrices.VARIABLE_GENE_COLUMNS)
+    write_study_report(ranking, f"{output_dir}/variable_genes", "gene_rank")
+    return points
 
 
 def _fit(standardized: Standardized, labels: DataFrame) -> tuple[DataFrame, DataFrame]:

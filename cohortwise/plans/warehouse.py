@@ -85,10 +85,12 @@ class Warehouse:
 
     def require_passing_tests(self) -> None:
         """Like `test`, but raise DataTestFailure, naming every test that fails."""
-        finding = F.format_string("%s.%s %s: %d rows", "model", "column_name", "test_name", "failures")
-        failed = self.test().where(~F.col("passed")).select(finding).collect()
+        failed = [
+            f"{test.model}.{test.column_name} {test.test_name}: {test.failures} rows"
+            for test in self.test().where(~F.col("passed")).collect()
+        ]
         if failed:
-            raise DataTestFailure("; ".join(sorted(text for (text,) in failed)))
+            raise DataTestFailure("; ".join(sorted(failed)))
 
     @cached_property
     def _views(self) -> dict[str, DataFrame]:

@@ -6,7 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.queries import (
-    curation, differential, ingestion, models, multivariate, profiles, streams,
+    curation,
+    differential,
+    ingestion,
+    models,
+    multivariate,
+    profiles,
+    streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]

@@ -11,12 +11,21 @@ from cohortwise.operators.sheets import melt
 from cohortwise.plans import resumable
 from cohortwise.plans.end_to_end import run_all
 from cohortwise.plans.ingestion import (
-    COHORT, Ingestion, ingest, ingest_folder, read_output, stored_sizes,
+    COHORT,
+    Ingestion,
+    ingest,
+    ingest_folder,
+    read_output,
+    stored_sizes,
 )
 from cohortwise.plans.reingestion import replace_studies
 from cohortwise.plans.submissions import (
-    Submissions, report_file_problems, scan_series, scan_workbooks,
-    sheet_segments, workbook_segments,
+    Submissions,
+    report_file_problems,
+    scan_series,
+    scan_workbooks,
+    sheet_segments,
+    workbook_segments,
 )
 from cohortwise.runtime.actions import run_together
 from cohortwise.runtime.scratch import scratch_dir

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.operators import layers, matrices, pca
 from cohortwise.operators.clustering import split_in_two
 from cohortwise.operators.coexpression import gene_modules
-from cohortwise.operators.counts import sample_labels
-from cohortwise.operators.matrices import Standardized
 from cohortwise.operators.neighbors import nearest_samples
+from cohortwise.operators.scaling import Standardized, standardize
 from cohortwise.plans import analysis
 from cohortwise.plans.warehouse import Warehouse
 from cohortwise.queries.models import curated_scan, stage_expression
@@ -25,7 +24,7 @@ def gene_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_variable_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each study's 20 most variable genes on the natural-log scale, over all its samples."""
     cells = matrices.log_mean_cells(layers.loggable(stage_expression(spark, tables_dir)))
-    return matrices.most_variable(matrices.gene_moments(cells))
+    return matrices.most_variable(cells).select(*matrices.VARIABLE_GENE_COLUMNS)
 
 
 def sample_gene_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,14 +64,13 @@ def pca_gene_loadings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pca_label_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far apart responders and non-responders lie in each study's PCA plane."""
-    standardized = _standardized(spark, tables_dir).stored()
-    labels = sample_labels(curated_scan(spark, tables_dir))
-    return pca.label_separation(pca.coordinates(standardized.vectors, pca.fit(standardized), labels))
+    points, _ = analysis.baseline_pca(curated_scan(spark, tables_dir))
+    return pca.label_separation(points)
 
 
 def project_on_treatment_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the baseline PCA models, then place the on-treatment samples by them."""
-    models_dir = scratch_dir(spark, "pca_models")
+    models_dir = scratch_dir(spark, "models")
     analysis.store_pca_models(_views(spark, tables_dir), models_dir)
     return analysis.score_timepoint(Tables(spark, tables_dir).cohort, models_dir)
 
@@ -99,7 +97,7 @@ def response_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _standardized(spark: SparkSession, tables_dir: str) -> Standardized:
-    return matrices.standardize(matrices.mean_log_cells(curated_scan(spark, tables_dir)))
+    return standardize(matrices.mean_log_cells(curated_scan(spark, tables_dir)))
 
 
 def _views(spark: SparkSession, tables_dir: str) -> Warehouse:

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,9 +21,11 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Jobs, waves and micro-batches repeat the same stages; a class kept is a class already compiled.
+    # Jobs, waves and micro-batches repeat the same stages, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(
@@ -41,17 +43,35 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps that cost far more than their input bytes suggest."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for steps that adaptive execution cannot size by their bytes.
+
+    It is the session's shuffle width, except that one machine left at Spark's default of 200 gets
+    a task per core.
+    """
+    if spark.conf.get(_SHUFFLE_WIDTH, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_SHUFFLE_WIDTH))
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """While opening a table, list many study folders per task instead of one."""
+    return _by_default(spark, _LISTING_TASKS, shuffle_partitions(spark))
+
+
+def sized_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """While starting a stream, give its state `shuffle_partitions` parts."""
+    return _by_default(spark, _SHUFFLE_WIDTH, shuffle_partitions(spark))
 
 
 @contextmanager
-def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
-    """While opening a table, list many study folders per task instead of starting a task for each."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+def _by_default(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
     is_unset = spark.conf.get(setting, None) is None
     if is_unset:
-        spark.conf.set(setting, shuffle_partitions(spark))
+        spark.conf.set(setting, value)
     try:
         yield
     finally:

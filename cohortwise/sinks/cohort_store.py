@@ -24,8 +24,8 @@ class CohortStore:
         return rows.where(F.col("loaded_at").isNotNull() | F.col("expression").isNotNull())
 
     def create(self, cohort: DataFrame) -> None:
-        """Fill the store from scratch. Rebalancing gathers small studies and splits large ones."""
-        study_writer(cohort.hint("rebalance", STUDY)).parquet(self.path)
+        """Start a store in a new folder. Rebalancing gathers small studies and splits large."""
+        cohort.hint("rebalance", STUDY).write.partitionBy(STUDY).parquet(self.path)
 
     def replace(self, releases: DataFrame, emptied: DataFrame) -> None:
         """Swap in the studies of `releases` and clear those of `emptied`; no others are touched."""

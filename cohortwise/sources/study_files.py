@@ -47,7 +47,7 @@ def unpack_archive(archive: DataFrame, folder: str, kind: FileKind) -> None:
     """
     target = SharedPath(archive.sparkSession, folder)
     target.make_folder()
-    uri = target.uri
+    uri = target.uri.replace("s3a://", "s3://")
 
     def write(files: Iterator[Row]) -> None:
         file_system, root = FileSystem.from_uri(uri)

@@ -12,7 +12,7 @@ from cohortwise.functions.numeric import has_log, is_present
 from cohortwise.functions.samples import is_labeled
 from cohortwise.operators.layers import curated_logs, group_means
 from cohortwise.sinks.upsert import UpsertTable
-from cohortwise.streaming.base import start_stream, upsert_batch
+from cohortwise.streaming.base import start_batches, upsert_batch
 from cohortwise.vocabulary import BASELINE, GENE, SAMPLE, STUDY
 
 
@@ -25,9 +25,8 @@ class _LiveAggregate(ABC):
         self._table = UpsertTable(spark, f"{output_dir}/table", self.schema, self.keys)
 
     def start(self, cohort_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        writer = self.aggregate(cohort_rows).writeStream.outputMode("update")
-        writer = writer.foreachBatch(partial(upsert_batch, self._table))
-        return start_stream(writer, self._output_dir, interval)
+        apply = partial(upsert_batch, self._table)
+        return start_batches(self.aggregate(cohort_rows), apply, self._output_dir, interval)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -21,7 +21,9 @@ class LiveCohort:
     study is rejected here, because its matrix is never known to be complete.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, sheets: DataFrame, metadata: DataFrame):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, sheets: DataFrame, metadata: DataFrame
+    ):
         self._spark = spark
         self._output_dir = output_dir
         self._path = f"{output_dir}/cohort"

@@ -9,7 +9,7 @@ from cohortwise.operators.sheets import header_keys
 from cohortwise.operators.skew import attach
 from cohortwise.runtime.actions import persisted
 from cohortwise.sinks.upsert import UpsertTable
-from cohortwise.streaming.base import start_stream
+from cohortwise.streaming.base import start_batches
 from cohortwise.vocabulary import SAMPLE_KEY, STUDY
 
 _KEY = [STUDY, SAMPLE_KEY]
@@ -42,7 +42,7 @@ class KeyMatches:
         keyed = apply_rules(records, self._registry).where("registered").select(*_RECORD)
         offers = header_keys(sheets).select(*_KEY, "received_at", "sheet_id")
         events = keyed.unionByName(offers, allowMissingColumns=True)
-        return start_stream(events.writeStream.foreachBatch(self._apply), self._output_dir, interval)
+        return start_batches(events, self._apply, self._output_dir, interval)
 
     def read(self) -> DataFrame:
         """One row per record; `sheet_id` and `ready_at` are null while it waits."""

@@ -8,7 +8,7 @@ from cohortwise import schemas
 from cohortwise.operators.metadata import apply_rules
 from cohortwise.runtime.actions import persisted
 from cohortwise.sinks.upsert import UpsertTable
-from cohortwise.streaming.base import start_stream
+from cohortwise.streaming.base import start_batches
 from cohortwise.vocabulary import LABEL, SAMPLE, SAMPLE_KEY, STUDY
 
 _KEYS = [STUDY, SAMPLE]
@@ -40,8 +40,7 @@ class LatestSamples:
         set_aside = screened.where(F.col("reason").isNotNull())
         changes = _latest(screened.where(F.col("reason").isNull()))
         both = changes.unionByName(set_aside, allowMissingColumns=True)
-        writer = both.writeStream.outputMode("update").foreachBatch(self._apply)
-        return start_stream(writer, self._output_dir, interval)
+        return start_batches(both, self._apply, self._output_dir, interval)
 
     def read(self) -> DataFrame:
         return self._table.read()

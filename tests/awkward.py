@@ -41,7 +41,8 @@ EDGE_SHEET = [
     ["E", "1", "7", None, None, "1", "1", "1"],
 ]
 MESSY_SHEET = [
-    ["Note", "Gene", f"{WIDE_SPACE}P1.baseline\t", "P1.OnTx", "P2.baseline", None, "P2.baseline", "Gene"],
+    ["Note", "Gene", f"{WIDE_SPACE}P1.baseline\t", "P1.OnTx", "P2.baseline", None, "P2.baseline",
+     "Gene"],
     ["text", f" G1{NO_BREAK}", " 1.5e1\t", "+.5", "7.", "9", "-0", "G1"],
     ["", "G1", "-1", "inf", "-Infinity", "9", "1e999"],
     [None, None, "3", "4", "5"],
@@ -213,7 +214,7 @@ def _stored_cohort() -> list[tuple]:
         cohort_row("DIRTY", None, "A", 1),
         cohort_row("DIRTY", "D4", None, 0),
         cohort_row("DIRTY", "D5", "A", NAN),
-        *(cohort_row("DIRTY", "D6", "A", 2, label) for label in (None, "", "Responder", " responder")),
+        *(cohort_row("DIRTY", "D6", "A", 2, odd) for odd in (None, "", "Responder", " responder")),
         *(cohort_row("DIRTY", "D7", "A", 4, timepoint=time) for time in (None, "Baseline")),
         cohort_row("DIRTY", "T1", "A", 30, None, "on-treatment"),
         cohort_row("DIRTY", "T2", "NOT IN THE MODEL", 3, timepoint="on-treatment"),

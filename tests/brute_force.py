@@ -137,7 +137,8 @@ def sheet_grid(content: bytes) -> dict[int, list[str | None]] | None:
         return minidom.parseString(package.read(entry)).getElementsByTagName(tag)
 
     def text_of(element, tag: str) -> str:
-        return "".join(n.data for part in element.getElementsByTagName(tag) for n in part.childNodes)
+        parts = element.getElementsByTagName(tag)
+        return "".join(node.data for part in parts for node in part.childNodes)
 
     try:
         package = zipfile.ZipFile(io.BytesIO(content))
@@ -180,20 +181,20 @@ def extract_files(tables_dir: str) -> ExtractedFiles:
         rows = pq.read_table(Path(tables_dir, f"{table}.parquet")).to_pylist()
         return [(row["dataset_accession"], row["file_name"], row["file_bytes"]) for row in rows]
 
-    series = {study: series_records(name, content) for study, name, content in files("series_files")}
+    series = {study: series_records(*file) for study, *file in files("series_files")}
     grids = {study: sheet_grid(content) for study, _, content in files("workbook_files")}
-    records = [(study, *record) for study, found in series.items() for record in found or []]
-    sheets = list(enumerate((study, grid) for study, grid in grids.items() if grid is not None))
-    tables = {
-        "phenotypes": [
-            (no, study, list(fields.items()), at(1)) for no, (study, _, fields) in enumerate(records)
-        ],
-        "matrix_sheets": [(no, study, "FPKM", grid.get(1, []), at(1)) for no, (study, grid) in sheets],
-        "matrix_rows": [(no, *row) for no, (_, grid) in sheets for row in grid.items() if row[0] > 1],
-    }
+    records, sheets, rows, fields = [], [], [], []
+    for study, found in series.items():
+        for name, attributes in found or []:
+            records.append((len(records), study, list(attributes.items()), at(1)))
+            fields += [(study, name, *attribute) for attribute in attributes.items()]
+    for sheet_id, (study, grid) in enumerate(grids.items()):
+        if grid is not None:
+            sheets.append((sheet_id, study, "FPKM", grid.get(1, []), at(1)))
+            rows += [(sheet_id, row_no, cells) for row_no, cells in grid.items() if row_no > 1]
     return ExtractedFiles(
-        tables=tables,
-        fields=[(study, name, *field) for study, name, fields in records for field in fields.items()],
+        tables={"phenotypes": records, "matrix_sheets": sheets, "matrix_rows": rows},
+        fields=fields,
         with_series={study for study, found in series.items() if found is not None},
         with_workbook=set(grids),
         studies=set(series) | set(grids),

@@ -13,11 +13,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators.matrices import Standardized, standardize
+from cohortwise.operators.scaling import Standardized, standardize
 
 _TEXT, _TEXTS, _TIME = pa.string(), pa.list_(pa.string()), pa.timestamp("us", "UTC")
 _PAIRS = pa.list_(pa.struct({"name": _TEXT, "value": _TEXT}))
-_FILES = {"dataset_accession": _TEXT, "file_name": _TEXT, "file_bytes": pa.binary(), "received_at": _TIME}
+_FILES = {
+    "dataset_accession": _TEXT, "file_name": _TEXT, "file_bytes": pa.binary(), "received_at": _TIME,
+}
 COLUMNS = {
     "study_registry": {
         "entry_no": pa.int64(), "accession": _TEXT, "sample_id_column": _TEXT,
@@ -110,7 +112,8 @@ def workbook(sheets: Mapping[str, list[list]], shared: bool = True, root: str =
 
     def row(no: int, values: list) -> str:
         filled = ((i, value) for i, value in enumerate(values) if value is not None)
-        return f'<row r="{no}">' + "".join(cell(f"{_letters(i)}{no}", v) for i, v in filled) + "</row>"
+        cells = "".join(cell(f"{_letters(i)}{no}", value) for i, value in filled)
+        return f'<row r="{no}">{cells}</row>'
 
     bodies = {
         name: "".join(row(no, values) for no, values in enumerate(rows, start=1))
@@ -141,7 +144,8 @@ def workbook_from_xml(sheets: Mapping[str, str], strings: str = "", root: str =
         package.writestr("_rels/.rels", links([("officeDocument", "xl/workbook.xml")]))
         package.writestr(
             "xl/workbook.xml",
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK_TYPES}"><sheets>{names}</sheets></workbook>',
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK_TYPES}">'
+            f"<sheets>{names}</sheets></workbook>",
         )
         targets = ((kind, root + name) for name, (kind, _, _) in parts.items())
         package.writestr("xl/_rels/workbook.xml.rels", links(targets))

@@ -73,7 +73,7 @@ def test_data_tests_pass_on_a_clean_cohort(home):
     assert [row["passed"] for row in read_csv(home / "warehouse" / "data_tests")] == ["true"] * 6
 
 
-def test_a_rebuild_replaces_the_layers_and_failing_tests_are_signaled(spark, home, small_dir, tmp_path):
+def test_a_rebuild_replaces_the_layers_and_failures_are_signaled(spark, home, small_dir, tmp_path):
     assert run("build-models", home / "ingested" / "baseline_long", tmp_path) == 0
     assert run("build-models", f"{small_dir}/stored_cohort.parquet", tmp_path) == 0
     assert_same_rows(spark.table(STAGED_VIEW), models.stage_expression(spark, small_dir))
@@ -128,3 +128,17 @@ def test_a_named_query_can_be_saved(spark, small_dir, tmp_path):
     assert run("query", "stage_expression", small_dir, "--save-to", tmp_path / "saved") == 0
     saved = spark.read.parquet(str(tmp_path / "saved"))
     assert_same_rows(saved, models.stage_expression(spark, small_dir))
+
+
+def test_a_study_with_another_layout(spark, home, tmp_path):
+    traits = [("characteristics_ch1", trait) for trait in ("benefit: yes", "week: 0")]
+    series = soft_text({"X1": [("geo_accession", "X1"), ("donor", "D1"), *traits]})
+    sheet = [["Symbol", "D1.baseline"], ["A", 2]]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "S1_family.soft").write_bytes(series)
+    (tmp_path / "in" / "S1_matrix.xlsx").write_bytes(workbook({"TPM": sheet}))
+    layout = ["--sheet", "TPM", "--gene-header", "Symbol", "--patient-field", "donor"]
+    assert run("ingest-files", home / "registry.yml", tmp_path / "in", tmp_path, *layout) == 0
+    assert as_tuples(spark.read.parquet(str(tmp_path / "baseline_long"))) == [
+        ("A", "D1.baseline", 2.0, "X1", "D1", "responder", "baseline", "S1")
+    ]

@@ -4,21 +4,27 @@ import pytest
 
 from cohortwise.queries.catalog import named_queries
 from tests.builders import write_tables
-from tests.comparison import as_tuples
-
-OVERALL_ROWS = {"cohort_overview": [(None, 0, 0, 0)], "approx_distinct_counts": [(None, 0, 0, 0, 0)]}
+from tests.comparison import assert_same_rows
+
+ALWAYS_THERE = {
+    "cohort_overview": [(None, 0, 0, 0)],
+    "approx_distinct_counts": [(None, 0, 0, 0, 0)],
+    "run_model_tests": [
+        ("staged", "gene_id", "not_null", 0, True),
+        ("staged", "sample_id", "not_null", 0, True),
+        ("staged", "response_label", "accepted_values", 0, True),
+        ("log", "log2_expression", "not_null", 0, True),
+        ("mart", "gene_id", "not_null", 0, True),
+        ("mart", "abs_mean_diff", "not_null", 0, True),
+    ],
+}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.mark.parametrize("name", sorted(named_queries().keys() - {"run_model_tests"}))
-def test_no_rows_in_no_rows_out(spark, empty_dir, name):
-    assert as_tuples(named_queries()[name](spark, empty_dir)) == OVERALL_ROWS.get(name, [])
+def results(run_ahead, tmp_path_factory):
+    return run_ahead(write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
-def test_all_six_data_tests_pass(spark, empty_dir):
-    report = as_tuples(named_queries()["run_model_tests"](spark, empty_dir))
-    assert [row[3:] for row in report] == [(0, True)] * 6
+@pytest.mark.parametrize("name", named_queries())
+def test_no_rows_in_no_rows_out(results, name):
+    assert_same_rows(results[name].result(), ALWAYS_THERE.get(name, []))

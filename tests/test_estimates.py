@@ -47,7 +47,8 @@ def test_sample_summaries(spark, folder):
     query = """
         SELECT dataset_accession, sample_id, response_label, count(DISTINCT gene_id),
                list(expression ORDER BY expression) FILTER (isfinite(expression))
-        FROM stored_cohort WHERE sample_id IS NOT NULL AND response_label IS NOT NULL GROUP BY ALL"""
+        FROM stored_cohort WHERE sample_id IS NOT NULL AND response_label IS NOT NULL
+        GROUP BY ALL"""
     groups = paired(profiles.approx_sample_summary(spark, folder), exact(folder, query, 3), 3)
     for (n, mean, median, genes), (true_genes, values) in groups:
         assert is_near_count(genes, true_genes)

@@ -35,9 +35,11 @@ def test_only_ascii_decimals_and_infinities_are_numbers(spark):
     }
     others = [
         None, "", " ", ".", "-", "1e", "e5", "1 2", "1,5", "1_0", "1d", "1f", "0x1p3", "NaN",
-        "infinit", "#DIV/0!", f"{NO_BREAK}1", "\x1c1", "\N{FULLWIDTH DIGIT ONE}", "9" * 100_000 + "x",
+        "infinit", "#DIV/0!", f"{NO_BREAK}1", "\x1c1", "\N{FULLWIDTH DIGIT ONE}",
+        "9" * 100_000 + "x",
     ]
-    assert evaluate(spark, parse_number, [*numbers, *others]) == [*numbers.values()] + [None] * len(others)
+    assert evaluate(spark, parse_number, list(numbers)) == list(numbers.values())
+    assert evaluate(spark, parse_number, others) == [None] * len(others)
 
 
 def test_log_is_null_where_it_is_not_finite(spark):

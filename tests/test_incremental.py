@@ -90,7 +90,8 @@ def test_a_restart_without_new_rows_appends_nothing(spark, tables, sql, tmp_path
 
 
 def test_workbook_intake_stopped_after_writing_its_outputs(spark, small_dir, tmp_path, crash):
-    tables, inbox, output_dir = Tables(spark, small_dir), str(tmp_path / "in"), str(tmp_path / "out")
+    tables = Tables(spark, small_dir)
+    inbox, output_dir = str(tmp_path / "in"), str(tmp_path / "out")
     unpack_archive(tables.series_archive, inbox, SERIES)
     unpack_archive(tables.workbook_archive, inbox, WORKBOOK)
     job = WorkbookIntake(spark, output_dir, tables.registry, scan_series(spark, inbox))
@@ -123,7 +124,8 @@ def test_upserts_across_snapshots(spark, tmp_path, monkeypatch):
     expected = {}
     for no, value in enumerate([10, None, 12, 13, None]):
         assert_same_rows(table.read(), expected.items())
-        table.upsert(spark.range(no, no + 2).withColumn("value", F.lit(value).cast("int")), f"c{no}")
+        changes = spark.range(no, no + 2).withColumn("value", F.lit(value).cast("int"))
+        table.upsert(changes, f"change-{no}")
         expected |= {no: value, no + 1: value}
     assert_same_rows(table.read(), expected.items())
     assert all("version=4" in path for path in table.read().inputFiles())

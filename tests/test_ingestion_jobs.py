@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from cohortwise.operators.qc import METRICS
 from cohortwise.plans import resumable
 from cohortwise.plans.ingestion import (
-    COHORT, LONG, METADATA, OUTPUTS, QC, Ingestion, ingest, ingest_folder, read_output,
+    COHORT,
+    LONG,
+    METADATA,
+    OUTPUTS,
+    QC,
+    Ingestion,
+    ingest,
+    ingest_folder,
+    read_output,
 )
 from cohortwise.plans.reingestion import replace_studies
 from cohortwise.plans.submissions import Submissions
@@ -24,7 +32,8 @@ ACCEPTED = {"EDGE", "MESSY", "EMPTIED", "NO_LISTS", UNRULY, "007", ""}
 
 def contents(spark, folder) -> dict:
     stored = {name: read_output(spark, str(folder), name) for name in (METADATA, LONG, COHORT)}
-    return {name: Counter(as_tuples(rows)) for name, rows in stored.items()} | {QC: read_csv(folder / QC)}
+    tables = {name: Counter(as_tuples(rows)) for name, rows in stored.items()}
+    return tables | {QC: read_csv(folder / QC)}
 
 
 def studies_in(rows) -> set[str]:
@@ -46,7 +55,8 @@ def ingested(tables, tmp_path_factory):
 def test_only_accepted_studies_are_stored(spark, ingested):
     assert studies_in(read_output(spark, str(ingested), METADATA)) == ACCEPTED
     assert studies_in(read_output(spark, str(ingested), LONG)) == ACCEPTED
-    assert studies_in(read_output(spark, str(ingested), COHORT)) == ACCEPTED - {"EMPTIED", "NO_LISTS"}
+    with_cohort = studies_in(read_output(spark, str(ingested), COHORT))
+    assert with_cohort == ACCEPTED - {"EMPTIED", "NO_LISTS"}
 
 
 def test_qc_is_written_in_metric_order(ingested):
@@ -86,14 +96,15 @@ def test_a_rerun_replaces_everything_that_was_there(spark, tables, ingested, tmp
     assert contents(spark, output_dir) == contents(spark, ingested)
 
 
-def test_a_restart_finishes_the_rest_and_touches_nothing_complete(spark, tables, ingested, tmp_path):
+def test_a_restart_finishes_without_touching_complete_studies(spark, tables, ingested, tmp_path):
     submissions = Submissions.from_tables(tables)
     steps = resumable.remaining_steps(Ingestion.validate(submissions), str(tmp_path), n_waves=2)
     for step in steps[:3]:
         step()
     complete = studies_in(resumable.completed_studies(spark, str(tmp_path)))
     assert set() < complete < studies_in(read_output(spark, str(tmp_path), LONG))
-    folders = [tmp_path / name / study.name for name in OUTPUTS for study in (tmp_path / QC).glob("*=*")]
+    finished = [folder.name for folder in (tmp_path / QC).glob("*=*")]
+    folders = [tmp_path / output / study for output in OUTPUTS for study in finished]
     stamps = [file_stamps(folder) for folder in folders]
 
     resumable.resume(submissions, str(tmp_path), n_waves=1)
@@ -103,13 +114,14 @@ def test_a_restart_finishes_the_rest_and_touches_nothing_complete(spark, tables,
 
 
 def test_replacing_studies_rewrites_no_others_and_can_be_repeated(spark, tables, tmp_path):
-    store = CohortStore(spark, str(tmp_path))
+    store = CohortStore(spark, str(tmp_path / "store"))
     store.create(tables.cohort)
-    rejected = tmp_path / "dataset_accession=NO_SHEET"
+    rejected = tmp_path / "store" / "dataset_accession=NO_SHEET"
     stamps = file_stamps(rejected)
     ingestion = Ingestion.validate(Submissions.from_tables(tables))
     kept = tables.cohort.where(~F.col("dataset_accession").isin(*ACCEPTED))
+    expected = kept.drop("loaded_at").union(ingestion.cohort)
     for _ in range(2):
         replace_studies(store, ingestion)
-        assert_same_rows(store.read().drop("loaded_at"), kept.drop("loaded_at").union(ingestion.cohort))
+        assert_same_rows(store.read().drop("loaded_at"), expected)
     assert stamps and stamps == file_stamps(rejected)

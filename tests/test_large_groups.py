@@ -106,7 +106,7 @@ def test_numbering_continues_across_slices(spark, uncoalesced):
     expected = [
         (key, value, no)
         for key in range(3)
-        for no, value in enumerate((n for n in range(2999, -1, -1) if min(n % 7, 2) == key), start=1)
+        for no, value in enumerate(reversed([n for n in range(3000) if min(n % 7, 2) == key]), 1)
     ]
     assert_same_rows(number_rows(rows, ["key"], [F.col("id").desc()], "no"), expected)
 
@@ -114,7 +114,8 @@ def test_numbering_continues_across_slices(spark, uncoalesced):
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = np.random.default_rng(5).permutation(200).tolist()
     hub = [(1999, node) for node in range(1000, 1300)]
-    pairs = [*zip(chain, chain[1:]), *hub, (5001, 5002), (5002, 5003), (5003, 5001), (7, 7), (9000, None)]
+    cycle = [(5001, 5002), (5002, 5003), (5003, 5001)]
+    pairs = [*zip(chain, chain[1:]), *hub, *cycle, (7, 7), (9000, None)]
     table = pa.table(dict(zip("ab", zip(*pairs))))
     expected = [
         *((node, 0) for node in chain),

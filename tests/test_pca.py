@@ -7,7 +7,11 @@ import pytest
 from cohortwise.queries import multivariate
 from cohortwise.queries.statements import statement
 from tests.brute_force import (
-    check_clusters, fit_each_study, mean_matrix, neighbor_recall, pca_points,
+    check_clusters,
+    fit_each_study,
+    mean_matrix,
+    neighbor_recall,
+    pca_points,
 )
 from tests.comparison import assert_same_rows
 
@@ -79,14 +83,15 @@ def test_exploration_averages_before_taking_the_natural_log(spark, tables_dir, u
     assert_same_rows(multivariate.exploratory_pca(spark, tables_dir), expected, TOLERANCE)
 
 
-def test_on_treatment_samples_are_placed_by_the_baseline_model(spark, tables_dir, usable_rows, models):
+def test_on_treatment_samples_use_the_baseline_model(spark, tables_dir, usable_rows, models):
     treated = usable_rows[usable_rows["timepoint"] == "on-treatment"]
     treated = treated.assign(log=np.log2(treated["expression"] + 1))
     expected = []
     for study, rows in treated.groupby("dataset_accession"):
         if model := models.get(study):
             matrix = mean_matrix(rows, "log").reindex(columns=model.mean.index)
-            placed = zip(matrix.index, matrix.count(axis=1), model.scores(matrix).to_numpy().tolist())
+            points = model.scores(matrix).to_numpy().tolist()
+            placed = zip(matrix.index, matrix.count(axis=1), points)
             expected += [(study, sample, measured, *scores) for sample, measured, scores in placed]
     assert any(measured == 0 for _, _, measured, *_ in expected)
     actual = multivariate.project_on_treatment_samples(spark, tables_dir)

@@ -28,7 +28,8 @@ def extracted_sql(extracted, tables_dir, tmp_path_factory):
     folder = write_tables(tmp_path_factory.mktemp("extracted"), extracted.tables)
     shutil.copy(Path(tables_dir, "study_registry.parquet"), folder)
     with sql_engine(folder) as engine:
-        engine.execute(f"CREATE OR REPLACE TABLE stored_cohort AS {statement('build_baseline_cohort')}")
+        cohort = statement("build_baseline_cohort")
+        engine.execute(f"CREATE OR REPLACE TABLE stored_cohort AS {cohort}")
         named = "WHERE expression_sample_key IS NOT NULL"
         engine.execute(f"CREATE TABLE named_cells AS {statement('unpivot_expression')} {named}")
         yield engine
@@ -36,7 +37,8 @@ def extracted_sql(extracted, tables_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def expected_summary(extracted, extracted_sql):
-    registered = {row[0] for row in extracted_sql.sql("SELECT accession FROM study_registry").fetchall()}
+    entries = extracted_sql.sql("SELECT accession FROM study_registry").fetchall()
+    registered = {accession for (accession,) in entries}
     cells = dict(extracted_sql.sql("SELECT #1, count(*) FROM named_cells GROUP BY ALL").fetchall())
     known = {row[0]: row for row in extracted_sql.sql(statement("run_summary")).fetchall()}
 
@@ -115,7 +117,7 @@ _GRID = st.lists(st.lists(st.none() | _TEXT | st.integers(), max_size=30), max_s
 def test_sheets_survive_being_written_and_read(grid, shared, root):
     content = workbook({"Other": [["x"]], "FPKM": grid}, shared, root)
     read = {(no, i): text for no, row in sheet_rows(content, "FPKM") for i, text in enumerate(row)}
-    written = {(no, i): value for no, row in enumerate(grid, start=1) for i, value in enumerate(row)}
+    written = {(no + 1, i): value for no, row in enumerate(grid) for i, value in enumerate(row)}
     assert {place: text for place, text in read.items() if text is not None} == {
         place: str(value) for place, value in written.items() if value is not None
     }

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortwise.operators import admission, cohort, layers, matrices, pca, qc
+from cohortwise.operators import admission, cohort, layers, matrices, pca, qc, scaling
 from cohortwise.operators.differential import top_differential
 from cohortwise.operators.metadata import parse_metadata
 from cohortwise.operators.profiles import summarize_samples
@@ -58,18 +58,21 @@ def test_a_sample_without_a_key_is_only_a_warning(ingestion):
 
 def test_qc_counts(ingestion):
     metrics = qc.metric_rows(only_edge(ingestion.counts)).orderBy("metric_no")
-    assert [row.value for row in metrics.collect()] == [7, 7, 6, 35, 7, 5, 35, 6, 10, 5, 17, 4, 5, 0]
+    values = [row.value for row in metrics.collect()]
+    assert values == [7, 7, 6, 35, 7, 5, 35, 6, 10, 5, 17, 4, 5, 0]
 
 
 def test_wide_frames_give_the_same_cohort_as_sheets(spark, tables, ingestion):
     records = records_from_wide(spark.createDataFrame(EDGE_RECORDS, EDGE_FIELDS), "EDGE")
     metadata = parse_metadata(records, tables.registry)
     matrix = spark.createDataFrame(EDGE_SHEET[1:], EDGE_SHEET[0])
-    baseline = cohort.select_baseline(cohort.annotate(expression_from_wide(matrix, "EDGE"), metadata))
+    merged = cohort.annotate(expression_from_wide(matrix, "EDGE"), metadata)
+    baseline = cohort.select_baseline(merged)
     assert_same_rows(baseline.select(*cohort.COHORT_COLUMNS), only_edge(ingestion.cohort))
 
-    checked = admission.check_keys(metadata, expression_from_wide(matrix.drop("Pt3.baseline"), "EDGE"))
-    assert [row[2:] for row in as_tuples(admission.unmatched_records(checked))] == [("X3", "Pt3.baseline")]
+    incomplete = expression_from_wide(matrix.drop("Pt3.baseline"), "EDGE")
+    unmatched = admission.unmatched_records(admission.check_keys(metadata, incomplete))
+    assert [row[2:] for row in as_tuples(unmatched)] == [("X3", "Pt3.baseline")]
     with pytest.raises(ValueError, match="Gene"):
         expression_from_wide(matrix.drop("Gene"), "EDGE")
 
@@ -77,14 +80,20 @@ def test_wide_frames_give_the_same_cohort_as_sheets(spark, tables, ingestion):
 def test_top_genes_break_ties_by_id_and_need_both_labels(logs):
     assert_same_rows(
         top_differential(layers.differential_mart(logs)).drop("dataset_accession"),
-        [(1, "B", 0.5, 5.0, 4.5), (2, "A", 4.0, 1.0, 3.0), (3, "D", 1.0, 4.0, 3.0), (4, "C", 2.0, 2.0, 0.0)],
+        [
+            (1, "B", 0.5, 5.0, 4.5),
+            (2, "A", 4.0, 1.0, 3.0),
+            (3, "D", 1.0, 4.0, 3.0),
+            (4, "C", 2.0, 2.0, 0.0),
+        ],
     )
 
 
 def test_swapping_the_labels_keeps_the_ranking(logs):
     other = F.when(F.col("response_label") == "responder", "non_responder").otherwise("responder")
+    ranking = ("gene_rank", "gene_id", "abs_mean_diff")
     first, second = (
-        top_differential(layers.differential_mart(rows)).select("gene_rank", "gene_id", "abs_mean_diff")
+        top_differential(layers.differential_mart(rows)).select(*ranking)
         for rows in (logs, logs.withColumn("response_label", other))
     )
     assert_same_rows(first, second)
@@ -109,7 +118,7 @@ def test_sample_summaries(tables):
 
 
 def test_pca(logs):
-    standardized = matrices.standardize(matrices.mean_log_cells(logs)).stored()
+    standardized = scaling.standardize(matrices.mean_log_cells(logs)).stored()
     models = pca.fit(standardized)
     assert_same_rows(models.select("ratios"), [([0.836048, 0.134065],)], 1e-6)
     assert_same_rows(
@@ -126,8 +135,9 @@ def test_pca(logs):
 
 @pytest.mark.parametrize("max_gathered", [100, 1])
 def test_whiskers_never_end_inside_the_box(spark, max_gathered):
-    values = [("a", x) for x in (1.0, 2.0, 3.0, 4.0, 5.0, 100.0)] + [("b", 0.0)] * 3 + [("b", 100.0)]
-    boxes = box_stats(spark.createDataFrame(values, ["key", "x"]), ["key"], F.col("x"), max_gathered)
+    values = [("a", x) for x in (1, 2, 3, 4, 5, 100)] + [("b", x) for x in (0, 0, 0, 100)]
+    rows = spark.createDataFrame(values, ["key", "x"])
+    boxes = box_stats(rows, ["key"], F.col("x").cast("double"), max_gathered)
     assert_same_rows(
         boxes, [("a", 6, 2.25, 3.5, 4.75, 1.0, 5.0, 1), ("b", 4, 0.0, 0.0, 25.0, 0.0, 25.0, 1)]
     )
