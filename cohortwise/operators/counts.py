@@ -14,13 +14,12 @@ from cohortwise.vocabulary import GENE, LABEL, SAMPLE, STUDY
 SIZE_COLUMNS = ("baseline_rows", "baseline_samples", "baseline_genes")
 
 
-def margins(cells: DataFrame, *also: Column) -> DataFrame:
-    """One pass that shrinks long rows to a row per study and gene and a row per labeled sample.
+def margins(cells: DataFrame, sample: str, *also: Column) -> DataFrame:
+    """One pass that shrinks long rows to a row per study and gene and one per study and `sample`.
 
     `is_sample` tells the two kinds apart; both have `row_count` and the aggregates in `also`.
     """
-    by_sample, by_gene = [STUDY, SAMPLE, LABEL], [STUDY, GENE]
-    return cells.groupingSets([by_sample, by_gene], *by_sample, GENE).agg(
+    return cells.groupingSets([[STUDY, sample], [STUDY, GENE]], STUDY, sample, GENE).agg(
         (F.grouping(GENE) == 1).alias("is_sample"), F.count("*").alias("row_count"), *also
     )
 
@@ -28,7 +27,7 @@ def margins(cells: DataFrame, *also: Column) -> DataFrame:
 def size_terms(cohort: DataFrame) -> DataFrame:
     """The terms from which `tally` makes a cohort's SIZE_COLUMNS."""
     rows = F.when(F.col("is_sample"), F.col("row_count"))
-    return margins(cohort).select(STUDY, rows, SAMPLE, GENE).toDF(STUDY, *SIZE_COLUMNS)
+    return margins(cohort, SAMPLE).select(STUDY, rows, SAMPLE, GENE).toDF(STUDY, *SIZE_COLUMNS)
 
 
 def tally(*terms: DataFrame, by: Sequence[str] = (STUDY,)) -> DataFrame:

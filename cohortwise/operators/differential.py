@@ -23,6 +23,7 @@ from cohortwise.vocabulary import (
     ON_TREATMENT,
     RESPONDER,
     SAMPLE,
+    SAMPLE_KEY,
     STUDY,
 )
 
@@ -105,11 +106,15 @@ def paired_change(annotated: DataFrame) -> DataFrame:
     )
 
 
-def paired_patients(annotated: DataFrame) -> DataFrame:
-    """The columns or rows of patients with an on-treatment sample; no others can show a change."""
+def paired_visits(metadata: DataFrame) -> DataFrame:
+    """The matrix keys of patients with an on-treatment sample; no others can show a change.
+
+    Records sent several times would repeat all of a visit's rows alike and leave its mean as it is,
+    so each visit is listed once.
+    """
     patient = [STUDY, "patient_label", LABEL]
-    treated = annotated.where(F.col("timepoint") == ON_TREATMENT).select(*patient).distinct()
-    return attach(annotated, treated, patient, "left_semi")
+    visits = metadata.select(*patient, "timepoint", SAMPLE_KEY).dropna().distinct()
+    return visits.join(visits.where(F.col("timepoint") == ON_TREATMENT), patient, "left_semi")
 
 
 def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def flag_outliers(
     """Add `flag`: whether the row's value lies beyond its group's fences. Null is no outlier."""
     boxes = exact_quantiles(rows, keys, F.col(value), BOX_EDGES, max_gathered)
     beyond = F.coalesce(is_outlier(F.col(value), F.col("q1"), F.col("q3")), F.lit(False))
-    return attach(rows, boxes, keys, "left").select(*rows.columns, beyond.alias(flag))
+    return attach(rows, materialize(boxes), keys, "left").select(*rows.columns, beyond.alias(flag))
 
 
 def ranked_quantiles(

@@ -43,10 +43,13 @@ class Standardized:
         return join_study(self.vectors, genes).select(STUDY, SAMPLE, cells)
 
 
-def standardize(cells: DataFrame, n_genes: int = PCA_GENES) -> Standardized:
-    """Standardize each study's most variable genes. A study needs two samples and two genes."""
+def standardize(cells: DataFrame, n_genes: int = PCA_GENES, pooled: bool = False) -> Standardized:
+    """Standardize each study's most variable genes. A study needs two samples and two genes.
+
+    `pooled` cells form a single study, so their one panel can be broadcast at any scale.
+    """
     panels = gene_panels(most_variable(cells, n_genes)).where(F.size("genes") > 1)
-    return Standardized(panels, z_vectors(cells, panels))
+    return Standardized(panels, z_vectors(cells, F.broadcast(panels) if pooled else panels))
 
 
 def gene_panels(moments: DataFrame) -> DataFrame:

@@ -33,11 +33,14 @@ log = logging.getLogger(__name__)
 _PCA_MODELS = "pca_models"
 
 
-def baseline_pca(logs: DataFrame, n_genes: int = PCA_GENES) -> tuple[DataFrame, DataFrame]:
-    """Fit each study on its most variable genes; gives the points and the explained variance."""
+def baseline_pca(
+    logs: DataFrame, n_genes: int = PCA_GENES, pooled: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Fit each study, or all as one; gives the labeled points and the explained variance."""
+    logs = layers.pool(logs) if pooled else logs
     standardized, labels = run_together(
         logs.sparkSession,
-        lambda: standardize(matrices.mean_log_cells(logs), n_genes).stored(),
+        lambda: standardize(matrices.mean_log_cells(logs), n_genes, pooled).stored(),
         partial(materialize, counts.sample_labels(logs)),
     )
     return _fit(standardized, labels)
@@ -52,7 +55,7 @@ def export_pca(warehouse: Warehouse, output_dir: str, n_genes: int = PCA_GENES)
 
 def export_pooled_pca(warehouse: Warehouse, output_dir: str, n_genes: int = PCA_GENES) -> DataFrame:
     """One PCA over the baseline samples of all studies. A sample reused by studies enters once."""
-    points, variance = baseline_pca(layers.pool(warehouse.curated()), n_genes)
+    points, variance = baseline_pca(warehouse.curated(), n_genes, pooled=True)
     run_together(
         points.sparkSession,
         partial(write_report, points.drop(STUDY), f"{output_dir}/pooled_pca_coordinates"),
@@ -79,7 +82,7 @@ def export_candidates(
     genes = materialize(top_differential(warehouse.mart(), n_genes))
     points, _ = run_together(
         logs.sparkSession,
-        lambda: materialize(distributions(logs, genes)),
+        partial(distributions, logs, genes),
         partial(write_study_report, genes, f"{output_dir}/candidate_genes", "gene_rank"),
     )
     write_report(points, f"{output_dir}/candidate_points")

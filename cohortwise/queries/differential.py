@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import cross_study, differential, layers
 from cohortwise.operators.coexpression import gene_correlations
-from cohortwise.operators.cohort import annotate
 from cohortwise.operators.matrices import mean_log_cells
 from cohortwise.operators.sheets import melt, numbers_only
 from cohortwise.plans.analysis import export_candidates, export_heatmaps
@@ -14,6 +13,7 @@ from cohortwise.plans.warehouse import Warehouse
 from cohortwise.queries.models import curated_scan, stage_expression
 from cohortwise.runtime.scratch import materialize, scratch_dir
 from cohortwise.sources.tables import Tables
+from cohortwise.vocabulary import SAMPLE_KEY, STUDY
 
 
 def top_differential_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def leave_one_out_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paired_timepoint_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each gene's mean change under treatment within the same patients, in accepted studies."""
     ingestion = Ingestion.validate(Submissions.from_tables(Tables(spark, tables_dir)))
-    segments = differential.paired_patients(annotate(ingestion.segments, ingestion.metadata))
+    visits = differential.paired_visits(ingestion.metadata)
+    segments = ingestion.segments.join(visits, [STUDY, SAMPLE_KEY])
     return differential.paired_change(numbers_only(melt(segments, ingestion.submissions.rows)))
 
 

@@ -26,6 +26,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether this path, read as a glob pattern, matches any file or folder."""
+        return bool(self._files.globStatus(self._path))
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

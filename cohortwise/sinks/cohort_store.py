@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise import schemas
+from cohortwise.runtime.paths import SharedPath
 from cohortwise.sinks.by_study import read_by_study, study_writer
 from cohortwise.vocabulary import STUDY
 
@@ -29,6 +30,8 @@ class CohortStore:
 
     def replace(self, releases: DataFrame, emptied: DataFrame) -> None:
         """Swap in the studies of `releases` and clear those of `emptied`; no others are touched."""
+        if SharedPath(self._spark, f"{self.path}/part-*").matches_anything():
+            raise ValueError(f"The cohort at {self.path} is not divided by study.")
         rows = releases.withColumn("loaded_at", F.current_timestamp())
         rows = rows.unionByName(emptied.select(STUDY), allowMissingColumns=True)
         study_writer(rows, keep_other_studies=True).parquet(self.path)

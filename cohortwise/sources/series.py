@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cohortwise.functions.attributes import pair
 from cohortwise.functions.text import after_first, before_first
 from cohortwise.runtime.scratch import materialize
+from cohortwise.runtime.session import shuffle_partitions
 from cohortwise.vocabulary import STUDY
 
 CHARACTERISTICS = "characteristics_ch1"
@@ -50,7 +51,10 @@ class SeriesScan:
     @classmethod
     def decode(cls, files: DataFrame) -> "SeriesScan":
         """Cut each file into its sample records, once. A damaged file gives none."""
-        return cls(materialize(files.mapInArrow(_decode_files, from_arrow_schema(_RECORD))))
+        records = files.mapInArrow(_decode_files, from_arrow_schema(_RECORD))
+        # Parsing is the costly part, so the records of a large file are shared among all tasks.
+        tasks = shuffle_partitions(files.sparkSession)
+        return cls(materialize(records.repartition(tasks, STUDY, "record_id")))
 
     def of_studies(self, studies: DataFrame) -> "SeriesScan":
         """The part of this scan that belongs to the given accessions."""

@@ -4,12 +4,13 @@ A study sends `<accession>_family.soft` (or `.soft.gz`) and `<accession>_matrix.
 that cannot stand in a file name are percent-encoded. Subfolders are searched too.
 """
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.runtime.paths import SharedPath
@@ -40,7 +41,9 @@ def watch_files(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
     return _tag_with_study(spark.readStream.load(folder, **_options(kind)), kind)
 
 
-def unpack_archive(archive: DataFrame, folder: str, kind: FileKind) -> None:
+def unpack_archive(
+    archive: DataFrame, folder: str, kind: FileKind, subfolder: Column | None = None
+) -> None:
     """Write the files of an archive table into a shared folder, from the executors.
 
     A file gets its name only once it is whole, so lost and repeated tasks are harmless.
@@ -52,19 +55,25 @@ def unpack_archive(archive: DataFrame, folder: str, kind: FileKind) -> None:
     def write(files: Iterator[Row]) -> None:
         file_system, root = FileSystem.from_uri(uri)
         for name, content in files:
-            unfinished = f"{root}/.{uuid.uuid4().hex}"
+            parent = posixpath.dirname(f"{root}/{name}")
+            file_system.create_dir(parent)
+            unfinished = f"{parent}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(unfinished) as stream:
                 # Spark overlooks files of length 0. A lone line end is just as empty, but is seen.
                 stream.write(content or b"\n")
             file_system.move(unfinished, f"{root}/{name}")
 
-    # Spark also overlooks names that start with "." or "_".
+    name = _file_name(kind) if subfolder is None else F.concat_ws("/", subfolder, _file_name(kind))
+    archive.select(name, "file_bytes").foreachPartition(write)
+
+
+def _file_name(kind: FileKind) -> Column:
+    """Built from the accession. A leading "." or "_" is encoded too, or Spark would skip it."""
     stem = F.url_encode(F.col(STUDY))
     for pattern, code in ((r"\+", "%20"), (r"\*", "%2A"), (r"^\.", "%2E"), ("^_", "%5F")):
         stem = F.regexp_replace(stem, pattern, code)
     packed = F.lit(kind == SERIES) & F.col("file_name").endswith(".gz")
-    name = F.concat(stem, F.lit(kind.suffix), F.when(packed, ".gz").otherwise(""))
-    archive.select(name, "file_bytes").foreachPartition(write)
+    return F.concat(stem, F.lit(kind.suffix), F.when(packed, ".gz").otherwise(""))
 
 
 def _options(kind: FileKind) -> dict[str, str]:

@@ -44,4 +44,10 @@ def _by_position(table: DataFrame) -> DataFrame:
 
 
 def _text_columns(table: DataFrame) -> list[tuple[str, Column]]:
-    return [(name, F.col(f"c{at}").cast("string")) for at, name in enumerate(table.columns)]
+    """Each header with its column as text. NaN, which pandas uses for missing, becomes null."""
+
+    def text(value: Column, kind: str) -> Column:
+        present = F.when(~F.isnan(value), value) if kind in ("float", "double") else value
+        return present.cast("string")
+
+    return [(name, text(F.col(f"c{at}"), kind)) for at, (name, kind) in enumerate(table.dtypes)]

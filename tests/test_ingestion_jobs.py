@@ -125,3 +125,9 @@ def test_replacing_studies_rewrites_no_others_and_can_be_repeated(spark, tables,
         replace_studies(store, ingestion)
         assert_same_rows(store.read().drop("loaded_at"), expected)
     assert stamps and stamps == file_stamps(rejected)
+
+
+def test_a_cohort_that_is_not_divided_by_study_is_refused(spark, tables, tmp_path):
+    tables.cohort.write.parquet(str(tmp_path / "flat"))
+    with pytest.raises(ValueError, match="not divided by study"):
+        CohortStore(spark, str(tmp_path / "flat")).replace(tables.cohort, tables.cohort)

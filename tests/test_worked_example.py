@@ -12,7 +12,7 @@ from cohortwise.plans.ingestion import Ingestion
 from cohortwise.plans.submissions import Submissions
 from cohortwise.sources.tables import Tables
 from cohortwise.sources.wide import expression_from_wide, records_from_wide
-from tests.awkward import EDGE_FIELDS, EDGE_RECORDS, EDGE_SHEET
+from tests.awkward import EDGE_FIELDS, EDGE_RECORDS, EDGE_SHEET, NAN
 from tests.comparison import as_tuples, assert_same_rows
 
 
@@ -77,6 +77,15 @@ def test_wide_frames_give_the_same_cohort_as_sheets(spark, tables, ingestion):
         expression_from_wide(matrix.drop("Gene"), "EDGE")
 
 
+def test_wide_frames_may_mix_types_and_repeat_headers(spark):
+    table = spark.createDataFrame([(7, 1.5, "2", NAN)], ["Gene", "a.b", "a.b", "age"])
+    assert_same_rows(
+        expression_from_wide(table, "S"),
+        [("7", "a.b", 1.5, "S"), ("7", "a.b", 2.0, "S"), ("7", "age", None, "S")],
+    )
+    assert records_from_wide(table, "S").first().attributes[3] == ("age", None)
+
+
 def test_top_genes_break_ties_by_id_and_need_both_labels(logs):
     assert_same_rows(
         top_differential(layers.differential_mart(logs)).drop("dataset_accession"),
