@@ -19,8 +19,8 @@ from cohortwise.sinks.cohort_store import CohortStore
 from cohortwise.sources.registry import read_registry
 from cohortwise.sources.study_files import WORKBOOK, watch_files
 from cohortwise.sources.tables import Tables, read_cohort
+from cohortwise.sources.watching import watch_table
 from cohortwise.streaming.aggregates import DailyQuality, LiveMart
-from cohortwise.streaming.base import watch_table
 from cohortwise.streaming.cohort import LiveCohort
 from cohortwise.streaming.key_matching import KeyMatches
 from cohortwise.streaming.samples import LatestSamples

@@ -29,7 +29,10 @@ class CohortStore:
         cohort.hint("rebalance", STUDY).write.partitionBy(STUDY).parquet(self.path)
 
     def replace(self, releases: DataFrame, emptied: DataFrame) -> None:
-        """Swap in the studies of `releases` and clear those of `emptied`; no others are touched."""
+        """Swap in the studies of `releases` and clear those of `emptied`; no others are touched.
+
+        Studies are swapped one by one at the end of the job. If that is cut short, run it again.
+        """
         if SharedPath(self._spark, f"{self.path}/part-*").matches_anything():
             raise ValueError(f"The cohort at {self.path} is not divided by study.")
         rows = releases.withColumn("loaded_at", F.current_timestamp())

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.runtime.paths import SharedPath
+from cohortwise.sources.watching import arriving_files
 from cohortwise.vocabulary import STUDY
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -38,7 +39,7 @@ def read_files(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
 
 def watch_files(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
     """Like `read_files`, as a stream of the files that land in the folder."""
-    return _tag_with_study(spark.readStream.load(folder, **_options(kind)), kind)
+    return _tag_with_study(arriving_files(spark).load(folder, **_options(kind)), kind)
 
 
 def unpack_archive(

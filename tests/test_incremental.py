@@ -1,9 +1,13 @@
 """Streams and merges must neither lose nor double rows, wherever they are stopped."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cohortwise import schemas
 from cohortwise.operators.metadata import parse_metadata
 from cohortwise.plans.ingestion import COHORT, read_output
 from cohortwise.plans.running_stats import Quarter, RunningStats
@@ -14,12 +18,14 @@ from cohortwise.sinks import upsert
 from cohortwise.sinks.upsert import UpsertTable
 from cohortwise.sources.study_files import SERIES, WORKBOOK, unpack_archive, watch_files
 from cohortwise.sources.tables import Tables
-from cohortwise.streaming.aggregates import LiveMart
+from cohortwise.sources.watching import watch_table
+from cohortwise.streaming.aggregates import DailyQuality, LiveMart
 from cohortwise.streaming.cohort import LiveCohort
 from cohortwise.streaming.key_matching import KeyMatches
 from cohortwise.streaming.replay import Replay, backfill
 from cohortwise.streaming.samples import LatestSamples
 from cohortwise.streaming.workbooks import WorkbookIntake
+from tests.builders import arrow_table, at, cohort_row
 from tests.comparison import assert_same_rows
 
 
@@ -62,6 +68,19 @@ def test_mart(spark, tables, sql, tmp_path, crash, after_commit):
     assert_same_rows(job.read(), sql.sql(statement("stream_differential_mart")).fetchall())
 
 
+def test_a_file_dated_long_ago_still_counts(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = DailyQuality(spark, str(tmp_path / "out"))
+    for month in (11, 2):
+        file = inbox / f"{month}.parquet"
+        row = cohort_row("S", "sample", "gene", 1, loaded=at(month))
+        pq.write_table(arrow_table("stored_cohort", [row]), file)
+        os.utime(file, (at(month).timestamp(),) * 2)
+        job.start(watch_table(spark, str(inbox), schemas.STORED_COHORT)).awaitTermination()
+    assert {row.load_date.month for row in job.read().collect()} == {2, 11}
+
+
 def test_latest_samples_and_their_quarantine(spark, tables, sql, tmp_path, crash):
     job = LatestSamples(spark, str(tmp_path), tables.registry)
     crash("samples", "batch-1", after_commit=True)
