@@ -9,7 +9,7 @@ from cohortwise.plans.warehouse import Warehouse
 from cohortwise.queries.catalog import named_queries
 from cohortwise.runtime.scratch import CHECKPOINT_SETTING
 from cohortwise.runtime.session import build_session
-from tests import awkward
+from tests import awkward, jumbled
 from tests.builders import write_tables
 from tests.comparison import sql_engine
 
@@ -50,9 +50,11 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def tables_dir(request, data_dir, tmp_path_factory) -> str:
-    """The supplied tables with the awkward studies added."""
+    """The supplied tables with the awkward and the jumbled studies added."""
     supplied = data_dir / request.config.getoption("--scale", "sf0.001")
-    return write_tables(tmp_path_factory.mktemp("tables"), awkward.tables(), on_top_of=supplied)
+    random_rows = jumbled.tables(seed=1)
+    added = {name: rows + random_rows.get(name, []) for name, rows in awkward.tables().items()}
+    return write_tables(tmp_path_factory.mktemp("tables"), added, on_top_of=supplied)
 
 
 @pytest.fixture(scope="session")
