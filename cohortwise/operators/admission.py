@@ -76,4 +76,5 @@ def admit(
 
 
 def is_accepted() -> Column:
+    """Whether a row of `admit` passed every check."""
     return F.col("outcome") == ACCEPTED

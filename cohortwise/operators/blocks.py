@@ -51,6 +51,7 @@ def map_groups(
                 columns[name] = pa.repeat(tables[0][name][0], length)
         return pa.table(columns).select(result.names).cast(result)
 
+    # Spark inspects the number of parameters, so `run` cannot be passed as it is.
     first, *second = (frame.groupBy(*keys) for frame in frames)
     if second:
         return first.cogroup(*second).applyInArrow(lambda left, right: run(left, right), schema)

@@ -31,6 +31,7 @@ def stage(cohort: DataFrame) -> DataFrame:
 
 
 def with_log(rows: DataFrame) -> DataFrame:
+    """Add log2_expression."""
     return rows.withColumn(LOG, log2p1(F.col("expression")))
 
 

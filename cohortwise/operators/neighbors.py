@@ -105,6 +105,7 @@ def _search_regions(queries: DataFrame, routed: DataFrame, k: int, block_rows: i
     tile = [*region, "visitor_block", "resident_block"]
 
     def tiled(own: str, other: str) -> DataFrame:
+        """Both sides stem from the same tables; fresh aliases let Spark tell them apart."""
         every_other = F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_blocks") - 1)
         return (
             attach(sides[own], grid, region)

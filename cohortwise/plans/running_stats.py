@@ -41,6 +41,7 @@ class RunningStats:
         self._table = UpsertTable(spark, path, _SCHEMA, _KEYS)
 
     def read(self) -> DataFrame:
+        """The statistics over all loads so far. The deviation of a single row is null."""
         deviation = F.sqrt(F.try_divide("squared_deviations", F.col("row_count") - 1))
         return self._table.read().select(
             *_KEYS,
@@ -51,6 +52,7 @@ class RunningStats:
         )
 
     def applied_loads(self) -> list[str]:
+        """The ids of the merged loads, oldest first."""
         return self._table.applied()
 
     def merge(self, cohort_rows: DataFrame, load_id: str) -> bool:

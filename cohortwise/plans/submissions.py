@@ -34,6 +34,7 @@ class Submissions:
 
     @classmethod
     def from_tables(cls, tables: Tables, layout: Layout = USUAL_LAYOUT) -> "Submissions":
+        """Studies whose records and sheets were already extracted into tables."""
         registry, records, sheets = tables.registry, tables.phenotypes, tables.sheets
         studies = records.select(STUDY).union(sheets.select(STUDY))
         return cls(
@@ -50,6 +51,7 @@ class Submissions:
     def from_files(
         cls, registry: DataFrame, series: SeriesScan, workbooks: WorkbookScan
     ) -> "Submissions":
+        """Studies that sent a series file, a workbook or both."""
         studies = series.files.select(STUDY, F.col("problem").isNull().alias("has_series"))
         return cls(
             registry=registry,

@@ -1,6 +1,7 @@
 """The published model layers: three views over a stored cohort, and the mart as a table."""
 
 from functools import cached_property, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ _MART_SCHEMA = """
     dataset_accession string, gene_id string,
     responder_mean double, non_responder_mean double, abs_mean_diff double"""
 
+# All warehouses publish under the same names, and replacing one is not a single step.
+_publishing = Lock()
+
 
 class MissingLayerError(FileNotFoundError):
     """A job needs a layer that has not been built yet."""
@@ -54,7 +58,8 @@ class Warehouse:
         """Publish the views and store the mart, replacing earlier ones."""
         mart = layers.differential_mart(self.publish_views(cohort_dir).view(LOG_VIEW))
         location = SharedPath(self._spark, self._mart_path).absolute
-        mart.write.saveAsTable(MART_TABLE, format="parquet", mode="overwrite", path=location)
+        with _publishing:
+            mart.write.saveAsTable(MART_TABLE, format="parquet", mode="overwrite", path=location)
         return self
 
     def publish_views(self, cohort_dir: str) -> "Warehouse":
@@ -64,6 +69,7 @@ class Warehouse:
         return self
 
     def view(self, name: str) -> DataFrame:
+        """STAGED_VIEW, LOG_VIEW or STATS_VIEW; raises MissingLayerError if never published."""
         return self._views[name]
 
     def curated(self) -> DataFrame:
@@ -71,6 +77,7 @@ class Warehouse:
         return layers.curate(self.view(LOG_VIEW))
 
     def mart(self) -> DataFrame:
+        """The stored mart; raises MissingLayerError if it was never built."""
         if not SharedPath(self._spark, self._mart_path).exists():
             raise MissingLayerError(f"No mart at {self._mart_path}; build the models first.")
         return self._spark.read.schema(_MART_SCHEMA).parquet(self._mart_path)
@@ -99,7 +106,9 @@ class Warehouse:
         return self._register(read_cohort(self._spark, self._source.read_text()))
 
     def _register(self, cohort: DataFrame) -> dict[str, DataFrame]:
-        layers.stage(cohort).createOrReplaceTempView(STAGED_VIEW)
-        layers.log_layer(self._spark.table(STAGED_VIEW)).createOrReplaceTempView(LOG_VIEW)
-        layers.group_stats(self._spark.table(LOG_VIEW)).createOrReplaceTempView(STATS_VIEW)
-        return {name: self._spark.table(name) for name in (STAGED_VIEW, LOG_VIEW, STATS_VIEW)}
+        published = self._spark.table
+        with _publishing:
+            layers.stage(cohort).createOrReplaceTempView(STAGED_VIEW)
+            layers.log_layer(published(STAGED_VIEW)).createOrReplaceTempView(LOG_VIEW)
+            layers.group_stats(published(LOG_VIEW)).createOrReplaceTempView(STATS_VIEW)
+            return {name: published(name) for name in (STAGED_VIEW, LOG_VIEW, STATS_VIEW)}

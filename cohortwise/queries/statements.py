@@ -14,6 +14,7 @@ _WHITE_SPACE = " || ".join(f"chr({code})" for code in range(0x3001) if chr(code)
 
 
 def statement_names() -> set[str]:
+    """The statements of whole queries, and those that only serve as their parts."""
     return {file.name.removesuffix(".sql") for file in _FOLDER.iterdir()}
 
 

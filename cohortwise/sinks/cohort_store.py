@@ -21,6 +21,7 @@ class CohortStore:
         self.path = path
 
     def read(self) -> DataFrame:
+        """All stored cohort rows."""
         rows = read_by_study(self._spark, self.path, schemas.STORED_COHORT)
         return rows.where(F.col("loaded_at").isNotNull() | F.col("expression").isNotNull())
 

@@ -25,10 +25,12 @@ class _LiveAggregate(ABC):
         self._table = UpsertTable(spark, f"{output_dir}/table", self.schema, self.keys)
 
     def start(self, cohort_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job on a stream of cohort rows."""
         apply = partial(upsert_batch, self._table)
         return start_batches(self.aggregate(cohort_rows), apply, self._output_dir, interval)
 
     def read(self) -> DataFrame:
+        """The stored table as of the last finished batch."""
         return self._table.read()
 
     @staticmethod

@@ -30,10 +30,12 @@ class LiveCohort:
         self._columns = materialize(baseline_columns(sample_columns(sheets), metadata))
 
     def start(self, matrix_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job on a stream of sheet rows."""
         cells = pick_cells(matrix_rows.join(self._columns, "sheet_id"))
         cohort = numbers_only(cells).select(*StructType.fromDDL(_SCHEMA).names)
         writer = cohort.writeStream.format("parquet").option("path", self._path)
         return start_stream(writer, self._output_dir, interval)
 
     def read(self) -> DataFrame:
+        """The cohort rows of all finished batches."""
         return self._spark.read.schema(_SCHEMA).parquet(self._path)

@@ -39,6 +39,7 @@ class KeyMatches:
     def start(
         self, records: DataFrame, sheets: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
+        """Start or resume the job on streams of sample records and of sheet headers."""
         keyed = apply_rules(records, self._registry).where("registered").select(*_RECORD)
         offers = header_keys(sheets).select(*_KEY, "received_at", "sheet_id")
         events = keyed.unionByName(offers, allowMissingColumns=True)
@@ -54,17 +55,18 @@ class KeyMatches:
             offers = keyed.where(F.col("sheet_id").isNotNull()).drop("record_id", "updated_at")
             offered_keys = offers.select(*_KEY).distinct()
             self._offers.upsert(self._best_offers(offers, offered_keys), f"batch-{batch_id}")
-            records = keyed.where(F.col("record_id").isNotNull())
-            self._matches.upsert(self._rematch(records, offered_keys), f"batch-{batch_id}")
+            self._matches.upsert(self._rematch(keyed, offered_keys), f"batch-{batch_id}")
 
     def _best_offers(self, offers: DataFrame, offered_keys: DataFrame) -> DataFrame:
         rivals = self._offers.read(matching=offered_keys)
         earliest = F.min(F.struct("received_at", "sheet_id")).alias("earliest")
         return offers.unionByName(rivals).groupBy(*_KEY).agg(earliest).select(*_KEY, "earliest.*")
 
-    def _rematch(self, records: DataFrame, offered_keys: DataFrame) -> DataFrame:
-        affected = self._matches.read(matching=offered_keys)
-        candidates = records.select(*_RECORD).unionByName(affected.select(*_RECORD))
+    def _rematch(self, events: DataFrame, offered_keys: DataFrame) -> DataFrame:
+        """Match the batch's records, and again the stored ones for which it brought an offer."""
+        arrived = events.where(F.col("record_id").isNotNull()).select(*_RECORD)
+        affected = self._matches.read(matching=offered_keys).select(*_RECORD)
+        offers = self._offers.read(matching=events.select(*_KEY).distinct())
+        matched = attach(arrived.unionByName(affected), offers, _KEY, "left")
         ready_at = F.when(F.col("sheet_id").isNotNull(), F.greatest("received_at", "updated_at"))
-        matched = attach(candidates, self._offers.read(), _KEY, "left")
         return matched.withColumn("ready_at", ready_at)

@@ -32,6 +32,7 @@ class LatestSamples:
         self._quarantine = f"{output_dir}/quarantine"
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job on a stream of sample records."""
         reason = F.when(~F.col("registered"), "unknown_study").when(
             F.coalesce(SAMPLE, F.lit("")) == "", "no_sample_id"
         )
@@ -43,6 +44,7 @@ class LatestSamples:
         return start_batches(both, self._apply, self._output_dir, interval)
 
     def read(self) -> DataFrame:
+        """One row per study and sample."""
         return self._table.read()
 
     def quarantined(self) -> DataFrame:

@@ -1,11 +1,9 @@
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
-from threading import Lock
 
 import pytest
 
-from cohortwise.plans.warehouse import Warehouse
 from cohortwise.queries.catalog import named_queries
 from cohortwise.runtime.scratch import CHECKPOINT_SETTING
 from cohortwise.runtime.session import build_session
@@ -72,11 +70,6 @@ def sql(tables_dir):
 @pytest.fixture(scope="module")
 def run_ahead(spark, request):
     """Start the queries of a module's selected tests side by side, to use all cores."""
-    one_mart_at_a_time, build = Lock(), Warehouse.build
-
-    def build_alone(*arguments):
-        with one_mart_at_a_time:
-            return build(*arguments)
 
     def run(name: str, folder: str):
         return named_queries()[name](spark.newSession(), folder).toArrow()
@@ -86,8 +79,7 @@ def run_ahead(spark, request):
         names = (test.callspec.params["name"] for test in tests)
         return {name: pool.submit(run, name, folder) for name in names}
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr(Warehouse, "build", build_alone)
+    with ThreadPoolExecutor(5) as pool:
         yield start
 
 
