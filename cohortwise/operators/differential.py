@@ -9,7 +9,7 @@ from cohortwise.functions.numeric import TOLERANCE, log2p1
 from cohortwise.functions.samples import is_labeled
 from cohortwise.operators.layers import MART_COLUMNS, under
 from cohortwise.operators.ordering import top_genes
-from cohortwise.operators.quantiles import flag_outliers
+from cohortwise.operators.quantiles import box_stats, flag_outliers
 from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import (
@@ -40,9 +40,12 @@ def restrict_to_genes(rows: DataFrame, genes: DataFrame) -> DataFrame:
 
 def distributions(logs: DataFrame, ranked: DataFrame) -> DataFrame:
     """Every log of the ranked genes, marked where a box plot by label would show an outlier."""
-    points = attach(logs, ranked.select(STUDY, GENE, "gene_rank"), [STUDY, GENE])
-    points = materialize(points.select(STUDY, GENE, "gene_rank", LABEL, SAMPLE, LOG))
-    return flag_outliers(points, [STUDY, GENE, LABEL], LOG, "is_outlier")
+    return flag_outliers(_points(logs, ranked), [STUDY, GENE, LABEL], LOG, "is_outlier")
+
+
+def ranked_boxes(logs: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The box of each ranked gene and label, for cohorts with too many points to draw."""
+    return box_stats(_points(logs, ranked), [STUDY, GENE, "gene_rank", LABEL], F.col(LOG))
 
 
 def leave_one_out(logs: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
@@ -140,3 +143,8 @@ def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .where("comparable")
         .select(STUDY, GENE, "old_rank", "new_rank", "old_diff", "new_diff", "movement")
     )
+
+
+def _points(logs: DataFrame, ranked: DataFrame) -> DataFrame:
+    points = attach(logs, ranked.select(STUDY, GENE, "gene_rank"), [STUDY, GENE])
+    return materialize(points.select(STUDY, GENE, "gene_rank", LABEL, SAMPLE, LOG))

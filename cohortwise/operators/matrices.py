@@ -5,6 +5,8 @@ statistics account for the zeros by formula, and only chosen genes are laid out
 per sample.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,12 @@ def dense_matrix(cells: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def pivot_genes(cells: DataFrame, genes: Sequence[str]) -> DataFrame:
+    """One row per sample with a column named after each of a short list of genes."""
+    values = (F.zeroifnull(F.max(F.when(F.col(GENE) == gene, F.col("value")))) for gene in genes)
+    return cells.groupBy(STUDY, SAMPLE).agg(*values).toDF(STUDY, SAMPLE, *genes)
+
+
 def sparse_vectors(cells: DataFrame, columns: DataFrame, *also: Column) -> DataFrame:
     """Each sample's `entries`, at most one per column. A sample with none keeps its row.
 

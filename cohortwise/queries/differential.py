@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import cross_study, differential, layers
 from cohortwise.operators.coexpression import gene_correlations
+from cohortwise.operators.heatmaps import heatmap_cells, heatmap_lines
 from cohortwise.operators.matrices import mean_log_cells
 from cohortwise.operators.sheets import melt, numbers_only
 from cohortwise.plans.analysis import export_candidates, export_heatmaps
@@ -13,7 +14,7 @@ from cohortwise.plans.warehouse import Warehouse
 from cohortwise.queries.models import curated_scan, stage_expression
 from cohortwise.runtime.scratch import materialize, scratch_dir
 from cohortwise.sources.tables import Tables
-from cohortwise.vocabulary import SAMPLE_KEY, STUDY
+from cohortwise.vocabulary import CANDIDATE_GENES, SAMPLE_KEY, STUDY
 
 
 def top_differential_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +66,20 @@ def pooled_differential_genes(spark: SparkSession, tables_dir: str) -> DataFrame
     return cross_study.pooled_ranking(curated_scan(spark, tables_dir))
 
 
+def pooled_heatmap_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All studies' samples, ordered by response, against the 30 best genes of the pool."""
+    logs = layers.pool(curated_scan(spark, tables_dir))
+    genes = differential.top_differential(layers.differential_mart(logs))
+    return heatmap_cells(heatmap_lines(logs, genes)).drop(STUDY)
+
+
+def pooled_candidate_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact box-plot statistics of the pool's five best genes, per response group."""
+    logs = layers.pool(curated_scan(spark, tables_dir))
+    genes = differential.top_differential(layers.differential_mart(logs), CANDIDATE_GENES)
+    return differential.ranked_boxes(logs, materialize(genes)).drop(STUDY)
+
+
 def cross_study_gene_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How consistently studies agree on each gene's direction, and how often it is a top gene."""
     return cross_study.consensus(curated_scan(spark, tables_dir))

@@ -113,6 +113,13 @@ def test_variance_counts_absent_cells_as_zero(logs):
     assert_same_rows(variances, zip("ABCDE", [13 / 3, 91 / 12, 0.0, 59 / 12, 2.0]))
 
 
+def test_chosen_genes_become_named_columns(logs):
+    wide = matrices.pivot_genes(matrices.mean_log_cells(logs), ["E", "never.measured"])
+    assert wide.columns == ["dataset_accession", "sample_id", "E", "never.measured"]
+    values = {"X1": 1.0, "X2": 3.0, "X3": 0.0, "X4": 0.0}
+    assert_same_rows(wide, [("EDGE", sample, value, 0.0) for sample, value in values.items()])
+
+
 def test_sample_summaries(tables):
     summaries = summarize_samples(only_edge(tables.cohort))
     assert_same_rows(
