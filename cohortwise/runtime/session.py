@@ -59,16 +59,17 @@ def is_local(spark: SparkSession) -> bool:
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """While opening a table, list many study folders per task instead of one."""
-    return _by_default(spark, _LISTING_TASKS, shuffle_partitions(spark))
+    return by_default(spark, _LISTING_TASKS, shuffle_partitions(spark))
 
 
 def sized_state(spark: SparkSession) -> AbstractContextManager[None]:
     """While starting a stream, give its state `shuffle_partitions` parts."""
-    return _by_default(spark, _SHUFFLE_WIDTH, shuffle_partitions(spark))
+    return by_default(spark, _SHUFFLE_WIDTH, shuffle_partitions(spark))
 
 
 @contextmanager
-def _by_default(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+def by_default(spark: SparkSession, setting: str, value: int | str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless someone has chosen one."""
     is_unset = spark.conf.get(setting, None) is None
     if is_unset:
         spark.conf.set(setting, value)
