@@ -1,4 +1,4 @@
-"""Sparse logistic regression on sets of hashed features, and a few dense inputs."""
+"""Sparse logistic regression on bags of hashed features, and a few dense inputs."""
 
 from dataclasses import dataclass
 
@@ -24,15 +24,16 @@ class LinearModel:
         """The probability for each example and its row of dense inputs."""
         rows, columns = _occurrences(examples, self.features)
         evidence = np.bincount(rows, self.feature_weights[columns], len(examples))
-        return _sigmoid(self.bias + inputs @ self.input_weights + evidence)
+        return _sigmoid(self.bias + _with_length(inputs, examples) @ self.input_weights + evidence)
 
 
 def fit_logistic(examples: pa.ListArray, inputs: np.ndarray, labels: np.ndarray) -> LinearModel:
     """Fit boolean labels by coordinate descent. With no positive label it predicts 0.
 
     The L1 penalty gives no weight to features that only accompany the telling ones. Otherwise they
-    would add up in any long text.
+    would add up in any long text. Length is an input too, so a long text can need more evidence.
     """
+    inputs = _with_length(inputs, examples)
     n_inputs = inputs.shape[1]
     if labels.all() or not labels.any():
         bias = np.inf if labels.any() else -np.inf
@@ -41,11 +42,11 @@ def fit_logistic(examples: pa.ListArray, inputs: np.ndarray, labels: np.ndarray)
     rows, found = _occurrences(examples, features)
     ends = np.cumsum(np.bincount(found, minlength=len(features)))
     holders = np.split(rows[np.argsort(found, kind="stable")], ends)[:-1]
-    everyone = slice(None)
+    everyone, means = slice(None), inputs.mean(axis=0)
     columns = [
         (everyone, 1.0, 0.0),
-        *((everyone, values, L1_PENALTY) for values in inputs.T),
-        *((held, 1.0, L1_PENALTY) for held in holders),
+        *((everyone, values, L1_PENALTY) for values in (inputs - means).T),
+        *((*np.unique(held, return_counts=True), L1_PENALTY) for held in holders),
     ]
     weights, scores = np.zeros(len(columns)), np.zeros(len(labels))
     for _ in range(SWEEPS):
@@ -58,9 +59,9 @@ def fit_logistic(examples: pa.ListArray, inputs: np.ndarray, labels: np.ndarray)
             if step := min(max(best - weights[no], -1), 1):
                 weights[no] += step
                 scores[at] += step * values
-    bias, input_weights, feature_weights = np.split(weights, [1, 1 + n_inputs])
-    used = feature_weights != 0
-    return LinearModel(features.filter(used), feature_weights[used], input_weights, bias[0])
+    input_weights, feature_weights = np.split(weights[1:], [n_inputs])
+    bias, used = weights[0] - means @ input_weights, feature_weights != 0
+    return LinearModel(features.filter(used), feature_weights[used], input_weights, bias)
 
 
 def _telling_features(examples: pa.ListArray, labels: np.ndarray) -> pa.Array:
@@ -74,7 +75,7 @@ def _telling_features(examples: pa.ListArray, labels: np.ndarray) -> pa.Array:
         shares = ((count, count / np.maximum(trials, 1)) for count in (hits, trials - hits))
         return sum(count * np.log(np.where(count > 0, share, 1)) for count, share in shares)
 
-    n, n_positive = len(labels), labels.sum()
+    n, n_positive = len(codes), is_positive.sum()
     apart = likelihood(positive, seen) + likelihood(n_positive - positive, n - seen)
     evidence = 2 * (apart - likelihood(n_positive, n))
     passed = np.flatnonzero(evidence >= MIN_EVIDENCE)
@@ -90,5 +91,9 @@ def _occurrences(examples: pa.ListArray, features: pa.Array) -> tuple[np.ndarray
     return rows, found.drop_null().to_numpy()
 
 
+def _with_length(inputs: np.ndarray, examples: pa.ListArray) -> np.ndarray:
+    return np.column_stack([inputs, np.log1p(examples.value_lengths().to_numpy())])
+
+
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(scores / 2)

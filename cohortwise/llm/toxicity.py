@@ -23,7 +23,7 @@ from cohortwise.llm.text import distinct_terms, whole_text
 from cohortwise.operators.skew import attach
 
 # Leading characters of a word that count as features too, so that inflected forms share evidence.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 7)
 
 
 @dataclass(frozen=True)
@@ -97,12 +97,14 @@ def drop_toxic(
 
 
 def _features(text: Column) -> Column:
-    """The different hashes of a text's terms and their stems."""
+    """The hash of each different term, and of each of its stems that is shorter than it."""
 
     def hashes(term: Column) -> Column:
-        return F.array(F.hash(term), *(F.hash(term.substr(1, n)) for n in STEM_LENGTHS))
+        stems = (F.hash(term.substr(1, length)) for length in STEM_LENGTHS)
+        n_stems = F.greatest(F.length(term) - STEM_LENGTHS.start, F.lit(0))
+        return F.slice(F.array(F.hash(term), *stems), 1, 1 + n_stems)
 
-    return F.array_distinct(F.flatten(F.transform(distinct_terms(text), hashes)))
+    return F.flatten(F.transform(distinct_terms(text), hashes))
 
 
 def _probabilities(chain: ClassifierChain, text_col: str) -> Column:
