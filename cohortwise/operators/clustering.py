@@ -1,12 +1,14 @@
 """Two-means clustering of every study's samples, started from the sign of their first component.
 
-A study of one block settles inside its task. A larger one is improved in passes: every block lumps
-together the samples that clearly belong to a side and passes on only its most doubtful ones, and
-that small weighted set is settled in one task. Each pass lowers the true sum of squares, and the
-passes end when the centers no longer move, so the result is an exact fixed point either way.
+Every study goes through the same steps of Lloyd's iteration, so the block size never changes the
+split. A study of one block takes them all inside its task. For a larger one, every block lumps
+together the samples that clearly belong to a side and passes on its most doubtful ones singly. One
+task then takes as many steps on that small weighted set as provably leave all lumped samples on
+their side, and the next pass lumps anew.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -46,16 +48,18 @@ def split_in_two(standardized: Standardized, block_rows: int = BLOCK_ROWS) -> Da
 def _split_large(standardized: Standardized, block_rows: int) -> DataFrame:
     vectors = standardized.vectors
     scored = project(vectors, fit(standardized, 1, block_rows), 1)
-    start = scored.withColumns({"side": (F.col("pc1") > 0).cast("int"), "weight": F.lit(1.0)})
+    side = (F.col("pc1") > TOLERANCE).cast("int")
+    start = scored.withColumns({"side": side, "weight": F.lit(1.0)})
     centers = materialize(mean_vectors(start, _SIDE).withColumn("moved", F.lit(True)))
     summarize = partial(_summarize_block, block_rows=block_rows)
     while not centers.where("moved").isEmpty():
-        schema = f"{_POINT}, weight double, doubtful boolean"
+        schema = f"{_POINT}, weight double, doubtful boolean, margin double"
         points = materialize(map_blocks(vectors, centers, summarize, schema, block_rows))
         lumps = mean_vectors(points.where(~F.col("doubtful")), _SIDE)
-        reduced = points.where("doubtful").drop("doubtful").unionByName(lumps)
-        schema = f"{_POINT}, moved boolean"
-        centers = materialize(map_groups([reduced, centers], [STUDY], _move_centers, schema))
+        reduced = points.where("doubtful").drop("doubtful", "margin").unionByName(lumps)
+        margins = points.groupBy(STUDY).agg(F.min("margin").alias("margin"))
+        sides, schema = [reduced, centers.join(margins, STUDY)], f"{_POINT}, moved boolean"
+        centers = materialize(map_groups(sides, [STUDY], _move_centers, schema))
 
     members = materialize(map_blocks(vectors, centers, _assign_block, _MEMBER, block_rows))
     first = members.groupBy(STUDY).agg(F.min_by("cluster_no", SAMPLE).alias("first"))
@@ -67,40 +71,50 @@ def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.column_stack([np.linalg.norm(points - center, axis=1) for center in centers])
 
 
+def _nearer_side(distances: np.ndarray) -> np.ndarray:
+    """A tie goes to the first side."""
+    return (distances[:, -1] < distances[:, 0] - TOLERANCE).astype(int)
+
+
 def _settle(
-    points: np.ndarray, weights: np.ndarray, sides: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration to its end. A point moves only for a real gain, so it cannot cycle."""
+    points: np.ndarray,
+    weights: np.ndarray,
+    sides: np.ndarray,
+    may_step: Callable[[np.ndarray], bool] = lambda centers: True,
+) -> np.ndarray:
+    """The centers at the end of Lloyd's iteration, or the first ones that `may_step` refuses."""
     while True:
         present, sides = np.unique(sides, return_inverse=True)
         shares = (sides == np.arange(len(present))[:, None]) * weights
         centers = shares @ points / shares.sum(axis=1, keepdims=True)
-        distances = _distances(points, centers)
-        gains = distances[np.arange(len(points)), sides] - distances.min(axis=1)
-        if gains.max() <= TOLERANCE:
-            return centers, sides
-        sides = np.where(gains > TOLERANCE, distances.argmin(axis=1), sides)
+        previous, sides = sides, _nearer_side(_distances(points, centers))
+        if np.array_equal(sides, previous) or not may_step(centers):
+            return centers
 
 
 def _split_block(study: pa.Table) -> Columns:
     study = study.sort_by(SAMPLE)
     points = as_matrix(study)
-    start = points @ principal_axes(points, 1)["axes"][0] > 0
-    centers, sides = _settle(points, np.ones(len(points)), start)
+    start = points @ principal_axes(points, 1)["axes"][0] > TOLERANCE
+    distances = _distances(points, _settle(points, np.ones(len(points)), start))
+    sides = _nearer_side(distances)
     return {
         SAMPLE: study[SAMPLE],
         "cluster_no": np.where(sides == sides[0], 1, 2),
-        "distance": np.linalg.norm(points - centers[sides], axis=1),
+        "distance": distances.min(axis=1),
     }
 
 
 def _summarize_block(block: pa.Table, centers: pa.Table, block_rows: int) -> Columns:
-    """This block's share of the study's `block_rows` most doubtful samples, and a lump per side."""
+    """This block's share of the study's `block_rows` most doubtful samples, and a lump per side.
+
+    The centers must move by `margin` in all before a lumped sample can change its side.
+    """
     points = as_matrix(block)
     distances = _distances(points, as_matrix(centers.sort_by("side")))
-    sides = distances.argmin(axis=1)
+    sides, margins = _nearer_side(distances), np.ptp(distances, axis=1)
     share = block_rows // math.ceil(block["n_samples"][0].as_py() / block_rows)
-    doubtful, clear = np.split(np.argsort(np.ptp(distances, axis=1)), [share])
+    doubtful, clear = np.split(np.argsort(margins), [share])
     lumps = [clear[sides[clear] == side] for side in np.unique(sides[clear])]
     groups = [*doubtful[:, None], *lumps]
     return {
@@ -108,13 +122,19 @@ def _summarize_block(block: pa.Table, centers: pa.Table, block_rows: int) -> Col
         "side": [sides[group[0]] for group in groups],
         "weight": [len(group) for group in groups],
         "doubtful": np.arange(len(groups)) < len(doubtful),
+        "margin": np.full(len(groups), margins[clear].min(initial=np.inf)),
     }
 
 
 def _move_centers(reduced: pa.Table, previous: pa.Table) -> Columns:
+    lumped_at, margin = as_matrix(previous.sort_by("side")), previous["margin"][0].as_py()
+
+    def shift(centers: np.ndarray) -> float:
+        return np.linalg.norm(centers - lumped_at, axis=1).sum()
+
     weights, start = reduced["weight"].to_numpy(), reduced["side"].to_numpy()
-    centers, _ = _settle(as_matrix(reduced), weights, start)
-    moved = _distances(centers, as_matrix(previous)).min(axis=1) > TOLERANCE
+    centers = _settle(as_matrix(reduced), weights, start, lambda c: shift(c) < margin - TOLERANCE)
+    moved = [shift(centers) > TOLERANCE] * len(centers)
     return {"z": centers, "side": np.arange(len(centers)), "moved": moved}
 
 
@@ -122,6 +142,6 @@ def _assign_block(block: pa.Table, centers: pa.Table) -> Columns:
     distances = _distances(as_matrix(block), as_matrix(centers.sort_by("side")))
     return {
         SAMPLE: block[SAMPLE],
-        "cluster_no": distances.argmin(axis=1),
+        "cluster_no": _nearer_side(distances),
         "distance": distances.min(axis=1),
     }

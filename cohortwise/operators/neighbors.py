@@ -1,12 +1,13 @@
 """Each sample's nearest samples within its study, by Euclidean distance between z vectors.
 
-A study of one block is searched exactly. A larger one is divided into regions around k-means
-centers, and a sample searches only the regions nearest to it. How many is measured, not guessed: a
-few hundred trial samples search everywhere, and the depth that finds 97% of their true neighbors is
-used for all. Well-structured data thus needs few regions, and featureless data costs more time
-rather than accuracy. A task only ever emits the best k per sample, never all pairs.
+The search is exact at every size. A study is divided into one region per block of samples, around
+k-means centers; a small study is a single region. Each sample first searches its own tile of its
+own region, which tells how far away its neighbors can be at most. It then visits every other tile
+that a distance bound cannot rule out. Structured data thus needs few visits, and featureless data
+costs more time rather than accuracy. A task only ever emits the best k per sample, never all pairs.
 """
 
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.functions.numeric import denoised
+from cohortwise.functions.numeric import DECIMALS, denoised
 from cohortwise.operators.blocks import (
     BLOCK_ROWS,
     Columns,
@@ -24,151 +25,167 @@ from cohortwise.operators.blocks import (
     map_groups,
     mean_vectors,
 )
-from cohortwise.operators.scaling import Standardized
+from cohortwise.operators.scaling import Standardized, own_block
 from cohortwise.operators.skew import attach
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import SAMPLE, STUDY
 
 N_NEIGHBORS = 5
-TARGET_RECALL = 0.97
-TRIAL_SAMPLES = 256
-# A region that outgrows a block is searched in several parts, so this limits no one's candidates.
-MAX_REGIONS = 1000
 
-_REGIONS_PER_BLOCK = 2
 _CENTER_PASSES = 2
 _QUERIES_AT_ONCE = 512
+# Matrix products round differently from direct distances, so every cut-off is widened by this.
+_SLACK = 1e-4
+_REGION = [STUDY, "region"]
+_TILE = [*_REGION, "tile"]
 _FOUND = f"{STUDY} string, {SAMPLE} string, neighbor_id string, distance double"
+_PLACED = f"{STUDY} string, n_samples bigint, region int, z array<double>"
 
 
 def nearest_samples(
     standardized: Standardized, k: int = N_NEIGHBORS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For every sample, `k` others of its study (all, if fewer), ranked by their true distance."""
-    is_large = F.col("n_samples") > block_rows
-    small = standardized.vectors.where(~is_large)
-    found = map_groups([small], [STUDY], lambda study: _search_tile(study, study, k), _FOUND)
+    """For every sample, the `k` nearest others of its study (all, if fewer), ties going by id."""
+    is_divided = F.col("n_samples") > block_rows
+    whole = standardized.vectors.where(~is_divided)
+    found = search_at_home(whole.withColumns({"region": F.lit(0), "tile": F.lit(0)}), k)
     if standardized.largest_study() > block_rows:
-        large = standardized.vectors.where(is_large)
-        found = found.unionByName(_search_large(large, k, block_rows))
-    return _best(found, k).select(STUDY, SAMPLE, "neighbor_rank", "neighbor_id", "distance")
-
-
-def _search_large(vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
-    routed = _route(vectors, block_rows)
-    trials = materialize(_first_by_hash(routed, TRIAL_SAMPLES))
-    truth = _best(_search_regions(trials, routed, k, block_rows), k)
-    needed = truth.join(trials.select(STUDY, SAMPLE, "route"), [STUDY, SAMPLE]).select(
-        STUDY, F.array_position("route", F.col("region")).alias("needed")
+        residents, regions = divide(standardized.vectors.where(is_divided), block_rows)
+        at_home = materialize(search_at_home(residents, k))
+        sides = [_tiled(visits(residents, regions, at_home, k, block_rows)), _tiled(residents)]
+        abroad = map_groups(sides, _TILE, partial(_search_tile, k=k), _FOUND)
+        found = found.unionByName(at_home).unionByName(abroad)
+    order = Window.partitionBy(STUDY, SAMPLE).orderBy(denoised(F.col("distance")), "neighbor_id")
+    return (
+        found.withColumn("neighbor_rank", F.row_number().over(order))
+        .where(F.col("neighbor_rank") <= k)
+        .select(STUDY, SAMPLE, "neighbor_rank", "neighbor_id", "distance")
     )
-    # k + 1 occupied regions always hold k other samples.
-    depth = F.greatest(F.ceil(F.percentile("needed", TARGET_RECALL)), F.lit(k + 1)).cast("int")
-    depths = materialize(needed.groupBy(STUDY).agg(depth.alias("depth")))
-    nearest_regions = F.slice("route", 1, F.col("depth"))
-    queries = attach(routed, depths, [STUDY]).withColumn("route", nearest_regions)
-    return _search_regions(queries, routed, k, block_rows).drop("region")
 
 
-def _route(vectors: DataFrame, block_rows: int) -> DataFrame:
-    """Add each sample's `route`: its study's occupied regions, its own first, the furthest last."""
+def divide(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The samples with their `region` and `tile`, and the regions with `z`, `radius` and `tiles`.
+
+    A sample belongs to the nearest center. A region that outgrows a block has several tiles.
+    """
     region = [STUDY, "n_samples", "region"]
-    seeds = _first_by_hash(vectors, MAX_REGIONS).withColumnRenamed("draw_no", "region")
-    n_regions = F.ceil(F.col("n_samples") * _REGIONS_PER_BLOCK / block_rows)
-    centers = materialize(seeds.where(F.col("region") <= n_regions).select(*region, "z"))
+    drawn = vectors.withColumn("region", own_block(block_rows).cast("int"))
+    centers = materialize(drawn.groupBy(*region).agg(F.min_by("z", F.hash(SAMPLE)).alias("z")))
     for _ in range(_CENTER_PASSES):
-        schema = f"{STUDY} string, n_samples bigint, region int, weight double, z array<double>"
-        means = map_blocks(vectors, centers, _region_means, schema, block_rows)
-        centers = materialize(mean_vectors(means, region))
-
-    schema = f"{STUDY} string, {SAMPLE} string, z array<double>, route array<int>"
-    routed = materialize(map_blocks(vectors, centers, _routes, schema, block_rows))
-    occupied = routed.groupBy(STUDY).agg(F.collect_set(F.col("route")[0]).alias("occupied"))
-    pruned = F.array_intersect("route", "occupied").alias("route")
-    return attach(routed, materialize(occupied), [STUDY]).select(STUDY, SAMPLE, "z", pruned)
+        means = map_blocks(vectors, centers, _region_means, f"{_PLACED}, weight double", block_rows)
+        centers = materialize(mean_vectors(means, region).drop("weight"))
 
-
-def _search_regions(queries: DataFrame, routed: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Each query's best `k` in every region on its route.
-
-    A region's visitors and residents are each cut into blocks, and every task gets one of both.
-    """
-    region = [STUDY, "region"]
-    sides = {
-        "visitor": queries.select(STUDY, SAMPLE, "z", F.explode("route").alias("region")),
-        "resident": routed.select(STUDY, SAMPLE, "z", F.col("route")[0].alias("region")),
-    }
-    visitor_blocks, resident_blocks = (
-        rows.groupBy(*region).agg(F.ceil(F.count("*") / block_rows).alias(f"{side}_blocks"))
-        for side, rows in sides.items()
+    schema = f"{_PLACED}, {SAMPLE} string, offset double"
+    placed = materialize(map_blocks(vectors, centers, _place, schema, block_rows))
+    extents = placed.groupBy(*_REGION).agg(
+        F.max("offset").alias("radius"), F.ceil(F.count("*") / block_rows).alias("tiles")
     )
-    grid = materialize(visitor_blocks.join(resident_blocks, region))
-    tile = [*region, "visitor_block", "resident_block"]
+    regions = materialize(centers.join(extents, _REGION))
+    residents = attach(placed, regions.select(*_REGION, "tiles"), _REGION)
+    return residents.withColumn("tile", F.pmod(F.xxhash64(SAMPLE), "tiles")).drop("tiles"), regions
 
-    def tiled(own: str, other: str) -> DataFrame:
-        """Both sides stem from the same tables; fresh aliases let Spark tell them apart."""
-        every_other = F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_blocks") - 1)
-        return (
-            attach(sides[own], grid, region)
-            .withColumn(f"{own}_block", F.pmod(F.xxhash64(SAMPLE), F.col(f"{own}_blocks")))
-            .withColumn(f"{other}_block", F.explode(every_other))
-            .select(*(F.col(name).alias(name) for name in (*tile, SAMPLE, "z")))
-        )
 
-    tiles = [tiled("visitor", "resident"), tiled("resident", "visitor")]
-    return map_groups(tiles, tile, partial(_search_tile, k=k), f"{_FOUND}, region int")
+def search_at_home(residents: DataFrame, k: int) -> DataFrame:
+    """Each sample's `k` nearest within its own tile."""
+    return map_groups([residents], _TILE, lambda tile: _search_tile(tile, tile, k), _FOUND)
 
 
-def _first_by_hash(vectors: DataFrame, n: int) -> DataFrame:
-    """A repeatable draw of `n` samples per study, numbered by `draw_no`."""
-    order = Window.partitionBy(STUDY).orderBy(F.xxhash64(STUDY, SAMPLE), SAMPLE)
-    drawn = vectors.select(STUDY, SAMPLE, F.row_number().over(order).alias("draw_no"))
-    return vectors.join(materialize(drawn.where(F.col("draw_no") <= n)), [STUDY, SAMPLE])
+def visits(
+    residents: DataFrame, regions: DataFrame, at_home: DataFrame, k: int, block_rows: int
+) -> DataFrame:
+    """Each sample once for every other tile that may hold one of its `k` nearest."""
+    reach = F.when(F.count("*") >= k, F.max("distance")).alias("reach")
+    known = residents.join(at_home.groupBy(STUDY, SAMPLE).agg(reach), [STUDY, SAMPLE], "left")
+    schema = f"{STUDY} string, {SAMPLE} string, z array<double>, home int, home_tile bigint"
+    routed = map_blocks(known, regions, _route, f"{schema}, route array<int>", block_rows)
+    stops = routed.withColumn("region", F.explode("route")).drop("route")
+    return (
+        attach(stops, regions.select(*_REGION, "tiles"), _REGION)
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .where((F.col("region") != F.col("home")) | (F.col("tile") != F.col("home_tile")))
+    )
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy(STUDY, SAMPLE).orderBy(denoised(F.col("distance")), "neighbor_id")
-    ranked = found.withColumn("neighbor_rank", F.row_number().over(order))
-    return ranked.where(F.col("neighbor_rank") <= k)
+def _tiled(samples: DataFrame) -> DataFrame:
+    """Visitors and residents stem from the same table; fresh aliases let Spark tell them apart."""
+    return samples.select(*(F.col(name).alias(name) for name in (*_TILE, SAMPLE, "z")))
 
 
-def _closeness(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Squared distances less each point's own squared length, which ranks targets the same."""
-    return np.sum(targets**2, axis=1) - 2 * points @ targets.T
+def _distances(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    squares = np.sum(points**2, axis=1)[:, None] + np.sum(targets**2, axis=1)
+    return np.sqrt((squares - 2 * points @ targets.T).clip(min=0))
 
 
 def _region_means(block: pa.Table, centers: pa.Table) -> Columns:
-    points = as_matrix(block)
-    nearest = _closeness(points, as_matrix(centers)).argmin(axis=1)
+    points, centers = as_matrix(block), centers.sort_by("region")
+    nearest = _distances(points, as_matrix(centers)).argmin(axis=1)
     used, sizes = np.unique(nearest, return_counts=True)
     means = np.array([points[nearest == index].mean(axis=0) for index in used])
     return {"region": centers["region"].take(used), "weight": sizes, "z": means}
 
 
-def _routes(block: pa.Table, centers: pa.Table) -> Columns:
+def _place(block: pa.Table, centers: pa.Table) -> Columns:
     centers = centers.sort_by("region")
-    order = _closeness(as_matrix(block), as_matrix(centers)).argsort(axis=1, kind="stable")
-    return {SAMPLE: block[SAMPLE], "z": block["z"], "route": centers["region"].to_numpy()[order]}
+    distances = _distances(as_matrix(block), as_matrix(centers))
+    return {
+        SAMPLE: block[SAMPLE],
+        "z": block["z"],
+        "region": centers["region"].take(distances.argmin(axis=1)),
+        "offset": distances.min(axis=1),
+    }
+
+
+def _route(block: pa.Table, regions: pa.Table) -> Columns:
+    """A region's samples lie within its radius, and on its side of the plane between centers."""
+    centers = as_matrix(regions)
+    home = pc.index_in(block["region"], regions["region"]).to_numpy()
+    away = _distances(as_matrix(block), centers)
+    own = away[np.arange(len(home)), home, None]
+    to_plane = (away**2 - own**2) / (2 * _distances(centers[home], centers) + _SLACK)
+    at_least = np.maximum(away - regions["radius"].to_numpy(), to_plane)
+    is_open = at_least <= block["reach"].fill_null(np.inf).to_numpy()[:, None] + _SLACK
+    offsets = np.append(0, is_open.sum(axis=1).cumsum())
+    return {
+        SAMPLE: block[SAMPLE],
+        "z": block["z"],
+        "home": block["region"],
+        "home_tile": block["tile"],
+        "route": pa.ListArray.from_arrays(
+            offsets, regions["region"].to_numpy()[is_open.nonzero()[1]]
+        ),
+    }
 
 
 def _search_tile(visitors: pa.Table, residents: pa.Table, k: int) -> Columns:
-    """Choose by matrix product, then measure the chosen few directly, which is exact near 0."""
-    residents = residents.sort_by(SAMPLE)
+    """Shortlist by matrix product, then measure those few directly, which is exact near 0."""
+    residents = _first_copies(residents.sort_by(SAMPLE), k + 1)
     points, targets = as_matrix(visitors), as_matrix(residents)
     itself = pc.index_in(visitors[SAMPLE], residents[SAMPLE]).fill_null(-1).to_numpy()
+    last = min(k, len(targets)) - 1
     sources, choices, distances = [], [], []
     for start in range(0, len(points), _QUERIES_AT_ONCE):
         rows = np.arange(start, min(start + _QUERIES_AT_ONCE, len(points)))
-        scores = _closeness(points[rows], targets)
-        scores[itself[rows, None] == np.arange(len(targets))] = np.inf
-        for _ in range(k):
-            best = scores.argmin(axis=1)
-            found = np.isfinite(scores[rows - start, best])
-            scores[rows - start, best] = np.inf
-            sources.append(rows[found])
-            choices.append(best[found])
-            distances.append(np.linalg.norm(points[rows[found]] - targets[best[found]], axis=1))
+        rough = _distances(points[rows], targets)
+        rough[itself[rows, None] == np.arange(len(targets))] = np.inf
+        limits = np.partition(rough, last, axis=1)[:, last, None] + _SLACK
+        for row, is_close in zip(rows, (rough <= limits) & np.isfinite(rough)):
+            close = np.flatnonzero(is_close)
+            exact = np.linalg.norm(targets[close] - points[row], axis=1)
+            best = np.argsort(exact.round(DECIMALS), kind="stable")[:k]
+            sources.append(np.full(len(best), row))
+            choices.append(close[best])
+            distances.append(exact[best])
     return {
         SAMPLE: visitors[SAMPLE].take(np.concatenate(sources)),
         "neighbor_id": residents[SAMPLE].take(np.concatenate(choices)),
         "distance": np.concatenate(distances),
     }
+
+
+def _first_copies(samples: pa.Table, n: int) -> pa.Table:
+    """The first `n` samples of each different vector; later copies lose every tie to those."""
+    seen, keep = Counter(), []
+    for vector in map(np.ndarray.tobytes, as_matrix(samples)):
+        seen[vector] += 1
+        keep.append(seen[vector] <= n)
+    return samples.filter(keep)

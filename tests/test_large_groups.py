@@ -12,13 +12,13 @@ from cohortwise.operators.coexpression import gene_modules
 from cohortwise.operators.components import connected_components
 from cohortwise.operators.differential import leave_one_out
 from cohortwise.operators.layers import curated_logs
-from cohortwise.operators.neighbors import nearest_samples
+from cohortwise.operators.neighbors import divide, nearest_samples, search_at_home, visits
 from cohortwise.operators.ordering import number_rows
 from cohortwise.operators.profiles import summarize_samples
 from cohortwise.operators.quantiles import box_stats, exact_quantiles
 from cohortwise.queries.statements import statement
 from cohortwise.sources.tables import Tables
-from tests.brute_force import Pca, check_clusters, neighbor_recall
+from tests.brute_force import Pca, check_clusters
 from tests.builders import standardized_from
 from tests.comparison import assert_same_rows
 
@@ -61,18 +61,32 @@ def test_modules_do_not_depend_on_the_block_size(standardized):
     assert_same_rows(gene_modules(standardized, min_correlation=0.4, block_rows=32), whole)
 
 
-def test_clusters_settle_across_blocks(standardized, models):
-    found = split_in_two(standardized, block_rows=64).toPandas()
-    assert set(found["dataset_accession"]) == set(models)
-    for study, rows in found.groupby("dataset_accession"):
+def test_clusters_do_not_depend_on_the_block_size(standardized, models):
+    found = split_in_two(standardized, block_rows=128).toArrow()
+    assert_same_rows(found, split_in_two(standardized))
+    assert set(found["dataset_accession"].to_pylist()) == set(models)
+    for study, rows in found.to_pandas().groupby("dataset_accession"):
         check_clusters(models[study], rows)
 
 
-def test_neighbor_search_by_region_keeps_its_recall(standardized, models):
-    found = nearest_samples(standardized, block_rows=32).toPandas()
-    assert set(found["dataset_accession"]) == set(models)
-    for study, rows in found.groupby("dataset_accession"):
-        assert neighbor_recall(models[study].z(models[study].matrix), rows) >= 0.9, study
+@pytest.mark.parametrize("block_rows", [4, 32, 4096])
+def test_neighbors_are_the_true_ones_at_any_block_size(standardized, models, block_rows):
+    expected = []
+    for study, model in models.items():
+        z = model.z(model.matrix)
+        for sample, vector in zip(z.index, z.to_numpy()):
+            distances = np.linalg.norm(z.to_numpy() - vector, axis=1).round(9).tolist()
+            others = sorted(pair for pair in zip(distances, z.index) if pair[1] != sample)
+            expected += [(study, sample, no, s, d) for no, (d, s) in enumerate(others[:5], 1)]
+    assert_same_rows(nearest_samples(standardized, block_rows=block_rows), expected, 1e-8)
+
+
+def test_most_regions_of_a_structured_study_are_skipped(standardized):
+    structured = standardized.where(F.col("dataset_accession") == "structured")
+    residents, regions = divide(structured.vectors, block_rows=32)
+    stops = visits(residents, regions, search_at_home(residents, 5), k=5, block_rows=32)
+    n_tiles = regions.agg(F.sum("tiles")).first()[0]
+    assert stops.count() < 0.25 * n_tiles * residents.count()
 
 
 def test_box_statistics_by_distributed_ranking(spark, tables_dir, sql):
