@@ -1,5 +1,6 @@
 """The published model layers: three views over a stored cohort, and the mart as a table."""
 
+import json
 from functools import cached_property, reduce
 from threading import Lock
 
@@ -25,6 +26,7 @@ DATA_TESTS = {
     "mart": (NotNull(GENE), NotNull("abs_mean_diff")),
 }
 
+_MART_FOLDERS = (f"{MART_TABLE}_a", f"{MART_TABLE}_b")
 _MART_SCHEMA = """
     dataset_accession string, gene_id string,
     responder_mean double, non_responder_mean double, abs_mean_diff double"""
@@ -44,28 +46,33 @@ class DataTestFailure(Exception):
 class Warehouse:
     """The layers kept under one folder.
 
-    The folder holds the mart and the location of the cohort, so a later session can open it and
-    query the same views without a metastore.
+    Its file `published.json` names the cohort and the mart that was built from it, so a later
+    session can query the same layers without a metastore. Builds take turns between two mart
+    folders and write that file last: one that fails leaves the published layers as they were.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._source = SharedPath(spark, f"{folder}/cohort_location")
-        self._mart_path = f"{folder}/{MART_TABLE}"
+        self._folder = folder
+        self._pointer = SharedPath(spark, f"{folder}/published.json")
         self._report_path = f"{folder}/data_tests"
 
     def build(self, cohort_dir: str) -> "Warehouse":
-        """Publish the views and store the mart, replacing earlier ones."""
-        mart = layers.differential_mart(self.publish_views(cohort_dir).view(LOG_VIEW))
-        location = SharedPath(self._spark, self._mart_path).absolute
+        """Store the mart, then publish it with the views, replacing earlier ones."""
+        cohort = read_cohort(self._spark, cohort_dir)
+        log_rows = layers.log_layer(layers.stage(cohort))
+        spare = next(name for name in _MART_FOLDERS if name != self._published().get("mart"))
+        location = SharedPath(self._spark, f"{self._folder}/{spare}").absolute
+        layers.differential_mart(log_rows).write.mode("overwrite").parquet(location)
+        self._publish(cohort, cohort_dir, mart=spare)
         with _publishing:
-            mart.write.saveAsTable(MART_TABLE, format="parquet", mode="overwrite", path=location)
+            self._spark.sql(f"DROP TABLE IF EXISTS {MART_TABLE}")
+            self._spark.catalog.createTable(MART_TABLE, location, "parquet", self.mart().schema)
         return self
 
     def publish_views(self, cohort_dir: str) -> "Warehouse":
-        """Point the three views at a cohort. Nothing is computed."""
-        self._views = self._register(read_cohort(self._spark, cohort_dir))
-        self._source.write_text(SharedPath(self._spark, cohort_dir).absolute)
+        """Point the three views at a cohort, without a mart. Nothing is computed."""
+        self._publish(read_cohort(self._spark, cohort_dir), cohort_dir, mart=None)
         return self
 
     def view(self, name: str) -> DataFrame:
@@ -78,9 +85,9 @@ class Warehouse:
 
     def mart(self) -> DataFrame:
         """The stored mart; raises MissingLayerError if it was never built."""
-        if not SharedPath(self._spark, self._mart_path).exists():
-            raise MissingLayerError(f"No mart at {self._mart_path}; build the models first.")
-        return self._spark.read.schema(_MART_SCHEMA).parquet(self._mart_path)
+        if not (name := self._published().get("mart")):
+            raise MissingLayerError(f"No mart in {self._folder}; build the models first.")
+        return self._spark.read.schema(_MART_SCHEMA).parquet(f"{self._folder}/{name}")
 
     def test(self) -> DataFrame:
         """Run all DATA_TESTS, keep their report as CSV, and return it."""
@@ -101,9 +108,17 @@ class Warehouse:
 
     @cached_property
     def _views(self) -> dict[str, DataFrame]:
-        if not self._source.exists():
-            raise MissingLayerError(f"No {self._source.absolute}; build the models first.")
-        return self._register(read_cohort(self._spark, self._source.read_text()))
+        if not (cohort_dir := self._published().get("cohort")):
+            raise MissingLayerError(f"No layers in {self._folder}; build the models first.")
+        return self._register(read_cohort(self._spark, cohort_dir))
+
+    def _published(self) -> dict[str, str | None]:
+        return json.loads(self._pointer.read_text()) if self._pointer.exists() else {}
+
+    def _publish(self, cohort: DataFrame, cohort_dir: str, mart: str | None) -> None:
+        location = SharedPath(self._spark, cohort_dir).absolute
+        self._pointer.write_text(json.dumps({"cohort": location, "mart": mart}))
+        self._views = self._register(cohort)
 
     def _register(self, cohort: DataFrame) -> dict[str, DataFrame]:
         published = self._spark.table
