@@ -4,12 +4,14 @@ A written table outlives any executor, cuts the lineage, and tells the optimizer
 that a broadcast is chosen only for a side that is known to be small.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from cohortwise.runtime.paths import SharedPath
 from cohortwise.runtime.session import is_local
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
@@ -75,12 +79,13 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortwise-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
 
 
 @cache
 def _run_folder(spark: SparkSession, root: str) -> str:
     folder = f"{root}/cohortwise-{uuid.uuid4().hex}"
+    if not is_local(spark) and SharedPath(spark, root).absolute.startswith("file:"):
+        log.warning("%s is a local path; every executor must have it mounted.", root)
     SharedPath(spark, folder).make_folder_until_exit()
     return folder
