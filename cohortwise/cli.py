@@ -8,16 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise import schemas
-from cohortwise.operators.metadata import parse_metadata
-from cohortwise.plans import analysis, end_to_end, ingestion, reingestion, resumable
+from cohortwise.operators.admission import RejectedStudies, require_accepted
+from cohortwise.operators.metadata import fill_layout
+from cohortwise.plans import analysis, corrections, end_to_end, ingestion, reingestion, resumable
 from cohortwise.plans.running_stats import RunningStats
-from cohortwise.plans.submissions import Submissions, scan_series
+from cohortwise.plans.submissions import Submissions
 from cohortwise.plans.warehouse import DataTestFailure, MissingLayerError, Warehouse
 from cohortwise.queries.catalog import named_queries
 from cohortwise.runtime.session import build_session
 from cohortwise.sinks.cohort_store import CohortStore
 from cohortwise.sources.registry import read_registry
-from cohortwise.sources.study_files import WORKBOOK, watch_files
 from cohortwise.sources.tables import Tables, read_cohort
 from cohortwise.sources.watching import watch_table
 from cohortwise.streaming.aggregates import DailyQuality, LiveMart
@@ -30,6 +30,7 @@ from cohortwise.vocabulary import CANDIDATE_GENES, HEATMAP_GENES, PCA_GENES, USU
 log = logging.getLogger(__name__)
 
 _COMMANDS: list[Callable[..., None]] = []
+_OPTION_KINDS = {bool: {"action": "store_true"}, int: {"type": int}}
 _HELP = {
     "registry": "study registry: a .yml or .json file, or Parquet",
     "input_dir": "folder of <study>_family.soft[.gz] and <study>_matrix.xlsx files",
@@ -43,9 +44,10 @@ _HELP = {
     "load_id": "name of this load; a name is merged only once",
     "name": "one of: " + ", ".join(named_queries()),
     "genes": "number of genes per study (default: %(default)s)",
-    "sheet": "name of the expression sheet (default: %(default)s)",
-    "gene_header": "header of the gene id column (default: %(default)s)",
-    "patient_field": "sample attribute that starts its column's name (default: %(default)s)",
+    "sheet": "expression sheet of entries that name none (default: %(default)s)",
+    "gene_header": "gene id column of entries that name none (default: %(default)s)",
+    "patient_field": "patient attribute of entries that name none (default: %(default)s)",
+    "strict": "exit with status 1 if any study is rejected, after the others are written",
     "waves": "number of separately committed waves (default: %(default)s)",
     "every": "keep running at this interval, such as '5 minutes' (default: catch up and stop)",
     "save_to": "write all rows there as Parquet instead of showing the first few",
@@ -59,9 +61,9 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def run(spark, registry, input_dir, output_dir):
+def run(spark, registry, input_dir, output_dir, strict=False):
     """Ingest study files, build and test the models, and write the analyses."""
-    _show(end_to_end.run_all(read_registry(spark, registry), input_dir, output_dir))
+    _show(end_to_end.run_all(read_registry(spark, registry), input_dir, output_dir, strict))
 
 
 @command
@@ -71,31 +73,42 @@ def ingest_files(
     input_dir,
     output_dir,
     sheet=USUAL_LAYOUT.sheet_name,
-    gene_header=USUAL_LAYOUT.gene_header,
+    gene_header=USUAL_LAYOUT.gene_column,
     patient_field=USUAL_LAYOUT.patient_field,
+    strict=False,
 ):
     """Ingest series files and workbooks."""
-    rules, layout = read_registry(spark, registry), Layout(sheet, gene_header, patient_field)
-    _show(ingestion.ingest_folder(rules, input_dir, output_dir, layout).summary())
+    rules = fill_layout(read_registry(spark, registry), Layout(sheet, gene_header, patient_field))
+    _conclude(ingestion.ingest_folder(rules, input_dir, output_dir).summary(), strict)
 
 
 @command
-def ingest_tables(spark, tables_dir, output_dir):
+def ingest_tables(spark, tables_dir, output_dir, strict=False):
     """Ingest extracted records and sheets."""
-    _show(ingestion.ingest(_submissions(spark, tables_dir), output_dir).summary())
+    _conclude(ingestion.ingest(_submissions(spark, tables_dir), output_dir).summary(), strict)
 
 
 @command
-def ingest_resumably(spark, tables_dir, output_dir, waves=resumable.N_WAVES):
+def ingest_resumably(spark, tables_dir, output_dir, waves=resumable.N_WAVES, strict=False):
     """Ingest extracted records and sheets, skipping the studies already complete."""
-    resumable.resume(_submissions(spark, tables_dir), output_dir, waves)
+    _conclude(resumable.resume(_submissions(spark, tables_dir), output_dir, waves).outcomes, strict)
 
 
 @command
-def replace_studies(spark, tables_dir, cohort_dir):
+def apply_corrections(spark, registry, tables_dir, output_dir, strict=False):
+    """Ingest again the studies whose rules a corrected registry changes, and list what changed."""
+    tables, rules = Tables(spark, tables_dir), read_registry(spark, registry)
+    given = Submissions.from_rows(rules, tables.phenotypes, tables.sheets, tables.matrix_rows)
+    _show(corrections.apply_corrections(given, output_dir, strict))
+
+
+@command
+def replace_studies(spark, tables_dir, cohort_dir, strict=False):
     """Replace studies in a cohort that is divided by study with their new releases."""
     validated = ingestion.Ingestion.validate(_submissions(spark, tables_dir))
     _show(reingestion.replace_studies(CohortStore(spark, cohort_dir), validated))
+    if strict:
+        require_accepted(validated.outcomes)
 
 
 @command
@@ -173,18 +186,15 @@ def merge_load(spark, cohort_dir, load_id, output_dir):
 
 @command
 def watch_workbooks(spark, registry, input_dir, output_dir, every=None):
-    """Ingest each study when its workbook lands; its series file must be there at the start."""
-    series = scan_series(spark, input_dir)
-    job = WorkbookIntake(spark, output_dir, read_registry(spark, registry), series)
-    job.start(watch_files(spark, input_dir, WORKBOOK), every).awaitTermination()
+    """Ingest each study when its workbook lands, and again if its series file comes later."""
+    job = WorkbookIntake(spark, output_dir, read_registry(spark, registry))
+    job.start(input_dir, every).awaitTermination()
 
 
 @command
 def watch_rows(spark, tables_dir, inbox_dir, output_dir, every=None):
     """Append baseline values to a cohort as matrix rows arrive."""
-    tables = Tables(spark, tables_dir)
-    metadata = parse_metadata(tables.phenotypes, tables.registry)
-    job = LiveCohort(spark, output_dir, tables.sheets, metadata)
+    job = LiveCohort(spark, output_dir, Tables(spark, tables_dir))
     job.start(watch_table(spark, inbox_dir, schemas.MATRIX_ROWS), every).awaitTermination()
 
 
@@ -231,7 +241,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.pop("command")(build_session(), **arguments)
-    except (DataTestFailure, MissingLayerError) as problem:
+    except (DataTestFailure, MissingLayerError, RejectedStudies) as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -250,8 +260,8 @@ def _parser() -> argparse.ArgumentParser:
                 subcommand.add_argument(name, metavar=name, choices=choices, help=_HELP[name])
             else:
                 flag, default = "--" + name.replace("_", "-"), parameter.default
-                kind = int if isinstance(default, int) else str
-                subcommand.add_argument(flag, type=kind, default=default, help=_HELP[name])
+                how = _OPTION_KINDS.get(type(default), {})
+                subcommand.add_argument(flag, default=default, help=_HELP[name], **how)
     return parser
 
 
@@ -259,6 +269,12 @@ def _submissions(spark: SparkSession, tables_dir: str) -> Submissions:
     return Submissions.from_tables(Tables(spark, tables_dir))
 
 
+def _conclude(outcomes: DataFrame, strict: bool) -> None:
+    _show(outcomes)
+    if strict:
+        require_accepted(outcomes)
+
+
 def _show(result: DataFrame, save_to: str | None = None) -> None:
     if save_to:
         result.write.parquet(save_to)

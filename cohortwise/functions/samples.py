@@ -13,10 +13,10 @@ def normalize_timepoint(raw: Column, baseline_values: Column) -> Column:
     return F.when(F.array_contains(baseline_values, raw), BASELINE).otherwise(raw)
 
 
-def sample_key(patient: Column, timepoint: Column, suffixes: Mapping[str, str]) -> Column:
+def sample_key(patient: Column, timepoint: Column, suffixes: Mapping[str, Column | str]) -> Column:
     """The header of a sample's matrix column; null without a patient or a known timepoint."""
     suffix = F.coalesce(*(F.when(timepoint == name, text) for name, text in suffixes.items()))
-    return F.concat(patient, F.lit("."), suffix)
+    return F.concat(patient, suffix)
 
 
 def is_labeled() -> Column:

@@ -3,21 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.operators.sheets import gene_column_no
 from cohortwise.operators.skew import attach
-from cohortwise.vocabulary import SAMPLE, SAMPLE_KEY, STUDY, USUAL_LAYOUT, Layout
+from cohortwise.vocabulary import BASELINE, ON_TREATMENT, SAMPLE, SAMPLE_KEY, STUDY
 
 ACCEPTED = "accepted"
 
 
-def check_keys(metadata: DataFrame, keyed: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
+class RejectedStudies(Exception):
+    """At least one study failed a check, and the caller asked for that to count as an error."""
+
+
+def check_keys(metadata: DataFrame, keyed: DataFrame) -> DataFrame:
     """Add `unmatched`: the record's timepoint calls for a matrix column, but `keyed` has none.
 
     `keyed` holds matrix columns or long rows. A record that lacks its patient label is unmatched
     too, while one with an unknown timepoint is merely left without a key.
     """
     offered = keyed.select(STUDY, SAMPLE_KEY).distinct().withColumn("offered", F.lit(True))
-    expected = F.col("timepoint").isNotNull() & F.col("timepoint").isin(*layout.key_suffixes)
+    expected = F.col("timepoint").isNotNull() & F.col("timepoint").isin(BASELINE, ON_TREATMENT)
     return attach(metadata, offered, [STUDY, SAMPLE_KEY], "left").select(
         *metadata.columns, (expected & F.col("offered").isNull()).alias("unmatched")
     )
@@ -44,15 +47,16 @@ def key_report(checked: DataFrame) -> DataFrame:
 
 
 def admit(
-    studies: DataFrame, registry: DataFrame, checked: DataFrame, sheets: DataFrame, layout: Layout
+    studies: DataFrame, registry: DataFrame, checked: DataFrame, sheets: DataFrame
 ) -> DataFrame:
     """One row per study with its `outcome`: "accepted", or the first check it fails.
 
     `studies` names every study at least once, with `has_series` true where its metadata could be
-    read. A fault is a value here, not an exception, so that it cannot stop the other studies.
+    read, and `sheets` holds the expression sheets. A fault is a value here, not an exception, so
+    that it cannot stop the other studies.
     """
-    matrices = sheets.where(F.col("sheet_name") == layout.sheet_name).select(
-        STUDY, F.lit(True).alias("has_matrix"), (gene_column_no(layout) == 0).alias("lacks_genes")
+    matrices = sheets.select(
+        STUDY, F.lit(True).alias("has_matrix"), (F.col("gene_column_no") == 0).alias("lacks_genes")
     )
     registered = registry.select(F.col("accession").alias(STUDY), F.lit(True).alias("registered"))
     facts = studies.select(STUDY, "has_series", F.lit(True).alias("submitted"))
@@ -78,3 +82,9 @@ def admit(
 def is_accepted() -> Column:
     """Whether a row of `admit` passed every check."""
     return F.col("outcome") == ACCEPTED
+
+
+def require_accepted(outcomes: DataFrame) -> None:
+    """Raise RejectedStudies, with the number of studies per fault, unless all were accepted."""
+    if faults := sorted(outcomes.where(~is_accepted()).groupBy("outcome").count().collect()):
+        raise RejectedStudies("Rejected: " + ", ".join(f"{n} {fault}" for fault, n in faults))

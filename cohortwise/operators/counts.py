@@ -14,20 +14,24 @@ from cohortwise.vocabulary import GENE, LABEL, SAMPLE, STUDY
 SIZE_COLUMNS = ("baseline_rows", "baseline_samples", "baseline_genes")
 
 
-def margins(cells: DataFrame, sample: str, *also: Column) -> DataFrame:
+def margins(cells: DataFrame, sample: Sequence[str], *also: Column) -> DataFrame:
     """One pass that shrinks long rows to a row per study and gene and one per study and `sample`.
 
     `is_sample` tells the two kinds apart; both have `row_count` and the aggregates in `also`.
     """
-    return cells.groupingSets([[STUDY, sample], [STUDY, GENE]], STUDY, sample, GENE).agg(
+    return cells.groupingSets([[STUDY, *sample], [STUDY, GENE]], STUDY, *sample, GENE).agg(
         (F.grouping(GENE) == 1).alias("is_sample"), F.count("*").alias("row_count"), *also
     )
 
 
 def size_terms(cohort: DataFrame) -> DataFrame:
     """The terms from which `tally` makes a cohort's SIZE_COLUMNS."""
+    return _size_terms(margins(cohort, [SAMPLE]))
+
+
+def _size_terms(totals: DataFrame) -> DataFrame:
     rows = F.when(F.col("is_sample"), F.col("row_count"))
-    return margins(cohort, SAMPLE).select(STUDY, rows, SAMPLE, GENE).toDF(STUDY, *SIZE_COLUMNS)
+    return totals.select(STUDY, rows, SAMPLE, GENE).toDF(STUDY, *SIZE_COLUMNS)
 
 
 def tally(*terms: DataFrame, by: Sequence[str] = (STUDY,)) -> DataFrame:
@@ -46,7 +50,12 @@ def tally(*terms: DataFrame, by: Sequence[str] = (STUDY,)) -> DataFrame:
 
 def overview(cohort: DataFrame) -> DataFrame:
     """Rows, distinct samples and distinct genes of each study, and with a null study overall."""
-    terms = size_terms(cohort)
+    return overview_of_margins(margins(cohort, [SAMPLE]))
+
+
+def overview_of_margins(totals: DataFrame) -> DataFrame:
+    """The same from the cohort's `margins`, for callers that need those anyway."""
+    terms = _size_terms(totals)
     return tally(terms).unionByName(tally(terms, by=()), allowMissingColumns=True)
 
 

@@ -10,7 +10,7 @@ from cohortwise.functions.samples import is_labeled
 from cohortwise.operators.layers import MART_COLUMNS, under
 from cohortwise.operators.ordering import top_genes
 from cohortwise.operators.quantiles import box_stats, flag_outliers
-from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size
+from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size, prefilter
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import (
     BASELINE,
@@ -33,9 +33,13 @@ def top_differential(mart: DataFrame, k: int = HEATMAP_GENES) -> DataFrame:
     return top_genes(mart, "abs_mean_diff", k).select(STUDY, "gene_rank", *MART_COLUMNS[1:])
 
 
-def restrict_to_genes(rows: DataFrame, genes: DataFrame) -> DataFrame:
-    """The rows of the genes chosen for their study."""
-    return attach(rows, genes.select(STUDY, GENE), [STUDY, GENE], "left_semi")
+def restrict_to_genes(rows: DataFrame, genes: DataFrame, *also: str) -> DataFrame:
+    """The rows of the genes that are listed, once each, for their study, with `also` of the list.
+
+    The rows of all other genes are dropped before they would be shuffled.
+    """
+    key = [STUDY, GENE]
+    return attach(prefilter(rows, genes, key), genes.select(*key, *also), key)
 
 
 def distributions(logs: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -146,5 +150,5 @@ def rank_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _points(logs: DataFrame, ranked: DataFrame) -> DataFrame:
-    points = attach(logs, ranked.select(STUDY, GENE, "gene_rank"), [STUDY, GENE])
+    points = restrict_to_genes(logs, ranked, "gene_rank")
     return materialize(points.select(STUDY, GENE, "gene_rank", LABEL, SAMPLE, LOG))

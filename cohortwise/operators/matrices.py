@@ -2,9 +2,11 @@
 
 The matrix is kept sparse, as cells (study, sample, gene, value), for as long as possible. Gene
 statistics account for the zeros by formula, and only chosen genes are laid out as one dense vector
-per sample.
+per sample. Where a function takes `samples`, a caller may pass any smaller table that names just
+the cells' samples, which spares a pass over the cohort.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import densify
 from cohortwise.operators.ordering import top_genes
-from cohortwise.operators.skew import attach
+from cohortwise.operators.skew import attach, prefilter
 from cohortwise.vocabulary import GENE, LOG, SAMPLE, STUDY, VARIABLE_GENES
 
 VARIABLE_GENE_COLUMNS = (STUDY, "gene_rank", GENE, "variance")
@@ -20,6 +22,8 @@ VARIABLE_GENE_COLUMNS = (STUDY, "gene_rank", GENE, "variance")
 # Averaging equal numbers can change their last bit. A deviation this small, relative to the mean,
 # is such an artifact; dividing by it would blow a constant gene up to unit variance.
 _CONSTANT_GENE = 1e-13
+# Dividing by a power of two is exact, and leaves room to add up values near the largest double.
+_HEADROOM = 2.0**64
 
 
 def mean_log_cells(logs: DataFrame) -> DataFrame:
@@ -29,15 +33,16 @@ def mean_log_cells(logs: DataFrame) -> DataFrame:
 
 def log_mean_cells(rows: DataFrame) -> DataFrame:
     """Cells that hold ln(1 + mean raw value): averaged first, as the exploratory analysis does."""
-    return rows.groupBy(STUDY, SAMPLE, GENE).agg(F.log1p(F.avg("expression")).alias("value"))
+    mean = F.least(F.avg(F.col("expression") / _HEADROOM) * _HEADROOM, F.lit(sys.float_info.max))
+    return rows.groupBy(STUDY, SAMPLE, GENE).agg(F.log1p(mean).alias("value"))
 
 
-def gene_moments(cells: DataFrame) -> DataFrame:
+def gene_moments(cells: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """Each gene's statistics over all of its study's samples, absent cells included as zeros.
 
     Gives n_samples, n_filled, gene_mean, gene_std (population), variance (sample) and span.
     """
-    sizes = cells.groupBy(STUDY).agg(F.count_distinct(SAMPLE).alias("n_samples"))
+    sizes = _sample_list(cells, samples).groupBy(STUDY).agg(F.count("*").alias("n_samples"))
     measured = cells.groupBy(STUDY, GENE).agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
@@ -62,9 +67,11 @@ def gene_moments(cells: DataFrame) -> DataFrame:
     )
 
 
-def most_variable(cells: DataFrame, k: int = VARIABLE_GENES) -> DataFrame:
+def most_variable(
+    cells: DataFrame, k: int = VARIABLE_GENES, samples: DataFrame | None = None
+) -> DataFrame:
     """The `gene_moments` and `gene_rank` of each study's `k` genes of largest variance."""
-    return top_genes(gene_moments(cells), "variance", k)
+    return top_genes(gene_moments(cells, samples), "variance", k)
 
 
 def gene_columns(genes: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def gene_columns(genes: DataFrame) -> DataFrame:
 def dense_matrix(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """One row per sample with its `values` and `n_filled` gaps; `columns` has all cells' genes."""
     columns = columns.withColumn("width", F.count("*").over(Window.partitionBy(STUDY)).cast("int"))
-    return sparse_vectors(cells, columns, F.max("width").alias("width")).select(
+    return _entries(attach(cells, columns, [STUDY, GENE]), F.max("width").alias("width")).select(
         STUDY,
         SAMPLE,
         densify(F.col("entries"), F.col("width")).alias("values"),
@@ -93,18 +100,28 @@ def pivot_genes(cells: DataFrame, genes: Sequence[str]) -> DataFrame:
     return cells.groupBy(STUDY, SAMPLE).agg(*values).toDF(STUDY, SAMPLE, *genes)
 
 
-def sparse_vectors(cells: DataFrame, columns: DataFrame, *also: Column) -> DataFrame:
-    """Each sample's `entries`, at most one per column. A sample with none keeps its row.
+def sparse_vectors(
+    cells: DataFrame, columns: DataFrame, samples: DataFrame | None, *also: Column
+) -> DataFrame:
+    """Each sample's `entries` in a few chosen columns. A sample with none keeps its row.
 
-    The two lists are filled from the same rows by one aggregation, so they stay in step, and they
-    cost a third of what one list of structs does.
+    The cells of all other genes are dropped before they would be shuffled.
     """
-    value = F.when(F.col("column_no").isNotNull(), F.col("value"))
-    lists = F.collect_list("column_no").alias("column_no"), F.collect_list(value).alias("value")
+    chosen = attach(prefilter(cells, columns, [STUDY, GENE]), columns, [STUDY, GENE])
+    everyone = _sample_list(cells, samples)
+    return _entries(chosen.unionByName(everyone, allowMissingColumns=True), *also)
+
+
+def _entries(placed: DataFrame, *also: Column) -> DataFrame:
+    """One aggregation fills both lists, so they stay in step, at a third of the cost of structs."""
+    lists = F.collect_list("column_no").alias("column_no"), F.collect_list("value").alias("value")
     return (
-        attach(cells, columns, [STUDY, GENE], "left")
-        .groupBy(STUDY, SAMPLE)
+        placed.groupBy(STUDY, SAMPLE)
         .agg(*lists, *also)
         .withColumn("entries", F.arrays_zip("column_no", "value"))
         .drop("column_no", "value")
     )
+
+
+def _sample_list(cells: DataFrame, samples: DataFrame | None) -> DataFrame:
+    return (cells if samples is None else samples).select(STUDY, SAMPLE).distinct()

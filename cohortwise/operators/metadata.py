@@ -4,14 +4,26 @@ Studies name their fields and word their values differently. The registry says,
 look and what the wordings mean, so that a new study needs an entry rather than new code.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise import schemas
 from cohortwise.functions.attributes import first_filled, has_name, value_of
 from cohortwise.functions.samples import normalize_timepoint, sample_key
 from cohortwise.functions.text import strip
 from cohortwise.operators.skew import attach
-from cohortwise.vocabulary import LABEL, SAMPLE, SAMPLE_KEY, STUDY, USUAL_LAYOUT, Layout
+from cohortwise.vocabulary import (
+    BASELINE,
+    LABEL,
+    ON_TREATMENT,
+    SAMPLE,
+    SAMPLE_KEY,
+    STUDY,
+    USUAL_LAYOUT,
+    Layout,
+)
 
 METADATA_COLUMNS = (
     "record_id", SAMPLE, "response_raw", LABEL, "timepoint_raw", "timepoint",
@@ -20,32 +32,52 @@ METADATA_COLUMNS = (
 _RULE_LISTS = ("response_label_fields", "timepoint_fields", "response_mapping", "baseline_values")
 
 
+def fill_layout(rows: DataFrame, defaults: Layout = USUAL_LAYOUT) -> DataFrame:
+    """Give every row a whole `layout`, with the defaults for the parts that it leaves unset."""
+    own = F.col("layout") if "layout" in rows.columns else F.lit(None).cast(schemas.LAYOUT)
+    parts = (F.coalesce(own[part], F.lit(v)).alias(part) for part, v in asdict(defaults).items())
+    return rows.withColumn("layout", F.struct(*parts))
+
+
+def with_layout(rows: DataFrame, registry: DataFrame | None) -> DataFrame:
+    """Add its study's `layout` to each sheet or file. Without an entry it is the usual one."""
+    if registry is not None:
+        rows = rows.join(rules_in_force(registry).select(STUDY, "layout"), STUDY, "left")
+    return fill_layout(rows)
+
+
 def rules_in_force(registry: DataFrame) -> DataFrame:
-    """Each registered study's first entry, with omitted lists made empty, and its `entry_count`."""
+    """Each registered study's first entry, with all omissions filled in, and its `entry_count`."""
     lists = (F.coalesce(name, F.array()).alias(name) for name in _RULE_LISTS)
-    entry = F.struct("entry_no", "sample_id_column", *lists)
+    entry = F.struct("entry_no", "sample_id_column", *lists, "layout")
     return (
-        registry.groupBy(F.col("accession").alias(STUDY))
+        fill_layout(registry)
+        .groupBy(F.col("accession").alias(STUDY))
         .agg(F.count("*").alias("entry_count"), F.min_by(entry, "entry_no").alias("entry"))
         .select(STUDY, "entry_count", "entry.*")
     )
 
 
-def apply_rules(
-    records: DataFrame, registry: DataFrame, layout: Layout = USUAL_LAYOUT
-) -> DataFrame:
+def rule_texts(registry: DataFrame) -> DataFrame:
+    """Each study's `rules` in force as JSON, which stays the same if its entry only moves."""
+    rules = F.to_json(F.struct("sample_id_column", *_RULE_LISTS, "layout"))
+    return rules_in_force(registry).select(STUDY, rules.alias("rules"))
+
+
+def apply_rules(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Parse every record, and note how: the columns of `parse_metadata` and four more.
 
     `registered` is false for a study without rules, `has_id_field` tells whether the record holds
     the configured id attribute, and `timepoint_field` and `timepoint_field_rank` name the fallback
     that supplied the timepoint. Other columns of `records` pass through, except `attributes`.
     """
-    attributes = F.col("attributes")
+    attributes, layout = F.col("attributes"), F.col("layout")
+    suffixes = {BASELINE: layout["baseline_suffix"], ON_TREATMENT: layout["on_treatment_suffix"]}
     found = attach(records, rules_in_force(registry), [STUDY], "left").withColumns(
         {
             "response_raw": first_filled(attributes, F.col("response_label_fields"))["value"],
             "time": first_filled(attributes, F.col("timepoint_fields")),
-            "patient_label": strip(value_of(attributes, F.lit(layout.patient_field))),
+            "patient_label": strip(value_of(attributes, layout["patient_field"])),
         }
     )
     timepoint = normalize_timepoint(F.col("time.value"), F.col("baseline_values"))
@@ -57,7 +89,7 @@ def apply_rules(
         F.col("time.value").alias("timepoint_raw"),
         timepoint.alias("timepoint"),
         "patient_label",
-        sample_key(F.col("patient_label"), timepoint, layout.key_suffixes).alias(SAMPLE_KEY),
+        sample_key(F.col("patient_label"), timepoint, suffixes).alias(SAMPLE_KEY),
         F.col("entry_count").isNotNull().alias("registered"),
         has_name(attributes, F.col("sample_id_column")).alias("has_id_field"),
         F.col("time.name").alias("timepoint_field"),
@@ -65,8 +97,6 @@ def apply_rules(
     )
 
 
-def parse_metadata(
-    records: DataFrame, registry: DataFrame, layout: Layout = USUAL_LAYOUT
-) -> DataFrame:
+def parse_metadata(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Sample id, response, timepoint and matrix key of every record of a registered study."""
-    return apply_rules(records, registry, layout).where("registered").select(*METADATA_COLUMNS)
+    return apply_rules(records, registry).where("registered").select(*METADATA_COLUMNS)

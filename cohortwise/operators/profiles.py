@@ -25,8 +25,13 @@ def labeled_sample_rows(cohort: DataFrame) -> DataFrame:
     return cohort.where(F.col(SAMPLE).isNotNull() & F.col(LABEL).isNotNull())
 
 
-def summarize_samples(cohort: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
-    """Each sample's distinct genes, mean, exact median and share of zeros."""
+def summarize_samples(
+    cohort: DataFrame, max_gathered: int = MAX_GATHERED, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Each sample's distinct genes, mean, exact median and share of zeros.
+
+    `sizes` may give each SAMPLE_GROUP's `row_count`, which spares a pass over the cohort.
+    """
     mean = F.avg("value").alias("mean_expression")
     zeros = (F.count_if(F.col("value") == 0) / F.count("*")).alias("zero_fraction")
 
@@ -47,7 +52,7 @@ def summarize_samples(cohort: DataFrame, max_gathered: int = MAX_GATHERED) -> Da
 
     value = finite_expression().alias("value")
     rows = labeled_sample_rows(cohort).select(*SAMPLE_GROUP, GENE, value)
-    summary = by_group_size(rows, SAMPLE_GROUP, in_one_pass, spread_out, max_gathered)
+    summary = by_group_size(rows, SAMPLE_GROUP, in_one_pass, spread_out, max_gathered, sizes)
     return summary.select(*SAMPLE_GROUP, "n_genes", "mean_expression", _MEDIAN, "zero_fraction")
 
 

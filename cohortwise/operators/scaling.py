@@ -43,13 +43,19 @@ class Standardized:
         return join_study(self.vectors, genes).select(STUDY, SAMPLE, cells)
 
 
-def standardize(cells: DataFrame, n_genes: int = PCA_GENES, pooled: bool = False) -> Standardized:
+def standardize(
+    cells: DataFrame,
+    n_genes: int = PCA_GENES,
+    pooled: bool = False,
+    samples: DataFrame | None = None,
+) -> Standardized:
     """Standardize each study's most variable genes. A study needs two samples and two genes.
 
     `pooled` cells form a single study, so their one panel can be broadcast at any scale.
     """
-    panels = gene_panels(most_variable(cells, n_genes)).where(F.size("genes") > 1)
-    return Standardized(panels, z_vectors(cells, F.broadcast(panels) if pooled else panels))
+    panels = gene_panels(most_variable(cells, n_genes, samples)).where(F.size("genes") > 1)
+    vectors = z_vectors(cells, F.broadcast(panels) if pooled else panels, samples)
+    return Standardized(panels, vectors)
 
 
 def gene_panels(moments: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def gene_panels(moments: DataFrame) -> DataFrame:
     return moments.groupBy(STUDY, "n_samples").agg(genes.alias("genes"))
 
 
-def z_vectors(cells: DataFrame, panels: DataFrame) -> DataFrame:
+def z_vectors(cells: DataFrame, panels: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """Scale any samples by their study's panel. A constant gene gives 0."""
 
     def z_score(value: Column, gene: Column) -> Column:
@@ -68,7 +74,7 @@ def z_vectors(cells: DataFrame, panels: DataFrame) -> DataFrame:
     columns = panels.select(STUDY, "n_samples", F.posexplode("genes.gene_id")).select(
         STUDY, "n_samples", (F.col("pos") + 1).alias("column_no"), F.col("col").alias(GENE)
     )
-    sparse = sparse_vectors(cells, columns, F.max("n_samples").alias("n_samples"))
+    sparse = sparse_vectors(cells, columns, samples, F.max("n_samples").alias("n_samples"))
     return join_study(sparse, panels.select(STUDY, "n_samples", "genes")).select(
         STUDY,
         SAMPLE,

@@ -5,38 +5,39 @@ such as its sample or whether its study is accepted, is joined to that small tab
 columns meet the rows, so the matrix is shuffled once, in its compact wide form, and never by cell.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.numeric import is_number, parse_number
 from cohortwise.functions.text import strip
-from cohortwise.vocabulary import GENE, SAMPLE_KEY, STUDY, USUAL_LAYOUT, Layout
+from cohortwise.operators.metadata import with_layout
+from cohortwise.vocabulary import GENE, SAMPLE_KEY, STUDY
 
 # Rows meet their columns in bands of this many rows, so a very long sheet is shared by many tasks.
 BAND_ROWS = 2048
 
 
-def gene_column_no(layout: Layout) -> Column:
-    """The position, from 1, of a sheet's id column; 0 if it has none."""
-    return F.array_position("header_cells", layout.gene_header).cast("int")
+def expression_sheets(sheets: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+    """The sheets that their study's layout names, with `gene_column_no`: from 1, or 0 for none."""
+    position = F.array_position("header_cells", F.col("layout.gene_column")).cast("int")
+    named = with_layout(sheets, registry).where(F.col("sheet_name") == F.col("layout.sheet_name"))
+    return named.withColumn("gene_column_no", position).drop("sheet_name", "layout")
 
 
-def header_keys(sheets: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
-    """One row per header cell of every usable sheet, with `column_no` and the cleaned key."""
-    usable = sheets.withColumn("gene_column_no", gene_column_no(layout)).where(
-        (F.col("sheet_name") == layout.sheet_name) & (F.col("gene_column_no") > 0)
-    )
+def header_keys(sheets: DataFrame) -> DataFrame:
+    """One row per header cell of the usable `expression_sheets`, with `column_no` and its key."""
     return (
-        usable.select("*", F.posexplode("header_cells"))
+        sheets.where(F.col("gene_column_no") > 0)
+        .select("*", F.posexplode("header_cells"))
         .withColumns({"column_no": F.col("pos") + 1, SAMPLE_KEY: strip(F.col("col"))})
-        .drop("sheet_name", "header_cells", "pos", "col")
+        .drop("header_cells", "pos", "col")
     )
 
 
-def sample_columns(sheets: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
-    """One row per column of every usable sheet, apart from its id column."""
+def sample_columns(sheets: DataFrame) -> DataFrame:
+    """One row per column of the usable `expression_sheets`, apart from their id columns."""
     return (
-        header_keys(sheets, layout)
+        header_keys(sheets)
         .where(F.col("column_no") != F.col("gene_column_no"))
         .select(STUDY, "sheet_id", "gene_column_no", "column_no", SAMPLE_KEY)
     )
@@ -47,7 +48,7 @@ def column_segments(columns: DataFrame, rows: DataFrame) -> DataFrame:
 
     The columns of a sheet without rows have no segments.
     """
-    bands = _with_band(rows).groupBy("sheet_id", "band").agg(F.count("*").alias("cell_count"))
+    bands = with_band(rows).groupBy("sheet_id", "band").agg(F.count("*").alias("cell_count"))
     return columns.join(bands, "sheet_id")
 
 
@@ -57,7 +58,7 @@ def melt(segments: DataFrame, rows: DataFrame) -> DataFrame:
     Both sides grow with the data, so they are always merged rather than broadcast. That also leaves
     the cells gathered by sheet, ready to be written by study.
     """
-    return pick_cells(_with_band(rows).join(segments.hint("merge"), ["sheet_id", "band"]))
+    return pick_cells(with_band(rows).join(segments.hint("merge"), ["sheet_id", "band"]))
 
 
 def pick_cells(paired: DataFrame) -> DataFrame:
@@ -74,5 +75,6 @@ def numbers_only(cells: DataFrame) -> DataFrame:
     return cells.where(is_number(text)).withColumn("expression", text.try_cast("double"))
 
 
-def _with_band(rows: DataFrame) -> DataFrame:
+def with_band(rows: DataFrame) -> DataFrame:
+    """Add the number of each sheet row's band."""
     return rows.withColumn("band", F.floor(F.col("row_no") / BAND_ROWS))

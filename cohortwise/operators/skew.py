@@ -11,6 +11,9 @@ from cohortwise.runtime.scratch import materialize
 # The most values of one group that a single task may gather in memory.
 MAX_GATHERED = 100_000
 
+# The 64-bit words of a `prefilter` bitmap: 32 MB, which tells some ten million keys from the rest.
+BITMAP_WORDS = 2**22
+
 Transformation = Callable[[DataFrame], DataFrame]
 
 
@@ -28,19 +31,36 @@ def attach(
     return joined.drop(*hashed)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop nearly all rows whose keys are not among `wanted`, ahead of an exact join's shuffle.
+
+    What is broadcast is a bitmap of the keys' hashes, with at most BITMAP_WORDS rows however many
+    keys there are. More keys only let more strangers through.
+    """
+    hashed = F.xxhash64(*keys)
+    word_no, bit_no = F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no)
+    bitmap = wanted.groupBy(word_no.alias("word_no")).agg(F.bit_or(bit).alias("word"))
+    is_set = (word_no == F.col("word_no")) & (F.getbit("word", bit_no) == 1)
+    return rows.join(F.broadcast(bitmap), is_set).drop("word_no", "word")
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
     small: Transformation,
     large: Transformation,
     max_rows: int = MAX_GATHERED,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply `small` to groups of at most `max_rows` rows and `large` to the rest.
 
-    The sizes are counted first, so `small` may gather a group in memory. Keys must not be null.
+    The sizes are counted first, so `small` may gather a group in memory. A caller that has each
+    group's `row_count` already can pass it as `sizes`. Keys must not be null.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    with persisted(sizes.where(F.col("group_rows") > max_rows).select(*keys)) as found:
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    with persisted(sizes.where(F.col("row_count") > max_rows).select(*keys)) as found:
         if found.isEmpty():
             return small(rows)
         oversized = materialize(found)

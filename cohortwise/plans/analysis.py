@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.numeric import has_log
 from cohortwise.operators import classifier, counts, layers, matrices, pca
 from cohortwise.operators.differential import distributions, top_differential
 from cohortwise.operators.heatmaps import heatmap_cells, heatmap_lines
-from cohortwise.operators.profiles import summarize_samples
+from cohortwise.operators.profiles import labeled_sample_rows, summarize_samples
 from cohortwise.operators.scaling import Standardized, standardize, z_vectors
 from cohortwise.operators.skew import attach
 from cohortwise.plans.warehouse import Warehouse
@@ -20,6 +21,7 @@ from cohortwise.runtime.scratch import materialize, materialize_together
 from cohortwise.sinks.reports import write_matrices, write_report, write_study_report
 from cohortwise.vocabulary import (
     CANDIDATE_GENES,
+    GENE,
     HEATMAP_GENES,
     LABEL,
     ON_TREATMENT,
@@ -38,12 +40,9 @@ def baseline_pca(
 ) -> tuple[DataFrame, DataFrame]:
     """Fit each study, or all as one; gives the labeled points and the explained variance."""
     logs = layers.pool(logs) if pooled else logs
-    standardized, labels = run_together(
-        logs.sparkSession,
-        lambda: standardize(matrices.mean_log_cells(logs), n_genes, pooled).stored(),
-        partial(materialize, counts.sample_labels(logs)),
-    )
-    return _fit(standardized, labels)
+    labels = materialize(counts.sample_labels(logs))
+    standardized = standardize(matrices.mean_log_cells(logs), n_genes, pooled, labels)
+    return _fit(standardized.stored(), labels)
 
 
 def export_pca(warehouse: Warehouse, output_dir: str, n_genes: int = PCA_GENES) -> DataFrame:
@@ -101,17 +100,24 @@ def explore(cohort: DataFrame, output_dir: str, n_genes: int = PCA_GENES) -> Dat
     """A first look at a cohort as stored: counts, sample summaries, variable genes and a PCA.
 
     Unlike the model layers, it keeps every label and timepoint and uses the natural logarithm.
+    The cohort is read three times: for all counts, for the sample summaries and for the matrix.
     """
+    is_usable = F.col(GENE).isNotNull() & F.col(SAMPLE).isNotNull() & has_log(F.col("expression"))
+    flagged, any_usable = cohort.withColumn("usable", is_usable), F.bool_or("usable")
+    totals = materialize(counts.margins(flagged, [SAMPLE, LABEL], any_usable.alias("usable")))
+    samples = totals.where("is_sample")
 
-    def report(name: str, compute: Callable[[DataFrame], DataFrame], *order: str | Column) -> None:
-        write_report(compute(cohort), f"{output_dir}/{name}", STUDY, *order)
+    def report(name: str, compute: Callable[[], DataFrame], *order: str | Column) -> None:
+        write_report(compute(), f"{output_dir}/{name}", STUDY, *order)
 
+    labels = samples.where("usable").select(STUDY, SAMPLE, LABEL)
+    summaries = partial(summarize_samples, cohort, sizes=labeled_sample_rows(samples))
     points, *_ = run_together(
         cohort.sparkSession,
-        partial(_explore_genes, cohort, output_dir, n_genes),
-        partial(report, "cohort_overview", counts.overview),
-        partial(report, "class_balance", counts.samples_per_label, LABEL),
-        partial(report, "sample_summary", summarize_samples, *counts.report_order()),
+        partial(_explore_genes, cohort, labels, output_dir, n_genes),
+        partial(report, "cohort_overview", partial(counts.overview_of_margins, totals)),
+        partial(report, "class_balance", partial(counts.samples_per_label, samples), LABEL),
+        partial(report, "sample_summary", summaries, *counts.report_order()),
     )
     return points
 
@@ -155,12 +161,13 @@ def evaluate_classifier(
     return predictions
 
 
-def _explore_genes(cohort: DataFrame, output_dir: str, n_genes: int) -> DataFrame:
-    rows = layers.loggable(layers.stage(cohort))
-    cells = matrices.log_mean_cells(rows)
-    scaled = standardize(cells, n_genes)
-    panels, vectors, variable, labels = materialize_together(
-        scaled.panels, scaled.vectors, matrices.most_variable(cells), counts.sample_labels(rows)
+def _explore_genes(
+    cohort: DataFrame, labels: DataFrame, output_dir: str, n_genes: int
+) -> DataFrame:
+    cells = matrices.log_mean_cells(layers.loggable(layers.stage(cohort)))
+    scaled = standardize(cells, n_genes, samples=labels)
+    panels, vectors, variable = materialize_together(
+        scaled.panels, scaled.vectors, matrices.most_variable(cells, samples=labels)
     )
     points, variance = _fit(Standardized(panels, vectors), labels)
     _write_pca(points, variance, output_dir)

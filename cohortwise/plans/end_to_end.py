@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cohortwise.operators.admission import require_accepted
 from cohortwise.operators.differential import top_differential
 from cohortwise.plans.analysis import export_candidates, export_heatmaps, export_pca
 from cohortwise.plans.ingestion import COHORT, ingest_folder
@@ -14,15 +15,18 @@ from cohortwise.runtime.actions import run_together
 log = logging.getLogger(__name__)
 
 
-def run_all(registry: DataFrame, input_dir: str, output_dir: str) -> DataFrame:
+def run_all(
+    registry: DataFrame, input_dir: str, output_dir: str, strict: bool = False
+) -> DataFrame:
     """Ingest, model, test and analyze, and return each study's most differential genes.
 
     The stages write `ingested`, `warehouse` and `analysis` under `output_dir`. Each reads only what
     the one before stored, so any of them can be run again alone. Failing data tests are reported
-    and do not hold back the analyses, which leave such rows out.
+    and do not hold back the analyses, which leave such rows out. With `strict`, a rejected study
+    raises RejectedStudies, after all stages have run on the others.
     """
     spark = registry.sparkSession
-    ingest_folder(registry, input_dir, f"{output_dir}/ingested")
+    ingestion = ingest_folder(registry, input_dir, f"{output_dir}/ingested")
     warehouse = Warehouse(spark, f"{output_dir}/warehouse").build(f"{output_dir}/ingested/{COHORT}")
     analyses = (export_pca, export_heatmaps, export_candidates)
     run_together(
@@ -30,6 +34,8 @@ def run_all(registry: DataFrame, input_dir: str, output_dir: str) -> DataFrame:
         partial(_warn_of_failing_tests, warehouse),
         *(partial(analysis, warehouse, f"{output_dir}/analysis") for analysis in analyses),
     )
+    if strict:
+        require_accepted(ingestion.outcomes)
     return top_differential(warehouse.mart())
 
 

@@ -17,9 +17,9 @@ def replace_studies(store: CohortStore, ingestion: Ingestion) -> DataFrame:
     both taken from the store.
     """
     before = materialize(store.read().groupBy(STUDY).agg(F.count("*").alias("rows_before")))
-    releases = ingestion.cohort
+    releases = materialize(ingestion.cohort)
     emptied = ingestion.accepted.join(releases.select(STUDY).distinct(), STUDY, "left_anti")
-    store.replace(releases, emptied)
+    store.replace(releases, materialize(emptied))
 
     accepted = ingestion.accepted.withColumn("releases", F.lit(1))
     action = (

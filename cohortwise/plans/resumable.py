@@ -1,14 +1,22 @@
 """An ingestion of many studies that can stop at any point and carry on later."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.admission import is_accepted
-from cohortwise.plans.ingestion import COHORT, LONG, METADATA, OUTPUTS, QC, Ingestion
+from cohortwise.plans.ingestion import (
+    COHORT,
+    COHORT_SUMMARY,
+    COHORT_SUMMARY_SCHEMA,
+    LONG,
+    METADATA,
+    OUTPUTS,
+    QC,
+    Ingestion,
+)
 from cohortwise.plans.submissions import Submissions
 from cohortwise.runtime.actions import run_together
 from cohortwise.runtime.paths import SharedPath
@@ -18,7 +26,7 @@ from cohortwise.vocabulary import STUDY
 N_WAVES = 8
 
 
-def resume(submissions: Submissions, output_dir: str, n_waves: int = N_WAVES) -> None:
+def resume(submissions: Submissions, output_dir: str, n_waves: int = N_WAVES) -> Ingestion:
     """Write every accepted study that is not yet complete in `output_dir`, and the reports.
 
     Complete studies are not touched. Whatever an interrupted run on the same submissions left of
@@ -33,6 +41,8 @@ def resume(submissions: Submissions, output_dir: str, n_waves: int = N_WAVES) ->
             step()
 
     run_together(ingestion.spark, write_waves, partial(ingestion.report, output_dir))
+    ingestion.conclude(output_dir, completed_studies(ingestion.spark, output_dir))
+    return ingestion
 
 
 def remaining_steps(
@@ -41,33 +51,34 @@ def remaining_steps(
     """The writes still to be done, in order.
 
     Studies go in waves, so a stop costs at most one wave's work. A wave enters the ledger only
-    after all four of its outputs are committed. The sheet rows are sorted into waves up front, so
-    that a wave reads only its own.
+    after all four of its outputs are committed. The pending sheets are melted once, up front,
+    and a wave reads only its own cells.
     """
     submissions = ingestion.submissions
+    wave_of = F.pmod(F.xxhash64(STUDY), F.lit(n_waves))
     done = completed_studies(ingestion.spark, output_dir)
     pending = ingestion.outcomes.where(is_accepted()).join(done, STUDY, "left_anti")
-    pending = materialize(pending.withColumn("wave", F.pmod(F.xxhash64(STUDY), F.lit(n_waves))))
-    sheets = submissions.sheets.join(pending, STUDY).select("sheet_id", "wave")
-    rows = materialize(submissions.rows.join(sheets, "sheet_id"), "wave")
+    pending = materialize(pending.withColumn("wave", wave_of))
+    unfinished = Ingestion(submissions.of_studies(pending), pending)
+    cells = materialize(unfinished.cells.withColumn("wave", wave_of), "wave")
     steps = []
     for wave_no in sorted(pending.agg(F.collect_set("wave")).first()[0]):
         in_wave = F.col("wave") == wave_no
-        wave = Ingestion(replace(submissions, rows=rows.where(in_wave)), pending.where(in_wave))
+        wave = Ingestion(submissions, pending.where(in_wave), cells.where(in_wave))
         steps.append(partial(wave.write, output_dir, (METADATA, LONG), keep_other_studies=True))
         steps.append(partial(_complete, wave, output_dir))
     return steps
 
 
 def completed_studies(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The ledger of studies whose outputs are complete."""
+    """The ledger of studies whose outputs are complete, with the sizes of their cohorts."""
     SharedPath(spark, _ledger(output_dir)).make_folder()
-    return spark.read.schema(f"{STUDY} string").parquet(_ledger(output_dir))
+    return spark.read.schema(COHORT_SUMMARY_SCHEMA).parquet(_ledger(output_dir))
 
 
 def _complete(wave: Ingestion, output_dir: str) -> None:
     wave.write(output_dir, (COHORT, QC), keep_other_studies=True)
-    wave.accepted.write.mode("append").parquet(_ledger(output_dir))
+    wave.counts.select(STUDY, *COHORT_SUMMARY).write.mode("append").parquet(_ledger(output_dir))
 
 
 def _ledger(output_dir: str) -> str:

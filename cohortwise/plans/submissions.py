@@ -1,19 +1,20 @@
 """What studies hand in, in one form whether it came as files or as extracted rows."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.admission import admit, check_keys
 from cohortwise.operators.metadata import apply_rules
-from cohortwise.operators.sheets import column_segments, sample_columns
+from cohortwise.operators.sheets import column_segments, expression_sheets, sample_columns
+from cohortwise.operators.skew import attach, prefilter
 from cohortwise.sinks.reports import report_findings
 from cohortwise.sources.series import SeriesScan
 from cohortwise.sources.study_files import SERIES, WORKBOOK, read_files
 from cohortwise.sources.tables import Tables
 from cohortwise.sources.workbooks import WorkbookScan
-from cohortwise.vocabulary import SAMPLE_KEY, STUDY, USUAL_LAYOUT, Layout
+from cohortwise.vocabulary import STUDY
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class Submissions:
     """The inputs of an ingestion, all of them lazy.
 
     `studies` is what `admit` takes, `parsed` what `apply_rules` gives, and `segments` holds the
-    sample columns of `sheets`, cut into bands of `rows`.
+    sample columns of the expression `sheets`, cut into bands of `rows`.
     """
 
     registry: DataFrame
@@ -30,21 +31,26 @@ class Submissions:
     sheets: DataFrame
     segments: DataFrame
     rows: DataFrame
-    layout: Layout
 
     @classmethod
-    def from_tables(cls, tables: Tables, layout: Layout = USUAL_LAYOUT) -> "Submissions":
-        """Studies whose records and sheets were already extracted into tables."""
-        registry, records, sheets = tables.registry, tables.phenotypes, tables.sheets
+    def from_tables(cls, tables: Tables) -> "Submissions":
+        """The extracted studies of a folder of tables."""
+        return cls.from_rows(tables.registry, tables.phenotypes, tables.sheets, tables.matrix_rows)
+
+    @classmethod
+    def from_rows(
+        cls, registry: DataFrame, records: DataFrame, sheets: DataFrame, rows: DataFrame
+    ) -> "Submissions":
+        """Studies whose records and sheets were already extracted."""
         studies = records.select(STUDY).union(sheets.select(STUDY))
+        matrices = expression_sheets(sheets, registry)
         return cls(
             registry=registry,
             studies=studies.withColumn("has_series", F.lit(True)),
-            parsed=apply_rules(records, registry, layout),
-            sheets=sheets,
-            segments=sheet_segments(tables, layout),
-            rows=tables.matrix_rows,
-            layout=layout,
+            parsed=apply_rules(records, registry),
+            sheets=matrices,
+            segments=column_segments(sample_columns(matrices), rows),
+            rows=rows,
         )
 
     @classmethod
@@ -56,13 +62,20 @@ class Submissions:
         return cls(
             registry=registry,
             studies=studies.union(workbooks.files.select(STUDY, F.lit(False))),
-            parsed=apply_rules(series.records, registry, workbooks.layout),
+            parsed=apply_rules(series.records, registry),
             sheets=workbooks.sheets,
             segments=workbook_segments(workbooks),
             rows=workbooks.rows,
-            layout=workbooks.layout,
         )
 
+    def of_studies(self, studies: DataFrame) -> "Submissions":
+        """The part that belongs to the given accessions. Other rows are not even shuffled."""
+        parts = {
+            name: attach(getattr(self, name), studies, [STUDY], "left_semi")
+            for name in ("studies", "parsed", "sheets", "segments")
+        }
+        return replace(self, **parts, rows=prefilter(self.rows, parts["sheets"], ["sheet_id"]))
+
     @property
     def metadata(self) -> DataFrame:
         """The parsed records of registered studies."""
@@ -71,23 +84,22 @@ class Submissions:
     @property
     def checked(self) -> DataFrame:
         """`metadata`, each record marked `unmatched` or not."""
-        return check_keys(self.metadata, self.segments, self.layout)
+        return check_keys(self.metadata, self.segments)
 
     @property
     def outcomes(self) -> DataFrame:
         """Every study with "accepted" or its first fault."""
-        return admit(self.studies, self.registry, self.checked, self.sheets, self.layout)
+        return admit(self.studies, self.registry, self.checked, self.sheets)
 
 
-def sheet_segments(tables: Tables, layout: Layout = USUAL_LAYOUT) -> DataFrame:
-    """The sample columns of the extracted sheets."""
-    return column_segments(sample_columns(tables.sheets, layout), tables.matrix_rows)
+def sheet_segments(tables: Tables) -> DataFrame:
+    """The sample columns of the extracted sheets by the usual layout, with no need for rules."""
+    return column_segments(sample_columns(expression_sheets(tables.sheets)), tables.matrix_rows)
 
 
 def workbook_segments(workbooks: WorkbookScan) -> DataFrame:
-    """The sample columns of workbooks. In a file, a column without a header is no column."""
-    columns = sample_columns(workbooks.sheets, workbooks.layout)
-    return column_segments(columns.where(F.col(SAMPLE_KEY).isNotNull()), workbooks.rows)
+    """The sample columns of workbooks, up to the last that holds text in any row."""
+    return column_segments(sample_columns(workbooks.sheets), workbooks.rows)
 
 
 def scan_series(spark: SparkSession, folder: str) -> SeriesScan:
@@ -95,9 +107,11 @@ def scan_series(spark: SparkSession, folder: str) -> SeriesScan:
     return SeriesScan.decode(read_files(spark, folder, SERIES))
 
 
-def scan_workbooks(spark: SparkSession, folder: str, layout: Layout = USUAL_LAYOUT) -> WorkbookScan:
-    """Decode all workbooks in a folder, once."""
-    return WorkbookScan(read_files(spark, folder, WORKBOOK), layout)
+def scan_workbooks(
+    spark: SparkSession, folder: str, registry: DataFrame | None = None
+) -> WorkbookScan:
+    """Decode all workbooks in a folder, once; without a registry, by the usual layout."""
+    return WorkbookScan(read_files(spark, folder, WORKBOOK), registry)
 
 
 def report_file_problems(files: DataFrame, output_dir: str) -> None:

@@ -47,9 +47,8 @@ def suggest_registry_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_matrix_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matrix columns that no record claims, whose values never reach a cohort."""
-    tables = Tables(spark, tables_dir)
-    metadata = parse_metadata(tables.phenotypes, tables.registry)
-    return matrix_audits.orphan_columns(sheet_segments(tables), tables.matrix_rows, metadata)
+    given = Submissions.from_tables(Tables(spark, tables_dir))
+    return matrix_audits.orphan_columns(given.segments, given.rows, given.metadata)
 
 
 def join_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,9 +72,9 @@ def unpivot_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def annotate_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cell with the sample, patient, response and timepoint of its column, if any."""
-    tables = Tables(spark, tables_dir)
-    segments = annotate(sheet_segments(tables), parse_sample_metadata(spark, tables_dir))
-    return melt(segments, tables.matrix_rows).select(*_POSITION, "record_id", *_VALUE, *ANNOTATIONS)
+    submissions = _submissions(spark, tables_dir)
+    segments = annotate(submissions.segments, submissions.metadata)
+    return melt(segments, submissions.rows).select(*_POSITION, "record_id", *_VALUE, *ANNOTATIONS)
 
 
 def unmatched_join_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Paths on whichever file system the cluster is configured for."""
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -10,7 +11,8 @@ class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -53,9 +55,10 @@ class SharedPath:
         finally:
             self._files.delete(self._path, True)
 
-    def make_marker(self) -> None:
-        """Create an empty file; fails if another writer was first."""
-        self._files.create(self._path, False).close()
+    def make_marker(self, note: str = "") -> None:
+        """Create a file; fails if another writer was first."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(note.encode())
 
     def write_text(self, text: str) -> None:
         with closing(self._files.create(self._path, True)) as stream:
@@ -69,6 +72,14 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri} to {target.uri}")
 
+    def change_endings(self, old: str, new: str, depth: int) -> None:
+        """Rename the files that lie `depth` folders below this one and end in `old`."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.absolute)
+        for entry in self._files.globStatus(self._new_path(f"{literal}{'/*' * depth}/*{old}")):
+            path = entry.getPath()
+            if not self._files.rename(path, self._new_path(str(path).removesuffix(old) + new)):
+                raise OSError(f"Could not rename {path}")
+
     def _make_new_folder(self) -> None:
         """Refusing an existing folder ensures that only what was created here is ever removed."""
         if self.exists():

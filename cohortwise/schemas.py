@@ -2,10 +2,14 @@
 
 _NAME_VALUE_LIST = "array<struct<name: string, value: string>>"
 
+LAYOUT = """struct<
+    sheet_name: string, gene_column: string, patient_field: string,
+    baseline_suffix: string, on_treatment_suffix: string>"""
+
 STUDY_REGISTRY = f"""
     entry_no bigint, accession string, sample_id_column string,
     response_label_fields array<string>, timepoint_fields array<string>,
-    response_mapping {_NAME_VALUE_LIST}, baseline_values array<string>"""
+    response_mapping {_NAME_VALUE_LIST}, baseline_values array<string>, layout {LAYOUT}"""
 
 PHENOTYPES = f"""
     record_id bigint, dataset_accession string, attributes {_NAME_VALUE_LIST},

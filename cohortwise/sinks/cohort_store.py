@@ -5,16 +5,12 @@ from pyspark.sql import functions as F
 
 from cohortwise import schemas
 from cohortwise.runtime.paths import SharedPath
-from cohortwise.sinks.by_study import read_by_study, study_writer
+from cohortwise.sinks.by_study import empty_studies, read_by_study, study_writer
 from cohortwise.vocabulary import STUDY
 
 
 class CohortStore:
-    """Cohort rows as Parquet, one subfolder per study.
-
-    Spark replaces a study's folder only when it has a row to put there. A study whose new release
-    is empty therefore gets one placeholder row of nulls, which `read` leaves out, as does staging.
-    """
+    """Cohort rows as Parquet, one subfolder per study."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -22,8 +18,7 @@ class CohortStore:
 
     def read(self) -> DataFrame:
         """All stored cohort rows."""
-        rows = read_by_study(self._spark, self.path, schemas.STORED_COHORT)
-        return rows.where(F.col("loaded_at").isNotNull() | F.col("expression").isNotNull())
+        return read_by_study(self._spark, self.path, schemas.STORED_COHORT)
 
     def create(self, cohort: DataFrame) -> None:
         """Start a store in a new folder. Rebalancing gathers small studies and splits large."""
@@ -37,5 +32,5 @@ class CohortStore:
         if SharedPath(self._spark, f"{self.path}/part-*").matches_anything():
             raise ValueError(f"The cohort at {self.path} is not divided by study.")
         rows = releases.withColumn("loaded_at", F.current_timestamp())
-        rows = rows.unionByName(emptied.select(STUDY), allowMissingColumns=True)
         study_writer(rows, keep_other_studies=True).parquet(self.path)
+        empty_studies(emptied, self.path, schemas.STORED_COHORT)

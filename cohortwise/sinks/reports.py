@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.functions.text import csv_field
+from cohortwise.runtime.paths import SharedPath
 from cohortwise.runtime.session import shuffle_partitions
 from cohortwise.vocabulary import SAMPLE, STUDY
 
@@ -35,11 +36,15 @@ def write_study_report(report: DataFrame, path: str, *order: str | Column) -> No
     write_report(report.repartition(STUDY).sortWithinPartitions(STUDY, *order), path)
 
 
+def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a report back."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path, multiLine=True)
+
+
 def report_findings(findings: DataFrame, path: str, what: str) -> None:
     """Write findings as CSV and, if there are any, warn with their number."""
     write_report(findings, path)
-    written = findings.sparkSession.read.schema(findings.schema).options(**CSV_OPTIONS)
-    if count := written.csv(path, multiLine=True).count():
+    if count := read_report(findings.sparkSession, path, findings.schema.toDDL()).count():
         log.warning("%d %s; see %s", count, what, path)
 
 
@@ -67,3 +72,4 @@ def write_matrices(lines: DataFrame, path: str, page_rows: int = PAGE_ROWS) -> N
         .partitionBy(STUDY, "page")
         .text(path)
     )
+    SharedPath(lines.sparkSession, path).change_endings(".txt", ".csv", depth=2)

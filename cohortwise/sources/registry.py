@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cohortwise import schemas
 
-_DOCUMENT = """
+_DOCUMENT = f"""
     datasets array<struct<
         accession: string, sample_id_column: string,
         response_label_fields: array<string>, timepoint_fields: array<string>,
-        response_mapping: map<string, string>, baseline_values: array<string>>>"""
+        response_mapping: map<string, string>, baseline_values: array<string>,
+        layout: {schemas.LAYOUT}>>"""
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:

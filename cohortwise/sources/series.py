@@ -23,6 +23,7 @@ from cohortwise.functions.attributes import pair
 from cohortwise.functions.text import after_first, before_first
 from cohortwise.runtime.scratch import materialize
 from cohortwise.runtime.session import shuffle_partitions
+from cohortwise.sources.study_files import flag_repeats
 from cohortwise.vocabulary import STUDY
 
 CHARACTERISTICS = "characteristics_ch1"
@@ -56,14 +57,11 @@ class SeriesScan:
         tasks = shuffle_partitions(files.sparkSession)
         return cls(materialize(records.repartition(tasks, STUDY, "record_id")))
 
-    def of_studies(self, studies: DataFrame) -> "SeriesScan":
-        """The part of this scan that belongs to the given accessions."""
-        return SeriesScan(self._decoded.join(studies, STUDY, "left_semi"))
-
     @property
     def files(self) -> DataFrame:
-        """One row per file; `problem` says why it could not be read, or is null."""
-        return self._decoded.where(F.col("record_id").isNull()).select(STUDY, "path", "problem")
+        """One row per file; `problem` says why it cannot be used, or is null."""
+        statuses = self._decoded.where(F.col("record_id").isNull())
+        return flag_repeats(statuses.select(STUDY, "path", "problem"))
 
     @property
     def records(self) -> DataFrame:

@@ -6,11 +6,12 @@ that cannot stand in a file name are percent-encoded. Subfolders are searched to
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.runtime.paths import SharedPath
@@ -18,6 +19,7 @@ from cohortwise.sources.watching import arriving_files
 from cohortwise.vocabulary import STUDY
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_STEM = r"/([^/]*)_(?:family\.soft|matrix\.xlsx)(?:\.gz)?$"
 
 
 @dataclass(frozen=True)
@@ -32,14 +34,35 @@ SERIES = FileKind("_family.soft", "*_family.{soft,soft.gz}")
 WORKBOOK = FileKind("_matrix.xlsx", "*_matrix.xlsx")
 
 
-def read_files(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
-    """One row (dataset_accession, path, content) per file of that kind."""
-    return _tag_with_study(spark.read.load(folder, **_options(kind)), kind)
+def read_files(
+    spark: SparkSession, folder: str, kind: FileKind, studies: Collection[str] | None = None
+) -> DataFrame:
+    """One row (dataset_accession, path, length, content) per file of that kind.
+
+    With `studies`, no file of any other study is opened. Spark's scan passes over files of length
+    0, so those are taken from its listing.
+    """
+    scan = spark.read.load(folder, **_options(kind))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = listed.select(*_identify(F.col("uri")))
+    files = scan.select(*_identify(F.col("_metadata.file_path")), "length", "content")
+    if studies is not None:
+        listed, files = (rows.where(F.col(STUDY).isin(*studies)) for rows in (listed, files))
+    empty = listed.join(files, [STUDY, "path"], "left_anti")
+    return files.unionByName(empty.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
+
+
+def watch_studies(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    """A stream of one accession for each file that lands in the folder. No content is read."""
+    files = arriving_files(spark, max_files).load(folder, **_options(SERIES, WORKBOOK))
+    return files.select(_accession(F.col("path")))
 
 
-def watch_files(spark: SparkSession, folder: str, kind: FileKind) -> DataFrame:
-    """Like `read_files`, as a stream of the files that land in the folder."""
-    return _tag_with_study(arriving_files(spark).load(folder, **_options(kind)), kind)
+def flag_repeats(files: DataFrame) -> DataFrame:
+    """Give a `problem` to all files of one kind whose study has several: any could be the right."""
+    count = F.count("*").over(Window.partitionBy(STUDY))
+    repeated = F.format_string("repeated: one of %d such files of its study", count)
+    return files.withColumn("problem", F.when(count > 1, repeated).otherwise(F.col("problem")))
 
 
 def unpack_archive(
@@ -60,8 +83,7 @@ def unpack_archive(
             file_system.create_dir(parent)
             unfinished = f"{parent}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(unfinished) as stream:
-                # Spark overlooks files of length 0. A lone line end is just as empty, but is seen.
-                stream.write(content or b"\n")
+                stream.write(content)
             file_system.move(unfinished, f"{root}/{name}")
 
     name = _file_name(kind) if subfolder is None else F.concat_ws("/", subfolder, _file_name(kind))
@@ -77,16 +99,25 @@ def _file_name(kind: FileKind) -> Column:
     return F.concat(stem, F.lit(kind.suffix), F.when(packed, ".gz").otherwise(""))
 
 
-def _options(kind: FileKind) -> dict[str, str]:
+def _options(*kinds: FileKind) -> dict[str, str]:
     return {
         "format": "binaryFile",
         "schema": _BINARY_FILE,
-        "pathGlobFilter": kind.glob,
+        "pathGlobFilter": "{" + ",".join(kind.glob for kind in kinds) + "}",
         "recursiveFileLookup": "true",
     }
 
 
-def _tag_with_study(files: DataFrame, kind: FileKind) -> DataFrame:
-    stem = F.regexp_extract("path", rf"/([^/]*)\Q{kind.suffix}\E(?:\.gz)?$", 1)
-    decoded = F.try_url_decode(F.replace(stem, F.lit("+"), F.lit("%2B")))
-    return files.select(F.coalesce(decoded, stem).alias(STUDY), "path", "content")
+def _identify(uri: Column) -> tuple[Column, Column]:
+    """A file's study and plain path."""
+    path = _percent_decoded(F.replace(uri, F.lit(":///"), F.lit(":/")))
+    return _accession(path), path.alias("path")
+
+
+def _accession(path: Column) -> Column:
+    stem = F.regexp_extract(path, _STEM, 1)
+    return F.coalesce(_percent_decoded(stem), stem).alias(STUDY)
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -20,7 +20,7 @@ def records_from_wide(table: DataFrame, accession: str) -> DataFrame:
 
 
 def expression_from_wide(
-    matrix: DataFrame, accession: str, gene_header: str = USUAL_LAYOUT.gene_header
+    matrix: DataFrame, accession: str, gene_header: str = USUAL_LAYOUT.gene_column
 ) -> DataFrame:
     """One study's gene-by-sample table as long rows. Cells that hold no number stay, as null."""
     if gene_header not in matrix.columns:

@@ -5,7 +5,6 @@ shuffle that spreads even a single large workbook over the cluster.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -13,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortwise.operators.metadata import with_layout
 from cohortwise.runtime.scratch import materialize
 from cohortwise.runtime.session import shuffle_partitions
-from cohortwise.sources.xlsx import READ_ERRORS, sheet_rows
-from cohortwise.vocabulary import STUDY, USUAL_LAYOUT, Layout
+from cohortwise.sources.study_files import flag_repeats
+from cohortwise.sources.xlsx import sheet_rows
+from cohortwise.vocabulary import STUDY
 
 _ROWS_PER_BATCH = 1024
 _ROW = pa.schema(
@@ -26,7 +27,7 @@ _ROW = pa.schema(
         "cells": pa.list_(pa.string()),
         STUDY: pa.string(),
         "path": pa.string(),
-        "sheet_name": pa.string(),
+        "gene_column": pa.string(),
         "header_cells": pa.list_(pa.string()),
         "problem": pa.string(),
     }
@@ -36,23 +37,24 @@ _ROW = pa.schema(
 class WorkbookScan:
     """The expression sheets of many workbooks. Each file is decoded once, when this is created."""
 
-    def __init__(self, files: DataFrame, layout: Layout = USUAL_LAYOUT):
-        self.layout = layout
-        self._decoded = materialize(_decode(files, layout.sheet_name))
-        self._statuses = self._decoded.where(F.col("row_no").isNull())
+    def __init__(self, files: DataFrame, registry: DataFrame | None = None):
+        self._decoded = materialize(_decode(files, registry))
+        position = F.array_position("header_cells", F.col("gene_column")).cast("int")
+        statuses = self._decoded.where(F.col("row_no").isNull())
+        self._statuses = flag_repeats(statuses).withColumn("gene_column_no", position)
 
     @property
     def files(self) -> DataFrame:
         """One row per workbook; `problem` says why it gives no values, or is null."""
-        header = self.layout.gene_header
-        no_ids = F.when(F.array_position("header_cells", header) == 0, f"no column named {header}")
-        return self._statuses.select(STUDY, "path", F.coalesce("problem", no_ids).alias("problem"))
+        no_ids = F.concat(F.lit("no column named "), "gene_column")
+        problem = F.coalesce("problem", F.when(F.col("gene_column_no") == 0, no_ids))
+        return self._statuses.select(STUDY, "path", problem.alias("problem"))
 
     @property
     def sheets(self) -> DataFrame:
-        """The header of every sheet that was read to its end."""
+        """Every sheet that was read to its end, as `expression_sheets` would give it."""
         whole = self._statuses.where(F.col("problem").isNull())
-        return whole.select("sheet_id", STUDY, "sheet_name", "header_cells")
+        return whole.select("sheet_id", STUDY, "header_cells", "gene_column_no")
 
     @property
     def rows(self) -> DataFrame:
@@ -61,40 +63,41 @@ class WorkbookScan:
         return rows.select("sheet_id", "row_no", "cells")
 
 
-def _decode(files: DataFrame, sheet_name: str) -> DataFrame:
-    """The rows of each workbook's sheet of that name, followed by one status row per workbook."""
-    numbered = files.withColumn("sheet_id", F.monotonically_increasing_id())
+def _decode(files: DataFrame, registry: DataFrame | None) -> DataFrame:
+    """The rows of each workbook's expression sheet, followed by one status row per workbook."""
+    numbered = files.select(STUDY, "path", "content", F.monotonically_increasing_id().alias("id"))
     # The scan packs the largest files into one task, and parsing costs far more than moving them.
-    spread = numbered.repartition(shuffle_partitions(files.sparkSession), "path")
-    return spread.mapInArrow(partial(_decode_files, sheet_name), from_arrow_schema(_ROW))
+    spread = numbered.repartition(shuffle_partitions(files.sparkSession), STUDY)
+    return with_layout(spread, registry).mapInArrow(_decode_files, from_arrow_schema(_ROW))
 
 
-def _decode_files(sheet_name: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (file for batch in batches for file in batch.to_pylist())
-    rows = (row for file in files for row in _decode_file(file, sheet_name))
+def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for file in batch.to_pylist() for row in _decode_file(file))
     for chunk in batched(rows, _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, _ROW)
 
 
-def _decode_file(file: dict, sheet_name: str) -> Iterator[dict]:
-    sheet_id = file["sheet_id"]
-    header, problem = [], None
+def _decode_file(file: dict) -> Iterator[dict]:
+    """Whatever goes wrong here is this file's problem, and must not fail the task of others."""
+    sheet_name = file["layout"]["sheet_name"]
+    header, width, problem = [], 0, None
     try:
         rows = sheet_rows(file["content"], sheet_name)
         if rows is None:
             problem = f"no sheet named {sheet_name}"
         for row_no, cells in rows or ():
+            width = max(width, len(cells))
             if row_no == 1:
                 header = cells
             else:
-                yield {"sheet_id": sheet_id, "row_no": row_no, "cells": cells}
-    except READ_ERRORS as error:
-        problem = f"unreadable: {error}"
+                yield {"sheet_id": file["id"], "row_no": row_no, "cells": cells}
+    except Exception as error:
+        problem = f"unreadable: {error!r}"
     yield {
-        "sheet_id": sheet_id,
+        "sheet_id": file["id"],
         STUDY: file[STUDY],
         "path": file["path"],
-        "sheet_name": sheet_name,
-        "header_cells": header,
+        "gene_column": file["layout"]["gene_column"],
+        "header_cells": header + [None] * (width - len(header)),
         "problem": problem,
     }

@@ -3,22 +3,18 @@
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterator
-from xml.etree.ElementTree import Element, ParseError, iterparse, parse
+from xml.etree.ElementTree import Element, iterparse, parse
 
-# What a cut-off or malformed package can raise while it is read.
-READ_ERRORS = (
-    zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError,
-    ParseError, LookupError, ValueError,
-)
+_MAX_ROW_NO = 2**31 - 1
 _MAX_COLUMN_LETTERS = 3
 
 
 def sheet_rows(content: bytes, sheet_name: str) -> Iterator[tuple[int, list[str | None]]] | None:
     """(row number, texts by column) for each row that holds any text; None without that sheet.
 
-    Numbers come as they are stored, and empty or skipped cells as None.
+    Numbers come as they are stored, and empty or skipped cells as None. A damaged file can raise
+    almost any exception, at once or while its rows are read.
     """
     package = zipfile.ZipFile(io.BytesIO(content))
     workbook = _links(package, "")["officeDocument"]
@@ -47,7 +43,9 @@ def _rows(
     column_of: dict[str, int] = {}
     row_no = 0
     for row in _elements(package, sheet, "row"):
-        row_no = int(row.get("r", row_no + 1))
+        previous, row_no = row_no, int(row.get("r", row_no + 1))
+        if not previous < row_no <= _MAX_ROW_NO:
+            raise ValueError(f"row {row_no} cannot follow row {previous}")
         namespace = row.tag.removesuffix("row")
         texts: dict[int, str] = {}
         column = -1

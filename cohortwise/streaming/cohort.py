@@ -1,14 +1,25 @@
 """The baseline cohort, appended to as matrix rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cohortwise.operators.cohort import baseline_columns
-from cohortwise.operators.sheets import numbers_only, pick_cells, sample_columns
+from cohortwise.operators.metadata import parse_metadata
+from cohortwise.operators.sheets import (
+    expression_sheets,
+    numbers_only,
+    pick_cells,
+    sample_columns,
+    with_band,
+)
 from cohortwise.runtime.scratch import materialize
+from cohortwise.sources.tables import Tables
 from cohortwise.streaming.base import start_stream
 
+# A stream cannot know a sheet's length, so its bands are dealt in turn to this many join keys.
+_BANDS = 32
 _SCHEMA = """
     dataset_accession string, sheet_id bigint, row_no int, column_no int, record_id bigint,
     gene_id string, sample_id string, response_label string, expression double"""
@@ -18,20 +29,23 @@ class LiveCohort:
     """Melts arriving rows under the baseline columns of sheets and metadata that are at rest.
 
     The stream holds no state, and the file sink's log makes each append happen exactly once. No
-    study is rejected here, because its matrix is never known to be complete.
+    study is rejected here, because its matrix is never known to be complete. A sheet's header and
+    records must be in `tables` when the job starts: rows of any other sheet give nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, sheets: DataFrame, metadata: DataFrame
-    ):
+    def __init__(self, spark: SparkSession, output_dir: str, tables: Tables):
         self._spark = spark
         self._output_dir = output_dir
         self._path = f"{output_dir}/cohort"
-        self._columns = materialize(baseline_columns(sample_columns(sheets), metadata))
+        columns = sample_columns(expression_sheets(tables.sheets, tables.registry))
+        metadata = parse_metadata(tables.phenotypes, tables.registry)
+        self._columns = materialize(baseline_columns(columns, metadata))
 
     def start(self, matrix_rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on a stream of sheet rows."""
-        cells = pick_cells(matrix_rows.join(self._columns, "sheet_id"))
+        rows = with_band(matrix_rows).withColumn("band", F.pmod("band", _BANDS))
+        columns = self._columns.withColumn("band", F.explode(F.lit(list(range(_BANDS)))))
+        cells = pick_cells(rows.join(columns, ["sheet_id", "band"]))
         cohort = numbers_only(cells).select(*StructType.fromDDL(_SCHEMA).names)
         writer = cohort.writeStream.format("parquet").option("path", self._path)
         return start_stream(writer, self._output_dir, interval)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortwise.operators.metadata import apply_rules
-from cohortwise.operators.sheets import header_keys
+from cohortwise.operators.sheets import expression_sheets, header_keys
 from cohortwise.operators.skew import attach
 from cohortwise.runtime.actions import persisted
 from cohortwise.sinks.upsert import UpsertTable
@@ -28,6 +28,7 @@ class KeyMatches:
     A stream-stream join would pair every record with every offer, and could not take back a match
     when an earlier sheet turns up late. Instead both streams feed one query, which keeps only the
     best offer per key and revisits the records of those keys for which a batch brings an offer.
+    Of both stored tables, a batch reads only the buckets of its own studies.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, registry: DataFrame):
@@ -41,7 +42,8 @@ class KeyMatches:
     ) -> StreamingQuery:
         """Start or resume the job on streams of sample records and of sheet headers."""
         keyed = apply_rules(records, self._registry).where("registered").select(*_RECORD)
-        offers = header_keys(sheets).select(*_KEY, "received_at", "sheet_id")
+        headers = header_keys(expression_sheets(sheets, self._registry))
+        offers = headers.select(*_KEY, "received_at", "sheet_id")
         events = keyed.unionByName(offers, allowMissingColumns=True)
         return start_batches(events, self._apply, self._output_dir, interval)
 

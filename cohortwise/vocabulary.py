@@ -1,7 +1,6 @@
 """Column names and fixed wordings that all jobs share."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 STUDY = "dataset_accession"
 SAMPLE = "sample_id"
@@ -28,14 +27,13 @@ CANDIDATE_GENES = 5
 
 @dataclass(frozen=True)
 class Layout:
-    """Where submitters put things. The defaults describe a sheet with columns like "Pt7.OnTx"."""
+    """Where a study puts things. The defaults describe a sheet with columns like "Pt7.OnTx"."""
 
     sheet_name: str = "FPKM"
-    gene_header: str = "Gene"
+    gene_column: str = "Gene"
     patient_field: str = "title"
-    key_suffixes: Mapping[str, str] = field(
-        default_factory=lambda: {BASELINE: "baseline", ON_TREATMENT: "OnTx"}
-    )
+    baseline_suffix: str = ".baseline"
+    on_treatment_suffix: str = ".OnTx"
 
 
 USUAL_LAYOUT = Layout()

@@ -161,7 +161,7 @@ _FILE_STUDIES = {
         gzip.compress(_series(_RESPONDER, _OTHER, ("S3", "P3", "", "later"), line_end="\r\n")),
         workbook({"Notes": PLAIN_SHEET, "FPKM": MESSY_SHEET}, shared=False, root="/xl/"),
     ),
-    UNRULY + "F": (_SERIES, _BOOK),
+    UNRULY + "F": (_SERIES, workbook({"FPKM": [*PLAIN_SHEET, ["G3", 1, 2, None, "a note"]]})),
     "F_UNKNOWN": (_SERIES, _BOOK),
     "F_NO_SERIES": (None, _BOOK),
     "F_CUT_SERIES": (gzip.compress(_SERIES)[:-5], _BOOK),

@@ -190,7 +190,8 @@ def extract_files(tables_dir: str) -> ExtractedFiles:
             fields += [(study, name, *attribute) for attribute in attributes.items()]
     for sheet_id, (study, grid) in enumerate(grids.items()):
         if grid is not None:
-            sheets.append((sheet_id, study, "FPKM", grid.get(1, []), at(1)))
+            header, width = grid.get(1, []), max(map(len, grid.values()), default=0)
+            sheets.append((sheet_id, study, "FPKM", (header + [None] * width)[:width], at(1)))
             rows += [(sheet_id, row_no, cells) for row_no, cells in grid.items() if row_no > 1]
     return ExtractedFiles(
         tables={"phenotypes": records, "matrix_sheets": sheets, "matrix_rows": rows},

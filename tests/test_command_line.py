@@ -5,7 +5,7 @@ import json
 import pytest
 
 from cohortwise.cli import main
-from cohortwise.plans.warehouse import LOG_VIEW, MART_TABLE, STAGED_VIEW, STATS_VIEW
+from cohortwise.plans.warehouse import LOG_VIEW, MART_TABLE, STAGED_VIEW, STATS_VIEW, Warehouse
 from cohortwise.queries import models
 from cohortwise.sources.registry import read_registry
 from tests.awkward import EDGE_SHEET
@@ -59,13 +59,13 @@ def home(spark, tmp_path_factory):
 
 def test_yaml_and_json_registries_keep_wordings_as_text(spark, home):
     entries = sorted(as_tuples(read_registry(spark, str(home / "registry.yml"))))
-    assert entries[0][5:] == (
+    assert entries[0][5:7] == (
         [{"name": "yes", "value": "responder"}, {"name": "no", "value": "non_responder"}],
         ["0"],
     )
-    assert entries[1] == (2, "S2", "title", None, None, None, None)
+    assert entries[1] == (2, "S2", "title", *[None] * 5)
     (home / "registry.json").write_text(json.dumps({"datasets": [{"accession": "S3"}]}, indent=2))
-    assert as_tuples(read_registry(spark, str(home / "registry.json"))) == [(1, "S3", *[None] * 5)]
+    assert as_tuples(read_registry(spark, str(home / "registry.json"))) == [(1, "S3", *[None] * 6)]
 
 
 def test_data_tests_pass_on_a_clean_cohort(home):
@@ -94,6 +94,7 @@ def test_analyses_fail_without_the_layers(spark, tmp_path, analysis, caplog):
 def test_heatmap_lists_non_responders_first_under_gene_ids(home, tmp_path):
     assert run("heatmaps", home / "warehouse", tmp_path, "--genes", 3) == 0
     lines = read_csv(tmp_path / "heatmaps" / "dataset_accession=S1")
+    assert {part.suffix for part in tmp_path.rglob("part-*")} == {".csv"}
     assert [line["sample_id"] for line in lines] == ["X3", "X4", "X1", "X2"]
     assert list(lines[3].items()) == [("sample_id", "X2"), ("A", "5.0"), ("B", "1.0"), ("D", "0.0")]
 
@@ -142,3 +143,41 @@ def test_a_study_with_another_layout(spark, home, tmp_path):
     assert as_tuples(spark.read.parquet(str(tmp_path / "baseline_long"))) == [
         ("A", "D1.baseline", 2.0, "X1", "D1", "responder", "baseline", "S1")
     ]
+
+
+def test_one_strict_run_takes_each_study_by_its_own_layout(spark, tmp_path, caplog):
+    own = dict(sheet_name="TPM", gene_column="Id", patient_field="donor", baseline_suffix="_pre")
+    rules = {
+        "sample_id_column": "title",
+        "response_label_fields": ["benefit"],
+        "timepoint_fields": ["week"],
+        "response_mapping": {"yes": "responder"},
+        "baseline_values": ["0"],
+    }
+    entries = [{"accession": "OWN", "layout": own}, {"accession": "USUAL"}, {"accession": "BAD"}]
+    (tmp_path / "registry.json").write_text(json.dumps({"datasets": [e | rules for e in entries]}))
+    series = soft_text({"X": [("title", "P"), ("donor", "D"), ("benefit", "yes"), ("week", "0")]})
+    sheets = {"FPKM": [["Gene", "P.baseline"], ["A", 1]], "TPM": [["Id", "D_pre"], ["B", 2]]}
+    (tmp_path / "in").mkdir()
+    for study, book in {"OWN": sheets, "USUAL": sheets, "BAD": {"TPM": sheets["TPM"]}}.items():
+        (tmp_path / "in" / f"{study}_family.soft").write_bytes(series)
+        (tmp_path / "in" / f"{study}_matrix.xlsx").write_bytes(workbook(book))
+
+    assert run("run", tmp_path / "registry.json", tmp_path / "in", tmp_path, "--strict") == 1
+    assert "Rejected: 1 no_matrix" in caplog.text
+    assert sorted(as_tuples(spark.read.parquet(str(tmp_path / "ingested" / "baseline_long")))) == [
+        ("A", "P.baseline", 1.0, "P", "P", "responder", "baseline", "USUAL"),
+        ("B", "D_pre", 2.0, "P", "D", "responder", "baseline", "OWN"),
+    ]
+
+
+def test_a_failed_rebuild_leaves_views_and_mart_on_the_same_cohort(spark, home, tmp_path):
+    # Deliberately corrupted input, made up for the test.
+    (tmp_path / "cohort.parquet").write_bytes(b"not Parquet")
+    folder = str(tmp_path / "warehouse")
+    Warehouse(spark, folder).build(str(home / "ingested" / "baseline_long"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Warehouse(spark, folder).build(str(tmp_path / "cohort.parquet"))
+    assert (spark.table(LOG_VIEW).count(), spark.table(MART_TABLE).count()) == (17, 4)
+    reopened = Warehouse(spark, folder)
+    assert (reopened.curated().count(), reopened.mart().count()) == (17, 4)

@@ -49,7 +49,7 @@ def test_log_is_null_where_it_is_not_finite(spark):
 
 def test_key_suffixes_can_be_chosen(spark):
     def key(timepoint):
-        return sample_key(F.lit("Pt1"), timepoint, {"week 4": "W4"})
+        return sample_key(F.lit("Pt1"), timepoint, {"week 4": ".W4"})
 
     assert evaluate(spark, key, ["week 4", "baseline", None]) == ["Pt1.W4", None, None]
 

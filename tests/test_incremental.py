@@ -1,6 +1,7 @@
 """Streams and merges must neither lose nor double rows, wherever they are stopped."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +12,12 @@ from cohortwise import schemas
 from cohortwise.operators.metadata import parse_metadata
 from cohortwise.plans.ingestion import COHORT, read_output
 from cohortwise.plans.running_stats import Quarter, RunningStats
-from cohortwise.plans.submissions import scan_series
 from cohortwise.queries.statements import statement
 from cohortwise.runtime.paths import SharedPath
 from cohortwise.sinks import upsert
 from cohortwise.sinks.upsert import UpsertTable
-from cohortwise.sources.study_files import SERIES, WORKBOOK, unpack_archive, watch_files
+from cohortwise.sources import watching
+from cohortwise.sources.study_files import SERIES, WORKBOOK, unpack_archive
 from cohortwise.sources.tables import Tables
 from cohortwise.sources.watching import watch_table
 from cohortwise.streaming.aggregates import DailyQuality, LiveMart
@@ -41,10 +42,10 @@ def crash(monkeypatch):
     def arrange(table: str, change_id: str, after_commit: bool) -> None:
         make_marker = SharedPath.make_marker
 
-        def failing(marker: SharedPath) -> None:
+        def failing(marker: SharedPath, note: str) -> None:
             chosen = f"/{table}/applied/" in marker.absolute and marker.absolute.endswith(change_id)
             if after_commit or not chosen:
-                make_marker(marker)
+                make_marker(marker, note)
             if chosen:
                 monkeypatch.setattr(SharedPath, "make_marker", make_marker)
                 raise OSError("made-up crash")
@@ -81,6 +82,19 @@ def test_a_file_dated_long_ago_still_counts(spark, tmp_path):
     assert {row.load_date.month for row in job.read().collect()} == {2, 11}
 
 
+def test_a_backlog_is_split_into_batches_and_no_file_is_too_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(watching, "BATCH_BYTES", 1)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in "ab":
+        rows = arrow_table("stored_cohort", [cohort_row("S", name, "gene", 1)])
+        pq.write_table(rows, inbox / f"{name}.parquet")
+    job = DailyQuality(spark, str(tmp_path / "out"))
+    stream = job.start(watch_table(spark, str(inbox), schemas.STORED_COHORT))
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId == 1 and job.read().first().row_count == 2
+
+
 def test_latest_samples_and_their_quarantine(spark, tables, sql, tmp_path, crash):
     job = LatestSamples(spark, str(tmp_path), tables.registry)
     crash("samples", "batch-1", after_commit=True)
@@ -100,11 +114,10 @@ def test_key_matching_stopped_between_its_two_tables(spark, tables, sql, tmp_pat
 
 
 def test_a_restart_without_new_rows_appends_nothing(spark, tables, sql, tmp_path):
-    metadata = parse_metadata(tables.phenotypes, tables.registry)
     replay = Replay.of_table(tables.matrix_rows, F.col("sheet_id"))
-    backfill(LiveCohort(spark, str(tmp_path), tables.sheets, metadata).start, replay)
-    restarted = LiveCohort(spark, str(tmp_path), tables.sheets, metadata)
-    restarted.start(replay.stream).awaitTermination()
+    backfill(LiveCohort(spark, str(tmp_path), tables).start, replay)
+    restarted = LiveCohort(spark, str(tmp_path), tables)
+    restarted.start(replay.source).awaitTermination()
     assert_same_rows(restarted.read(), sql.sql(statement("stream_baseline_cohort")).fetchall())
 
 
@@ -113,11 +126,11 @@ def test_workbook_intake_stopped_after_writing_its_outputs(spark, small_dir, tmp
     inbox, output_dir = str(tmp_path / "in"), str(tmp_path / "out")
     unpack_archive(tables.series_archive, inbox, SERIES)
     unpack_archive(tables.workbook_archive, inbox, WORKBOOK)
-    job = WorkbookIntake(spark, output_dir, tables.registry, scan_series(spark, inbox))
+    job = WorkbookIntake(spark, output_dir, tables.registry)
     crash("outcomes", "batch-0", after_commit=False)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        job.start(watch_files(spark, inbox, WORKBOOK)).awaitTermination()
-    job.start(watch_files(spark, inbox, WORKBOOK)).awaitTermination()
+        job.start(inbox).awaitTermination()
+    job.start(inbox).awaitTermination()
 
     stored = read_output(spark, output_dir, COHORT).groupBy("dataset_accession").count()
     assert_same_rows(stored, job.read().select("dataset_accession", "baseline_rows").dropna())
@@ -137,16 +150,38 @@ def test_loads_count_once_in_any_order(spark, tables, sql, tmp_path, crash):
     assert_same_rows(stats.read(), sql.sql(statement("merge_new_loads_into_stats")).fetchall())
 
 
-def test_upserts_across_snapshots(spark, tmp_path, monkeypatch):
+def test_upserts_across_snapshots_reuse_their_folders(spark, tmp_path, monkeypatch, crash):
     monkeypatch.setattr(upsert, "SNAPSHOT_EVERY", 2)
-    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    table = UpsertTable(spark, str(tmp_path), "key int, id bigint, value int", ["key", "id"])
     expected = {}
-    for no, value in enumerate([10, None, 12, 13, None]):
-        assert_same_rows(table.read(), expected.items())
-        changes = spark.range(no, no + 2).withColumn("value", F.lit(value).cast("int"))
+    for no, value in enumerate([10, None, 12, 13, None, 15, 16]):
+        changes = spark.range(no, no + 2).select(F.lit(0), "id", F.lit(value).cast("int"))
+        changes = changes.toDF("key", "id", "value")
+        if no == 4:
+            crash(tmp_path.name, "abandoned", after_commit=False)
+            with pytest.raises(OSError, match="made-up crash"):
+                table.upsert(changes.withColumn("id", -F.col("id")), "abandoned")
+        assert_same_rows(table.read().drop("key"), expected.items())
         table.upsert(changes, f"change-{no}")
         expected |= {no: value, no + 1: value}
-    assert_same_rows(table.read(), expected.items())
-    assert all("version=4" in path for path in table.read().inputFiles())
+    assert_same_rows(table.read().drop("key"), expected.items())
+    assert all("turn=2" in path for path in table.read().inputFiles())
+    assert len(list(tmp_path.glob("rows/*/turn=*"))) == 4
     with pytest.raises(ValueError, match="change id"):
         table.upsert(table.read(), "../elsewhere")
+
+
+def test_a_batch_of_one_study_reads_and_compacts_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "SNAPSHOT_EVERY", 1)
+    table = UpsertTable(spark, str(tmp_path), "study bigint, value int", ["study"])
+    studies = spark.range(100).toDF("study")
+    table.upsert(studies.withColumn("value", F.lit(1)), "all")
+    one = studies.where("study = 7")
+    (own,) = {Path(path).parts[-3] for path in table.read(matching=one).inputFiles()}
+    others = [file for file in tmp_path.rglob("part-*") if own not in file.parts]
+    assert len(others) >= 7
+    for file in others:
+        file.write_bytes(b"made-up damage, which fails whoever reads it")
+    monkeypatch.delattr(SharedPath, "names")
+    table.upsert(one.withColumn("value", F.lit(2)), "one")
+    assert_same_rows(table.read(matching=one), [(7, 2)])

@@ -1,5 +1,7 @@
 """What ingestion leaves in its output folder, also when it is repeated, stopped or merged."""
 
+import re
+import shutil
 from collections import Counter
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.operators.qc import METRICS
 from cohortwise.plans import resumable
+from cohortwise.plans.corrections import apply_corrections
 from cohortwise.plans.ingestion import (
     COHORT,
     LONG,
@@ -23,17 +26,22 @@ from cohortwise.plans.submissions import Submissions
 from cohortwise.sinks.cohort_store import CohortStore
 from cohortwise.sources.study_files import SERIES, WORKBOOK, unpack_archive
 from cohortwise.sources.tables import Tables
-from tests.awkward import UNRULY
-from tests.builders import file_stamps, read_csv
+from tests.awkward import MAPPING, RESPONSE, TIMES, UNRULY
+from tests.builders import file_stamps, frame, read_csv
 from tests.comparison import as_tuples, assert_same_rows
 
 ACCEPTED = {"EDGE", "MESSY", "EMPTIED", "NO_LISTS", UNRULY, "007", ""}
+REPORTS = ("cohort_summary", "rejected_studies", "unmatched_samples", "samples_without_key")
 
 
 def contents(spark, folder) -> dict:
     stored = {name: read_output(spark, str(folder), name) for name in (METADATA, LONG, COHORT)}
     tables = {name: Counter(as_tuples(rows)) for name, rows in stored.items()}
-    return tables | {QC: read_csv(folder / QC)}
+    reports = {
+        name: Counter(tuple(row.values()) for row in read_csv(folder / "reports" / name))
+        for name in REPORTS
+    }
+    return tables | reports | {QC: read_csv(folder / QC)}
 
 
 def studies_in(rows) -> set[str]:
@@ -110,9 +118,51 @@ def test_a_restart_finishes_without_touching_complete_studies(spark, tables, ing
     resumable.resume(submissions, str(tmp_path), n_waves=1)
     assert any(stamps) and stamps == [file_stamps(folder) for folder in folders]
     assert contents(spark, tmp_path) == contents(spark, ingested)
+    assert {report.name for report in (tmp_path / "reports").iterdir()} == set(REPORTS)
     assert resumable.remaining_steps(Ingestion.validate(submissions), str(tmp_path)) == []
 
 
+def test_corrections_redo_only_the_studies_whose_rules_changed(spark, tables, ingested, tmp_path):
+    def under(registry):
+        return Submissions.from_rows(registry, tables.phenotypes, tables.sheets, tables.matrix_rows)
+
+    def stamps_of_others():
+        stamps = (item for name in OUTPUTS for item in file_stamps(store / name).items())
+        return {path: at for path, at in stamps if not re.search("=(EDGE|007|UNKNOWN)/", path)}
+
+    corrected = [
+        (-204, "EDGE", "geo_accession", [RESPONSE], TIMES, MAPPING[1:], ["pre-treatment"]),
+        (-203, "007", "geo_accession", [RESPONSE], TIMES, MAPPING, []),
+        (-202, "UNKNOWN", "title", [RESPONSE], TIMES, MAPPING[:1], ["pre-treatment"]),
+        (-201, "MESSY", "no such field", [], [], [], []),
+    ]
+    registry = frame(spark, "study_registry", corrected).unionByName(tables.registry.drop("layout"))
+    store = shutil.copytree(ingested, tmp_path / "store")
+    untouched = stamps_of_others()
+    changes = apply_corrections(under(registry), str(store))
+    yes, no, base, pre = "responder", "non_responder", "baseline", "pre-treatment"
+    assert_same_rows(
+        changes.drop("record_id"),
+        [
+            ("EDGE", "X1", "X1", yes, None, base, base, 5, 0),
+            ("007", "S1", "S1", yes, yes, base, pre, 2, 0),
+            ("007", "S2", "S2", no, no, base, pre, 2, 0),
+            ("UNKNOWN", None, "P1", None, yes, None, base, 0, 2),
+            ("UNKNOWN", None, "P2", None, None, None, base, 0, 0),
+        ],
+    )
+    assert untouched and untouched == stamps_of_others()
+    assert studies_in(read_output(spark, str(store), COHORT)) & {"007", "MESSY"} == {"MESSY"}
+    rejected = read_csv(store / "corrections" / "reports" / "rejected_studies")
+    assert {"dataset_accession": "MESSY", "outcome": "no_sample_id_field"} in rejected
+    sizes = {row[0]: row[1] for row in contents(spark, store)["cohort_summary"]}
+    assert [sizes[study] for study in ("EDGE", "007", "UNKNOWN", "")] == ["12", "0", "2", "4"]
+
+    before = contents(spark, store), [file_stamps(store / name) for name in OUTPUTS]
+    assert apply_corrections(under(registry), str(store)).isEmpty()
+    assert before == (contents(spark, store), [file_stamps(store / name) for name in OUTPUTS])
+
+
 def test_replacing_studies_rewrites_no_others_and_can_be_repeated(spark, tables, tmp_path):
     store = CohortStore(spark, str(tmp_path / "store"))
     store.create(tables.cohort)
@@ -125,6 +175,7 @@ def test_replacing_studies_rewrites_no_others_and_can_be_repeated(spark, tables,
         replace_studies(store, ingestion)
         assert_same_rows(store.read().drop("loaded_at"), expected)
     assert stamps and stamps == file_stamps(rejected)
+    assert "EMPTIED" in studies_in(tables.cohort) - studies_in(spark.read.parquet(store.path))
 
 
 def test_a_cohort_that_is_not_divided_by_study_is_refused(spark, tables, tmp_path):

@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortwise.plans.submissions import scan_series
+from cohortwise.plans.submissions import scan_series, scan_workbooks
 from cohortwise.queries import ingestion, streams
 from cohortwise.queries.statements import statement
-from cohortwise.sources.xlsx import READ_ERRORS, sheet_rows
+from cohortwise.sources.xlsx import sheet_rows
 from tests.brute_force import extract_files
 from tests.builders import workbook, workbook_from_xml, write_tables
 from tests.comparison import assert_same_rows, sql_engine
@@ -30,8 +30,7 @@ def extracted_sql(extracted, tables_dir, tmp_path_factory):
     with sql_engine(folder) as engine:
         cohort = statement("build_baseline_cohort")
         engine.execute(f"CREATE OR REPLACE TABLE stored_cohort AS {cohort}")
-        named = "WHERE expression_sample_key IS NOT NULL"
-        engine.execute(f"CREATE TABLE named_cells AS {statement('unpivot_expression')} {named}")
+        engine.execute(f"CREATE TABLE cells AS {statement('unpivot_expression')}")
         yield engine
 
 
@@ -39,7 +38,7 @@ def extracted_sql(extracted, tables_dir, tmp_path_factory):
 def expected_summary(extracted, extracted_sql):
     entries = extracted_sql.sql("SELECT accession FROM study_registry").fetchall()
     registered = {accession for (accession,) in entries}
-    cells = dict(extracted_sql.sql("SELECT #1, count(*) FROM named_cells GROUP BY ALL").fetchall())
+    cells = dict(extracted_sql.sql("SELECT #1, count(*) FROM cells GROUP BY ALL").fetchall())
     known = {row[0]: row for row in extracted_sql.sql(statement("run_summary")).fetchall()}
 
     def summary(study):
@@ -60,7 +59,7 @@ def test_series_scan_equals_a_plain_parser(spark, tables_dir, extracted):
 
 
 def test_workbook_scan_equals_a_plain_parser(spark, tables_dir, extracted_sql):
-    expected = extracted_sql.sql("SELECT * EXCLUDE (sheet_id) FROM named_cells").fetchall()
+    expected = extracted_sql.sql("SELECT * EXCLUDE (sheet_id) FROM cells").fetchall()
     assert_same_rows(ingestion.workbook_matrix_scan(spark, tables_dir), expected)
 
 
@@ -135,13 +134,11 @@ def test_cells_without_addresses_formulas_errors_and_phonetic_hints():
     ]
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.data())
-def test_a_damaged_workbook_raises_only_errors_that_the_scan_handles(data):
-    # The damage is made up for the test: one byte of a sound file is overwritten.
-    content = bytearray(workbook({"FPKM": [["Gene", "P1.baseline"], ["G1", 1]]}))
-    content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
-    try:
-        list(sheet_rows(bytes(content), "FPKM") or ())
-    except READ_ERRORS:
-        pass
+def test_no_damage_to_a_workbook_fails_the_scan(spark, tmp_path):
+    # The damage is made up for the test: each file has another byte of a sound one overwritten.
+    sound = workbook({"FPKM": [["Gene", "P1.baseline"], ["G1", 1]]})
+    for at in range(len(sound)):
+        damaged = sound[:at] + bytes([at * 37 % 256]) + sound[at + 1 :]
+        (tmp_path / f"S{at}_matrix.xlsx").write_bytes(damaged)
+    problems = [file.problem for file in scan_workbooks(spark, str(tmp_path)).files.collect()]
+    assert len(problems) == len(sound) and 0 < problems.count(None) < len(sound)
