@@ -1,4 +1,5 @@
 import os
+from collections.abc import Container
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -74,10 +75,10 @@ def run_ahead(spark, request):
     def run(name: str, folder: str):
         return named_queries()[name](spark.newSession(), folder).toArrow()
 
-    def start(folder: str) -> dict[str, Future]:
+    def start(folder: str, only: Container[str] = named_queries()) -> dict[str, Future]:
         tests = (test for test in request.session.items if test.module is request.module)
         names = (test.callspec.params["name"] for test in tests)
-        return {name: pool.submit(run, name, folder) for name in names}
+        return {name: pool.submit(run, name, folder) for name in names if name in only}
 
     with ThreadPoolExecutor(5) as pool:
         yield start
