@@ -38,6 +38,11 @@ class ByteBpe:
         spelled |= {i: content for content, i in self.special_ids.items()}
         self.spellings = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 2)])
 
+        # No token spans two bytes that no merge joins. Cutting there keeps long words short.
+        self.can_join = np.zeros((256, 256), bool)
+        for a, b, _ in ids:
+            self.can_join[spelled[a][-1], spelled[b][0]] = True
+
         # Merging all of a word's lowest pairs at once is right only if no merge makes a lower one.
         ranks = np.arange(len(merges))
         made_at = np.full(len(self.spellings), -1)
@@ -81,6 +86,7 @@ class ByteBpe:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = _flat_bytes(words)
         is_first = np.zeros(len(data), bool)
+        is_first[1:] = ~self.can_join[data[:-1], data[1:]]
         is_first[offsets[:-1]] = True
         ids = self._merge(self.byte_ids[data], is_first)
         specials = pa.array(list(self.special_ids), words.type)

@@ -57,7 +57,7 @@ def test_any_ids_decode_as_the_library_does(bpe, library):
 
 
 def test_odd_rows_and_very_long_words_make_the_round_trip(spark, bpe, library):
-    long = [corpora.prose(1, 50_000), "a" * 200_001, "".join(corpora.words(2, 2000))]
+    long = [corpora.prose(1, 50_000), "a" * 200_001, "".join(corpora.words(2, 50_000))]
     rows = [*enumerate([*corpora.ODD_TEXTS, *long]), (3, "one"), (None, "no id")]
     docs = corpora.with_clashing_columns(corpora.frame(spark, rows))
     encoded = encode(docs.withColumn("token_ids", F.lit("old")), bpe)
