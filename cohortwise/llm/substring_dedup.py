@@ -24,6 +24,8 @@ from cohortwise.llm.kernels.chaining import align, collinear_chains, minimizers,
 from cohortwise.operators.skew import attach
 
 ALIGNMENT = ("start", "end", "source_start", "source_end", "edits")
+# About how many words are cut from a text at once, however many documents quote from it.
+BUNDLE_WORDS = 1_000_000
 _CHAINS = pa.list_(pa.list_(pa.list_(pa.int32())))
 
 
@@ -185,7 +187,7 @@ def _chains(matches: DataFrame, search: Search) -> DataFrame:
 
 
 def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """(place, key, words). A text is split once, however many chains lead to it."""
+    """(place, key, words). A text is split once for each bundle of places in it."""
 
     @F.arrow_udf("array<binary>")
     def excerpts(whole: pa.Array, places: pa.Array) -> pa.Array:
@@ -193,10 +195,13 @@ def _excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
         cuts = [[words[p["start"] : p["end"]].tobytes() for p in own] for words, own in pairs]
         return pa.array(cuts, pa.list_(pa.binary()))
 
+    places = chains.select(F.explode(F.array("place", "source_place")).alias("place")).distinct()
+    places = places.select("place.*", "place")
+    n_bundles = F.ceil(F.sum(F.col("end") - F.col("start")) / BUNDLE_WORDS).alias("n_bundles")
     wanted = (
-        chains.select(F.explode(F.array("place", "source_place")).alias("place"))
-        .groupBy("place.doc_id")
-        .agg(F.collect_set("place").alias("place"))
+        attach(places, places.groupBy("doc_id").agg(n_bundles), ["doc_id"])
+        .groupBy("doc_id", F.pmod(F.xxhash64("place"), "n_bundles").alias("bundle"))
+        .agg(F.collect_list("place").alias("place"))
     )
     return (
         attach(texts, wanted, ["doc_id"])
