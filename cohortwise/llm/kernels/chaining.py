@@ -6,18 +6,19 @@ of a text equal those from position y of its source.
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import compress, count
+from operator import ne
+from zlib import crc32
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from xxhash import xxh32_intdigest
 
 Words = Sequence[int]
 Anchor = tuple[int, int, int]
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    return np.fromiter(map(xxh32_intdigest, text.split()), "<u4")
+    return np.fromiter(map(crc32, text.split()), "<u4")
 
 
 def minimizers(
@@ -28,16 +29,14 @@ def minimizers(
     A run of words is hashed as their sum weighed by the random `factors`. The context is the run of
     as many words as there are factors; it is 0 where the text ends sooner.
     """
-    padded = np.zeros(len(words) + len(factors) - seed_words, np.uint64)
-    padded[: len(words)] = words
-    runs = sliding_window_view(padded, len(factors))
-    seeds = runs[:, :seed_words] @ factors[:seed_words]
+    seeds = np.correlate(words, factors[:seed_words])
+    contexts = np.zeros(len(seeds), np.int32)
+    contexts[: len(words) - len(factors) + 1] = np.correlate(words, factors) >> 32 | 1
     lowest = sliding_window_view(seeds, window).argmin(axis=1)
     is_chosen = np.zeros(len(seeds), bool)
     is_chosen[lowest + np.arange(len(lowest))] = True
     at = np.flatnonzero(is_chosen)
-    contexts = np.where(at + len(factors) <= len(words), runs[at] @ factors >> 32 | 1, 0)
-    return at.astype(np.int32), seeds[at].view(np.int64), contexts.astype(np.int32)
+    return at.astype(np.int32), seeds[at].view(np.int64), contexts[at]
 
 
 class PrefixMaxima:
@@ -67,6 +66,9 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> Iterator[lis
     text. Each anchor is used once, and a chain that adds no word of the text is left out.
     """
     runs = _merge_diagonals(anchors)
+    if len(runs) == 1:
+        yield runs
+        return
     scores, previous = _best_predecessors(runs, gap_cost)
     unused = set(range(len(runs)))
     covered = bytearray(max(x + length for x, _, length in runs))
@@ -93,9 +95,10 @@ def align(
     reached = 0
     for x, y, length in chain:
         if x + length > reached:
-            start, source_start, before = _extend(text, source, x - 1, y - 1, -1, penalty, drop)
-            reached, source_end, after = _extend(text, source, x, y, 1, penalty, drop)
-            yield start + 1, reached, source_start + 1, source_end, before + after
+            back, source_back, before = _extend(text[:x][::-1], source[:y][::-1], penalty, drop)
+            ahead, source_ahead, after = _extend(text[x:], source[y:], penalty, drop)
+            reached = x + ahead
+            yield x - back, reached, y - source_back, y + source_ahead, before + after
 
 
 def _merge_diagonals(anchors: Sequence[Anchor]) -> list[Anchor]:
@@ -133,31 +136,37 @@ def _best_predecessors(runs: list[Anchor], gap_cost: float) -> tuple[list[float]
     return scores, previous
 
 
-def _extend(
-    text: Words, source: Words, x: int, y: int, way: int, penalty: float, drop: float
-) -> tuple[int, int, int]:
-    """Where the best alignment from (x, y) in one direction stops in each text, and its edits.
+def _extend(text: Words, source: Words, penalty: float, drop: float) -> tuple[int, int, int]:
+    """The lengths of the two starts that align best, and the edits between them.
 
     Zhang et al., "A greedy algorithm for aligning DNA sequences" (2000): with each further edit,
     slide along every diagonal while words are equal. Give up paths that fall `drop` below the best.
     """
-    room, source_room = (len(text) - x, len(source) - y) if way > 0 else (x + 1, y + 1)
-    best_score, best = 0.0, (x, y, 0)
-    front = {0: (0, 0)}
+    same = next(compress(count(), map(ne, text, source)), min(len(text), len(source)))
+    best_score, best = same, (same, same, 0)
+    # Edits can pay off only if some run of equal words beyond them is worth more than one.
+    worthwhile = int(penalty) + 1
+    if set(_runs(source[same:], worthwhile)).isdisjoint(_runs(text[same:], worthwhile)):
+        return best
+    front = {0: (same, same)}
     for edits in count():
         following: dict[int, tuple[int, int]] = {}
         for shift, (start, equal) in front.items():
-            i, limit = start, min(room, source_room - shift)
-            while i < limit and text[x + way * i] == source[y + way * (i + shift)]:
+            i, limit = start, min(len(text), len(source) - shift)
+            while i < limit and text[i] == source[i + shift]:
                 i += 1
             equal += i - start
             score = equal - penalty * edits
             if i > limit or score < best_score - drop:
                 continue
             if score > best_score:
-                best_score, best = score, (x + way * i, y + way * (i + shift), edits)
+                best_score, best = score, (i, i + shift, edits)
             for moved, advanced in ((shift, i + 1), (shift - 1, i + 1), (shift + 1, i)):
                 following[moved] = max(following.get(moved, (0, 0)), (advanced, equal))
         if not following:
             return best
         front = following
+
+
+def _runs(words: Words, length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*[words[shift:] for shift in range(length)])

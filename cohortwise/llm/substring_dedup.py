@@ -11,6 +11,7 @@ from the first are joined once more among themselves, on the whole `min_words` f
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from cohortwise.llm import text as T
 from cohortwise.llm.frames import document_key, look_up, store, use_small_batches
-from cohortwise.llm.kernels.chaining import align, collinear_chains, minimizers, word_hashes
+from cohortwise.llm.kernels.chaining import Anchor, align, collinear_chains, minimizers, word_hashes
 from cohortwise.operators.skew import attach
 
 ALIGNMENT = ("start", "end", "source_start", "source_end", "edits")
@@ -166,7 +167,7 @@ def _chains(matches: DataFrame, search: Search) -> DataFrame:
 
     @F.arrow_udf("array<array<array<int>>>")
     def chained(pairs: pa.Array) -> pa.Array:
-        return pa.array([chains_of(anchors.as_py()) for anchors in pairs], _CHAINS)
+        return pa.array([chains_of(anchors) for anchors in _anchor_lists(pairs)], _CHAINS)
 
     def place(doc_id: str, side: int) -> Column:
         first, last = F.col("chain")[0], F.element_at("chain", -1)
@@ -226,8 +227,8 @@ def _alignments(chains: DataFrame, excerpts: DataFrame, search: Search) -> DataF
         ]
 
     @F.arrow_udf("array<array<int>>")
-    def aligned(*columns: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in columns))
+    def aligned(chain: pa.Array, *columns: pa.Array) -> pa.Array:
+        rows = zip(_anchor_lists(chain), *(column.to_pylist() for column in columns))
         return pa.array([passages_of(*row) for row in rows], _CHAINS.value_type)
 
     sources = excerpts.toDF("source_place", "source_key", "source_words")
@@ -244,3 +245,9 @@ def _alignments(chains: DataFrame, excerpts: DataFrame, search: Search) -> DataF
         )
         .distinct()
     )
+
+
+def _anchor_lists(column: pa.ListArray) -> Iterator[list[Anchor]]:
+    """Like `to_pylist`, which takes many times longer on nested lists."""
+    anchors = batched(column.flatten().flatten().to_numpy().tolist(), 3)
+    return (list(islice(anchors, n)) for n in column.value_lengths().to_pylist())
