@@ -69,13 +69,12 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and if it exceeds the context, from a cold cache."""
-    cache_dir = scratch_dir(spark, "token-counts")
-    return count_tokens(Corpus(spark, sf_dir).documents, bpe.tokenizer_path(), cache_dir).select(
-        "doc_id",
-        F.octet_length(whole_text("text")).cast("bigint").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > recipe.CONTEXT_TOKENS).alias("over_limit"),
-    )
+    # Measuring first leaves the final join no use for the texts, so it does not shuffle them.
+    n_bytes = F.octet_length(whole_text("text")).cast("bigint")
+    docs = Corpus(spark, sf_dir).documents.withColumn("n_bytes", n_bytes)
+    counted = count_tokens(docs, bpe.tokenizer_path(), scratch_dir(spark, "token-counts"))
+    over_limit = F.col("n_tokens") > recipe.CONTEXT_TOKENS
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
