@@ -115,10 +115,13 @@ def _sweep(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
         for depth in range(1, height + 1)
     }
     stops = probes.withColumns({"point": F.col("key").cast("binary"), "step": F.lit(0)}).drop("key")
-    swept = running_sums(stops.unionByName(edges, allowMissingColumns=True), order, slots)
+    # Sorting by the other columns too lets the probes of one hot key fill many slices.
+    carried = probes.drop("key").columns
+    events = stops.unionByName(edges, allowMissingColumns=True)
+    swept = running_sums(events, [*order, *carried], slots)
     key = F.col("point").cast("string")
     stack = F.transform(F.array_remove(F.array(*slots), 0), lambda length: F.left(key, length))
-    return swept.where(step == 0).select(*probes.drop("key").columns, stack.alias("stack"))
+    return swept.where(step == 0).select(*carried, stack.alias("stack"))
 
 
 def _host_key(host: Column) -> Column:
