@@ -65,22 +65,27 @@ def fit_logistic(examples: pa.ListArray, inputs: np.ndarray, labels: np.ndarray)
 
 
 def _telling_features(examples: pa.ListArray, labels: np.ndarray) -> pa.Array:
-    coded = examples.flatten().dictionary_encode()
-    codes = coded.indices.to_numpy()
-    is_positive = labels.repeat(examples.value_lengths().to_numpy())
-    seen = np.bincount(codes)
-    positive = np.bincount(codes[is_positive], minlength=len(seen))
+    n, n_positive = len(examples.flatten()), examples.value_lengths().to_numpy()[labels].sum()
+    features, seen = _repeated(np.sort(examples.flatten()))
+    in_positives = np.sort(examples.filter(labels).flatten())
+    positive = in_positives.searchsorted(features, "right") - in_positives.searchsorted(features)
 
     def likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         shares = ((count, count / np.maximum(trials, 1)) for count in (hits, trials - hits))
         return sum(count * np.log(np.where(count > 0, share, 1)) for count, share in shares)
 
-    n, n_positive = len(codes), is_positive.sum()
     apart = likelihood(positive, seen) + likelihood(n_positive - positive, n - seen)
     evidence = 2 * (apart - likelihood(n_positive, n))
     passed = np.flatnonzero(evidence >= MIN_EVIDENCE)
     best_first = passed[np.argsort(-evidence[passed], kind="stable")]
-    return coded.dictionary.take(best_first[:MAX_FEATURES])
+    return pa.array(features[best_first[:MAX_FEATURES]])
+
+
+def _repeated(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than once, and how often. The others are too many to weigh."""
+    is_repeat = ordered[1:] == ordered[:-1]
+    values = ordered[1:][is_repeat & ~np.append(False, is_repeat)[:-1]]
+    return values, ordered.searchsorted(values, "right") - ordered.searchsorted(values)
 
 
 def _occurrences(examples: pa.ListArray, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:

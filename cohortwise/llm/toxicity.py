@@ -147,7 +147,7 @@ def _training_sample(
     too_much = sizes["digest"].to_numpy()[np.cumsum(sizes[1].to_numpy()) > max_entries]
     if len(too_much):
         examples = examples.where(F.col("digest") < int(too_much[0]))
-    return examples.toArrow().sort_by("digest")
+    return examples.orderBy("digest").toArrow().combine_chunks()
 
 
 def _out_of_fold(
