@@ -51,7 +51,9 @@ def look_up(
     drop their own repeats first, and the join reuses that shuffle.
     """
     own, found = (_unused_name(rows, stem) for stem in ("key", "fact"))
-    keyed, fact = rows.withColumn(own, key), F.col(found)
+    # A cast inside the join, even of nullability alone, would hide how the rows are partitioned.
+    key_type = facts.schema["key"].dataType.simpleString()
+    keyed, fact = rows.withColumn(own, key.cast(key_type)), F.col(found)
     equal = F.col(own) == fact["key"]
     if once:
         turn = F.row_number().over(Window.partitionBy(own).orderBy(_row_hash(rows)))
