@@ -59,11 +59,14 @@ class PrefixMaxima:
         return best
 
 
-def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> Iterator[list[Anchor]]:
+def collinear_chains(
+    anchors: Sequence[Anchor], gap_cost: float, min_words: int
+) -> Iterator[list[Anchor]]:
     """Chains of anchors that advance in both texts, best first.
 
     A chain scores the words of its anchors, less `gap_cost` for each word that it skips in either
-    text. Each anchor is used once, and a chain that adds no word of the text is left out.
+    text. Each anchor is used once, and a chain that adds no word of the text is left out. A run of
+    `min_words` is a passage by itself, so it never gives way to shorter ones, which may not align.
     """
     runs = _merge_diagonals(anchors)
     if len(runs) == 1:
@@ -72,15 +75,18 @@ def collinear_chains(anchors: Sequence[Anchor], gap_cost: float) -> Iterator[lis
     scores, previous = _best_predecessors(runs, gap_cost)
     unused = set(range(len(runs)))
     covered = bytearray(max(x + length for x, _, length in runs))
+    proven = covered.copy()
     for run in sorted(unused, key=lambda i: (-scores[i], i)):
         chain = []
         while run in unused:
             unused.remove(run)
             chain.append(runs[run])
             run = previous[run]
-        if any(0 in covered[x : x + length] for x, _, length in chain):
+        if any(0 in (covered if n < min_words else proven)[x : x + n] for x, _, n in chain):
             for x, _, length in chain:
                 covered[x : x + length] = b"\1" * length
+                if length >= min_words:
+                    proven[x : x + length] = b"\1" * length
             yield chain[::-1]
 
 

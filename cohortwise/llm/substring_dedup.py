@@ -5,8 +5,9 @@
 3. The matches of two texts are chained in order, with a cost for gaps.
 4. The words around each chain are fetched from both texts and aligned.
 
-A seed can first occur in a text that shares nothing else. So occurrences that continue differently
-from the first are joined once more among themselves, on the whole `min_words` from the seed on.
+A seed can first occur at a place that shares nothing else. So occurrences that continue differently
+from the first, also those in its own text, are joined once more among themselves, on the whole
+`min_words` from the seed on.
 """
 
 from collections.abc import Iterator
@@ -35,8 +36,8 @@ class Search:
     """What counts as a shared passage, and how closely texts are searched.
 
     A verbatim repeat of `min_words + window - 1` words is always found. So is one of `min_words`,
-    unless all its seeds first occur in texts that hold only a fragment of it. An edited passage is
-    found if two of its seeds are intact.
+    unless all its seeds first occur in mere fragments of it. An edited passage is found if two of
+    its seeds are intact.
 
     min_words: the shortest passage. Words are split at ASCII white space and compared exactly.
     min_identity: the least share of equal words among the equal words and the edits.
@@ -140,15 +141,17 @@ def _matches(seeds: DataFrame, search: Search) -> DataFrame:
 
     def with_first(occurrences: DataFrame, keys: list[str]) -> DataFrame:
         first = F.min(F.struct("doc_id", "at", "context")).alias("first")
-        joined = attach(occurrences, occurrences.groupBy(*keys).agg(first), keys)
-        return joined.where(F.col("first.doc_id") < F.col("doc_id"))
+        return attach(occurrences, occurrences.groupBy(*keys).agg(first), keys)
 
-    repeated = seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed")
-    by_seed = store(with_first(store(attach(seeds, repeated, ["seed"], "left_semi")), ["seed"]))
     has_context, is_alike = F.col("context") != 0, F.col("context") == F.col("first.context")
-    strays = by_seed.where(has_context & ~is_alike).drop("first")
+    is_match, is_stray = F.col("first.doc_id") < F.col("doc_id"), has_context & ~is_alike
+    repeated = seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed")
+    shared = store(attach(seeds, repeated, ["seed"], "left_semi"))
+    by_seed = store(with_first(shared, ["seed"]).where(is_match | is_stray))
+    by_context = with_first(by_seed.where(is_stray).drop("first"), ["seed", "context"])
+    matches = by_seed.unionByName(by_context).where(is_match)
     length = F.when(has_context & is_alike, search.min_words).otherwise(search.seed_words)
-    return by_seed.unionByName(with_first(strays, ["seed", "context"])).select(
+    return matches.select(
         "doc_id",
         F.col("first.doc_id").alias("source_id"),
         F.array("at", "first.at", length).alias("anchor"),
@@ -162,7 +165,7 @@ def _chains(matches: DataFrame, search: Search) -> DataFrame:
     """
 
     def chains_of(anchors: list) -> list:
-        chains = collinear_chains(anchors, search.gap_cost)
+        chains = collinear_chains(anchors, search.gap_cost, search.min_words)
         return [chain for chain in chains if sum(run[2] for run in chain) > search.seed_words]
 
     @F.arrow_udf("array<array<array<int>>>")

@@ -30,12 +30,18 @@ def test_the_tree_finds_the_chain_that_trying_all_predecessors_does():
                 if a + n <= x and b + n <= y
             ]
             best.append(length + max([0, *gains]))
-        chain = next(collinear_chains(anchors, 0.1))
+        chain = next(collinear_chains(anchors, 0.1, min_words=50))
         gaps = [(x - a - n, y - b - n) for (a, b, n), (x, y, _) in zip(chain, chain[1:])]
         assert all(min(gap) >= 0 for gap in gaps)
         assert sum(n for _, _, n in chain) - 0.1 * sum(map(sum, gaps)) == pytest.approx(max(best))
 
 
+def test_a_whole_passage_gives_way_only_to_another_whole_one():
+    fragments, whole, again = [(0, 0, 35), (35, 60, 35)], (5, 500, 55), (6, 900, 52)
+    chains = collinear_chains([*fragments, whole, again], 0.1, min_words=50)
+    assert list(chains) == [fragments, [whole]]
+
+
 def test_an_alignment_counts_the_edit_distance():
     rng = random.Random(10)
     for _ in range(30):
@@ -49,7 +55,7 @@ def test_an_alignment_counts_the_edit_distance():
 
 EDITED = words(2, 150)
 EDITED[120:122], EDITED[80:80], EDITED[40] = [], ["inserted"], "changed"
-MOSAIC = words(3, 70)
+MOSAIC, PREVIEWED = words(3, 70), words(6, 70)
 LONG = prose(4, 40_000)
 ROWS = [
     *enumerate(corpora.ODD_TEXTS * 2),
@@ -62,6 +68,9 @@ ROWS = [
     (31, " ".join(MOSAIC[30:] + words(31, 30))),
     (32, " ".join(MOSAIC)),
     (33, " ".join(["own", *MOSAIC])),
+    # Here the fragments stand in the first holder itself, ahead of the whole passage.
+    (34, " ".join(PREVIEWED[:40] + words(34, 30) + PREVIEWED[30:] + words(35, 30) + PREVIEWED)),
+    (35, " ".join(["own", *PREVIEWED])),
     (40, LONG),
     (41, f"{LONG} tail"),
     (41, f"{LONG} tail"),
@@ -84,7 +93,7 @@ def found(spark):
 
 
 def test_repeats_go_and_everything_else_stays(found):
-    shortened = {21: "  before\nafter  ", 23: "start end", 33: "own ", 51: "end"}
+    shortened = {21: "  before\nafter  ", 23: "start end", 33: "own ", 35: "own ", 51: "end"}
     shortened |= {100 + n: f"first{n} last{n}" for n in range(1, 300)}
     shortened |= {1000 + n: f"{prose(1000 + n, n % 31)} x{n}" for n in range(1, 200, 2)}
     expected = [(i, "tail" if t == f"{LONG} tail" else shortened.get(i, t)) for i, t in ROWS]
@@ -106,6 +115,25 @@ def test_a_common_passage_makes_one_match_per_copy(found):
     assert next(row.n_shared for row in found[1] if row.doc_id == 100) == 299
 
 
+def test_no_long_repeat_hides_among_texts_made_of_the_same_few_lines(spark):
+    rng, search = random.Random(11), Search()
+    lines = [words(70 + no, rng.randint(9, 25)) for no in range(7)]
+    texts = [sum(rng.choices(lines, k=12), []) for _ in range(80)]
+    passages = find_passages(corpora.documents(spark, map(" ".join, texts)), search).collect()
+    for row in passages:
+        source = texts[row.source_id][row.source_start : row.source_end]
+        assert edit_distance(texts[row.doc_id][row.start : row.end], source) <= row.edits
+    sure, first_holder, n_repeats = search.min_words + search.window - 1, {}, 0
+    for doc_id, text in enumerate(texts):
+        own = [row for row in passages if row.doc_id == doc_id]
+        for at in range(len(text) - sure + 1):
+            if first_holder.setdefault(tuple(text[at : at + sure]), doc_id) < doc_id:
+                n_repeats += 1
+                overlaps = (min(row.end, at + sure) - max(row.start, at) for row in own)
+                assert max(overlaps, default=0) >= search.min_words
+    assert n_repeats > 500
+
+
 def test_seeds_too_sparse_for_the_shortest_passage_are_refused():
     with pytest.raises(ValueError, match="two windows"):
         Search(min_words=20)
