@@ -11,6 +11,8 @@ MAX_FEATURES = 1000
 MIN_EVIDENCE = 10.83
 L1_PENALTY = 0.5
 SWEEPS = 30
+# Added to every length. Near zero a logarithm falls so steeply that brevity alone would decide.
+LENGTH_OFFSET = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,7 +99,7 @@ def _occurrences(examples: pa.ListArray, features: pa.Array) -> tuple[np.ndarray
 
 
 def _with_length(inputs: np.ndarray, examples: pa.ListArray) -> np.ndarray:
-    return np.column_stack([inputs, np.log1p(examples.value_lengths().to_numpy())])
+    return np.column_stack([inputs, np.log(LENGTH_OFFSET + examples.value_lengths().to_numpy())])
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortwise.llm import toxicity
+from cohortwise.llm.kernels.logistic import fit_logistic
 from cohortwise.llm.tables import Corpus
 from cohortwise.llm.toxicity import drop_toxic, fit_chain, score
 from tests.llm import corpora
@@ -73,6 +76,19 @@ def test_only_rejected_categories_drop_rows(spark, chain):
     assert corpora.kept_clashing_columns(kept)
 
 
+def test_brevity_alone_does_not_make_a_text_toxic():
+    """Telling words also stray into long clean texts, so length counts against toxicity."""
+    rng = np.random.default_rng(4)
+    is_toxic = rng.random(1500) < 0.15
+    bags = [
+        [*rng.integers(0, 20_000, rng.integers(150, 2000)), *rng.integers(0, 20, 4 * toxic)]
+        for toxic in is_toxic
+    ]
+    model = fit_logistic(pa.array(bags), np.empty((len(bags), 0)), is_toxic)
+    empty, short, rude = model.predict(pa.array([[], [500, 501], [1, 2, 3, 4]]), np.empty((3, 0)))
+    assert model.input_weights[0] < 0 and max(empty, short) < 0.5 < rude
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = corpora.documents(spark, INSULTS)
     untrained = fit_chain(docs, corpora.frame(spark, [], LABELS), CATEGORIES)
