@@ -6,8 +6,7 @@ of a text equal those from position y of its source.
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import compress, count
-from operator import ne
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -16,6 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 Words = Sequence[int]
 Anchor = tuple[int, int, int]
 
+# Up to this many words, searching the rest of two texts for a common run is cheaper than edits.
+_SHORT_REST = 128
+
 
 def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(crc32, text.split()), "<u4")
@@ -96,15 +98,16 @@ def align(
     """(start, end, source_start, source_end, edits) of the alignments along a chain.
 
     Each anchor that no alignment has passed yet is extended both ways. Equal words score 1 and
-    edits cost `penalty`, so no alignment has more than one edit for that many equal words.
+    edits cost `penalty`, so no alignment has more than one edit for that many equal words. An
+    extension reads little beyond what it aligns, however long the texts are.
     """
-    reached = 0
+    backwards, n, m = (text[::-1], source[::-1]), len(text), len(source)
+    end = 0
     for x, y, length in chain:
-        if x + length > reached:
-            back, source_back, before = _extend(text[:x][::-1], source[:y][::-1], penalty, drop)
-            ahead, source_ahead, after = _extend(text[x:], source[y:], penalty, drop)
-            reached = x + ahead
-            yield x - back, reached, y - source_back, y + source_ahead, before + after
+        if x + length > end:
+            back, source_back, before = _extend(*backwards, n - x, m - y, penalty, drop)
+            end, source_end, after = _extend(text, source, x, y, penalty, drop)
+            yield n - back, end, m - source_back, source_end, before + after
 
 
 def _merge_diagonals(anchors: Sequence[Anchor]) -> list[Anchor]:
@@ -142,33 +145,44 @@ def _best_predecessors(runs: list[Anchor], gap_cost: float) -> tuple[list[float]
     return scores, previous
 
 
-def _extend(text: Words, source: Words, penalty: float, drop: float) -> tuple[int, int, int]:
-    """The lengths of the two starts that align best, and the edits between them.
+def _extend(
+    text: Words, source: Words, x: int, y: int, penalty: float, drop: float
+) -> tuple[int, int, int]:
+    """Where the best alignment from positions x and y ends in each text, and its edits.
 
     Zhang et al., "A greedy algorithm for aligning DNA sequences" (2000): with each further edit,
     slide along every diagonal while words are equal. Give up paths that fall `drop` below the best.
     """
-    same = next(compress(count(), map(ne, text, source)), min(len(text), len(source)))
-    best_score, best = same, (same, same, 0)
+    n, m = len(text), len(source)
+
+    def slide(i: int, shift: int) -> int:
+        limit = min(n, m - shift)
+        while i < limit and text[i] == source[i + shift]:
+            i += 1
+        return i
+
+    same = slide(x, y - x) - x
+    x, y = x + same, y + same
+    best_score, best = same, (x, y, 0)
     # Edits can pay off only if some run of equal words beyond them is worth more than one.
     worthwhile = int(penalty) + 1
-    if set(_runs(source[same:], worthwhile)).isdisjoint(_runs(text[same:], worthwhile)):
+    is_short = max(n - x, m - y) <= _SHORT_REST
+    if is_short and set(_runs(source[y:], worthwhile)).isdisjoint(_runs(text[x:], worthwhile)):
         return best
-    front = {0: (same, same)}
+    front = {y - x: (x, same)}
     for edits in count():
         following: dict[int, tuple[int, int]] = {}
         for shift, (start, equal) in front.items():
-            i, limit = start, min(len(text), len(source) - shift)
-            while i < limit and text[i] == source[i + shift]:
-                i += 1
+            i = slide(start, shift)
             equal += i - start
             score = equal - penalty * edits
-            if i > limit or score < best_score - drop:
+            if i > n or i + shift > m or score < best_score - drop:
                 continue
             if score > best_score:
                 best_score, best = score, (i, i + shift, edits)
             for moved, advanced in ((shift, i + 1), (shift - 1, i + 1), (shift + 1, i)):
-                following[moved] = max(following.get(moved, (0, 0)), (advanced, equal))
+                if moved not in following or following[moved] < (advanced, equal):
+                    following[moved] = advanced, equal
         if not following:
             return best
         front = following

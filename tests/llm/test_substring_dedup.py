@@ -53,6 +53,24 @@ def test_an_alignment_counts_the_edit_distance():
         assert list(align(text, source, [(5, 5, 8)], penalty=4, drop=26)) == [expected]
 
 
+def test_a_long_copy_with_many_breaks_is_read_only_a_few_times():
+    n_read = 0
+
+    class Watched(list):
+        def __getitem__(self, at):
+            nonlocal n_read
+            found = super().__getitem__(at)
+            n_read += len(found) if isinstance(at, slice) else 1
+            return Watched(found) if isinstance(at, slice) else found
+
+    source = Watched(range(30_000))
+    text = Watched(word if word % 100 < 80 else -1 for word in source)
+    starts = range(0, len(source), 100)
+    found = align(text, source, [(at + 5, at + 5, 8) for at in starts], penalty=4, drop=26)
+    assert list(found) == [(at, at + 80, at, at + 80, 0) for at in starts]
+    assert n_read < 10 * len(source)
+
+
 EDITED = words(2, 150)
 EDITED[120:122], EDITED[80:80], EDITED[40] = [], ["inserted"], "changed"
 MOSAIC, PREVIEWED = words(3, 70), words(6, 70)
