@@ -179,6 +179,7 @@ def _chains(matches: DataFrame, search: Search) -> DataFrame:
             F.col(doc_id).alias("doc_id"),
             F.greatest(first[side] - margin, F.lit(0)).alias("start"),
             (last[side] + last[2] + margin).alias("end"),
+            F.lit(side == 1).alias("is_source"),
         )
 
     return (
@@ -234,8 +235,9 @@ def _alignments(chains: DataFrame, excerpts: DataFrame, search: Search) -> DataF
         rows = zip(_anchor_lists(chain), *(column.to_pylist() for column in columns))
         return pa.array([passages_of(*row) for row in rows], _CHAINS.value_type)
 
-    sources = excerpts.toDF("source_place", "source_key", "source_words")
-    both = attach(attach(chains, sources, ["source_place"]), excerpts, ["place"])
+    is_source = F.col("place.is_source")
+    sources = excerpts.where(is_source).toDF("source_place", "source_key", "source_words")
+    both = attach(attach(chains, sources, ["source_place"]), excerpts.where(~is_source), ["place"])
     found = aligned("chain", "words", "place.start", "source_words", "source_place.start")
     return (
         both.withColumn("found", F.explode(found))
