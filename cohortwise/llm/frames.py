@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share. None gathers a group in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from cohortwise.llm.text import whole_text
 from cohortwise.operators.components import connected_components
 from cohortwise.operators.skew import attach
 from cohortwise.runtime.scratch import materialize
-from cohortwise.runtime.session import by_default
+from cohortwise.runtime.session import SQL_DEFAULTS, by_default
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_HASHED_BYTES = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -30,6 +32,11 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "2m")
 
 
+def hashing_small_sides(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, join without sorting where all parts of one side are measured to be small."""
+    return by_default(spark, _HASHED_BYTES, SQL_DEFAULTS[_HASHED_BYTES])
+
+
 def document_key(id_col: str, text_col: str, *other_cols: str) -> Column:
     """struct(id, version), which tells documents apart even if their ids are null or repeat."""
     version = F.xxhash64(whole_text(text_col), *other_cols)

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cohortwise.llm import text as T
-from cohortwise.llm.frames import document_key, look_up, store, use_small_batches
+from cohortwise.llm.frames import (
+    document_key,
+    hashing_small_sides,
+    look_up,
+    store,
+    use_small_batches,
+)
 from cohortwise.llm.kernels.chaining import Anchor, align, collinear_chains, minimizers, word_hashes
 from cohortwise.operators.skew import attach
 
@@ -75,8 +81,9 @@ def find_passages(
     key, text = document_key(id_col, text_col), T.whole_text(text_col).cast("binary")
     texts = docs.select(F.col(id_col).cast("bigint"), key, text).toDF("doc_id", "key", "text")
     texts = texts.where(F.col("doc_id").isNotNull())
-    chains = store(_chains(_matches(store(_seeds(texts, search)), search), search))
-    return store(_alignments(chains, store(_excerpts(texts, chains)), search))
+    with hashing_small_sides(docs.sparkSession):
+        chains = store(_chains(_matches(store(_seeds(texts, search)), search), search))
+        return store(_alignments(chains, store(_excerpts(texts, chains)), search))
 
 
 def remove_passages(
