@@ -23,10 +23,10 @@ def attach(
     """Join per-key facts to rows, in a form whose hot keys adaptive execution can split.
 
     Spark leaves a skewed join alone if either side was just aggregated by the join keys, or if the
-    next step groups by them. Joining on the keys' hash as well makes the join's partitioning its
-    own, which lifts both limits. A side that proves small is still broadcast.
+    next step groups by them. Joining on one bit of the keys' hash as well makes the join's
+    partitioning its own, which lifts both limits. A side that proves small is still broadcast.
     """
-    hashed = {"key_hash": F.xxhash64(*keys)}
+    hashed = {"key_hash": F.xxhash64(*keys) < 0}
     joined = rows.withColumns(hashed).join(summary.withColumns(hashed), [*keys, *hashed], how)
     return joined.drop(*hashed)
 
