@@ -167,7 +167,7 @@ def _extend(
     # Edits can pay off only if some run of equal words beyond them is worth more than one.
     worthwhile = int(penalty) + 1
     is_short = max(n - x, m - y) <= _SHORT_REST
-    if is_short and set(_runs(source[y:], worthwhile)).isdisjoint(_runs(text[x:], worthwhile)):
+    if is_short and not _share_a_run(text[x:], source[y:], worthwhile):
         return best
     front = {y - x: (x, same)}
     for edits in count():
@@ -188,5 +188,13 @@ def _extend(
         front = following
 
 
+def _share_a_run(text: Words, source: Words, length: int) -> bool:
+    """Single words settle most cases, at a fraction of the cost of comparing runs."""
+    is_known = bytes(map(set(source).__contains__, text))
+    if b"\1" * length not in is_known:
+        return False
+    return not set(_runs(source, length)).isdisjoint(_runs(text, length))
+
+
 def _runs(words: Words, length: int) -> Iterator[tuple[int, ...]]:
     return zip(*[words[shift:] for shift in range(length)])
