@@ -10,7 +10,6 @@ from itertools import count
 from zlib import crc32
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 Words = Sequence[int]
 Anchor = tuple[int, int, int]
@@ -31,14 +30,16 @@ def minimizers(
     A run of words is hashed as their sum weighed by the random `factors`. The context is the run of
     as many words as there are factors; it is 0 where the text ends sooner.
     """
-    seeds = np.correlate(words, factors[:seed_words])
-    contexts = np.zeros(len(seeds), np.int32)
-    contexts[: len(words) - len(factors) + 1] = np.correlate(words, factors) >> 32 | 1
-    lowest = sliding_window_view(seeds, window).argmin(axis=1)
+    words = words.astype(np.uint64)
+    seeds = _windows(words, seed_words) @ factors[:seed_words]
+    lowest = _windows(seeds, window).argmin(axis=1)
     is_chosen = np.zeros(len(seeds), bool)
     is_chosen[lowest + np.arange(len(lowest))] = True
     at = np.flatnonzero(is_chosen)
-    return at.astype(np.int32), seeds[at].view(np.int64), contexts[at]
+    runs, contexts = _windows(words, len(factors)), np.zeros(len(at), np.int32)
+    n_whole = at.searchsorted(len(runs))
+    contexts[:n_whole] = runs[at[:n_whole]] @ factors >> 32 | 1
+    return at.astype(np.int32), seeds[at].view(np.int64), contexts
 
 
 class PrefixMaxima:
@@ -110,6 +111,12 @@ def align(
             yield n - back, end, m - source_back, source_end, before + after
 
 
+def _windows(values: np.ndarray, length: int) -> np.ndarray:
+    """Like `sliding_window_view`, whose checks take longer than the work on a short text."""
+    shape = len(values) - length + 1, length
+    return np.ndarray(shape, values.dtype, values, strides=values.strides * 2)
+
+
 def _merge_diagonals(anchors: Sequence[Anchor]) -> list[Anchor]:
     """The anchors by position, with those that touch on one diagonal made into one."""
     runs: list[Anchor] = []
