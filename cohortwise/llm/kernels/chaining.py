@@ -22,24 +22,36 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(crc32, text.split()), "<u4")
 
 
+def run_hashes(words: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each run of as many words as there are random `factors`, as its sum weighed by them."""
+    return _windows(words.astype(np.uint64, copy=False), len(factors)) @ factors
+
+
 def minimizers(
     words: np.ndarray, seed_words: int, window: int, factors: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The position and hash of the lowest seed in each window, and the hash of its context.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The position, hash, context and stretch of the lowest seed in each window.
 
-    A run of words is hashed as their sum weighed by the random `factors`. The context is the run of
-    as many words as there are factors; it is 0 where the text ends sooner.
+    Each run of as many words as there are `factors` belongs to the seed of its first window. The
+    context hashes the words from the seed on that any such run holds. The stretch stands for all
+    runs of the seed: their hash, followed by two digits in base `window`, which say how far ahead
+    of the seed the first run starts and how many follow it. Both are 0 for a seed without runs.
     """
     words = words.astype(np.uint64)
-    seeds = _windows(words, seed_words) @ factors[:seed_words]
-    lowest = _windows(seeds, window).argmin(axis=1)
-    is_chosen = np.zeros(len(seeds), bool)
-    is_chosen[lowest + np.arange(len(lowest))] = True
-    at = np.flatnonzero(is_chosen)
-    runs, contexts = _windows(words, len(factors)), np.zeros(len(at), np.int32)
-    n_whole = at.searchsorted(len(runs))
-    contexts[:n_whole] = runs[at[:n_whole]] @ factors >> 32 | 1
-    return at.astype(np.int32), seeds[at].view(np.int64), contexts
+    seeds, runs = run_hashes(words, factors[:seed_words]), run_hashes(words, factors)
+    chosen = _windows(seeds, window).argmin(axis=1)
+    chosen += np.arange(len(chosen))
+    is_new = np.ones(len(chosen) + 1, bool)
+    is_new[1:-1] = chosen[1:] != chosen[:-1]
+    bounds = is_new.nonzero()[0]
+    at, n = chosen[bounds[:-1]], bounds.searchsorted(len(runs))
+    starts, ends = bounds[:n], np.minimum(bounds[1 : n + 1], len(runs))
+    contexts, stretches = np.zeros(len(at), np.int32), np.zeros(len(at), np.int64)
+    context_words = len(factors) - window + 1
+    contexts[:n] = _windows(words, context_words)[at[:n]] @ factors[:context_words] >> 32 | 1
+    hashes = (np.add.reduceat(runs, starts) >> 32).view(np.int64)
+    stretches[:n] = (hashes * window + at[:n] - starts) * window + ends - starts - 1
+    return at.astype(np.int32), seeds[at].view(np.int64), contexts, stretches
 
 
 class PrefixMaxima:

@@ -6,8 +6,9 @@
 4. The words around each chain are fetched from both texts and aligned.
 
 A seed can first occur at a place that shares nothing else. So occurrences that continue differently
-from the first, also those in its own text, are joined once more among themselves, on the whole
-`min_words` from the seed on.
+from the first, also those in its own text, are joined once more among themselves, on the
+`context_words` from the seed on. Where even that partner differs around the seed, every run of
+`min_words` there is joined to its own first occurrence.
 """
 
 from collections.abc import Iterator
@@ -28,7 +29,14 @@ from cohortwise.llm.frames import (
     store,
     use_small_batches,
 )
-from cohortwise.llm.kernels.chaining import Anchor, align, collinear_chains, minimizers, word_hashes
+from cohortwise.llm.kernels.chaining import (
+    Anchor,
+    align,
+    collinear_chains,
+    minimizers,
+    run_hashes,
+    word_hashes,
+)
 from cohortwise.operators.skew import attach
 
 ALIGNMENT = ("start", "end", "source_start", "source_end", "edits")
@@ -41,9 +49,8 @@ _CHAINS = pa.list_(pa.list_(pa.list_(pa.int32())))
 class Search:
     """What counts as a shared passage, and how closely texts are searched.
 
-    A verbatim repeat of `min_words + window - 1` words is always found. So is one of `min_words`,
-    unless all its seeds first occur in mere fragments of it. An edited passage is found if two of
-    its seeds are intact.
+    A verbatim repeat of `min_words` is always found. An edited passage is found if two of its seeds
+    are intact.
 
     min_words: the shortest passage. Words are split at ASCII white space and compared exactly.
     min_identity: the least share of equal words among the equal words and the edits.
@@ -65,6 +72,11 @@ class Search:
         if not 0 < self.min_identity < 1:
             raise ValueError("min_identity must lie between 0 and 1.")
 
+    @property
+    def context_words(self) -> int:
+        """The words that the shortest passage is sure to hold from its first seed on."""
+        return self.min_words - self.window + 1
+
 
 def find_passages(
     docs: DataFrame, search: Search = Search(), id_col: str = "doc_id", text_col: str = "text"
@@ -82,7 +94,7 @@ def find_passages(
     texts = docs.select(F.col(id_col).cast("bigint"), key, text).toDF("doc_id", "key", "text")
     texts = texts.where(F.col("doc_id").isNotNull())
     with hashing_small_sides(docs.sparkSession):
-        chains = store(_chains(_matches(store(_seeds(texts, search)), search), search))
+        chains = store(_chains(_matches(texts, store(_seeds(texts, search)), search), search))
         return store(_alignments(chains, store(_excerpts(texts, chains)), search))
 
 
@@ -125,8 +137,12 @@ def remove_passages(
     return look_up(docs, document_key(id_col, text_col), disjoint, outputs)
 
 
+def _factors(search: Search) -> np.ndarray:
+    return np.array([xxh64_intdigest(b"", i) | 1 for i in range(search.min_words)], np.uint64)
+
+
 def _seeds(texts: DataFrame, search: Search) -> DataFrame:
-    factors = np.array([xxh64_intdigest(b"", i) | 1 for i in range(search.min_words)], np.uint64)
+    factors = _factors(search)
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,38 +153,95 @@ def _seeds(texts: DataFrame, search: Search) -> DataFrame:
                     found.append((np.full(len(columns[0]), doc_id), *columns))
             if found:
                 columns = [np.concatenate(column) for column in zip(*found)]
-                yield pa.record_batch(columns, ["doc_id", "at", "seed", "context"])
+                yield pa.record_batch(columns, ["doc_id", "at", "seed", "context", "stretch"])
 
-    schema = "doc_id bigint, at int, seed bigint, context int"
+    schema = "doc_id bigint, at int, seed bigint, context int, stretch bigint"
     return texts.select("doc_id", "text").mapInArrow(seed, schema)
 
 
-def _matches(seeds: DataFrame, search: Search) -> DataFrame:
-    """(doc_id, source_id, anchor) for each seed that occurs in an earlier document."""
+def _matches(texts: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
+    """(doc_id, source_id, anchor) for each seed that occurs in an earlier document.
+
+    Each repeated run of `min_words` lies within one anchor to the first document that holds it.
+    """
 
-    def with_first(occurrences: DataFrame, keys: list[str]) -> DataFrame:
-        first = F.min(F.struct("doc_id", "at", "context")).alias("first")
+    def with_first(occurrences: DataFrame, keys: list[str], *facts: str) -> DataFrame:
+        first = F.min(F.struct("doc_id", "at", *facts)).alias("first")
         return attach(occurrences, occurrences.groupBy(*keys).agg(first), keys)
 
-    has_context, is_alike = F.col("context") != 0, F.col("context") == F.col("first.context")
-    is_match, is_stray = F.col("first.doc_id") < F.col("doc_id"), has_context & ~is_alike
+    def partnered(occurrences: DataFrame, keys: list[str]) -> DataFrame:
+        return store(with_first(occurrences, keys, "context", "stretch").where(is_match | is_open))
+
+    def anchored(rows: DataFrame, lead: Column, length: Column) -> DataFrame:
+        anchor = F.array(F.col("at") - lead, F.col("first.at") - lead, length).alias("anchor")
+        source_id = F.col("first.doc_id").alias("source_id")
+        return rows.where(is_match).select("doc_id", source_id, anchor)
+
+    is_match, has_context = F.col("first.doc_id") < F.col("doc_id"), F.col("context") != 0
+    is_alike = has_context & (F.col("context") == F.col("first.context"))
+    is_settled = is_alike & (F.col("stretch") == F.col("first.stretch"))
+    is_open = has_context & ~is_settled
     repeated = seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed")
-    shared = store(attach(seeds, repeated, ["seed"], "left_semi"))
-    by_seed = store(with_first(shared, ["seed"]).where(is_match | is_stray))
-    by_context = with_first(by_seed.where(is_stray).drop("first"), ["seed", "context"])
-    matches = by_seed.unionByName(by_context).where(is_match)
-    length = F.when(has_context & is_alike, search.min_words).otherwise(search.seed_words)
-    return matches.select(
-        "doc_id",
-        F.col("first.doc_id").alias("source_id"),
-        F.array("at", "first.at", length).alias("anchor"),
+    by_seed = partnered(store(attach(seeds, repeated, ["seed"], "left_semi")), ["seed"])
+    strays = by_seed.where(has_context & ~is_alike).drop("first")
+    pairs = by_seed.unionByName(partnered(strays, ["seed", "context"]))
+    by_run = with_first(store(_runs(texts, pairs.where(is_alike & is_open), search)), ["run"])
+
+    lead, n_runs = _extent(F.col("stretch"), search)
+    length = (
+        F.when(is_settled, n_runs + search.min_words - 1)
+        .when(is_alike, search.context_words)
+        .otherwise(search.seed_words)
+    )
+    of_seeds = anchored(pairs, F.when(is_settled, lead).otherwise(0), length)
+    return of_seeds.unionByName(anchored(by_run, F.lit(0), F.lit(search.min_words)))
+
+
+def _extent(stretch: Column, search: Search) -> tuple[Column, Column]:
+    """How far ahead of a seed its first run starts, and how many runs it has."""
+    digits = (stretch % search.window**2).cast("int")
+    return (digits / search.window).cast("int"), digits % search.window + 1
+
+
+def _runs(texts: DataFrame, pairs: DataFrame, search: Search) -> DataFrame:
+    """(doc_id, at, run): the hash of each run of `min_words` of either seed of a pair."""
+    factors = _factors(search)
+
+    def starts(seed: Column) -> Column:
+        lead, n_runs = _extent(seed["stretch"], search)
+        return F.sequence(seed["at"] - lead, seed["at"] - lead + n_runs - 1)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for doc_id, text, wanted in zip(*batch.columns):
+                if len(words := word_hashes(text.as_py())) >= search.min_words:
+                    runs, at = run_hashes(words, factors).view(np.int64), wanted.values.to_numpy()
+                    # Some positions may be those of a longer text with the same id.
+                    at = at[at < len(runs)]
+                    found.append((np.full(len(at), doc_id.as_py()), at, runs[at]))
+            if found:
+                columns = [np.concatenate(column) for column in zip(*found)]
+                yield pa.record_batch(columns, ["doc_id", "at", "run"])
+
+    own = F.struct("doc_id", "at", "context", "stretch")
+    # Stored, so that the texts are not shuffled when there are few places.
+    places = store(
+        pairs.select(F.inline(F.array(own, "first")))
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("at", "stretch")).alias("seeds"))
+    )
+    return (
+        attach(texts, places, ["doc_id"])
+        .select("doc_id", "text", F.flatten(F.transform("seeds", starts)).alias("starts"))
+        .mapInArrow(hashed, "doc_id bigint, at int, run bigint")
     )
 
 
 def _chains(matches: DataFrame, search: Search) -> DataFrame:
     """(chain, place, source_place), a place being the words of a text that an alignment may need.
 
-    A pair of texts has at most two anchors per seed of the later one.
+    A pair of texts has at most two anchors per seed of the later one, and one per word.
     """
 
     def chains_of(anchors: list) -> list:

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -141,7 +142,7 @@ def test_no_long_repeat_hides_among_texts_made_of_the_same_few_lines(spark):
     for row in passages:
         source = texts[row.source_id][row.source_start : row.source_end]
         assert edit_distance(texts[row.doc_id][row.start : row.end], source) <= row.edits
-    sure, first_holder, n_repeats = search.min_words + search.window - 1, {}, 0
+    sure, first_holder, n_repeats = search.min_words, {}, 0
     for doc_id, text in enumerate(texts):
         own = [row for row in passages if row.doc_id == doc_id]
         for at in range(len(text) - sure + 1):
@@ -152,6 +153,19 @@ def test_no_long_repeat_hides_among_texts_made_of_the_same_few_lines(spark):
     assert n_repeats > 500
 
 
+def test_a_short_passage_is_found_although_earlier_texts_quote_its_parts(spark):
+    texts, expected = [], set()
+    for no, (length, head, tail) in enumerate(product(range(50, 62), (40, 45, 49), (0, 30, 49))):
+        passage = words(2000 + no, length)
+        for part in (passage[:head], passage[length - tail :], passage, passage):
+            at, own = len(texts) % 15, words(3000 + len(texts), 80)
+            after = len(texts) % 3 if part is passage else 60
+            texts.append(" ".join(own[:at] + part + own[at : at + after]))
+        expected.add((len(texts) - 1, len(texts) - 2, at, at + length))
+    passages = find_passages(corpora.documents(spark, texts)).collect()
+    assert set(corpora.bag(passages, "doc_id", "source_id", "start", "end")) == expected
+
+
 def test_seeds_too_sparse_for_the_shortest_passage_are_refused():
     with pytest.raises(ValueError, match="two windows"):
         Search(min_words=20)
