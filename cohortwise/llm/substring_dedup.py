@@ -49,8 +49,8 @@ _CHAINS = pa.list_(pa.list_(pa.list_(pa.int32())))
 class Search:
     """What counts as a shared passage, and how closely texts are searched.
 
-    A verbatim repeat of `min_words` is always found. An edited passage is found if two of its seeds
-    are intact.
+    A verbatim repeat of `min_words` is always found. An edited passage is aligned if one of its
+    seeds is intact and first occurs in the source, so dense edits can hide it.
 
     min_words: the shortest passage. Words are split at ASCII white space and compared exactly.
     min_identity: the least share of equal words among the equal words and the edits.
@@ -245,8 +245,7 @@ def _chains(matches: DataFrame, search: Search) -> DataFrame:
     """
 
     def chains_of(anchors: list) -> list:
-        chains = collinear_chains(anchors, search.gap_cost, search.min_words)
-        return [chain for chain in chains if sum(run[2] for run in chain) > search.seed_words]
+        return list(collinear_chains(anchors, search.gap_cost, search.min_words))
 
     @F.arrow_udf("array<array<array<int>>>")
     def chained(pairs: pa.Array) -> pa.Array:

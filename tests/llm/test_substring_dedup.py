@@ -166,6 +166,18 @@ def test_a_short_passage_is_found_although_earlier_texts_quote_its_parts(spark):
     assert set(corpora.bag(passages, "doc_id", "source_id", "start", "end")) == expected
 
 
+def test_one_intact_seed_is_enough_to_find_an_edited_passage(spark):
+    texts = []
+    for no in range(40):
+        # The edits are made up for the test, and leave just one window of seeds whole.
+        source, changed = words(4000 + no, 61), (6, 13, 20, 40, 47, 54)
+        texts += [source, ["changed" if at in changed else word for at, word in enumerate(source)]]
+    texts.append(words(4100, 30) + source[21:40] + words(4101, 30))
+    passages = find_passages(corpora.documents(spark, map(" ".join, texts))).collect()
+    expected = {(doc_id, doc_id - 1, 0, 61, 6): 1 for doc_id in range(1, 80, 2)}
+    assert corpora.bag(passages, "doc_id", "source_id", "start", "end", "edits") == expected
+
+
 def test_seeds_too_sparse_for_the_shortest_passage_are_refused():
     with pytest.raises(ValueError, match="two windows"):
         Search(min_words=20)
