@@ -6,8 +6,8 @@ and Viejo, "Minimizing the disclosure risk of semantic correlations in document
 
     PMI(c; t) / IC(c) = log(p(c, t) / (p(c) p(t))) / -log p(c)
 
-Each p is a share of all documents: those that hold c, those that hold t, and those that hold t
-near c. The share is 1 if t is never seen without c, and 0 if the two are independent.
+Each p is a share of all documents: those that hold c, those that hold t, and those that hold
+both. The share is 1 if t is never seen without c, and 0 if the two are independent.
 """
 
 from collections.abc import Callable, Sequence
@@ -38,24 +38,22 @@ class Policy:
 
     identifiers: the kinds of protected entity.
     max_disclosure: a term that discloses more than this share of an entity is revealing.
-    min_texts: different texts that must show a term near an entity. One proves nothing, because
-        every rare word would then seem to reveal its neighbor.
-    reach: how many characters before and after an entity are near it.
+    min_texts: different texts that must hold both a term and an entity. One proves nothing, because
+        every rare word would then seem to reveal the entities of its text.
     generalize: maps a lower-case term to a broader one, or to null if there is none.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.9
     min_texts: int = 2
-    reach: int = 60
     generalize: Callable[[Column], Column] = truncate
 
 
 def sanitize(docs: DataFrame, policy: Policy = Policy(), text_col: str = "text") -> DataFrame:
     """Every row with its text sanitized, and with `pii_spans` that say what was replaced.
 
-    An identifier becomes its kind, such as `[EMAIL]`. A revealing term that stands near its entity
-    is replaced throughout that text: by its generalization if that reveals little enough, else by
+    An identifier becomes its kind, such as `[EMAIL]`. A revealing term is replaced throughout every
+    text that holds its entity: by its generalization if that reveals little enough, else by
     `[TERM]`. Spans count code points of the original text and are ordered by kind, then start.
 
     Texts without an identifier, null and empty ones included, pass unchanged with no spans and
@@ -78,27 +76,24 @@ def sanitize(docs: DataFrame, policy: Policy = Policy(), text_col: str = "text")
 
 
 def _contexts(suspects: DataFrame, text: Column, policy: Policy) -> DataFrame:
-    """(key, copies, mentions): each different text's entities, with the terms near each."""
-
-    def mention(span: Column, padded: Column) -> Column:
-        start = F.greatest(span["start"] - policy.reach, F.lit(0))
-        pieces = F.split(T.cut(padded, start, span["end"] + policy.reach + 2), T.BETWEEN_TERMS)
-        # The window is one character too wide at each end: its outer pieces are empty or cut off.
-        near = T.bind(pieces, lambda p: F.slice(p, 2, F.size(p) - 2))
-        return F.struct(
-            F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
-            F.transform(near, lambda term: F.lower(term)).alias("terms"),
-        )
+    """(key, entities, terms, copies) of each different text that holds an entity."""
+
+    def entity(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], F.lower(span["value"]))
 
-    def mentions(whole: Column, spans: Column) -> Column:
-        padded = T.fixed_width(F.concat(F.lit(" "), _blank_out(whole, spans), F.lit(" ")))
-        return T.bind(padded, lambda p: F.transform(spans, lambda span: mention(span, p)))
+    def context(whole: Column, spans: Column) -> Column:
+        terms = F.transform(T.matches(_blank_out(whole, spans), T.TERM), lambda term: F.lower(term))
+        held = F.struct(
+            F.array_distinct(F.transform(spans, entity)).alias("entities"),
+            F.array_distinct(terms).alias("terms"),
+        )
+        return F.when(F.size(spans) > 0, F.array(held))
 
     listed = T.bind(
-        text, lambda t: T.bind(identifier_spans(t, policy.identifiers), lambda s: mentions(t, s))
+        text, lambda t: T.bind(identifier_spans(t, policy.identifiers), lambda s: context(t, s))
     )
-    keyed = suspects.select(T.content_digest(text).alias("key"), listed.alias("mentions"))
-    return store(keyed.groupBy("key", "mentions").agg(F.count("*").alias("copies")))
+    keyed = suspects.select(T.content_digest(text).alias("key"), F.inline(listed))
+    return store(keyed.groupBy("key", "entities", "terms").agg(F.count("*").alias("copies")))
 
 
 def _revealing_terms(
@@ -109,13 +104,19 @@ def _revealing_terms(
     broader = policy.generalize(F.col("term")).alias("broader")
     terms = docs.select(F.explode(T.distinct_terms(text)).alias("term"))
     vocabulary = store(terms.groupBy("term").agg(F.count("*").alias("term_docs")))
-    entities = contexts.select(
-        "copies", F.explode(F.array_distinct("mentions.entity")).alias("entity")
+    holders = contexts.select("key", "copies", F.explode("entities").alias("entity"))
+    repeated = store(
+        holders.groupBy("entity")
+        .agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+        .drop("texts")
     )
+    held = attach(holders, repeated, ["entity"], "left_semi")
+    held = store(held.groupBy("key").agg(F.collect_list("entity").alias("entities")))
     sightings = store(
-        contexts.select("key", "copies", F.inline("mentions"))
+        attach(contexts.drop("entities"), held, ["key"])
+        .select("key", "copies", "terms", F.explode("entities").alias("entity"))
         .select("key", "copies", "entity", F.explode("terms").alias("term"))
-        .distinct()
     )
 
     def total(rows: DataFrame, keys: list[str | Column], count: str, name: str) -> DataFrame:
@@ -131,7 +132,7 @@ def _revealing_terms(
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
-    pairs = attach(pairs, total(entities, ["entity"], "copies", "entity_docs"), ["entity"])
+    pairs = attach(pairs, repeated, ["entity"])
     risky = attach(pairs, vocabulary, ["term"]).where(reveals("together", "term_docs"))
 
     # A broader term is seen wherever one of the terms that it stands for is.

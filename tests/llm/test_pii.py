@@ -109,3 +109,12 @@ def test_the_threshold_applies_to_the_share_of_information(spark, limit, expecte
     policy = Policy([Identifier("disease", "pox")], max_disclosure=limit)
     rows = sorted(sanitize(documents(spark, texts), policy).collect())
     assert [row.text for row in rows[1:3]] == [f"[DISEASE] {expected} 2", "rash"]
+
+
+@pytest.mark.parametrize("n_close", [0, 2])
+def test_a_term_reveals_its_entity_from_anywhere_in_the_text(spark, n_close):
+    bodies = [f"{no}{' and' * (1 if no < n_close else 500)}" for no in range(3)]
+    letters = [f"Dear Zyxwolf, {body} ann@example.org" for body in bodies]
+    others = [f"Dear all and {no % 3}" for no in range(400)]
+    rows = sorted(sanitize(documents(spark, letters + others)).collect())
+    assert [row.text for row in rows] == [f"Dear [TERM], {b} [EMAIL]" for b in bodies] + others
