@@ -45,7 +45,8 @@ class LiveCohort:
         """Start or resume the job on a stream of sheet rows."""
         rows = with_band(matrix_rows).withColumn("band", F.pmod("band", _BANDS))
         columns = self._columns.withColumn("band", F.explode(F.lit(list(range(_BANDS)))))
-        cells = pick_cells(rows.join(columns, ["sheet_id", "band"]))
+        # Spark would size the columns by their file, overlook the copies, and broadcast them all.
+        cells = pick_cells(rows.join(columns.hint("merge"), ["sheet_id", "band"]))
         cohort = numbers_only(cells).select(*StructType.fromDDL(_SCHEMA).names)
         writer = cohort.writeStream.format("parquet").option("path", self._path)
         return start_stream(writer, self._output_dir, interval)
