@@ -13,6 +13,10 @@ L1_PENALTY = 0.5
 SWEEPS = 30
 # Added to every length. Near zero a logarithm falls so steeply that brevity alone would decide.
 LENGTH_OFFSET = 100
+# Features are counted one range of hashes at a time, and looked up one block at a time, so that
+# no working array is as large as the examples themselves.
+_HASH_RANGE = 2**28
+_BLOCK = 2**18
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,20 +71,27 @@ def fit_logistic(examples: pa.ListArray, inputs: np.ndarray, labels: np.ndarray)
 
 
 def _telling_features(examples: pa.ListArray, labels: np.ndarray) -> pa.Array:
-    n, n_positive = len(examples.flatten()), examples.value_lengths().to_numpy()[labels].sum()
-    features, seen = _repeated(np.sort(examples.flatten()))
-    in_positives = np.sort(examples.filter(labels).flatten())
-    positive = in_positives.searchsorted(features, "right") - in_positives.searchsorted(features)
+    entries = examples.flatten().to_numpy()
+    is_positive = np.repeat(labels, examples.value_lengths().to_numpy())
+    n, n_positive = len(entries), is_positive.sum()
 
     def likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         shares = ((count, count / np.maximum(trials, 1)) for count in (hits, trials - hits))
         return sum(count * np.log(np.where(count > 0, share, 1)) for count, share in shares)
 
-    apart = likelihood(positive, seen) + likelihood(n_positive - positive, n - seen)
-    evidence = 2 * (apart - likelihood(n_positive, n))
-    passed = np.flatnonzero(evidence >= MIN_EVIDENCE)
-    best_first = passed[np.argsort(-evidence[passed], kind="stable")]
-    return pa.array(features[best_first[:MAX_FEATURES]])
+    def passing(lowest: int) -> tuple[np.ndarray, np.ndarray]:
+        in_range = entries >= lowest
+        in_range &= entries < lowest + _HASH_RANGE
+        found, seen = _repeated(np.sort(entries[in_range]))
+        in_positives = np.sort(entries[in_range & is_positive])
+        positive = in_positives.searchsorted(found, "right") - in_positives.searchsorted(found)
+        apart = likelihood(positive, seen) + likelihood(n_positive - positive, n - seen)
+        evidence = 2 * (apart - likelihood(n_positive, n))
+        return found[evidence >= MIN_EVIDENCE], evidence[evidence >= MIN_EVIDENCE]
+
+    ranges = range(entries.min(initial=0), int(entries.max(initial=0)) + 1, _HASH_RANGE)
+    features, evidence = map(np.concatenate, zip(*map(passing, ranges)))
+    return pa.array(features[np.argsort(-evidence, kind="stable")[:MAX_FEATURES]])
 
 
 def _repeated(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,10 +103,14 @@ def _repeated(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _occurrences(examples: pa.ListArray, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The example and the feature of each occurrence."""
-    found = pc.index_in(examples.flatten(), features)
-    ends = np.cumsum(examples.value_lengths().to_numpy())
-    rows = np.searchsorted(ends, np.flatnonzero(found.is_valid()), side="right")
-    return rows, found.drop_null().to_numpy()
+    entries, ends = examples.flatten(), np.cumsum(examples.value_lengths().to_numpy())
+    rows, columns = [], []
+    for start in range(0, len(entries) + 1, _BLOCK):
+        found = pc.index_in(entries.slice(start, _BLOCK), features)
+        places = start + np.flatnonzero(found.is_valid())
+        rows.append(np.searchsorted(ends, places, side="right").astype(np.int32))
+        columns.append(found.drop_null().to_numpy())
+    return np.concatenate(rows), np.concatenate(columns)
 
 
 def _with_length(inputs: np.ndarray, examples: pa.ListArray) -> np.ndarray:

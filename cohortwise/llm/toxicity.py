@@ -60,6 +60,8 @@ def fit_chain(
     """
     sample = _training_sample(docs, labels, categories, max_rows, max_entries, id_col, text_col)
     examples = sample["features"].combine_chunks()
+    # Copying the small columns frees the received batches, which they share with the features.
+    sample = sample.drop_columns("features").take(np.arange(len(sample)))
     fold_of = sample["digest"].to_numpy() % folds
     held_out = np.empty((len(sample), 0))
     models = []
@@ -69,6 +71,7 @@ def fit_chain(
         if no < len(categories) - 1:
             predicted = _out_of_fold(examples, held_out, truth, fold_of)
             held_out = np.column_stack([held_out, predicted])
+    pa.default_memory_pool().release_unused()
     return ClassifierChain(tuple(categories), tuple(models))
 
 
@@ -147,7 +150,7 @@ def _training_sample(
     too_much = sizes["digest"].to_numpy()[np.cumsum(sizes[1].to_numpy()) > max_entries]
     if len(too_much):
         examples = examples.where(F.col("digest") < int(too_much[0]))
-    return examples.orderBy("digest").toArrow().combine_chunks()
+    return examples.orderBy("digest").toArrow()
 
 
 def _out_of_fold(
@@ -165,4 +168,5 @@ def _out_of_fold(
 def _fit(
     examples: pa.ListArray, inputs: np.ndarray, truth: np.ndarray, used: np.ndarray
 ) -> LinearModel:
-    return fit_logistic(examples.filter(used), inputs[used], truth[used] > 0)
+    chosen = examples if used.all() else examples.filter(used)
+    return fit_logistic(chosen, inputs[used], truth[used] > 0)
