@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortwise import schemas
 from cohortwise.runtime.paths import SharedPath
-from cohortwise.sinks.by_study import empty_studies, read_by_study, study_writer
+from cohortwise.sinks.by_study import empty_studies, read_by_study, write_by_study
 from cohortwise.vocabulary import STUDY
 
 
@@ -32,5 +32,5 @@ class CohortStore:
         if SharedPath(self._spark, f"{self.path}/part-*").matches_anything():
             raise ValueError(f"The cohort at {self.path} is not divided by study.")
         rows = releases.withColumn("loaded_at", F.current_timestamp())
-        study_writer(rows, keep_other_studies=True).parquet(self.path)
+        write_by_study(rows, self.path, keep_other_studies=True)
         empty_studies(emptied, self.path, schemas.STORED_COHORT)
