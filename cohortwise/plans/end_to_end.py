@@ -9,8 +9,8 @@ from cohortwise.operators.admission import require_accepted
 from cohortwise.operators.differential import top_differential
 from cohortwise.plans.analysis import export_candidates, export_heatmaps, export_pca
 from cohortwise.plans.ingestion import COHORT, ingest_folder
-from cohortwise.plans.warehouse import DataTestFailure, Warehouse
-from cohortwise.runtime.actions import run_together
+from cohortwise.plans.warehouse import STAGED_VIEW, DataTestFailure, Warehouse
+from cohortwise.runtime.actions import persisted, run_together
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +29,14 @@ def run_all(
     ingestion = ingest_folder(registry, input_dir, f"{output_dir}/ingested")
     warehouse = Warehouse(spark, f"{output_dir}/warehouse").build(f"{output_dir}/ingested/{COHORT}")
     analyses = (export_pca, export_heatmaps, export_candidates)
-    run_together(
-        spark,
-        partial(_warn_of_failing_tests, warehouse),
-        *(partial(analysis, warehouse, f"{output_dir}/analysis") for analysis in analyses),
-    )
+    # The tests and analyses make many passes, each of which would open every study's files.
+    with persisted(warehouse.view(STAGED_VIEW)) as staged:
+        staged.count()
+        run_together(
+            spark,
+            partial(_warn_of_failing_tests, warehouse),
+            *(partial(analysis, warehouse, f"{output_dir}/analysis") for analysis in analyses),
+        )
     if strict:
         require_accepted(ingestion.outcomes)
     return top_differential(warehouse.mart())
