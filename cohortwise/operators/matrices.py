@@ -2,8 +2,9 @@
 
 The matrix is kept sparse, as cells (study, sample, gene, value), for as long as possible. Gene
 statistics account for the zeros by formula, and only chosen genes are laid out as one dense vector
-per sample. Where a function takes `samples`, a caller may pass any smaller table that names just
-the cells' samples, which spares a pass over the cohort.
+per sample. Rows are shuffled by study and gene once, which serves the averaging, the statistics and
+the join to the columns alike. Where a function takes `samples`, a caller may pass any table that
+names just the cells' samples, such as the rows they were made from, which spares a shuffle.
 """
 
 import sys
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import densify
 from cohortwise.operators.ordering import top_genes
-from cohortwise.operators.skew import attach, prefilter
+from cohortwise.operators.skew import attach, prefilter, spread_by
 from cohortwise.vocabulary import GENE, LOG, SAMPLE, STUDY, VARIABLE_GENES
 
 VARIABLE_GENE_COLUMNS = (STUDY, "gene_rank", GENE, "variance")
@@ -28,13 +29,13 @@ _HEADROOM = 2.0**64
 
 def mean_log_cells(logs: DataFrame) -> DataFrame:
     """Cells that hold the mean of their rows' base-2 logs."""
-    return logs.groupBy(STUDY, SAMPLE, GENE).agg(F.avg(LOG).alias("value"))
+    return _cells(logs, F.avg(LOG))
 
 
 def log_mean_cells(rows: DataFrame) -> DataFrame:
     """Cells that hold ln(1 + mean raw value): averaged first, as the exploratory analysis does."""
     mean = F.least(F.avg(F.col("expression") / _HEADROOM) * _HEADROOM, F.lit(sys.float_info.max))
-    return rows.groupBy(STUDY, SAMPLE, GENE).agg(F.log1p(mean).alias("value"))
+    return _cells(rows, F.log1p(mean))
 
 
 def gene_moments(cells: DataFrame, samples: DataFrame | None = None) -> DataFrame:
@@ -86,7 +87,7 @@ def gene_columns(genes: DataFrame) -> DataFrame:
 def dense_matrix(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """One row per sample with its `values` and `n_filled` gaps; `columns` has all cells' genes."""
     columns = columns.withColumn("width", F.count("*").over(Window.partitionBy(STUDY)).cast("int"))
-    return _entries(attach(cells, columns, [STUDY, GENE]), F.max("width").alias("width")).select(
+    return _entries(_placed(cells, columns), F.max("width").alias("width")).select(
         STUDY,
         SAMPLE,
         densify(F.col("entries"), F.col("width")).alias("values"),
@@ -107,16 +108,26 @@ def sparse_vectors(
 
     The cells of all other genes are dropped before they would be shuffled.
     """
-    chosen = attach(prefilter(cells, columns, [STUDY, GENE]), columns, [STUDY, GENE])
+    chosen = _placed(prefilter(cells, columns, [STUDY, GENE]), columns)
     everyone = _sample_list(cells, samples)
     return _entries(chosen.unionByName(everyone, allowMissingColumns=True), *also)
 
 
+def _cells(rows: DataFrame, value: Column) -> DataFrame:
+    return spread_by(rows, STUDY, GENE).groupBy(STUDY, SAMPLE, GENE).agg(value.alias("value"))
+
+
+def _placed(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each task looks up the columns of its own genes, so cells are neither moved nor sorted."""
+    return cells.join(columns.hint("shuffle_hash"), [STUDY, GENE])
+
+
 def _entries(placed: DataFrame, *also: Column) -> DataFrame:
     """One aggregation fills both lists, so they stay in step, at a third of the cost of structs."""
     lists = F.collect_list("column_no").alias("column_no"), F.collect_list("value").alias("value")
     return (
-        placed.groupBy(STUDY, SAMPLE)
+        spread_by(placed, STUDY, SAMPLE)
+        .groupBy(STUDY, SAMPLE)
         .agg(*lists, *also)
         .withColumn("entries", F.arrays_zip("column_no", "value"))
         .drop("column_no", "value")

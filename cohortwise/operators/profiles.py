@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.arrays import sorted_quantile
 from cohortwise.functions.numeric import is_finite, is_outlier
 from cohortwise.operators.quantiles import BOX_EDGES, exact_quantiles, ranked_quantiles
-from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size
+from cohortwise.operators.skew import MAX_GATHERED, attach, by_group_size, spread_by
 from cohortwise.runtime.scratch import materialize
 from cohortwise.vocabulary import GENE, LABEL, SAMPLE, STUDY
 
@@ -36,7 +36,7 @@ def summarize_samples(
     zeros = (F.count_if(F.col("value") == 0) / F.count("*")).alias("zero_fraction")
 
     def in_one_pass(rows: DataFrame) -> DataFrame:
-        samples = rows.groupBy(*SAMPLE_GROUP).agg(
+        samples = spread_by(rows, *SAMPLE_GROUP).groupBy(*SAMPLE_GROUP).agg(
             F.size(F.collect_set(GENE)).cast("bigint").alias("n_genes"),
             F.sort_array(F.collect_list("value")).alias("values"),
             mean,

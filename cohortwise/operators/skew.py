@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.runtime.actions import persisted
 from cohortwise.runtime.scratch import materialize
+from cohortwise.runtime.session import shuffle_partitions
 
 # The most values of one group that a single task may gather in memory.
 MAX_GATHERED = 100_000
@@ -14,6 +15,11 @@ MAX_GATHERED = 100_000
 # The 64-bit words of a `prefilter` bitmap: 32 MB, which tells some ten million keys from the rest.
 BITMAP_WORDS = 2**22
 
+# Long tables take about five bytes a row on disk, so this gives a task some 400,000 rows.
+STORED_BYTES_PER_TASK = 2 * 2**20
+# Up to this width, Spark writes a shuffle without holding the rows in memory to sort them.
+_UNSORTED_WIDTH = 200
+
 Transformation = Callable[[DataFrame], DataFrame]
 
 
@@ -31,6 +37,19 @@ def attach(
     return joined.drop(*hashed)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle long rows ahead of an aggregation that has nearly as many groups as rows.
+
+    Spark would first aggregate each file split in memory, which saves nothing and spills all of it.
+    The number of tasks follows the size of the input, up to 200 or the session's shuffle width.
+    """
+    spark = rows.sparkSession
+    tasks = _stored_bytes(rows) // STORED_BYTES_PER_TASK
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(min(tasks, max(_UNSORTED_WIDTH, shuffle_partitions(spark))), *keys)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop nearly all rows whose keys are not among `wanted`, ahead of an exact join's shuffle.
 
@@ -66,3 +85,9 @@ def by_group_size(
         oversized = materialize(found)
     gathered = small(attach(rows, oversized, keys, "left_anti"))
     return gathered.unionByName(large(attach(rows, oversized, keys, "left_semi")))
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the largest table that the rows come from. No row is read."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(tables.apply(no).stats().sizeInBytes() for no in range(tables.size()))

@@ -17,14 +17,16 @@ from cohortwise.vocabulary import GENE, STUDY
 
 def gene_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each gene's variance of log expression over all baseline samples of its study."""
-    moments = matrices.gene_moments(matrices.mean_log_cells(curated_scan(spark, tables_dir)))
+    logs = curated_scan(spark, tables_dir)
+    moments = matrices.gene_moments(matrices.mean_log_cells(logs), samples=logs)
     return moments.select(STUDY, GENE, "n_samples", "n_filled", "variance")
 
 
 def top_variable_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each study's 20 most variable genes on the natural-log scale, over all its samples."""
-    cells = matrices.log_mean_cells(layers.loggable(stage_expression(spark, tables_dir)))
-    return matrices.most_variable(cells).select(*matrices.VARIABLE_GENE_COLUMNS)
+    rows = layers.loggable(stage_expression(spark, tables_dir))
+    cells = matrices.log_mean_cells(rows)
+    return matrices.most_variable(cells, samples=rows).select(*matrices.VARIABLE_GENE_COLUMNS)
 
 
 def sample_gene_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +99,8 @@ def response_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _standardized(spark: SparkSession, tables_dir: str) -> Standardized:
-    return standardize(matrices.mean_log_cells(curated_scan(spark, tables_dir)))
+    logs = curated_scan(spark, tables_dir)
+    return standardize(matrices.mean_log_cells(logs), samples=logs)
 
 
 def _views(spark: SparkSession, tables_dir: str) -> Warehouse:
