@@ -26,6 +26,15 @@ def jvm_calls(spark, monkeypatch):
     return of
 
 
+def test_a_folder_is_listed_in_a_few_calls(spark, tmp_path, jvm_calls):
+    names = [f"study {no:03}%" for no in range(200)]
+    for name in names:
+        (tmp_path / name).mkdir()
+    folder = SharedPath(spark, str(tmp_path))
+    assert folder.names() == names
+    assert jvm_calls(folder.names) < 50
+
+
 def test_analyses_do_not_reopen_the_study_files(spark, small_dir, tmp_path, monkeypatch, capsys):
     tables, inbox, results = Tables(spark, small_dir), str(tmp_path / "in"), tmp_path / "out"
     unpack_archive(tables.series_archive, inbox, SERIES)
