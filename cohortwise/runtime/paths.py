@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_collections import JavaArray
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -91,6 +91,11 @@ class SharedPath:
         self.make_folder()
 
 
+def input_files(frame: DataFrame) -> list[str]:
+    """`DataFrame.inputFiles`, for frames that read very many."""
+    return _as_texts(frame.sparkSession, frame._jdf.inputFiles())
+
+
 def _as_texts(spark: SparkSession, paths: JavaArray) -> list[str]:
     """Fetch all paths at once. Iterating would take several calls to the JVM for each."""
     joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")

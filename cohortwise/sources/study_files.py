@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortwise.runtime.paths import SharedPath
+from cohortwise.runtime.paths import SharedPath, input_files
 from cohortwise.sources.watching import arriving_files
 from cohortwise.vocabulary import STUDY
 
@@ -43,7 +43,7 @@ def read_files(
     0, so those are taken from its listing.
     """
     scan = spark.read.load(folder, **_options(kind))
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
     listed = listed.select(*_identify(F.col("uri")))
     files = scan.select(*_identify(F.col("_metadata.file_path")), "length", "content")
     if studies is not None:

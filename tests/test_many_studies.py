@@ -35,6 +35,14 @@ def test_a_folder_is_listed_in_a_few_calls(spark, tmp_path, jvm_calls):
     assert jvm_calls(folder.names) < 50
 
 
+def test_files_are_listed_without_a_call_for_each(spark, tmp_path, jvm_calls):
+    few = jvm_calls(lambda: read_files(spark, str(tmp_path), SERIES))
+    for no in range(200):
+        (tmp_path / f"{no}_family.soft").touch()
+    assert jvm_calls(lambda: read_files(spark, str(tmp_path), SERIES)) < few + 50
+    assert read_files(spark, str(tmp_path), SERIES).count() == 200
+
+
 def test_analyses_do_not_reopen_the_study_files(spark, small_dir, tmp_path, monkeypatch, capsys):
     tables, inbox, results = Tables(spark, small_dir), str(tmp_path / "in"), tmp_path / "out"
     unpack_archive(tables.series_archive, inbox, SERIES)
