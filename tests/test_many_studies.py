@@ -43,6 +43,18 @@ def test_files_are_listed_without_a_call_for_each(spark, tmp_path, jvm_calls):
     assert read_files(spark, str(tmp_path), SERIES).count() == 200
 
 
+def test_studies_are_chosen_without_a_call_for_each(spark, tmp_path, jvm_calls):
+    def files_of(*studies):
+        return read_files(spark, str(tmp_path), SERIES, studies)
+
+    for stem in ("it%27s %C3%A9", "other"):
+        (tmp_path / f"{stem}_family.soft").write_text("^SAMPLE = made up")
+    few = jvm_calls(lambda: files_of("one"))
+    assert jvm_calls(lambda: files_of(*map(str, range(200)))) < few + 50
+    assert [row.dataset_accession for row in files_of("it's \xe9", "").collect()] == ["it's \xe9"]
+    assert files_of().isEmpty()
+
+
 def test_analyses_do_not_reopen_the_study_files(spark, small_dir, tmp_path, monkeypatch, capsys):
     tables, inbox, results = Tables(spark, small_dir), str(tmp_path / "in"), tmp_path / "out"
     unpack_archive(tables.series_archive, inbox, SERIES)
