@@ -22,7 +22,9 @@ class CohortStore:
 
     def create(self, cohort: DataFrame) -> None:
         """Start a store in a new folder. Rebalancing gathers small studies and splits large."""
-        cohort.hint("rebalance", STUDY).write.partitionBy(STUDY).parquet(self.path)
+        # Starting with no rows lets Spark refuse a folder that exists.
+        cohort.limit(0).write.partitionBy(STUDY).parquet(self.path)
+        write_by_study(cohort.hint("rebalance", STUDY), self.path)
 
     def replace(self, releases: DataFrame, emptied: DataFrame) -> None:
         """Swap in the studies of `releases` and clear those of `emptied`; no others are touched.

@@ -64,3 +64,12 @@ def test_analyses_do_not_reopen_the_study_files(spark, small_dir, tmp_path, monk
     end_to_end.run_all(tables.registry, inbox, str(results))
     assert capsys.readouterr().out.count("InMemoryTableScan") == 2
     assert {file.suffix for file in results.glob("analysis/heatmaps/*/*/*")} == {".csv"}
+
+
+def test_a_new_store_holds_only_data_files_and_replaces_nothing(spark, small_dir, tmp_path):
+    cohort, store = Tables(spark, small_dir).cohort, CohortStore(spark, str(tmp_path / "store"))
+    store.create(cohort)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        store.create(cohort.limit(1))
+    assert_same_rows(store.read(), cohort)
+    assert {file.suffix for file in tmp_path.glob("store/*/*")} == {".parquet"}
