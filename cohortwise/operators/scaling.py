@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import densify
-from cohortwise.operators.matrices import most_variable, sparse_vectors
-from cohortwise.runtime.scratch import materialize_together
+from cohortwise.operators.matrices import mean_log_cells, most_variable, sparse_vectors
+from cohortwise.operators.skew import prefilter
+from cohortwise.runtime.scratch import materialize, materialize_together
 from cohortwise.vocabulary import GENE, PCA_GENES, SAMPLE, STUDY
 
 _SAMPLES_PER_JOIN_KEY = 256
@@ -58,6 +59,18 @@ def standardize(
     return Standardized(panels, vectors)
 
 
+def standardize_logs(logs: DataFrame, n_genes: int = PCA_GENES) -> Standardized:
+    """`standardize` the mean logs, for a caller that reads the vectors once without storing them.
+
+    The panels are stored first, so that the vectors take only the rows of the chosen genes.
+    """
+    samples = materialize(logs.select(STUDY, SAMPLE).distinct())
+    panels = materialize(standardize(mean_log_cells(logs), n_genes, samples=samples).panels)
+    genes = panels.select(STUDY, F.explode("genes.gene_id").alias(GENE))
+    chosen = mean_log_cells(prefilter(logs, genes, [STUDY, GENE]))
+    return Standardized(panels, z_vectors(chosen, panels, samples))
+
+
 def gene_panels(moments: DataFrame) -> DataFrame:
     """Gather a bounded choice of genes into one row per study; see `Standardized`."""
     genes = F.sort_array(F.collect_list(F.struct(GENE, "gene_mean", "gene_std", "span")))

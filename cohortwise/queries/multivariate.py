@@ -6,7 +6,7 @@ from cohortwise.operators import layers, matrices, pca
 from cohortwise.operators.clustering import split_in_two
 from cohortwise.operators.coexpression import gene_modules
 from cohortwise.operators.neighbors import nearest_samples
-from cohortwise.operators.scaling import Standardized, standardize
+from cohortwise.operators.scaling import Standardized, standardize, standardize_logs
 from cohortwise.plans import analysis
 from cohortwise.plans.warehouse import Warehouse
 from cohortwise.queries.models import curated_scan, stage_expression
@@ -36,7 +36,7 @@ def sample_gene_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardized_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The z-scores of each study's 500 most variable genes."""
-    return _standardized(spark, tables_dir).as_rows()
+    return standardize_logs(curated_scan(spark, tables_dir)).as_rows()
 
 
 def variable_gene_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
