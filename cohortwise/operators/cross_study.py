@@ -8,17 +8,22 @@ from cohortwise.operators.components import connected_components
 from cohortwise.operators.layers import MART_COLUMNS, group_means, pool, under
 from cohortwise.operators.ordering import gene_order, number_rows, top_genes
 from cohortwise.operators.quantiles import exact_quantiles
-from cohortwise.operators.skew import attach
+from cohortwise.operators.skew import attach, spread_by
 from cohortwise.runtime.scratch import materialize
-from cohortwise.vocabulary import GENE, HEATMAP_GENES, LABELS, SAMPLE, STUDY
+from cohortwise.vocabulary import GENE, HEATMAP_GENES, LABEL, LABELS, LOG, SAMPLE, STUDY
 
 MIN_SHARED_GENES = 3
 
 
 def pooled_ranking(logs: DataFrame) -> DataFrame:
     """All genes, ranked by their difference over all studies' rows taken together."""
-    samples = {f"{label}_samples": F.count_distinct(under(label, SAMPLE)) for label in LABELS}
-    means = group_means(pool(logs), [count.alias(name) for name, count in samples.items()])
+    groups = (
+        spread_by(pool(logs), GENE, SAMPLE)
+        .groupBy(STUDY, GENE, LABEL)
+        .agg(F.count_distinct(SAMPLE).alias("n_samples"), F.avg(LOG).alias(LOG))
+    )
+    samples = {f"{label}_samples": F.sum(under(label, "n_samples")) for label in LABELS}
+    means = group_means(groups, [count.alias(name) for name, count in samples.items()])
     ranked = number_rows(means, [STUDY], gene_order("abs_mean_diff"), "gene_rank")
     return ranked.select(GENE, "gene_rank", *samples, *MART_COLUMNS[2:])
 
