@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.numeric import has_log, is_present, log2p1
 from cohortwise.functions.samples import is_labeled_baseline
+from cohortwise.operators.skew import spread_by
 from cohortwise.vocabulary import GENE, LABEL, LABELS, LOG, NON_RESPONDER, RESPONDER, SAMPLE, STUDY
 
 MART_COLUMNS = (STUDY, GENE, "responder_mean", "non_responder_mean", "abs_mean_diff")
@@ -74,7 +75,8 @@ def pool(rows: DataFrame) -> DataFrame:
 
 def group_stats(log_rows: DataFrame) -> DataFrame:
     """Distinct samples, mean and sample deviation of the logs per study, gene and label."""
-    return log_rows.groupBy(STUDY, GENE, LABEL).agg(
+    groups = spread_by(log_rows, STUDY, GENE).groupBy(STUDY, GENE, LABEL)
+    return groups.agg(
         F.count_distinct(SAMPLE).alias("sample_count"),
         F.avg(LOG).alias("mean_log2_expression"),
         F.stddev_samp(LOG).alias("std_log2_expression"),
