@@ -124,8 +124,9 @@ def explore(cohort: DataFrame, output_dir: str, n_genes: int = PCA_GENES) -> Dat
 
 def store_pca_models(warehouse: Warehouse, models_dir: str, n_genes: int = PCA_GENES) -> None:
     """Fit every study's baseline PCA and keep the models as Parquet, one row each."""
-    cells = matrices.mean_log_cells(warehouse.curated())
-    _store(pca.fit(standardize(cells, n_genes).stored()), f"{models_dir}/{_PCA_MODELS}")
+    logs = warehouse.curated()
+    standardized = standardize(matrices.mean_log_cells(logs), n_genes, samples=logs)
+    _store(pca.fit(standardized.stored()), f"{models_dir}/{_PCA_MODELS}")
 
 
 def score_timepoint(cohort: DataFrame, models_dir: str, timepoint: str = ON_TREATMENT) -> DataFrame:
@@ -133,7 +134,7 @@ def score_timepoint(cohort: DataFrame, models_dir: str, timepoint: str = ON_TREA
     reader = cohort.sparkSession.read.schema(pca.MODEL_SCHEMA)
     models = reader.parquet(f"{models_dir}/{_PCA_MODELS}")
     rows = layers.loggable(layers.stage(cohort)).where(F.col("timepoint") == timepoint)
-    vectors = z_vectors(matrices.mean_log_cells(layers.with_log(rows)), models)
+    vectors = z_vectors(matrices.mean_log_cells(layers.with_log(rows)), models, samples=rows)
     return pca.project(vectors, models).select(STUDY, SAMPLE, "n_measured", "pc1", "pc2")
 
 
