@@ -1,6 +1,8 @@
 """An ingestion of many studies that can stop at any point and carry on later."""
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +23,12 @@ from cohortwise.plans.submissions import Submissions
 from cohortwise.runtime.actions import run_together
 from cohortwise.runtime.paths import SharedPath
 from cohortwise.runtime.scratch import materialize
+from cohortwise.runtime.session import dealing_unsorted
 from cohortwise.vocabulary import STUDY
 
 N_WAVES = 8
+# Replacing a study costs several times as much as writing it, so a stop should leave few to redo.
+STUDIES_PER_WAVE = 8192
 
 
 def resume(submissions: Submissions, output_dir: str, n_waves: int = N_WAVES) -> Ingestion:
@@ -50,21 +55,26 @@ def remaining_steps(
 ) -> list[Callable[[], None]]:
     """The writes still to be done, in order.
 
-    Studies go in waves, so a stop costs at most one wave's work. A wave enters the ledger only
-    after all four of its outputs are committed. The pending sheets are melted once, up front,
-    and a wave reads only its own cells.
+    Studies go in waves, so a stop costs at most one wave's work. There are `n_waves` of them, or
+    as many more as keep them near STUDIES_PER_WAVE. A wave enters the ledger only after all four
+    of its outputs are committed. The pending sheets are melted once, up front, and a wave reads
+    only its own records, columns and cells.
     """
-    submissions = ingestion.submissions
+    spark = ingestion.spark
+    done = completed_studies(spark, output_dir)
+    pending = materialize(ingestion.outcomes.where(is_accepted()).join(done, STUDY, "left_anti"))
+    n_waves = max(n_waves, math.ceil(pending.count() / STUDIES_PER_WAVE))
     wave_of = F.pmod(F.xxhash64(STUDY), F.lit(n_waves))
-    done = completed_studies(ingestion.spark, output_dir)
-    pending = ingestion.outcomes.where(is_accepted()).join(done, STUDY, "left_anti")
-    pending = materialize(pending.withColumn("wave", wave_of))
-    unfinished = Ingestion(submissions.of_studies(pending), pending)
-    cells = materialize(unfinished.cells.withColumn("wave", wave_of), "wave")
+    submissions = ingestion.submissions.of_studies(pending)
+    parts = submissions.parsed, submissions.segments, Ingestion(submissions, pending).cells
+    with dealing_unsorted(spark, n_waves):
+        stores = (partial(materialize, part.withColumn("wave", wave_of), "wave") for part in parts)
+        dealt = run_together(spark, *stores)
     steps = []
-    for wave_no in sorted(pending.agg(F.collect_set("wave")).first()[0]):
-        in_wave = F.col("wave") == wave_no
-        wave = Ingestion(submissions, pending.where(in_wave), cells.where(in_wave))
+    for wave_no in sorted(pending.agg(F.collect_set(wave_of)).first()[0]):
+        parsed, segments, cells = (part.where(part.wave == wave_no).drop("wave") for part in dealt)
+        own = replace(submissions, parsed=parsed, segments=segments)
+        wave = Ingestion(own, pending.where(wave_of == wave_no), cells)
         steps.append(partial(wave.write, output_dir, (METADATA, LONG), keep_other_studies=True))
         steps.append(partial(_complete, wave, output_dir))
     return steps
