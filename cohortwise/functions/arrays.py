@@ -14,6 +14,28 @@ def densify(entries: Column, length: Column) -> Column:
     return F.sort_array(F.concat(entries, F.transform(absent, zero)))["value"]
 
 
+def look_up(wanted: Column, keys: Column, values: Column) -> Column:
+    """The value of each `wanted` key, in key order; null where it is not among `keys`.
+
+    Neither list may repeat a key, and no value may be null. It takes one sort, in which a wanted
+    key without a value lands just before its match. Spark would search a map anew for every key.
+    """
+
+    def entries(key: Column, value: Column) -> Column:
+        return F.arrays_zip(key.alias("key"), value.alias("value"))
+
+    def matches(merged: Column) -> Column:
+        pairs = F.arrays_zip(merged.alias("own"), F.slice(merged, 2, F.size(merged)).alias("next"))
+        return F.transform(
+            F.filter(pairs, lambda pair: pair["own"]["value"].isNull()),
+            lambda pair: F.when(pair["own"]["key"] == pair["next"]["key"], pair["next"]["value"]),
+        )
+
+    both = F.concat(entries(wanted, F.array().cast("array<double>")), entries(keys, values))
+    # As the argument of a function, the sorted list is computed only once.
+    return F.transform(F.array(F.sort_array(both)), matches)[0]
+
+
 def dot(left: Column, right: Column) -> Column:
     """The inner product of two arrays of equal length."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)

@@ -5,6 +5,9 @@ statistics account for the zeros by formula, and only chosen genes are laid out
 per sample. Rows are shuffled by study and gene once, which serves the averaging, the statistics and
 the join to the columns alike. Where a function takes `samples`, a caller may pass any table that
 names just the cells' samples, such as the rows they were made from, which spares a shuffle.
+
+Where most cells end up in vectors, the same `blocks` should be passed to every step. Rows are then
+shuffled once, by blocks of samples, and only what is known per gene travels after that.
 """
 
 import sys
@@ -13,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.functions.arrays import densify
+from cohortwise.functions.arrays import densify, look_up
 from cohortwise.operators.ordering import top_genes
+from cohortwise.operators.sample_blocks import BLOCK_KEY, SampleBlocks
 from cohortwise.operators.skew import attach, prefilter, spread_by
 from cohortwise.vocabulary import GENE, LOG, SAMPLE, STUDY, VARIABLE_GENES
 
@@ -27,15 +31,15 @@ _CONSTANT_GENE = 1e-13
 _HEADROOM = 2.0**64
 
 
-def mean_log_cells(logs: DataFrame) -> DataFrame:
+def mean_log_cells(logs: DataFrame, blocks: SampleBlocks | None = None) -> DataFrame:
     """Cells that hold the mean of their rows' base-2 logs."""
-    return _cells(logs, F.avg(LOG))
+    return _cells(logs, LOG, F.avg(LOG), blocks)
 
 
-def log_mean_cells(rows: DataFrame) -> DataFrame:
+def log_mean_cells(rows: DataFrame, blocks: SampleBlocks | None = None) -> DataFrame:
     """Cells that hold ln(1 + mean raw value): averaged first, as the exploratory analysis does."""
     mean = F.least(F.avg(F.col("expression") / _HEADROOM) * _HEADROOM, F.lit(sys.float_info.max))
-    return _cells(rows, F.log1p(mean))
+    return _cells(rows, "expression", F.log1p(mean), blocks)
 
 
 def gene_moments(cells: DataFrame, samples: DataFrame | None = None) -> DataFrame:
@@ -84,8 +88,18 @@ def gene_columns(genes: DataFrame) -> DataFrame:
     return genes.select(STUDY, GENE).distinct().select(STUDY, position.alias("column_no"), GENE)
 
 
-def dense_matrix(cells: DataFrame, columns: DataFrame) -> DataFrame:
+def dense_matrix(
+    cells: DataFrame, columns: DataFrame, blocks: SampleBlocks | None = None
+) -> DataFrame:
     """One row per sample with its `values` and `n_filled` gaps; `columns` has all cells' genes."""
+    if blocks:
+        studies = columns.groupBy(STUDY).agg(F.collect_list(GENE).alias("genes"))
+        return block_vectors(cells, studies, F.col("genes"), blocks).select(
+            STUDY,
+            SAMPLE,
+            "values",
+            (F.size("values") - F.col("n_measured")).alias("n_filled"),
+        )
     columns = columns.withColumn("width", F.count("*").over(Window.partitionBy(STUDY)).cast("int"))
     return _entries(_placed(cells, columns), F.max("width").alias("width")).select(
         STUDY,
@@ -113,7 +127,27 @@ def sparse_vectors(
     return _entries(chosen.unionByName(everyone, allowMissingColumns=True), *also)
 
 
-def _cells(rows: DataFrame, value: Column) -> DataFrame:
+def block_vectors(
+    cells: DataFrame, studies: DataFrame, genes: Column, blocks: SampleBlocks
+) -> DataFrame:
+    """Each sample with its study's row, its `values` of that row's `genes`, and `n_measured`.
+
+    The values are in the order of the gene ids. The cells were made in the same `blocks`.
+    """
+    lists = F.collect_list(GENE).alias(GENE), F.collect_list("value").alias("value")
+    samples = blocks.join_study(cells.groupBy(*BLOCK_KEY, SAMPLE).agg(*lists), studies)
+    return samples.withColumn("found", look_up(genes, F.col(GENE), F.col("value"))).select(
+        *studies.columns,
+        SAMPLE,
+        F.transform("found", lambda value: F.coalesce(value, F.lit(0.0))).alias("values"),
+        F.size(F.array_compact("found")).cast("bigint").alias("n_measured"),
+    )
+
+
+def _cells(rows: DataFrame, source: str, value: Column, blocks: SampleBlocks | None) -> DataFrame:
+    if blocks:
+        gathered = blocks.gather(rows, source)
+        return gathered.groupBy(*BLOCK_KEY, SAMPLE, GENE).agg(value.alias("value"))
     return spread_by(rows, STUDY, GENE).groupBy(STUDY, SAMPLE, GENE).agg(value.alias("value"))
 
 

@@ -13,6 +13,7 @@ from cohortwise.operators import classifier, counts, layers, matrices, pca
 from cohortwise.operators.differential import distributions, top_differential
 from cohortwise.operators.heatmaps import heatmap_cells, heatmap_lines
 from cohortwise.operators.profiles import labeled_sample_rows, summarize_samples
+from cohortwise.operators.sample_blocks import SampleBlocks
 from cohortwise.operators.scaling import Standardized, standardize, z_vectors
 from cohortwise.operators.skew import attach
 from cohortwise.plans.warehouse import Warehouse
@@ -91,8 +92,12 @@ def export_candidates(
 def export_dense_matrices(warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Store every study's full matrix as `matrix`, and its column order as `matrix_genes`."""
     logs = warehouse.curated()
-    columns = _store(matrices.gene_columns(logs), f"{output_dir}/matrix_genes")
-    dense = matrices.dense_matrix(matrices.mean_log_cells(logs), columns)
+    columns, blocks = run_together(
+        logs.sparkSession,
+        partial(_store, matrices.gene_columns(logs), f"{output_dir}/matrix_genes"),
+        partial(SampleBlocks.of, logs),
+    )
+    dense = matrices.dense_matrix(matrices.mean_log_cells(logs, blocks), columns, blocks)
     return _store(dense.withColumnRenamed("values", "log2_values"), f"{output_dir}/matrix")
 
 
