@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import densify
-from cohortwise.operators.matrices import mean_log_cells, most_variable, sparse_vectors
+from cohortwise.operators.matrices import (
+    block_vectors,
+    mean_log_cells,
+    most_variable,
+    sparse_vectors,
+)
+from cohortwise.operators.sample_blocks import SampleBlocks
 from cohortwise.operators.skew import prefilter
 from cohortwise.runtime.scratch import materialize, materialize_together
 from cohortwise.vocabulary import GENE, PCA_GENES, SAMPLE, STUDY
@@ -49,13 +55,15 @@ def standardize(
     n_genes: int = PCA_GENES,
     pooled: bool = False,
     samples: DataFrame | None = None,
+    blocks: SampleBlocks | None = None,
 ) -> Standardized:
     """Standardize each study's most variable genes. A study needs two samples and two genes.
 
-    `pooled` cells form a single study, so their one panel can be broadcast at any scale.
+    `pooled` cells form a single study, so their one panel can be broadcast at any scale. Cells
+    that were made in `blocks` become vectors where they are.
     """
     panels = gene_panels(most_variable(cells, n_genes, samples)).where(F.size("genes") > 1)
-    vectors = z_vectors(cells, F.broadcast(panels) if pooled else panels, samples)
+    vectors = z_vectors(cells, F.broadcast(panels) if pooled else panels, samples, blocks)
     return Standardized(panels, vectors)
 
 
@@ -77,13 +85,23 @@ def gene_panels(moments: DataFrame) -> DataFrame:
     return moments.groupBy(STUDY, "n_samples").agg(genes.alias("genes"))
 
 
-def z_vectors(cells: DataFrame, panels: DataFrame, samples: DataFrame | None = None) -> DataFrame:
+def z_vectors(
+    cells: DataFrame,
+    panels: DataFrame,
+    samples: DataFrame | None = None,
+    blocks: SampleBlocks | None = None,
+) -> DataFrame:
     """Scale any samples by their study's panel. A constant gene gives 0."""
 
     def z_score(value: Column, gene: Column) -> Column:
         deviation = gene["gene_std"]
         return F.when(deviation > 0, (value - gene["gene_mean"]) / deviation).otherwise(0.0)
 
+    if blocks:
+        studies = panels.select(STUDY, "n_samples", "genes")
+        z = F.zip_with("values", "genes", z_score).alias("z")
+        dense = block_vectors(cells, studies, F.col("genes.gene_id"), blocks)
+        return dense.select(STUDY, SAMPLE, "n_samples", "n_measured", z)
     columns = panels.select(STUDY, "n_samples", F.posexplode("genes.gene_id")).select(
         STUDY, "n_samples", (F.col("pos") + 1).alias("column_no"), F.col("col").alias(GENE)
     )

@@ -6,6 +6,7 @@ from cohortwise.operators import layers, matrices, pca
 from cohortwise.operators.clustering import split_in_two
 from cohortwise.operators.coexpression import gene_modules
 from cohortwise.operators.neighbors import nearest_samples
+from cohortwise.operators.sample_blocks import SampleBlocks
 from cohortwise.operators.scaling import Standardized, standardize, standardize_logs
 from cohortwise.plans import analysis
 from cohortwise.plans.warehouse import Warehouse
@@ -100,7 +101,8 @@ def response_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _standardized(spark: SparkSession, tables_dir: str) -> Standardized:
     logs = curated_scan(spark, tables_dir)
-    return standardize(matrices.mean_log_cells(logs), samples=logs)
+    blocks = SampleBlocks.of(logs)
+    return standardize(matrices.mean_log_cells(logs, blocks), samples=logs, blocks=blocks)
 
 
 def _views(spark: SparkSession, tables_dir: str) -> Warehouse:
