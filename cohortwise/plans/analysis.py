@@ -41,9 +41,13 @@ def baseline_pca(
 ) -> tuple[DataFrame, DataFrame]:
     """Fit each study, or all as one; gives the labeled points and the explained variance."""
     logs = layers.pool(logs) if pooled else logs
-    labels = materialize(counts.sample_labels(logs))
-    standardized = standardize(matrices.mean_log_cells(logs), n_genes, pooled, labels)
-    return _fit(standardized.stored(), labels)
+    labels, blocks = run_together(
+        logs.sparkSession,
+        partial(materialize, counts.sample_labels(logs)),
+        partial(SampleBlocks.of, logs),
+    )
+    cells = matrices.mean_log_cells(logs, blocks)
+    return _fit(standardize(cells, n_genes, pooled, labels, blocks).stored(), labels)
 
 
 def export_pca(warehouse: Warehouse, output_dir: str, n_genes: int = PCA_GENES) -> DataFrame:
@@ -116,10 +120,11 @@ def explore(cohort: DataFrame, output_dir: str, n_genes: int = PCA_GENES) -> Dat
         write_report(compute(), f"{output_dir}/{name}", STUDY, *order)
 
     labels = samples.where("usable").select(STUDY, SAMPLE, LABEL)
+    blocks = SampleBlocks.of(samples, F.col("row_count"))
     summaries = partial(summarize_samples, cohort, sizes=labeled_sample_rows(samples))
     points, *_ = run_together(
         cohort.sparkSession,
-        partial(_explore_genes, cohort, labels, output_dir, n_genes),
+        partial(_explore_genes, cohort, labels, blocks, output_dir, n_genes),
         partial(report, "cohort_overview", partial(counts.overview_of_margins, totals)),
         partial(report, "class_balance", partial(counts.samples_per_label, samples), LABEL),
         partial(report, "sample_summary", summaries, *counts.report_order()),
@@ -130,7 +135,9 @@ def explore(cohort: DataFrame, output_dir: str, n_genes: int = PCA_GENES) -> Dat
 def store_pca_models(warehouse: Warehouse, models_dir: str, n_genes: int = PCA_GENES) -> None:
     """Fit every study's baseline PCA and keep the models as Parquet, one row each."""
     logs = warehouse.curated()
-    standardized = standardize(matrices.mean_log_cells(logs), n_genes, samples=logs)
+    blocks = SampleBlocks.of(logs)
+    cells = matrices.mean_log_cells(logs, blocks)
+    standardized = standardize(cells, n_genes, samples=logs, blocks=blocks)
     _store(pca.fit(standardized.stored()), f"{models_dir}/{_PCA_MODELS}")
 
 
@@ -168,10 +175,10 @@ def evaluate_classifier(
 
 
 def _explore_genes(
-    cohort: DataFrame, labels: DataFrame, output_dir: str, n_genes: int
+    cohort: DataFrame, labels: DataFrame, blocks: SampleBlocks, output_dir: str, n_genes: int
 ) -> DataFrame:
-    cells = matrices.log_mean_cells(layers.loggable(layers.stage(cohort)))
-    scaled = standardize(cells, n_genes, samples=labels)
+    cells = matrices.log_mean_cells(layers.loggable(layers.stage(cohort)), blocks)
+    scaled = standardize(cells, n_genes, samples=labels, blocks=blocks)
     panels, vectors, variable = materialize_together(
         scaled.panels, scaled.vectors, matrices.most_variable(cells, samples=labels)
     )
