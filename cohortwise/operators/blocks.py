@@ -5,7 +5,9 @@ of its sample ids, and Spark combines what the blocks give.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortwise.operators.scaling import Standardized, every_block, own_block
+from cohortwise.runtime.actions import persisted
 from cohortwise.vocabulary import STUDY
 
 # 4,096 vectors of 500 genes take 16 MB.
@@ -24,6 +27,8 @@ _FAN_IN = 16
 
 Columns = dict[str, object]
 Kernel = Callable[..., Columns]
+# Takes the `shared`, `kernel` and `schema` of `map_blocks`.
+BlockPass = Callable[[DataFrame, Kernel, str], DataFrame]
 
 
 def as_matrix(table: pa.Table) -> np.ndarray:
@@ -62,8 +67,18 @@ def map_blocks(
     vectors: DataFrame, shared: DataFrame, kernel: Kernel, schema: str, block_rows: int
 ) -> DataFrame:
     """Call `kernel(block, shared)` for each block of vectors, with its study's few shared rows."""
-    sides = [_with_block(vectors, block_rows), shared.withColumn("block", every_block(block_rows))]
-    return map_groups(sides, [STUDY, "block"], kernel, schema)
+    return _map_dealt(_with_block(vectors, block_rows), block_rows, shared, kernel, schema)
+
+
+@contextmanager
+def held_blocks(vectors: DataFrame, block_rows: int) -> Iterator[BlockPass]:
+    """`map_blocks` for many passes: the vectors are shuffled once, and then only shared rows."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(vectors.count() // BLOCK_ROWS, cores)
+    with persisted(_with_block(vectors, block_rows).repartition(n_tasks, STUDY, "block")) as dealt:
+        # Spark knows how a cache is partitioned only once it is filled.
+        dealt.count()
+        yield partial(_map_dealt, dealt, block_rows)
 
 
 def mean_vectors(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,6 +128,13 @@ def solve_per_study(
     return solved.join(standardized.panels, STUDY)
 
 
+def _map_dealt(
+    dealt: DataFrame, block_rows: int, shared: DataFrame, kernel: Kernel, schema: str
+) -> DataFrame:
+    sides = [dealt, shared.withColumn("block", every_block(block_rows))]
+    return map_groups(sides, [STUDY, "block"], kernel, schema)
+
+
 def _with_block(vectors: DataFrame, block_rows: int) -> DataFrame:
     return vectors.withColumn("block", own_block(block_rows))
 

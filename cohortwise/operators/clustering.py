@@ -21,7 +21,7 @@ from cohortwise.operators.blocks import (
     BLOCK_ROWS,
     Columns,
     as_matrix,
-    map_blocks,
+    held_blocks,
     map_groups,
     mean_vectors,
 )
@@ -52,16 +52,17 @@ def _split_large(standardized: Standardized, block_rows: int) -> DataFrame:
     start = scored.withColumns({"side": side, "weight": F.lit(1.0)})
     centers = materialize(mean_vectors(start, _SIDE).withColumn("moved", F.lit(True)))
     summarize = partial(_summarize_block, block_rows=block_rows)
-    while not centers.where("moved").isEmpty():
-        schema = f"{_POINT}, weight double, doubtful boolean, margin double"
-        points = materialize(map_blocks(vectors, centers, summarize, schema, block_rows))
-        lumps = mean_vectors(points.where(~F.col("doubtful")), _SIDE)
-        reduced = points.where("doubtful").drop("doubtful", "margin").unionByName(lumps)
-        margins = points.groupBy(STUDY).agg(F.min("margin").alias("margin"))
-        sides, schema = [reduced, centers.join(margins, STUDY)], f"{_POINT}, moved boolean"
-        centers = materialize(map_groups(sides, [STUDY], _move_centers, schema))
-
-    members = materialize(map_blocks(vectors, centers, _assign_block, _MEMBER, block_rows))
+    with held_blocks(vectors, block_rows) as each_block:
+        while not centers.where("moved").isEmpty():
+            schema = f"{_POINT}, weight double, doubtful boolean, margin double"
+            points = materialize(each_block(centers, summarize, schema))
+            lumps = mean_vectors(points.where(~F.col("doubtful")), _SIDE)
+            reduced = points.where("doubtful").drop("doubtful", "margin").unionByName(lumps)
+            margins = points.groupBy(STUDY).agg(F.min("margin").alias("margin"))
+            sides, schema = [reduced, centers.join(margins, STUDY)], f"{_POINT}, moved boolean"
+            centers = materialize(map_groups(sides, [STUDY], _move_centers, schema))
+        members = materialize(each_block(centers, _assign_block, _MEMBER))
+
     first = members.groupBy(STUDY).agg(F.min_by("cluster_no", SAMPLE).alias("first"))
     renumbered = F.when(F.col("cluster_no") == F.col("first"), 1).otherwise(2)
     return attach(members, first, [STUDY]).withColumn("cluster_no", renumbered).drop("first")
