@@ -27,6 +27,7 @@ from cohortwise.llm.frames import (
     hashing_small_sides,
     look_up,
     store,
+    store_result,
     use_small_batches,
 )
 from cohortwise.llm.kernels.chaining import (
@@ -89,13 +90,24 @@ def find_passages(
     Null and short texts and rows without an id have no passages and are no source. Rows with the
     same id are not compared with each other, and repeated rows are reported once.
     """
-    use_small_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    use_small_batches(spark)
     key, text = document_key(id_col, text_col), T.whole_text(text_col).cast("binary")
     texts = docs.select(F.col(id_col).cast("bigint"), key, text).toDF("doc_id", "key", "text")
     texts = texts.where(F.col("doc_id").isNotNull())
-    with hashing_small_sides(docs.sparkSession):
-        chains = store(_chains(_matches(texts, store(_seeds(texts, search)), search), search))
-        return store(_alignments(chains, store(_excerpts(texts, chains)), search))
+
+    def seeded() -> DataFrame:
+        return _repeated(store(_seeds(texts, search)))
+
+    def chained() -> DataFrame:
+        return _chains(_matches(texts, store_result(spark, seeded), search), search)
+
+    def aligned() -> DataFrame:
+        chains = store_result(spark, chained)
+        return _alignments(chains, store(_excerpts(texts, chains)), search)
+
+    with hashing_small_sides(spark):
+        return store_result(spark, aligned)
 
 
 def remove_passages(
@@ -159,6 +171,13 @@ def _seeds(texts: DataFrame, search: Search) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(seed, schema)
 
 
+def _repeated(seeds: DataFrame) -> DataFrame:
+    """The occurrences of the seeds that occur more than once."""
+    # Stored, so that the shuffles of the count and of the join are never on disk together.
+    repeated = store(seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed"))
+    return attach(seeds, repeated, ["seed"], "left_semi")
+
+
 def _matches(texts: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
     """(doc_id, source_id, anchor) for each seed that occurs in an earlier document.
 
@@ -181,8 +200,7 @@ def _matches(texts: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
     is_alike = has_context & (F.col("context") == F.col("first.context"))
     is_settled = is_alike & (F.col("stretch") == F.col("first.stretch"))
     is_open = has_context & ~is_settled
-    repeated = seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed")
-    by_seed = partnered(store(attach(seeds, repeated, ["seed"], "left_semi")), ["seed"])
+    by_seed = partnered(seeds, ["seed"])
     strays = by_seed.where(has_context & ~is_alike).drop("first")
     pairs = by_seed.unionByName(partnered(strays, ["seed", "context"]))
     by_run = with_first(store(_runs(texts, pairs.where(is_alike & is_open), search)), ["run"])

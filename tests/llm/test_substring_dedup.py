@@ -1,10 +1,14 @@
 import random
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from cohortwise.llm import substring_dedup
 from cohortwise.llm.kernels.chaining import align, collinear_chains
 from cohortwise.llm.substring_dedup import Search, find_passages, remove_passages
+from cohortwise.runtime.scratch import scratch_dir, short_lived_scratch
 from tests.llm import corpora
 from tests.llm.corpora import prose, words
 
@@ -181,3 +185,25 @@ def test_one_intact_seed_is_enough_to_find_an_edited_passage(spark):
 def test_seeds_too_sparse_for_the_shortest_passage_are_refused():
     with pytest.raises(ValueError, match="two windows"):
         Search(min_words=20)
+
+
+def test_each_step_frees_the_tables_that_led_to_it(spark, monkeypatch):
+    # Made-up words, the same in both documents.
+    text = " ".join(f"word{no}" for no in range(80))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string")
+    held = []
+
+    def count_tables():
+        held.append(len({file.parent for file in folder.rglob("*.parquet")}))
+
+    def counting(step):
+        return lambda *inputs: count_tables() or step(*inputs)
+
+    for name in ("_matches", "_excerpts"):
+        monkeypatch.setattr(substring_dedup, name, counting(getattr(substring_dedup, name)))
+    with short_lived_scratch(spark):
+        folder = Path(urlparse(scratch_dir(spark, "unused")).path).parent
+        passages = find_passages(docs)
+        count_tables()
+        assert passages.select("doc_id", "source_id", "start", "end").collect() == [(2, 1, 0, 80)]
+    assert held == [1, 1, 1]
